@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_tables import write_awkward_tables
 from tripflow.session import build_session
 from tripflow.sources.catalog import scratch_namespace
 
@@ -36,6 +37,16 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
 @pytest.fixture
 def namespace(spark) -> str:
     return scratch_namespace(spark, "test")

@@ -1,28 +1,37 @@
 """Building small tables and comparing results."""
 
+import gzip
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripflow.services import Service, to_ddl
+from tripflow.streaming.job import StreamJob
+from tripflow.streaming.sources import stream_files
 
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def table(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
-    """A DataFrame of tuples, or of dicts whose missing columns are null."""
+def _arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
+    return pa.Table.from_pylist(records, fields)
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """A DataFrame of tuples, or of dicts whose missing columns are null."""
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
 
 
 def trips(spark: SparkSession, service: Service, rows: Iterable[dict]) -> DataFrame:
@@ -82,3 +91,51 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def evaluate(spark: SparkSession, kind: str, values: list, function: Callable) -> list:
+    """Apply a column function to some values of one type, keeping their order."""
+    inputs = table(spark, f"value {kind}", [(value,) for value in values])
+    return [row[0] for row in rows_of(inputs.select(function(inputs["value"])))]
+
+
+def write_lines(path: Path, *lines: str) -> None:
+    """Write a text file, gzipped if its name says so."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    content = "".join(f"{line}\n" for line in lines).encode()
+    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
+
+
+class Feed:
+    """Feeds a streaming job one batch at a time, stopping and restarting it between batches."""
+
+    def __init__(self, spark: SparkSession, folder: Path, schema: str, start: Callable = None):
+        self.spark, self.folder, self.schema, self.start = spark, folder, schema, start
+        (folder / "inbox").mkdir(parents=True)
+
+    def stream(self) -> DataFrame:
+        return stream_files(self.spark, str(self.folder / "inbox"), "parquet", self.schema)
+
+    def deliver(self, *rows: tuple | dict) -> None:
+        unfinished = self.folder / "delivery"
+        pq.write_table(_arrow_table(self.schema, rows), unfinished)
+        unfinished.rename(self.folder / "inbox" / f"{uuid.uuid4().hex}.parquet")
+
+    def run(self, *rows: tuple | dict):
+        """Deliver the rows, run the job until it has processed them, and return what it gives."""
+        if rows:
+            self.deliver(*rows)
+        with StreamJob(self.spark, str(self.folder / "job"), state_partitions=2) as self.job:
+            result = self.start(self.job, self.stream())
+            self.job.wait()
+        return result
+
+    def live_job(self) -> StreamJob:
+        return StreamJob(self.spark, str(self.folder / "job"), interval="0 seconds")
+
+    def crash_before_last_commit(self) -> None:
+        """Leave the checkpoints as if the job had died just after writing its last batch."""
+        for commits in self.folder.glob("job/checkpoints/*/commits"):
+            last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+            (commits / str(last)).unlink()
+            (commits / f".{last}.crc").unlink(missing_ok=True)

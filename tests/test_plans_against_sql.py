@@ -1,27 +1,22 @@
 """Every plan whose result SQL can state is compared with that SQL."""
 
 import importlib
-import inspect
-import pkgutil
 
 import pytest
 
 from tests.support import assert_matches_sql
-from tripflow import plans
+from tripflow.plans import all_plans
 
 
 def plans_with_sql():
     """Pair each plan with the constant of the same name in the SQL module beside it."""
-    names = {module.name for module in pkgutil.iter_modules(plans.__path__)}
-    for group in sorted(name for name in names if f"{name}_sql" in names):
-        module = importlib.import_module(f"{plans.__name__}.{group}")
-        statements = vars(importlib.import_module(f"{module.__name__}_sql"))
-        for name, plan in inspect.getmembers(module, inspect.isfunction):
-            if plan.__module__ == module.__name__ and name.upper() in statements:
-                if not name.startswith("_"):
-                    yield pytest.param(plan, statements[name.upper()], id=name)
+    for name, plan in all_plans().items():
+        if sql := getattr(importlib.import_module(f"{plan.__module__}_sql"), name.upper(), None):
+            yield pytest.param(plan, sql, id=name)
 
 
 @pytest.mark.parametrize(("plan", "sql"), list(plans_with_sql()))
-def test_sample_tables(spark, data_dir, plan, sql):
-    assert_matches_sql(plan(spark, data_dir), data_dir, sql)
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
+def test_plan_matches_its_sql(spark, request, tables, plan, sql):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(plan(spark, folder), folder, sql)

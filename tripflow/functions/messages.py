@@ -54,7 +54,8 @@ def parse_json_object(payload: Column, names: Iterable[str]) -> Column:
     text = F.concat(F.lit("["), F.try_validate_utf8(payload.cast("string")), F.lit(",{}]"))
     element = to_ddl(dict.fromkeys(names, "variant"))
     parsed = F.from_json(text, f"array<struct<{element}>>", _STRICT_JSON)
-    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
+    # The lambda names the parsed array; using the expression twice would parse it twice.
+    return F.transform(F.array(parsed), lambda both: F.when(F.size(both) == 2, both[0]))[0]
 
 
 def json_text(value: Column, *kinds: str) -> Column:

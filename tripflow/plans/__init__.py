@@ -4,3 +4,24 @@ Each plan takes ``(spark, data_dir)`` and returns a DataFrame. What it writes on
 new scratch folder. The ``*_sql`` module beside a group of plans states their results
 independently, in DuckDB SQL, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan in this package, by name."""
+    names = (module.name for module in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: function
+        for module in map(importlib.import_module, names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        and not name.startswith("_")
+    }

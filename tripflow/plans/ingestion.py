@@ -11,7 +11,6 @@ from tripflow.operators.unions import union_services
 from tripflow.services import SERVICES, YELLOW
 from tripflow.session import map_concurrently
 from tripflow.sources import catalog, trip_files
-from tripflow.sources.catalog import DayPartitionedTable
 from tripflow.sources.database import Database
 from tripflow.sources.dataset import Dataset
 from tripflow.sources.lake import Lake
@@ -77,19 +76,19 @@ def load_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def organize_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a flat folder of monthly Parquet files into day-partitioned tables, and sum them up."""
-    services = ["green", "yellow"]
+    raw = Dataset(spark, data_dir).trips_by_service("green", "yellow")
     folder = storage.scratch_folder(spark, "organize")
 
     def export(service: str) -> None:
         name = F.concat(F.lit(f"{service}_tripdata_"), "file_month", F.lit(".parquet"))
-        named = Dataset(spark, data_dir).trips(service).withColumn(NAME_COLUMN, name)
+        named = raw[service].withColumn(NAME_COLUMN, name)
         write_named_files(named.hint("rebalance", NAME_COLUMN), f"{folder}/flat", "parquet")
 
-    map_concurrently(spark, export, services)
+    map_concurrently(spark, export, raw)
     namespace = catalog.scratch_namespace(spark, "organize")
-    tables = loading.organize_files(spark, f"{folder}/flat", folder, namespace, services)
-    trips = union_services({service: table.read() for service, table in tables.items()})
-    day = F.col(DayPartitionedTable.DAY)
+    tables = loading.organize_files(spark, f"{folder}/flat", folder, namespace, raw)
+    trips = union_services({s: tables[s].read() if s in tables else raw[s].limit(0) for s in raw})
+    day = date_of(F.col("pickup_datetime"))
     return trips.groupBy("service", "file_month").agg(
         F.count("*").alias("row_count"),
         F.count_distinct(day).alias("pickup_days"),

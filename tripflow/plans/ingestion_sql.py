@@ -122,8 +122,12 @@ FILL_AND_APPEND_TRIPS = """
     SELECT * REPLACE (coalesce(passenger_count, 0) AS passenger_count) FROM yellow_trips
 """
 
+_YELLOW_DOUBLES = [name for name, kind in SERVICES["yellow"].columns.items() if kind == "double"]
+
+# For the embedded database, which cannot hold NaN or infinities.
 TYPED_DATABASE_LOAD = f"""
     {FILL_AND_APPEND_TRIPS} WHERE greatest(length(store_and_fwd_flag), length(file_month)) <= 50
+        AND isfinite(COLUMNS({_YELLOW_DOUBLES})) IS NOT FALSE
 """
 
 APPEND_SERVICE_TABLES = f"""

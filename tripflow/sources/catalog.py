@@ -54,15 +54,38 @@ def register_external_table(
     return spark.catalog.createTable(table, location, file_format, declared, **options)
 
 
-def replace_table(rows: DataFrame, table: str, **options: str) -> DataFrame:
+def _storage_options(spark: SparkSession, table: str) -> dict[str, str]:
+    """Name a table's folder outright if the catalog will not remember the table.
+
+    Without a metastore, a new process finds the files of an earlier run but not their table, and
+    Spark then refuses to put a managed table there.
+    """
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        return {}
+    namespace, _, name = table.rpartition(".")
+    home = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase())
+    return {"path": f"{home.locationUri}/{name.lower()}"} if home.catalog == "spark_catalog" else {}
+
+
+def replace_table(
+    rows: DataFrame, table: str, partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
     """Store rows as a table, replacing an earlier one, and return the stored table."""
-    rows.write.format("parquet").mode("overwrite").options(**options).saveAsTable(table)
+    options = _storage_options(rows.sparkSession, table) | options
+    options["partitionOverwriteMode"] = "static"
+    rows.write.saveAsTable(table, "parquet", "overwrite", list(partition_by), **options)
     return rows.sparkSession.table(table)
 
 
 def append_to_table(rows: DataFrame, table: str) -> None:
     """Add rows to a table by column name, creating the table if it is absent."""
-    rows.write.format("parquet").mode("append").saveAsTable(table)
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(table):
+        options = _storage_options(spark, table)
+        if options:
+            storage.make_folder(spark, options["path"])
+        spark.catalog.createTable(table, source="parquet", schema=rows.schema, **options)
+    rows.write.saveAsTable(table, "parquet", "append")
 
 
 def publish_view(rows: DataFrame, view: str) -> DataFrame:
@@ -115,9 +138,8 @@ class DayPartitionedTable:
             .hint("rebalance", self.DAY)
             .sortWithinPartitions(self.DAY, *self.cluster_by)
         )
-        writer = laid_out.write.format("parquet").mode("overwrite").partitionBy(self.DAY)
         with temporary_settings(self.spark, _DAY_WRITE_SETTINGS):
-            writer.saveAsTable(self.name)
+            replace_table(laid_out, self.name, [self.DAY])
         return self
 
     def read(self) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow import storage
+from tripflow.functions.numbers import finite
 from tripflow.session import empty_table
 
 log = logging.getLogger(__name__)
@@ -93,6 +94,20 @@ class Database:
             if self.has_table(staging):
                 self._execute([f"DROP TABLE {staging}"])
 
+    def with_portable_types(self, rows: DataFrame, text_width: int) -> tuple[DataFrame, DataFrame]:
+        """Cast rows to the types that every database has: BIGINT, 64-bit FLOAT, TIMESTAMP, text.
+
+        Returns the rows that this database can hold unchanged, and the others: those with text
+        longer than ``text_width`` and, in Derby, those with a NaN or an infinity.
+        """
+        typed = rows.select([rows[c.name].cast(_portable_type(c.dataType)) for c in rows.schema])
+        misfits = [F.length(name) > text_width for name in _text_columns(typed)]
+        if self._is_derby:
+            doubles = [F.col(name) for name, kind in typed.dtypes if kind == "double"]
+            misfits += [value.isNotNull() & finite(value).isNull() for value in doubles]
+        unfit = reduce(or_, misfits, F.lit(False)).eqNullSafe(True)
+        return typed.where(~unfit), typed.where(unfit)
+
     def has_table(self, table: str) -> bool:
         """Whether an unquoted, optionally schema-qualified name is a table."""
         schema, _, name = self._stored_spelling(table).rpartition(".")
@@ -104,6 +119,10 @@ class Database:
                         return True
         return False
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby")
+
     def _create(self, rows: DataFrame, table: str, text_width: int | None) -> None:
         writer = empty_table(self.spark, rows.schema).write
         if text_width and (text := _text_columns(rows)):
@@ -118,7 +137,7 @@ class Database:
         in groups that each leave out the text columns in which they are null.
         """
         text = _text_columns(rows)
-        if not (text and text_width and self.url.startswith("jdbc:derby")):
+        if not (text and text_width and self._is_derby):
             yield rows
             return
         nulls = F.array(*(F.col(name).isNull() for name in text))
@@ -184,14 +203,3 @@ def _portable_type(kind: T.DataType) -> T.DataType:
     if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
         return kind
     return T.StringType()
-
-
-def with_portable_types(rows: DataFrame, text_width: int) -> tuple[DataFrame, DataFrame]:
-    """Cast rows to the four types that every database has: BIGINT, 64-bit FLOAT, TIMESTAMP, text.
-
-    Returns the rows whose texts all fit ``text_width``, and the others.
-    """
-    typed = rows.select([rows[c.name].cast(_portable_type(c.dataType)) for c in rows.schema])
-    overflows = (F.length(name) > text_width for name in _text_columns(typed))
-    too_long = reduce(or_, overflows, F.lit(False)).eqNullSafe(True)
-    return typed.where(~too_long), typed.where(too_long)

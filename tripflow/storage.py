@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 
@@ -118,6 +120,17 @@ def unique_path(folder: str, prefix: str) -> str:
     return f"{folder.rstrip('/')}/{unique_name(prefix)}"
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new hidden folder inside ``parent``, and remove that new folder afterwards."""
+    staging = make_folder(spark, unique_path(parent, "_staging"))
+    try:
+        yield staging
+    finally:
+        file_system, location = _locate(spark, staging)
+        file_system.delete(location, True)
+
+
 @cache
 def _process_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tripflow-", ignore_cleanup_errors=True)

@@ -100,8 +100,9 @@ class FolderBroker:
     folder: str
 
     def read(self, topic: str) -> DataFrame:
-        if storage.glob(self.spark, self._pattern(topic)):
-            stored = self.spark.read.schema(to_ddl(ENVELOPE)).parquet(self._pattern(topic))
+        if folders := storage.glob(self.spark, self._pattern(topic)):
+            paths = (storage.escape_glob(folder.path) for folder in folders)
+            stored = self.spark.read.schema(to_ddl(ENVELOPE)).parquet(*paths)
         else:
             stored = empty_table(self.spark, to_ddl(ENVELOPE))
         return stored.select(F.lit(topic).alias("topic"), *ENVELOPE)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripflow import storage
-from tripflow.session import temporary_settings
+from tripflow.session import temporary_settings, unless_set
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ class StreamJob:
         extra batch whenever it moves; all others can release state with their next input.
         """
         trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
-        settings = {k: v for k, v in _STATE_DEFAULTS.items() if not self.spark.conf.get(k, None)}
+        settings = unless_set(self.spark, _STATE_DEFAULTS)
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(closes_windows)
         if self._state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self._state_partitions)
