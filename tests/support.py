@@ -125,7 +125,8 @@ class Feed:
         """Deliver the rows, run the job until it has processed them, and return what it gives."""
         if rows:
             self.deliver(*rows)
-        with StreamJob(self.spark, str(self.folder / "job"), state_partitions=2) as self.job:
+        settings = {"spark.sql.shuffle.partitions": "2"}
+        with StreamJob(self.spark, str(self.folder / "job"), settings=settings) as self.job:
             result = self.start(self.job, self.stream())
             self.job.wait()
         return result

@@ -1,10 +1,12 @@
 """Rounding, formatting and recognising numbers."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripflow.functions.text import matches
-from tripflow.services import MONEY
+from tripflow.services import MONEY_PRECISION, MONEY_SCALE
 
 # Decimal numbers such as 7, 1.0, .5 and 1e3.
 NUMBER_TEXT = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
@@ -20,16 +22,28 @@ def without_nan(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
+def to_decimal(value: Column, precision: int, scale: int) -> Column:
+    """A double as a decimal, halves going away from zero; null if it does not fit.
+
+    Spark's cast prints the double and parses the text. Most amounts need no rounding, and for
+    those the same decimal is built from an integer in a third of the time.
+    """
+    units = F.rint(value * 10**scale)
+    is_exact = (F.abs(units) < 1e12) & (units / 10**scale == value)
+    exact = units.cast("bigint").cast("decimal(12,0)") * F.lit(Decimal(1).scaleb(-scale))
+    kind = f"decimal({precision},{scale})"
+    return F.when(is_exact, exact.try_cast(kind)).otherwise(value.try_cast(kind))
+
+
 def to_money(value: Column) -> Column:
-    """Four decimals, halves going away from zero; null if the value does not fit."""
-    return value.try_cast(MONEY)
+    """A double as the warehouse's exact type for amounts and distances."""
+    return to_decimal(value, MONEY_PRECISION, MONEY_SCALE)
 
 
 def format_cents(value: Column) -> Column:
     """Text with exactly two decimals and no sign on zero; null unless the value is finite."""
-    fitting = value.try_cast("decimal(38,2)").cast("string")
     huge = F.when(finite(value).isNotNull(), F.format_string("%.2f", value))
-    return F.coalesce(fitting, huge)
+    return F.coalesce(to_decimal(value, 38, 2).cast("string"), huge)
 
 
 def short_integer(text: Column, max_digits: int) -> Column:

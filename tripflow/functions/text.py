@@ -20,6 +20,11 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
+def key_text(key: Column) -> Column:
+    """Text that is equal for equal keys, null being a key like any other."""
+    return F.coalesce(F.concat(F.lit("="), key.cast("string")), F.lit("null"))
+
+
 def split_on_spaces(text: Column) -> Column:
     """The pieces between single spaces, as written. Two spaces in a row give an empty piece."""
     return F.split(text, " ")

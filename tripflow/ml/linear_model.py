@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripflow import storage
 from tripflow.functions.numbers import finite
+from tripflow.functions.text import key_text
 from tripflow.ml.features import Features, number_categories, write_vocabulary
 from tripflow.operators.joins import lookup_join
 
@@ -41,11 +42,6 @@ class Weight:
     mean: float
 
 
-def category_key(category: Column) -> Column:
-    """Text that is equal for equal categories, null being a category like any other."""
-    return F.coalesce(F.concat(F.lit("="), category.cast("string")), F.lit("null"))
-
-
 @dataclass(frozen=True)
 class LinearModel:
     features: Features
@@ -148,9 +144,9 @@ class LinearModel:
         table = self._table(rows.sparkSession)
         for name in self.features.categorical:
             weights = table.where(F.col("feature") == name).select(
-                category_key(F.col("category")).alias("_key"), F.col("weight").alias(f"_{name}")
+                key_text(F.col("category")).alias("_key"), F.col("weight").alias(f"_{name}")
             )
-            keyed = rows.withColumn("_key", category_key(F.col(name)))
+            keyed = rows.withColumn("_key", key_text(F.col(name)))
             rows = lookup_join(keyed, weights, ["_key"], "left")
             terms[name] = F.coalesce(f"_{name}", F.lit(0.0))
         return rows, terms

@@ -3,17 +3,18 @@
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import cycle
+from itertools import cycle, groupby
 
 import pyarrow as pa
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import finite
+from tripflow.functions.text import key_text
 from tripflow.ml.features import EVAL, SPLIT, TRAIN, Features, category_pairs
-from tripflow.ml.linear_model import INTERCEPT, LinearModel, Weight, category_key
+from tripflow.ml.linear_model import INTERCEPT, LinearModel, Weight
 from tripflow.session import map_concurrently
 
 MAX_CATEGORIES = 500_000
@@ -21,6 +22,8 @@ MAX_CATEGORIES = 500_000
 # Every category has a weight of its own beside the intercept, so the exact problem has many
 # solutions. A trace of L2 penalty picks the smallest without changing predictions.
 _MIN_L2_PER_ROW = 1e-8
+# MLlib solves the normal equations only up to this size, and iterates beyond it.
+_MAX_ONE_PASS_INPUTS = 4096
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,9 @@ class Penalty:
     l2: float = 0.0
 
 
+NO_PENALTY = Penalty()
+
+
 def _category_totals(rows: DataFrame, features: Features) -> list[Row]:
     """Per category its row count and numeric sums; a row with no feature covers all rows."""
     pairs = F.array_append(category_pairs(features), F.lit(None))
@@ -39,7 +45,7 @@ def _category_totals(rows: DataFrame, features: Features) -> list[Row]:
         rows.select(F.inline(pairs), *features.numeric)
         .groupBy("feature", "category")
         .agg(F.count("*").alias("rows"), *means)
-        .withColumn("key", category_key(F.col("category")))
+        .withColumn("key", key_text(F.col("category")))
         .orderBy("feature", "key")
         .limit(MAX_CATEGORIES + 1)
         .collect()
@@ -51,57 +57,55 @@ def _category_totals(rows: DataFrame, features: Features) -> list[Row]:
     return totals
 
 
-def _one_hot(rows: DataFrame, column: str, keys: list[str], vector: str) -> DataFrame:
-    indexed = StringIndexerModel.from_labels(keys, column, "_index").transform(rows)
-    encoder = OneHotEncoder(inputCol="_index", outputCol=vector, dropLast=False)
-    return encoder.fit(indexed).transform(indexed).drop("_index")
+def _one_hot(rows: DataFrame, categories: Sequence[Row]) -> tuple[DataFrame, list[str]]:
+    """Add one vector column per feature, with an element for each category in the given order."""
+    indexes, vectors = [], []
+    for name, own in groupby(categories, lambda category: category.feature):
+        indexes.append(f"_{name}_index")
+        vectors.append(f"_{name}_vector")
+        indexer = StringIndexerModel.from_labels([c.key for c in own], "_key", indexes[-1])
+        rows = indexer.transform(rows.withColumn("_key", key_text(F.col(name))))
+    encoder = OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=False)
+    return encoder.fit(rows).transform(rows) if vectors else rows, vectors
 
 
 class TrainingSet:
-    """Labelled rows encoded as feature vectors. One profiling pass serves any number of fits."""
+    """Labelled rows encoded as feature ``vectors``. One profiling pass serves all fits."""
 
     def __init__(self, rows: DataFrame, features: Features):
         rows = rows.where(finite(F.col(features.label)).isNotNull())
         overall, *categories = _category_totals(rows, features)
-        seen = {name: [c for c in categories if c.feature == name] for name in features.categorical}
-        fills = {name: overall[f"mean_{name}"] or 0.0 for name in features.numeric}
+        means = {name: float(overall[f"mean_{name}"] or 0) for name in features.numeric}
 
         self._features = features
         self._row_count = overall.rows
-        self._inputs = [Weight(name, None, 0.0, float(mean)) for name, mean in fills.items()] + [
-            Weight(name, category.category, 0.0, category.rows / overall.rows)
-            for name in features.categorical
-            for category in seen[name]
+        self._inputs = [
+            *(Weight(name, None, 0.0, mean) for name, mean in means.items()),
+            *(Weight(c.feature, c.category, 0.0, c.rows / overall.rows) for c in categories),
         ]
 
-        encoded = rows.select(
-            features.label,
-            *(F.coalesce(finite(F.col(n)), F.lit(float(m))).alias(n) for n, m in fills.items()),
-            *(category_key(F.col(name)).alias(name) for name in features.categorical),
-        )
-        vectors = [f"_{name}_vector" for name in features.categorical]
-        for name, vector in zip(features.categorical, vectors):
-            encoded = _one_hot(encoded, name, [category.key for category in seen[name]], vector)
-        assembler = VectorAssembler(inputCols=[*features.numeric, *vectors], outputCol="_inputs")
-        self._vectors = assembler.transform(encoded).select(features.label, "_inputs")
-
-    def fit(self, penalty: Penalty = Penalty()) -> LinearModel:
+        filled = {name: F.coalesce(finite(F.col(name)), F.lit(m)) for name, m in means.items()}
+        encoded, one_hot = _one_hot(rows.withColumns(filled), categories)
+        assembler = VectorAssembler(inputCols=[*features.numeric, *one_hot], outputCol="_inputs")
+        self.vectors = assembler.transform(encoded).select(features.label, "_inputs")
+
+    def fit(self, penalty: Penalty = NO_PENALTY) -> LinearModel:
         l1 = penalty.l1 / self._row_count
         l2 = max(penalty.l2 / self._row_count, _MIN_L2_PER_ROW)
-        regression = LinearRegression(
-            featuresCol="_inputs",
-            labelCol=self._features.label,
-            regParam=l1 + l2,
-            elasticNetParam=l1 / (l1 + l2),
-        )
-        fitted = regression.fit(self._vectors)
+        if l1 or len(self._inputs) > _MAX_ONE_PASS_INPUTS:
+            regression = LinearRegression(regParam=l1 + l2, elasticNetParam=l1 / (l1 + l2))
+        else:
+            # The same least squares, without a second pass for a summary that nobody reads.
+            regression = GeneralizedLinearRegression(regParam=l2)
+        regression.setParams(featuresCol="_inputs", labelCol=self._features.label)
+        fitted = regression.fit(self.vectors)
         coefficients = fitted.coefficients.toArray().tolist()
         weights = [replace(w, weight=c) for w, c in zip(self._inputs, coefficients, strict=True)]
         intercept = Weight(INTERCEPT, None, fitted.intercept, 1.0)
         return LinearModel(self._features, (intercept, *weights))
 
 
-def train(rows: DataFrame, features: Features, penalty: Penalty = Penalty()) -> LinearModel:
+def train(rows: DataFrame, features: Features, penalty: Penalty = NO_PENALTY) -> LinearModel:
     """Fit a model to the rows whose ``split_name`` is ``train``."""
     return TrainingSet(rows.where(F.col(SPLIT) == TRAIN), features).fit(penalty)
 
@@ -167,4 +171,9 @@ def tune(
             raise ValueError("there are no held-out rows to judge the trials on")
         return Trial(trial_id, penalty, model, *errors)
 
-    return Search(map_concurrently(rows.sparkSession, run_trial, enumerate(penalties, 1), at_once))
+    training.vectors.persist()
+    try:
+        trials = map_concurrently(rows.sparkSession, run_trial, enumerate(penalties, 1), at_once)
+    finally:
+        training.vectors.unpersist()
+    return Search(trials)

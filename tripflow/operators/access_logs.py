@@ -1,31 +1,38 @@
-"""Parsing web server log lines."""
+"""Parsing web server log lines: ``ip identd user [time] "method endpoint protocol" code size``.
 
-from pyspark.sql import Column, DataFrame
+Each field is the shortest text that fits. A later end for a field could never rescue a line, so
+fields are simply cut off one by one. That is linear in the line's length, where one pattern of
+lazy groups would backtrack without end on a long damaged line.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.text import matches
+from tripflow.operators.columns import with_computed_once
 
-# ip identd user [time] "method endpoint protocol" code size
-# Each text field with the text that ends it.
-_TEXT_FIELDS = {
+# The leading fields, each with the text that ends it.
+_FIELD_ENDS = {
     "ip": " ",
     "client_identd": " ",
-    "user_id": r" \[",
-    "date_time_string": r'\] "',
+    "user_id": " [",
+    "date_time_string": '] "',
     "method": " ",
     "endpoint": " ",
-    "protocol": r'" (\d{3}) ',
 }
-REQUEST_FIELDS = (*_TEXT_FIELDS, "response_code", "content_size")
+# What follows the protocol: the closing quote, the code and the size.
+_STATUS = r'" \d{3} [^ ]*+'
 
-# Taking a later end for a field can never rescue a line, so each field is an atomic group. That
-# keeps matching linear, where plain lazy groups would backtrack for hours on a long damaged line.
-_REQUEST = r"(?s)\A" + "".join(f"(?>(.*?){end})" for end in _TEXT_FIELDS.values()) + "([^ ]*+)"
+REQUEST_FIELDS = (*_FIELD_ENDS, "protocol", "response_code", "content_size")
 
 
-def is_request() -> Column:
-    """Whether ``raw_line`` has the shape of a request."""
-    return F.col("raw_line").rlike(_REQUEST).eqNullSafe(True)
+def _cut_into_fields(lines: DataFrame) -> DataFrame:
+    """Add the leading fields, the ``_rest`` after them, and its ``_status`` if it has one."""
+    lines = lines.withColumn("_rest", F.col("raw_line"))
+    for name, end in _FIELD_ENDS.items():
+        lines = lines.withColumn(name, F.substring_index("_rest", end, 1))
+        lines = lines.withColumn("_rest", F.substr("_rest", F.length(name) + len(end) + 1))
+    return with_computed_once(lines, "_status", F.regexp_substr("_rest", F.lit(_STATUS)))
 
 
 def parse_requests(lines: DataFrame) -> DataFrame:
@@ -33,19 +40,16 @@ def parse_requests(lines: DataFrame) -> DataFrame:
 
     Text fields stay as written. A size that is not a number, such as ``-``, is null.
     """
-    fields = {
-        name: F.regexp_extract("raw_line", _REQUEST, group)
-        for group, name in enumerate(REQUEST_FIELDS, 1)
-    }
-    size = fields["content_size"]
-    fields |= {
-        "ip": F.substring_index("raw_line", " ", 1),
-        "response_code": fields["response_code"].try_cast("int"),
+    size = F.substr("_status", F.lit(len('" 200 ') + 1))
+    last_fields = {
+        "protocol": F.left("_rest", F.position("_status", "_rest") - 1),
+        "response_code": F.substring("_status", len('" ') + 1, 3).cast("int"),
         "content_size": F.when(matches(size, r"\d{1,18}"), size.try_cast("bigint")),
     }
-    return lines.where(is_request()).withColumns(fields).drop("raw_line")
+    requests = _cut_into_fields(lines).where(F.col("_status").isNotNull())
+    return requests.withColumns(last_fields).select(*lines.drop("raw_line").columns, *REQUEST_FIELDS)
 
 
 def unparsable_lines(lines: DataFrame) -> DataFrame:
     """The lines that :func:`parse_requests` drops, null ones included."""
-    return lines.where(~is_request())
+    return _cut_into_fields(lines).where(F.col("_status").isNull()).select(*lines.columns)

@@ -111,6 +111,7 @@ def _count_failures(rows: DataFrame, tests: Sequence[DataTest], counts: list[Col
             F.lit(test.name).alias("test_name"),
             F.lit(test.severity).alias("severity"),
             count.alias("failures"),
+            F.when(F.lit(isinstance(test.rule, RowRule)), F.count("*")).alias("model_rows"),
         )
         for test, count in zip(tests, counts)
     ]
@@ -120,7 +121,7 @@ def _count_failures(rows: DataFrame, tests: Sequence[DataTest], counts: list[Col
 def quality_report(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
     """One row per test, with its ``failures`` and ``status``: ``pass`` or the test's severity.
 
-    All row rules of a model are counted in one pass over it.
+    All row rules of a model are counted in one pass over it, which also gives ``model_rows``.
     """
     parts = []
     for model in dict.fromkeys(test.model for test in tests):

@@ -7,6 +7,7 @@ from tripflow import storage
 from tripflow.functions.times import date_of
 from tripflow.operators import csv_profile
 from tripflow.operators.cleaning import drop_zero_passengers, fill_missing_passengers
+from tripflow.operators.placement import gather_by
 from tripflow.operators.unions import union_services
 from tripflow.services import SERVICES, YELLOW
 from tripflow.session import map_concurrently
@@ -82,7 +83,7 @@ def organize_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     def export(service: str) -> None:
         name = F.concat(F.lit(f"{service}_tripdata_"), "file_month", F.lit(".parquet"))
         named = raw[service].withColumn(NAME_COLUMN, name)
-        write_named_files(named.hint("rebalance", NAME_COLUMN), f"{folder}/flat", "parquet")
+        write_named_files(gather_by(named, NAME_COLUMN), f"{folder}/flat", "parquet")
 
     map_concurrently(spark, export, raw)
     namespace = catalog.scratch_namespace(spark, "organize")

@@ -7,7 +7,8 @@ Columns = Mapping[str, str]
 """Column names with their Spark SQL types, in order."""
 
 TIME = "timestamp_ntz"
-MONEY = "decimal(18,4)"
+MONEY_PRECISION, MONEY_SCALE = 18, 4
+MONEY = f"decimal({MONEY_PRECISION},{MONEY_SCALE})"
 
 
 def to_ddl(columns: Columns) -> str:

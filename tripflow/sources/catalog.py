@@ -11,11 +11,7 @@ from pyspark.sql.types import StructType
 from tripflow import storage
 from tripflow.functions.times import date_of
 from tripflow.operators.aggregates import count_by
-from tripflow.session import temporary_settings
-
-# Writing many small days is bound by opening files, so small shuffle blocks stay spread over
-# the cores instead of being merged into one task.
-_DAY_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+from tripflow.operators.placement import gather_by
 
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> str:
@@ -130,16 +126,11 @@ class DayPartitionedTable:
     def replace(self, rows: DataFrame) -> "DayPartitionedTable":
         """Store the rows, replacing an earlier table.
 
-        A day normally becomes one file, but the rebalancing splits a hot day over several tasks.
+        A day normally becomes one file, but a hot day is split over several tasks and files.
         Files are sorted by ``cluster_by``, so a filter on those columns skips row groups.
         """
-        laid_out = (
-            rows.withColumn(self.DAY, date_of(F.col(self.time_column)))
-            .hint("rebalance", self.DAY)
-            .sortWithinPartitions(self.DAY, *self.cluster_by)
-        )
-        with temporary_settings(self.spark, _DAY_WRITE_SETTINGS):
-            replace_table(laid_out, self.name, [self.DAY])
+        days = gather_by(rows.withColumn(self.DAY, date_of(F.col(self.time_column))), self.DAY)
+        replace_table(days.sortWithinPartitions(self.DAY, *self.cluster_by), self.name, [self.DAY])
         return self
 
     def read(self) -> DataFrame:

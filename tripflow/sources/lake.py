@@ -4,14 +4,15 @@ import logging
 import math
 import re
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import storage
+from tripflow.operators.placement import deal_rows
 from tripflow.operators.unions import union_services
 from tripflow.services import SERVICES, Service, month_labels, service_named, to_ddl
 from tripflow.session import empty_table, map_concurrently
@@ -32,29 +33,16 @@ class MonthLoad:
     rows: int | None
 
 
-def _file_counts(service: Service, files: Sequence[TripFile], wanted: int | None) -> dict[str, int]:
-    """Output files per month: as wanted, or the service's default and more for large months."""
+def _month_tasks(service: Service, files: Sequence[TripFile], wanted: int | None) -> dict[str, range]:
+    """One task per output file: as many as wanted, or the default and more for a large month."""
     sizes = Counter()
     for file in files:
         sizes[file.month] += file.size
-    return {
-        month: wanted or max(service.files_per_month, math.ceil(size / SOURCE_BYTES_PER_FILE))
-        for month, size in sorted(sizes.items())
-    }
-
-
-def _deal_into_files(trips: DataFrame, file_counts: Mapping[str, int]) -> DataFrame:
-    """Give each month its own run of tasks, and deal its rows out to them in turn.
-
-    Rows are dealt by their position in the source files, which is the same when a task is
-    retried, and which spreads even identical rows evenly.
-    """
-    months = F.lit(list(file_counts))
-    first_tasks = [0, *accumulate(file_counts.values())]
-    first = F.map_from_arrays(months, F.lit(first_tasks[:-1]))[F.col("file_month")]
-    count = F.map_from_arrays(months, F.lit(list(file_counts.values())))[F.col("file_month")]
-    task = (first + F.monotonically_increasing_id() % count).cast("int")
-    return trips.withColumn("_task", task).repartitionById(first_tasks[-1], "_task").drop("_task")
+    counts = [
+        wanted or max(service.files_per_month, math.ceil(size / SOURCE_BYTES_PER_FILE))
+        for size in sizes.values()
+    ]
+    return dict(zip(sizes, starmap(range, pairwise(accumulate(counts, initial=0)))))
 
 
 @dataclass(frozen=True)
@@ -168,8 +156,10 @@ class Lake:
         overwrite_mode: str,
         files_per_month: int | None = None,
     ) -> None:
-        file_counts = _file_counts(service_named(service), files, files_per_month)
-        trips = _deal_into_files(read_trip_files(self.spark, service, files), file_counts)
+        trips = read_trip_files(self.spark, service, files)
+        tasks = _month_tasks(service_named(service), files, files_per_month)
+        # A row's position in its file is the same on a retry, and spreads even identical rows.
+        trips = deal_rows(trips, F.col("file_month"), tasks, F.monotonically_increasing_id())
         trips = trips.withColumns(
             {
                 "load_run": F.lit(run).cast("int"),

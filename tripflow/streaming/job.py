@@ -1,7 +1,7 @@
 """Starting, watching and stopping the queries that make up one streaming job."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,12 +14,13 @@ log = logging.getLogger(__name__)
 Result = Callable[[], DataFrame]
 """Reads what a job has produced so far. It works while the job runs and after it has stopped."""
 
-# Unless the session chooses otherwise, state lives on disk, where it may outgrow the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Unless a store is chosen, state lives in RocksDB, where it may outgrow the heap. The join format
+# keeps both sides in one store per task instead of four.
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -28,7 +29,8 @@ class StreamJob:
 
     Starting the same queries on the same folder resumes them where they stopped. With an
     ``interval``, such as ``"5 seconds"``, they run until they are stopped; without one, they
-    process the input that is there and end. Leaving a ``with`` block stops them.
+    process the input that is there and end. Leaving a ``with`` block stops them. ``settings`` are
+    Spark SQL settings for these queries alone.
     """
 
     def __init__(
@@ -36,12 +38,12 @@ class StreamJob:
         spark: SparkSession,
         folder: str,
         interval: str | None = None,
-        state_partitions: int | None = None,
+        settings: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self._interval = interval
-        self._state_partitions = state_partitions
+        self._settings = dict(settings or {})
         self._queries: dict[str, StreamingQuery] = {}
         self._tables: dict[str, Result] = {}
 
@@ -62,12 +64,11 @@ class StreamJob:
         extra batch whenever it moves; all others can release state with their next input.
         """
         trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
-        settings = unless_set(self.spark, _STATE_DEFAULTS)
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(closes_windows)
-        if self._state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self._state_partitions)
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(closes_windows)}
+        if not self._settings.get(_STATE_STORE, self.spark.conf.get(_STATE_STORE, None)):
+            settings |= unless_set(self.spark, _STATE_ON_DISK)
         writer = writer.trigger(**trigger).option("checkpointLocation", self._checkpoint(name))
-        with temporary_settings(self.spark, settings):
+        with temporary_settings(self.spark, settings | self._settings):
             self._queries[name] = writer.start()
 
     def remember(self, name: str, first_value: Callable[[], str]) -> str:

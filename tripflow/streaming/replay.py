@@ -16,11 +16,17 @@ BYTES_PER_STATE_PARTITION = 32 << 20
 MAX_STATE_PARTITIONS_PER_CORE = 4
 
 
-def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
-    """Streaming state is never re-partitioned, so size it for the input from the start."""
+def _settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """Settings for a run whose input size is known and whose checkpoint is short-lived."""
     cores = spark.sparkContext.defaultParallelism
-    waves = math.ceil(input_bytes / BYTES_PER_STATE_PARTITION / cores)
-    return cores * min(max(waves, 1), MAX_STATE_PARTITIONS_PER_CORE)
+    waves = max(math.ceil(input_bytes / BYTES_PER_STATE_PARTITION / cores), 1)
+    return {
+        # Streaming state is never re-partitioned, so it is sized from the start.
+        "spark.sql.shuffle.partitions": str(cores * min(waves, MAX_STATE_PARTITIONS_PER_CORE)),
+        # Counting state rows costs a read for every write, and checksums a second file for each.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    }
 
 
 def drain(spark: SparkSession, start: Callable[..., Result], *paths: str) -> DataFrame:
@@ -30,7 +36,7 @@ def drain(spark: SparkSession, start: Callable[..., Result], *paths: str) -> Dat
     """
     size = sum(estimated_bytes(spark.read.parquet(path)) for path in paths)
     folder = storage.scratch_folder(spark, "stream")
-    with StreamJob(spark, folder, state_partitions=_state_partitions(spark, size)) as job:
+    with StreamJob(spark, folder, settings=_settings(spark, size)) as job:
         result = start(job, *(stream_table(spark, path) for path in paths))
         job.wait()
     return result()
@@ -79,7 +85,7 @@ def replay(
     for delivery in sorted(waiting, key=lambda d: int(d.name.partition("=")[2])) or [None]:
         if delivery:
             storage.move(spark, delivery.path, f"{inbox}/{delivery.name.replace('=', '-')}")
-        with StreamJob(spark, folder, state_partitions=_state_partitions(spark, size)) as job:
+        with StreamJob(spark, folder, settings=_settings(spark, size)) as job:
             result = start(job, stream_files(spark, inbox, file_format, table.schema, **options))
             job.wait()
     return result()

@@ -48,14 +48,17 @@ class Build:
 
     def summary(self) -> DataFrame:
         """One row per built model: how it is ``materialized`` and its ``row_count``."""
-        return union_all(
-            model.agg(
-                F.lit(name).alias("model"),
-                F.lit(MODELS[name]).alias("materialized"),
-                F.count("*").alias("row_count"),
-            )
-            for name, model in self.models.items()
-        )
+        counted = self.tests.row_counts if self.tests else {}
+
+        def summarize(name: str) -> DataFrame:
+            model, count = self.models[name], F.count("*")
+            if _TESTED_AS.get(name) in counted:
+                # The tests have counted it, and counting a view again would deduplicate again.
+                model, count = model.sparkSession.range(1), F.lit(counted[_TESTED_AS[name]])
+            labels = F.lit(name).alias("model"), F.lit(MODELS[name]).alias("materialized")
+            return model.select(*labels, count.cast("bigint").alias("row_count"))
+
+        return union_all(map(summarize, self.models))
 
 
 def build_warehouse(

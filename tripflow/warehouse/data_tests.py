@@ -43,18 +43,23 @@ def declared_tests(
 
 @dataclass(frozen=True)
 class Outcome:
-    """The report of a test run, and whether any of its tests ended in error."""
+    """The report of a test run, whether any test ended in error, and the sizes of the models."""
 
     report: DataFrame
     has_errors: bool
+    row_counts: dict[str, int]
 
 
 def run_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> Outcome:
     """Run every test, whatever the others find, and log each result."""
     report = quality_report(models, tests)
-    results = report.toArrow()
-    for result in results.to_pylist():
+    finished = report.toArrow()
+    results = finished.to_pylist()
+    for result in results:
         level = logging.INFO if result["status"] == "pass" else logging.WARNING
         log.log(level, "%(model)s.%(test_name)s: %(status)s, %(failures)d failures", result)
-    has_errors = "error" in results["status"].to_pylist()
-    return Outcome(report.sparkSession.createDataFrame(results), has_errors)
+    return Outcome(
+        report=report.sparkSession.createDataFrame(finished).drop("model_rows"),
+        has_errors=any(result["status"] == "error" for result in results),
+        row_counts={r["model"]: r["model_rows"] for r in results if r["model_rows"] is not None},
+    )
