@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("tripflow-tests", "local[*]", settings)
+    # Tasks get a second attempt, as they do on a cluster.
+    session = build_session("tripflow-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

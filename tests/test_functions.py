@@ -111,3 +111,10 @@ def test_value_functions(spark, kind, function, cases):
 def test_surrogate_key_keeps_the_place_of_a_null_part(spark):
     keys = evaluate(spark, "string", ["x", None], lambda part: trips.surrogate_key(F.lit(2), part))
     assert keys == [hashlib.md5(b"2-x").hexdigest(), hashlib.md5(b"2-").hexdigest()]
+
+
+def test_the_fast_way_to_a_decimal_agrees_with_the_cast(spark):
+    digits = F.xxhash64("id") % F.pow(10, F.col("id") % 17).cast("bigint")
+    value = digits / F.pow(10, F.col("id") % 7)
+    same = numbers.to_money(value).eqNullSafe(value.try_cast("decimal(18,4)"))
+    assert spark.range(200_000).where(~same).isEmpty()

@@ -11,6 +11,7 @@ from tripflow import storage
 from tripflow.session import temporary_settings
 from tripflow.sources import lake as lake_module
 from tripflow.sources import trip_files
+from tripflow.sources.inferred_csv import read_inferred_csv
 from tripflow.sources.lake import COMPLETE_MARKER, Lake, MonthLoad
 from tripflow.sources.line_archive import read_numbered_lines, restore_files
 
@@ -53,11 +54,19 @@ def test_a_damaged_line_changes_no_other_row(spark, tmp_path):
     assert_rows(read.select("dispatching_base_num", "pulocationid"), expected)
 
 
+def test_inferred_types_depend_on_the_sample(spark, tmp_path):
+    write_lines(tmp_path / "any.csv", "a.b,when,empty", "1,2021-01-01 00:00:00,", ",,", "1.5,,")
+    whole, sampled = (read_inferred_csv(spark, str(tmp_path), rows) for rows in (None, 2))
+    assert whole.dtypes == [("a.b", "double"), ("when", "timestamp_ntz"), ("empty", "string")]
+    assert_rows(sampled.select("`a.b`"), [(1,), (None,), (None,)])
+
+
 def test_trips_are_filed_under_the_month_of_their_file(raw, lake):
     lake.convert(str(raw), ["yellow"])
     january = lake.trips("yellow").where(F.col("file_month") == "2021-01")
     assert_rows(january.select("tpep_pickup_datetime"), [(at("2021-02-03 04:05:06"),)] * 9)
-    assert "PartitionFilters: [(concat_ws" in plan_of(january)
+    assert "DataFilters: []" in plan_of(january)
+    assert "PartitionFilters: []" not in plan_of(january)
 
 
 def test_files_per_month_is_exact_even_for_identical_rows(raw, lake):
@@ -106,6 +115,7 @@ def test_resuming_skips_present_months_and_redoes_half_written_ones(raw, lake):
     lake.load_missing(str(raw), ["yellow"])
     Path(lake.month_folder("yellow", "2021-01"), COMPLETE_MARKER).unlink()
     files_of(lake, "2021-01").pop().unlink()
+    assert_rows(lake.inventory(), [("yellow", "2021-02", 2, 1)])
     (raw / "yellow_tripdata_2021-02_[a].csv.gz").write_text("reading this as gzip would fail")
     loads = lake.load_missing(str(raw), ["yellow"])
     assert loads == [MonthLoad("yellow", "2021-02", None), MonthLoad("yellow", "2021-01", 9)]

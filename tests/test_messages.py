@@ -9,13 +9,23 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, evaluate, plan_of, rows_of, run_sql, table, trips
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    evaluate,
+    plan_of,
+    rows_of,
+    run_sql,
+    table,
+    trips,
+)
 from tripflow.functions import avro, messages
 from tripflow.functions.avro import AvroSchema
 from tripflow.operators import ride_messages
 from tripflow.operators.ride_messages import AVRO_RIDE, AVRO_RIDE_KEY, JSON_SPELLINGS
 from tripflow.plans import publishing, ride_streams
-from tripflow.services import YELLOW, to_ddl
+from tripflow.plans.shared_sql import money
+from tripflow.services import MONEY, TIME, YELLOW, to_ddl
 from tripflow.sources.dataset import Dataset
 from tripflow.streaming.brokers import FolderBroker
 from tripflow.streaming.producers import publish_trips
@@ -188,6 +198,40 @@ def test_published_json_rides_parse_back_to_the_trips(spark, request, tables):
     assert keys == [body["DOLocationID"] for body in bodies]
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
+def test_wrapped_rides_decode_back_to_the_trips(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    stored = {MONEY: money, TIME: "date_trunc('second', {})".format, "string": "{}::varchar".format}
+    columns = ", ".join(
+        f"{stored.get(kind, str)(column)} AS {name}"
+        for column, (name, kind) in zip(YELLOW.columns, ride_messages.JSON_RIDE.items())
+    )
+    position = dict.fromkeys(ride_messages.POSITION, F.lit(0))
+    received = publishing.publish_rides_wrapped(spark, folder).withColumns(position)
+    rides = ride_messages.decode_json_rides(received).drop(*position)
+    expected = f"SELECT pulocationid AS key_location, {columns} FROM yellow_trips"
+    assert_matches_sql(rides, folder, expected)
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
+def test_brief_rides_parse_back_to_the_trips(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    expected = run_sql(
+        folder,
+        """
+        SELECT vendorid AS vendorId, passenger_count,
+            if(isfinite(trip_distance), trip_distance, NULL) AS trip_distance, payment_type,
+            if(isfinite(total_amount), total_amount, NULL) AS total_amount
+        FROM yellow_trips
+        """,
+    )
+    published = rows_of(publishing.publish_rides_brief(spark, folder))
+    bodies = [json.loads(value) for _, _, value in published]
+    assert sorted(bodies, key=repr) == sorted(expected.to_pylist(), key=repr)
+    keys = [json.loads(key) for _, key, _ in published]
+    assert keys == [{"vendorId": body["vendorId"]} for body in bodies]
+
+
 def test_json_kinds_are_told_apart(spark):
     def vendor(payload):
         body = messages.parse_json_object(payload, ["id"])

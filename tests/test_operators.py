@@ -3,7 +3,7 @@
 import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.compute as pc
 import pytest
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, plan_of, rows_of, table, trips
 from tripflow.functions.trips import trip_hours
 from tripflow.operators import access_logs, cleaning, custom, quality, ranking, trip_stats
-from tripflow.operators.aggregates import vector_sum
+from tripflow.operators.aggregates import dominant_values, vector_sum
 from tripflow.operators.joins import lookup_join, side_by_side
+from tripflow.operators.placement import share_tasks
 from tripflow.operators.unions import union_services
 from tripflow.services import FHV, GREEN, YELLOW
 
@@ -70,6 +71,16 @@ def test_side_by_side_leaves_the_missing_side_null(spark):
     assert side_by_side({"a": left, "b": right}, ["key"], "left").count() == 2
 
 
+def test_small_keys_share_tasks_and_a_hot_key_is_split():
+    sizes = {day: 100_000_000 if day == 500 else 200_000 for day in range(1000)}
+    loads = Counter()
+    for day, tasks in share_tasks(sizes, cores=100).items():
+        assert (len(tasks) > 1) == (day == 500)
+        loads.update(dict.fromkeys(tasks, sizes[day] // len(tasks)))
+    assert sorted(loads) == list(range(len(loads)))
+    assert max(loads.values()) <= sum(sizes.values()) / 100
+
+
 def test_union_can_keep_only_the_common_columns(spark):
     both = {"green": trips(spark, GREEN, [{}]), "yellow": trips(spark, YELLOW, [{}, {}])}
     stacked = union_services(both, common_only=True)
@@ -92,6 +103,11 @@ def test_priciest_route_compares_means_exactly(spark):
     assert_rows(best.select("file_month", "route"), expected)
 
 
+def test_dominant_values_leave_out_nulls(spark):
+    rows = table(spark, "key string", [(key,) for key in ("a", "a", "b", None, None, "c")])
+    assert dominant_values(rows, F.col("key"), 0.3) == ["a"]
+
+
 def test_vector_sum_counts_the_start_vector_once(spark):
     vectors = table(spark, "v array<float>", [([x, x, x],) for x in (1, 2, 3)]).repartition(3)
     assert_rows(vector_sum(vectors, "v", [1, 2, 3]), [(1, 7.0), (2, 8.0), (3, 9.0)])

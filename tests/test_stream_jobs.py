@@ -172,14 +172,14 @@ def pickup(happened: float, sent: float) -> tuple:
     return "pickups", after(sent), b"ignored", json.dumps(body).encode()
 
 
-@pytest.mark.parametrize("salts", [1, 3])
-def test_handovers_respect_both_time_bounds(spark, salts):
+@pytest.mark.parametrize("hot_keys", [[], ["75"]])
+def test_handovers_respect_both_time_bounds(spark, hot_keys):
     near = [pickup(0, 0), pickup(659, 1200), pickup(-659, -1200)]
     far = [pickup(660, 0), pickup(-660, 0), pickup(1, 1200.001), pickup(2, -1260)]
     matches = rides.find_handovers(
         table(spark, MESSAGES, [dropoff(0, 0)]),
         table(spark, MESSAGES, near + far),
-        replace(rides.HANDOVER, salts=salts),
+        replace(rides.HANDOVER, hot_keys=hot_keys),
     )
     assert_rows(matches, [("1", 75, after(gap), START) for gap in (0, 659, -659)])
 

@@ -9,11 +9,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import Feed, assert_rows, at, rows_of, table, write_lines
-from tripflow.operators.aggregates import count_by
+from tripflow.operators.aggregates import count_by, sum_by
 from tripflow.operators.joins import lookup_join
 from tripflow.session import temporary_settings
 from tripflow.sources.record_sink import folder_writer
-from tripflow.streaming import replay, sinks, sources
+from tripflow.streaming import batch_folders, replay, sinks, sources
 from tripflow.streaming.brokers import FolderBroker, KafkaBroker
 from tripflow.streaming.job import StreamJob
 from tripflow.streaming.joins import join_window_counts
@@ -59,13 +59,33 @@ def test_each_batch_can_be_completed_with_a_static_table(spark, tmp_path):
     def summary(batch):
         return batch.union(static).agg(F.count("*").alias("rows"), F.min("n").alias("least"))
 
-    feed = Feed(spark, tmp_path, "n int", lambda j, s: sinks.store_batches(j, "n", s, summary, True))
+    def start(job, rows):
+        return sinks.store_batches(job, "n", rows, summary, as_text=True)
+
+    feed = Feed(spark, tmp_path, "n int", start)
     feed.run((1,), (2,), (3,))
     assert_rows(feed.run((4,), (5,), (6,))(), [(6, 1), (6, 4)])
     (text,) = tmp_path.glob("job/n/batch-0000000001/*.txt")
     assert text.read_text() == '{"rows":6,"least":4}\n'
 
 
+def test_old_batches_are_read_from_their_merged_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_folders, "BATCHES_PER_MERGE", 2)
+    schema = "key int, n bigint"
+    folders = batch_folders.BatchFolders(spark, str(tmp_path), schema, lambda r: sum_by(r, ["key"]))
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
+        folders.write(table(spark, schema, [(1, 10**batch_id)]), batch_id)
+    assert_rows(folders.read_all(), [(1, 1_111_111)])
+    assert {path.split("/")[-2] for path in folders.read_all().inputFiles()} == {
+        "batch-0000000000-0000000003",
+        "batch-0000000004-0000000005",
+        "batch-0000000006",
+    }
+    for unfinished in ("batch-0000000000-0000000003", "batch-0000000006"):
+        (tmp_path / unfinished / "_SUCCESS").unlink()
+    assert_rows(folders.read_all(), [(1, 111_111)])
+
+
 def test_a_ranking_remembers_items_that_fell_out_of_it(spark, tmp_path):
     def start(job, rows):
         counts = count_by(rows, ["day", "item"], "occurrences")
@@ -166,8 +186,8 @@ def test_window_counts_join_like_a_plain_loop(spark, how):
     )
     ends = {"inner": short & long, "left": short, "right": long, "outer": short | long}[how]
     sides = {
-        name: (table(spark, "key int, time timestamp_ntz", [(1, after(s)) for s in seconds]), length)
-        for name, (seconds, length) in events.items()
+        name: (table(spark, "key int, time timestamp_ntz", [(1, after(s)) for s in times]), length)
+        for name, (times, length) in events.items()
     }
     expected = [(after(end), 1, short[end], long[end]) for end in ends]
     assert_rows(join_window_counts(sides, "key", "time", how), expected)
@@ -215,4 +235,5 @@ def test_a_large_stored_table_is_drained_in_bounded_batches(spark, tmp_path, mon
     rows = table(spark, "time timestamp_ntz, part int", [(after(n), n % 3) for n in range(9)])
     rows.coalesce(1).write.partitionBy("part").parquet(str(tmp_path / "table"))
     monkeypatch.setattr(sources, "BYTES_PER_CORE_AND_BATCH", 1)
-    assert_rows(replay.drain(spark, batch_ranges, str(tmp_path / "table")).select("rows"), [(3,)] * 3)
+    batches = replay.drain(spark, batch_ranges, str(tmp_path / "table"))
+    assert_rows(batches.select("rows"), [(3,)] * 3)

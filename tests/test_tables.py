@@ -3,6 +3,7 @@
 import json
 from contextlib import contextmanager
 from datetime import date
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 from uuid import uuid4
@@ -10,6 +11,7 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, plan_of, table, write_lines
@@ -67,7 +69,7 @@ def test_tables_outlive_a_catalog_that_forgets_them(spark, namespace):
 
 def test_a_range_of_days_reads_no_other_partition(spark, namespace):
     times = [at("2019-05-31 23:59"), at("2019-06-01 00:00"), at("2019-06-02 23:59"), None]
-    rows = table(spark, "time timestamp_ntz, vendor int", [(t, v) for v in (2, 1, 2) for t in times])
+    rows = table(spark, "time timestamp_ntz, vendor int", product(times, (2, 1, 2)))
     stored = DayPartitionedTable(spark, f"{namespace}.by_day", "time", ["vendor"]).replace(rows)
     assert len(files_of(stored)) == len(times)
     for path in files_of(stored):
@@ -80,6 +82,21 @@ def test_a_range_of_days_reads_no_other_partition(spark, namespace):
     assert_rows(june.select("time"), [(times[1],), (times[2],)])
 
 
+def test_clustering_lets_a_lookup_skip_most_of_a_day(spark, namespace):
+    def rows_scanned(*cluster_by: str) -> int:
+        rows = spark.range(0, 200_000, 1, 1).select(
+            (F.col("id") % 100).alias("vendor"), time_literal("2020-01-01").alias("time")
+        )
+        stored = DayPartitionedTable(spark, f"{namespace}.by_day", "time", cluster_by)
+        with temporary_settings(spark, {"parquet.page.row.count.limit": "1000"}):
+            lookup = stored.replace(rows).read().where(F.col("vendor") == 50)
+        assert len(lookup.collect()) == 2000
+        scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_scanned("vendor") * 4 < rows_scanned()
+
+
 def test_replacing_a_partitioned_table_drops_its_old_days(spark, namespace):
     stored = DayPartitionedTable(spark, f"{namespace}.by_day", "time")
     with temporary_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
@@ -124,7 +141,7 @@ def test_rows_doubled_by_a_retried_task_never_reach_the_table(spark, database, n
 
 
 def test_a_typed_table_sets_long_text_aside(spark, database, name):
-    fitting = [(1, 1.5, at("2020-01-01"), " a "), (None, None, None, None), (2, 0.0, None, "x" * 50)]
+    fitting = [(1, 1.5, at("2020-01-01"), " a "), (None,) * 4, (2, 0.0, None, "x" * 50)]
     schema = "n int, x float, time timestamp_ntz, text string"
     rows = table(spark, schema, [*fitting, (3, 0.0, None, "x" * 51)])
     load = trips_to_typed_table(rows, database, name)
@@ -169,6 +186,30 @@ def test_bulk_connectors_get_their_table_and_staging_folder():
             Destination("revenue", kind)
 
 
+def failing_once(rows):
+    """The same rows, from tasks whose first attempt is lost after it has handed them all on."""
+
+    def fail_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    return rows.mapInArrow(fail_at_the_end, rows.schema)
+
+
+def test_lost_tasks_neither_drop_nor_double_rows(spark, tmp_path, database, namespace, name):
+    rows = failing_once(spark.range(0, 40, 1, 2))
+    database.replace_table(rows, name)
+    catalog.append_to_table(rows, f"{namespace}.{name}")
+    send_records(rows, folder_writer(spark, str(tmp_path)))
+    for stored in (
+        database.query(f"SELECT * FROM {name}"),
+        spark.table(f"{namespace}.{name}"),
+        spark.read.json(str(tmp_path)),
+    ):
+        assert_rows(stored, [(number,) for number in range(40)])
+
+
 def test_a_writer_gets_one_connection_per_task_and_closes_it(spark, tmp_path):
     @contextmanager
     def connect():

@@ -8,7 +8,9 @@ from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, tab
 from tripflow.ml import tips, training
 from tripflow.ml.features import Features
 from tripflow.ml.linear_model import LinearModel
+from tripflow.operators.ride_messages import JSON_SPELLINGS
 from tripflow.plans import tips as plans
+from tripflow.plans.ride_streams import stream_tip_predictions
 from tripflow.plans.tips_sql import LABELLED_TRIPS
 
 NUMERIC, CATEGORICAL = list(tips.TIP_FEATURES.numeric), list(tips.TIP_FEATURES.categorical)
@@ -64,7 +66,8 @@ def test_predictions_follow_from_the_weights(spark, data_dir, weights, least_rms
 def test_evaluation_agrees_with_the_errors(spark, data_dir, weights, labelled):
     errors = terms_from(weights, labelled).sum(axis=1) - labelled.tip_amount
     mse = rmse(errors) ** 2
-    expected = len(errors), errors.abs().mean(), mse, mse**0.5, 1 - mse / np.var(labelled.tip_amount)
+    r2 = 1 - mse / np.var(labelled.tip_amount)
+    expected = len(errors), errors.abs().mean(), mse, mse**0.5, r2
     assert tuple(plans.tip_model_evaluate(spark, data_dir).first()) == pytest.approx(expected)
 
 
@@ -101,6 +104,25 @@ def test_a_saved_model_scores_every_trip_like_the_original(spark, data_dir, weig
     np.testing.assert_allclose(rows.predicted_tip_amount, by_hand, atol=1e-4)
 
 
+def test_a_stream_is_scored_like_a_table(spark, data_dir, weights):
+    fields = ", ".join(
+        f"try_cast(body ->> '{JSON_SPELLINGS.get(name, name)}' AS {kind}) AS {name}"
+        for name, kind in tips.FEATURE_COLUMNS.items()
+    )
+    rides = f"""
+        SELECT partition_no, offset_no, {fields}
+        FROM (
+            SELECT *, try(decode(msg_value)::json) AS body FROM ride_messages WHERE topic = 'rides'
+        )
+        WHERE json_type(body) = 'OBJECT'
+    """
+    scored = stream_tip_predictions(spark, data_dir)
+    assert_matches_sql(scored.drop("predicted_tip_amount"), data_dir, rides)
+    rows = scored.toPandas()
+    by_hand = terms_from(weights, rows).sum(axis=1)
+    np.testing.assert_allclose(rows.predicted_tip_amount, by_hand, atol=1e-4)
+
+
 def test_predictions_stay_finite_on_awkward_trips(spark, awkward_dir):
     rows = plans.tip_saved_model_scoring(spark, awkward_dir).toPandas()
     assert np.isfinite(rows.predicted_tip_amount).all()

@@ -51,7 +51,7 @@ def test_the_mart_merges_ids_that_share_a_name_and_the_report_does_not(spark, zo
     assert_rows(mart, [("Twin", Decimal(20))])
     assert not built.has_errors
     assert reports.revenue_report(green, yellow).count() == 2
-    assert_rows(spark.sql("SELECT service_type, count(*) FROM taxi_trips GROUP BY 1"), [("green", 2)])
+    assert_rows(spark.sql("SELECT service_type FROM taxi_trips"), [("green",)] * 2)
 
 
 def test_every_test_runs_and_errors_are_told_apart_from_warnings(spark, zones, namespace):
@@ -82,7 +82,8 @@ def test_a_trial_build_stages_the_first_hundred_trip_ids(spark, zones, namespace
 
 def test_the_mart_shuffles_only_to_deduplicate_and_to_aggregate(spark, data_dir):
     data = Dataset(spark, data_dir)
-    green, yellow = models.stage_green(data.trips("green")), models.stage_yellow(data.trips("yellow"))
+    green = models.stage_green(data.trips("green"))
+    yellow = models.stage_yellow(data.trips("yellow"))
     plan = plan_of(models.monthly_zone_revenue(models.fact_trips(green, yellow, data.zones())))
     assert plan.count("Exchange hashpartitioning") == 3
     assert plan.count("BroadcastHashJoin") == 2
@@ -107,8 +108,8 @@ def test_a_refused_append_changes_no_table(spark, data_dir, namespace):
 def test_organizing_twice_gives_the_same_tables(spark, tmp_path, namespace):
     (tmp_path / "flat").mkdir()
     content = trips(spark, GREEN, [TRIP, {}]).toPandas()
-    for name in ("green_tripdata_2020-01.parquet", "green_tripdata_2020-02.parquet", "other.parquet"):
-        content.to_parquet(tmp_path / "flat" / name, coerce_timestamps="us")
+    for name in ("green_tripdata_2020-01", "green_tripdata_2020-02", "other"):
+        content.to_parquet(tmp_path / "flat" / f"{name}.parquet", coerce_timestamps="us")
     for _ in range(2):
         tables = loading.organize_files(
             spark, str(tmp_path / "flat"), str(tmp_path), namespace, ["green", "yellow"]

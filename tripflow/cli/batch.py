@@ -1,5 +1,6 @@
 """Commands for files, the lake, the warehouse and the tip model."""
 
+import inspect
 import os
 from collections.abc import Sequence
 from typing import Literal
@@ -15,6 +16,7 @@ from tripflow.plans import all_plans
 from tripflow.services import SERVICES, month_labels
 from tripflow.sources import catalog, destinations
 from tripflow.sources.database import Database
+from tripflow.sources.inferred_csv import read_inferred_csv
 from tripflow.sources.lake import Lake
 from tripflow.sources.line_archive import read_numbered_lines
 from tripflow.warehouse import build, loading, reports
@@ -57,6 +59,13 @@ def convert(
     Lake(spark, lake, compression).convert(source, services, files_per_month, overwrite)
 
 
+def convert_inferred(
+    spark: SparkSession, source: str, output: str, *, sample_rows: int | None = None
+) -> None:
+    """Convert any headed CSV files to Parquet, inferring their types."""
+    read_inferred_csv(spark, source, sample_rows).write.parquet(output)
+
+
 def backfill(
     spark: SparkSession,
     source: str,
@@ -209,10 +218,16 @@ def score(
     storage.save(saved.explain(inputs) if explain else saved.predict(inputs), output)
 
 
-def plan(
-    spark: SparkSession, name: Literal[*all_plans()], data_dir: str, *, output: str | None = None
-) -> None:
+def plans(_: SparkSession) -> None:
+    """List the ready-made plans."""
+    for name, function in all_plans().items():
+        print(f"{name}: {inspect.getdoc(function)}")
+
+
+def plan(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None) -> None:
     """Run a ready-made plan over a folder of tables, and show its result or save it."""
+    if name not in all_plans():
+        raise ValueError(f"there is no plan {name!r}; the plans command lists them")
     result = all_plans()[name](spark, data_dir)
     if output:
         result.write.parquet(output)
@@ -224,6 +239,7 @@ COMMANDS = (
     audit,
     infer_schema,
     convert,
+    convert_inferred,
     backfill,
     load_missing,
     organize,
@@ -235,5 +251,6 @@ COMMANDS = (
     report_from_csv,
     train,
     score,
+    plans,
     plan,
 )

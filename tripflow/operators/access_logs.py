@@ -47,7 +47,8 @@ def parse_requests(lines: DataFrame) -> DataFrame:
         "content_size": F.when(matches(size, r"\d{1,18}"), size.try_cast("bigint")),
     }
     requests = _cut_into_fields(lines).where(F.col("_status").isNotNull())
-    return requests.withColumns(last_fields).select(*lines.drop("raw_line").columns, *REQUEST_FIELDS)
+    others = lines.drop("raw_line").columns
+    return requests.withColumns(last_fields).select(*others, *REQUEST_FIELDS)
 
 
 def unparsable_lines(lines: DataFrame) -> DataFrame:

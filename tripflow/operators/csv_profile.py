@@ -69,9 +69,10 @@ def ragged_lines(lines: DataFrame, widths: DataFrame) -> DataFrame:
     return compared.where(~F.col("fields").eqNullSafe(F.col("header_fields")))
 
 
-def _fitting_types(value: Column) -> Column:
+def fitting_types(value: Column) -> Column:
+    """The bits of the types that a text fits; null for a null or empty one, which fits all."""
     return (
-        F.when(value == "", None)
+        F.when(value.isNull() | (value == ""), None)
         .when(matches(value, r"-?\d{1,18}"), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
         .when(matches(value, NUMBER_TEXT), _TYPE_BITS["double"])
         .when(parse_time(value).isNotNull(), _TYPE_BITS["timestamp"])
@@ -79,7 +80,8 @@ def _fitting_types(value: Column) -> Column:
     )
 
 
-def _narrowest_type(bits: Column) -> Column:
+def narrowest_type(bits: Column) -> Column:
+    """The name of the first type among the bits of :func:`fitting_types`, else ``string``."""
     fitting = [F.when(bits.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
     return F.coalesce(*fitting, F.lit("string"))
 
@@ -97,7 +99,7 @@ def infer_column_types(lines: DataFrame, sample_lines: int = 1000) -> DataFrame:
         records.withColumn("fields", F.size("record"))
         .select("file_name", "line_no", "fields", F.posexplode_outer("record"))
         .withColumn("value", unquote(F.col("col")))
-        .withColumn("fits", F.when(F.col("line_no") > 1, _fitting_types(F.col("value"))))
+        .withColumn("fits", F.when(F.col("line_no") > 1, fitting_types(F.col("value"))))
     )
     in_sample = F.col("line_no") <= 1 + sample_lines
     column = ["file_name", "fields", "pos"]
@@ -109,8 +111,8 @@ def infer_column_types(lines: DataFrame, sample_lines: int = 1000) -> DataFrame:
     )
     typed = evidence.groupBy(*column).agg(
         F.max("column_name").alias("column_name"),
-        _narrowest_type(F.bit_and("sample_fits")).alias("sample_type"),
-        _narrowest_type(F.bit_and("full_fits")).alias("full_type"),
+        narrowest_type(F.bit_and("sample_fits")).alias("sample_type"),
+        narrowest_type(F.bit_and("full_fits")).alias("full_type"),
     )
     return typed.where(F.col("column_name").isNotNull()).select(
         "file_name", (F.col("pos") + 1).alias("field_no"), "column_name", "sample_type", "full_type"

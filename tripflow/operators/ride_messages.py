@@ -106,21 +106,41 @@ def encode_delimited_rides(yellow: DataFrame, topic: str) -> DataFrame:
     return to_messages(yellow, topic, key, messages.encode_delimited(fields))
 
 
+def _json_value(name: str, as_text: bool = False) -> Column:
+    """A yellow column as JSON can hold it: times as text, and non-finite numbers as null."""
+    convert = {TIME: format_time, "double": finite}.get(YELLOW.columns[name])
+    value = convert(F.col(name)) if convert else F.col(name)
+    return value.cast("string") if as_text else value
+
+
 def encode_json_rides(yellow: DataFrame, topic: str) -> DataFrame:
     """Yellow trips as JSON messages, keyed by dropoff location."""
+    fields = {
+        JSON_SPELLINGS.get(name, name): _json_value(name, name in ("vendorid", "payment_type"))
+        for name in YELLOW.columns
+    }
+    key = F.col("dolocationid").cast("string")
+    return to_messages(yellow, topic, key, messages.encode_json(fields))
 
-    def written(name: str, kind: str) -> Column:
-        if name in ("vendorid", "payment_type"):
-            return F.col(name).cast("string")
-        if kind == TIME:
-            return format_time(F.col(name))
-        return finite(F.col(name)) if kind == "double" else F.col(name)
 
-    fields = {JSON_SPELLINGS.get(n, n): written(n, kind) for n, kind in YELLOW.columns.items()}
-    key = F.col("dolocationid").cast("string")
+def encode_wrapped_rides(yellow: DataFrame, topic: str) -> DataFrame:
+    """Yellow trips in the JSON that :func:`decode_json_rides` reads, keyed by pickup location."""
+    fields = {}
+    for column, (name, kind) in zip(YELLOW.columns, JSON_RIDE.items(), strict=True):
+        value = _json_value(column, kind in ("string", MONEY))
+        fields[name] = F.array(value) if kind == TIME else value
+    key = F.col("pulocationid").cast("string")
     return to_messages(yellow, topic, key, messages.encode_json(fields))
 
 
+def encode_brief_rides(yellow: DataFrame, topic: str) -> DataFrame:
+    """The vendor and four numbers of each yellow trip as JSON, keyed by a JSON of the vendor."""
+    vendor = {"vendorId": F.col("vendorid")}
+    numbers = ("passenger_count", "trip_distance", "payment_type", "total_amount")
+    value = messages.encode_json(vendor | {name: _json_value(name) for name in numbers})
+    return to_messages(yellow, topic, messages.encode_json(vendor), value)
+
+
 def encode_pickups(yellow: DataFrame, topic: str) -> DataFrame:
     """The place and time of each yellow pickup as JSON messages, keyed by that place."""
     location = F.col("pulocationid")

@@ -10,7 +10,8 @@ from tripflow.services import GREEN, YELLOW, Service
 def _staged(service: Service, missing_columns: str = "") -> str:
     bill = ", ".join(f"{money(name)} AS {name}" for name in AMOUNTS[:-1])
     return f"""
-        SELECT md5(concat(vendorid, '-', strftime({service.pickup}, '%Y-%m-%d %H:%M:%S'))) AS tripid,
+        SELECT
+            md5(concat(vendorid, '-', strftime({service.pickup}, '%Y-%m-%d %H:%M:%S'))) AS tripid,
             vendorid, ratecodeid,
             pulocationid AS pickup_locationid, dolocationid AS dropoff_locationid,
             {service.pickup} AS pickup_datetime, {service.dropoff} AS dropoff_datetime,
@@ -49,7 +50,9 @@ STAGE_FHV_TRIPS = """
     FROM fhv_trips WHERE year(pickup_datetime) = 2019
 """
 
-DIM_ZONES = "SELECT * REPLACE (replace(service_zone, 'Boro', 'Green') AS service_zone) FROM taxi_zones"
+DIM_ZONES = """
+    SELECT * REPLACE (replace(service_zone, 'Boro', 'Green') AS service_zone) FROM taxi_zones
+"""
 
 _STAGED = f"""
     SELECT 'Green' AS service_type, * FROM ({STAGE_GREEN_TRIPS})

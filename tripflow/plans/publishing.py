@@ -27,6 +27,16 @@ def publish_rides_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return ride_messages.shown_as_text(_published(spark, data_dir, "json"))
 
 
+def publish_rides_wrapped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish yellow trips as JSON with times in arrays and decimals as text; show the topic."""
+    return ride_messages.shown_as_text(_published(spark, data_dir, "wrapped"))
+
+
+def publish_rides_brief(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish five fields of each yellow trip as JSON keyed by vendor, and show the topic."""
+    return ride_messages.shown_as_text(_published(spark, data_dir, "brief"))
+
+
 def publish_pickup_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the place and time of each yellow pickup as JSON messages, and show the topic."""
     return ride_messages.shown_as_text(_published(spark, data_dir, "pickups"))

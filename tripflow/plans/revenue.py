@@ -27,6 +27,12 @@ def monthly_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.write_revenue_report(spark, green, yellow, output)
 
 
+def trips_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each taxi service's raw trips with SQL on the view of their common columns."""
+    reports.publish_taxi_trips(**Dataset(spark, data_dir).trips_by_service("green", "yellow"))
+    return spark.sql(f"SELECT service_type, count(*) AS trips FROM {reports.TRIPS_VIEW} GROUP BY 1")
+
+
 def csv_to_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch workload end to end: CSV files, typed lake, monthly revenue report."""
     downloads = restored_downloads(spark, data_dir, "green", "yellow")

@@ -33,6 +33,10 @@ def _hourly(service: str) -> str:
 
 MONTHLY_REVENUE_REPORT = _report(TAXI_TRIPS)
 
+TRIPS_PER_SERVICE = f"""
+    SELECT service AS service_type, count(*) AS trips FROM {TAXI_TRIPS} GROUP BY service
+"""
+
 CSV_TO_REVENUE_REPORT = _report(f"({TAXI_CSV_TO_LAKE})")
 
 REVENUE_REPORT_TO_WAREHOUSE = _report(f"{TAXI_TRIPS} WHERE file_month LIKE '2020-%'")

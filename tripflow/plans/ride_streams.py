@@ -1,11 +1,16 @@
 """The streaming jobs over ride messages and trips, run on stored history."""
 
 from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import storage
+from tripflow.functions.messages import as_text
+from tripflow.ml.tips import train_tip_model
+from tripflow.operators.aggregates import dominant_values
 from tripflow.sources.dataset import Dataset
 from tripflow.streaming.brokers import Broker, FolderBroker
 from tripflow.streaming.job import Result, StreamJob
@@ -14,6 +19,7 @@ from tripflow.streaming.replay import drain, replay
 from tripflow.streaming.sources import stream_table
 
 MESSAGES = "ride_messages"
+HOT_ZONE_SHARE = 0.15
 DISTINCT_VENDORS_QUERY = """
     SELECT count(*) AS rides, count(DISTINCT vendor_id) AS distinct_vendors FROM rides
 """
@@ -87,6 +93,22 @@ def route_rides_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return _consume_and_publish(spark, data_dir, "rides_brief", rides.route_by_amount)
 
 
+def invalid_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the messages that routing by amount sets aside, for lack of a numeric total."""
+
+    def start(job: StreamJob, received: DataFrame, broker: Broker) -> Result:
+        rides.route_by_amount(job, received, broker)
+        return lambda: broker.read(rides.INVALID).drop("topic")
+
+    return _consume_and_publish(spark, data_dir, "rides_brief", start)
+
+
+def stream_tip_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the tip model on stored trips and score the stream of JSON rides with it."""
+    model = train_tip_model(Dataset(spark, data_dir).trips("yellow"))
+    return _consume(spark, data_dir, "rides", partial(rides.predict_tips, model=model))
+
+
 def running_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running count of rides per vendor named in the message body."""
     return _consume(spark, data_dir, "rides_brief", rides.count_vendors)
@@ -105,12 +127,14 @@ def running_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropoff_pickup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join two streams to find pickups close in time to a dropoff in the same zone."""
+    stored = _on(Dataset(spark, data_dir).table(MESSAGES), "rides", "rides_location")
+    hot_zones = dominant_values(stored, as_text(F.col("msg_key")), HOT_ZONE_SHARE)
+    rule = replace(rides.HANDOVER, hot_keys=hot_zones)
 
     def start(job: StreamJob, received: DataFrame) -> Result:
         dropoffs, pickups = _on(received, "rides"), _on(received, "rides_location")
-        return rides.publish_handovers(job, dropoffs, pickups, _broker(job))
+        return rides.publish_handovers(job, dropoffs, pickups, _broker(job), rule=rule)
 
-    stored = _on(Dataset(spark, data_dir).table(MESSAGES), "rides", "rides_location")
     return replay(stored, start, order_by="sent_at", deliveries=2)
 
 

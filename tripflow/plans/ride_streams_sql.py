@@ -51,9 +51,16 @@ ROUTE_RIDES_BY_AMOUNT = f"""
     WHERE json_type(body, 'total_amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
 """
 
+INVALID_RIDE_MESSAGES = f"""
+    SELECT * EXCLUDE (topic)
+    FROM ride_messages ANTI JOIN ({ROUTE_RIDES_BY_AMOUNT}) USING (partition_no, offset_no)
+    WHERE topic = 'rides_brief'
+"""
+
 _VENDOR_MESSAGES = f"""(
     SELECT *, CASE
-        WHEN json_type(body, 'vendorId') IN ('UBIGINT', 'BIGINT', 'VARCHAR') THEN body ->> 'vendorId'
+        WHEN json_type(body, 'vendorId') IN ('UBIGINT', 'BIGINT', 'VARCHAR')
+        THEN body ->> 'vendorId'
     END AS vendor_id
     FROM {_messages("rides_brief")}
 )"""

@@ -14,7 +14,8 @@ LABELLED_TRIPS = f"(FROM ({TIP_FEATURES}) WHERE isfinite(fare_amount + tip_amoun
 _NUMERIC_INFO = [
     f"""
         SELECT '{name}' AS feature, min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value,
-            stddev_samp(x) AS stddev_value, NULL AS category_count, count(*) - count(x) AS null_count
+            stddev_samp(x) AS stddev_value, NULL AS category_count,
+            count(*) - count(x) AS null_count
         FROM (SELECT if(isfinite({name}::double), {name}, NULL)::double AS x FROM {LABELLED_TRIPS})
     """
     for name in tips.TIP_FEATURES.numeric

@@ -23,8 +23,6 @@ STARTUP_SETTINGS = {
 SQL_DEFAULTS = {
     # Split a hot join key even when the next operator has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Spark would otherwise start one listing task for every day of a partitioned table.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 

@@ -12,6 +12,9 @@ from tripflow import storage
 from tripflow.functions.times import date_of
 from tripflow.operators.aggregates import count_by
 from tripflow.operators.placement import gather_by
+from tripflow.session import temporary_settings
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> str:
@@ -134,14 +137,21 @@ class DayPartitionedTable:
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+        return self._listed(self.spark.table(self.name))
 
     def read_days(self, first: date, last: date) -> DataFrame:
         """The rows of ``first`` through ``last``. No other day's files are listed or opened."""
-        return self.read().where(F.col(self.DAY).between(first, last))
+        return self._listed(self.spark.table(self.name).where(F.col(self.DAY).between(first, last)))
 
     def partition_sizes(self) -> DataFrame:
         """The number of rows in each partition, largest first."""
         sizes = count_by(self.read(), [F.col(self.DAY).alias("partition_id")], "total_rows")
         name = F.lit(self.name.rpartition(".")[2]).alias("table_name")
         return sizes.select(name, "*").orderBy(F.desc("total_rows"), "partition_id")
+
+    def _listed(self, rows: DataFrame) -> DataFrame:
+        """Have Spark list and cache the files now, with a task per core instead of per day."""
+        tasks = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        with temporary_settings(self.spark, tasks):
+            rows.inputFiles()
+        return rows

@@ -21,7 +21,9 @@ class Connector:
 # These need their connector's jar on the class path.
 CONNECTORS = {
     "bigquery": Connector("bigquery", "table", "temporaryGcsBucket"),
-    "redshift": Connector("io.github.spark_redshift_community.spark.redshift", "dbtable", "tempdir"),
+    "redshift": Connector(
+        "io.github.spark_redshift_community.spark.redshift", "dbtable", "tempdir"
+    ),
 }
 KINDS = ("catalog", "jdbc", *CONNECTORS)
 

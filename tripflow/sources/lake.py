@@ -33,7 +33,9 @@ class MonthLoad:
     rows: int | None
 
 
-def _month_tasks(service: Service, files: Sequence[TripFile], wanted: int | None) -> dict[str, range]:
+def _month_tasks(
+    service: Service, files: Sequence[TripFile], wanted: int | None
+) -> dict[str, range]:
     """One task per output file: as many as wanted, or the default and more for a large month."""
     sizes = Counter()
     for file in files:
@@ -66,12 +68,10 @@ class Lake:
 
     def complete_months(self, service: str) -> set[str]:
         """The ``YYYY-MM`` labels of a service's fully written months."""
-        folder = storage.escape_glob(self.service_folder(service))
-        markers = storage.glob(self.spark, f"{folder}/year=*/month=*/{COMPLETE_MARKER}")
-        return {"-".join(re.findall(r"year=(\d+)/month=(\d+)", m.path)[-1]) for m in markers}
+        return self._months_with(service, COMPLETE_MARKER)
 
     def trips(self, service: str) -> DataFrame:
-        """A service's trips. A filter on their ``file_month`` prunes folders."""
+        """A service's trips in its complete months. A filter on ``file_month`` prunes folders."""
         return self._stored(service).drop("load_run")
 
     def inventory(self, services: Collection[str] = tuple(SERVICES)) -> DataFrame:
@@ -137,16 +137,23 @@ class Lake:
         by_service = map_concurrently(self.spark, load_service, services)
         return [load for loads in by_service for load in loads]
 
+    def _months_with(self, service: str, file_name: str) -> set[str]:
+        folder = storage.escape_glob(self.service_folder(service))
+        found = storage.glob(self.spark, f"{folder}/year=*/month=*/{file_name}")
+        return {"-".join(re.findall(r"year=(\d+)/month=(\d+)", entry.path)[-1]) for entry in found}
+
     def _stored(self, service: str) -> DataFrame:
         extra = {"load_run": "int", "year": "string", "month": "string"}
         schema = to_ddl({**service_named(service).columns, **extra})
-        folder = self.service_folder(service)
-        if storage.exists(self.spark, folder):
-            stored = self.spark.read.schema(schema).parquet(folder)
+        complete = self.complete_months(service)
+        for month in sorted(self._months_with(service, "") - complete):
+            log.warning("%s %s is half-written and is left out", service, month)
+        if complete:
+            stored = self.spark.read.schema(schema).parquet(self.service_folder(service))
         else:
             stored = empty_table(self.spark, schema)
-        month = F.concat_ws("-", "year", "month")
-        return stored.withColumn("file_month", month).drop("year", "month")
+        stored = stored.withColumn("file_month", F.concat_ws("-", "year", "month"))
+        return stored.where(F.col("file_month").isin(sorted(complete))).drop("year", "month")
 
     def _write(
         self,
@@ -184,7 +191,7 @@ class Lake:
         for month in months:
             # Spark replaces only the folders that it has rows for; an emptied month has none.
             if self._data_files(service, month) == before[month]:
-                nothing = self._stored(service).drop("file_month").limit(0)
+                nothing = empty_table(self.spark, to_ddl(service_named(service).columns))
                 nothing.write.mode("overwrite").parquet(self.month_folder(service, month))
         self._mark_complete(service, months)
 

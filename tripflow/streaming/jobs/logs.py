@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from tripflow.operators.aggregates import count_by, sum_by
 from tripflow.operators.joins import lookup_join
 from tripflow.session import map_concurrently
 from tripflow.streaming import sinks
+from tripflow.streaming.batch_folders import BatchFolders, Transform, unchanged
 from tripflow.streaming.job import Result, StreamJob
-from tripflow.streaming.sinks import BatchFolders, Transform
 from tripflow.streaming.windows import BOUNDS, Windows, with_lateness
 
 log = logging.getLogger(__name__)
@@ -35,16 +36,19 @@ def _tally(lines: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
     )
 
 
+def _add_up(tallies: DataFrame) -> DataFrame:
+    return sum_by(tallies, tallies.drop("requests", "total_bytes").columns)
+
+
 def _traffic(tallies: DataFrame, seconds: int) -> DataFrame:
     spans = tallies.withColumn("received_at", floor_time(F.col("received_at"), seconds))
-    keys = ["received_at", "ip"]
-    return sum_by(spans.select(*keys, "requests", "total_bytes"), keys)
+    return _add_up(spans.drop("response_code"))
 
 
-def _final_traffic(stored: DataFrame) -> DataFrame:
-    """Add up spans that arrived in several batches. A total beyond 64 bits is null."""
-    traffic = sum_by(stored, ["received_at", "ip"]).withColumnRenamed("received_at", "batch_start")
-    return traffic.withColumn("total_bytes", F.col("total_bytes").try_cast("bigint"))
+def _final_traffic(traffic: DataFrame) -> DataFrame:
+    """The traffic report's columns. A total beyond 64 bits is null."""
+    named = traffic.withColumnRenamed("received_at", "batch_start")
+    return named.withColumn("total_bytes", F.col("total_bytes").try_cast("bigint"))
 
 
 def _store_unparsable(folders: BatchFolders, batch: DataFrame, batch_id: int) -> None:
@@ -54,9 +58,7 @@ def _store_unparsable(folders: BatchFolders, batch: DataFrame, batch_id: int) ->
         log.warning("batch %d has %d unparsable lines, kept in %s", batch_id, count, folders.path)
 
 
-def collect_requests(
-    job: StreamJob, lines: DataFrame, transform: Transform = sinks.unchanged
-) -> Result:
+def collect_requests(job: StreamJob, lines: DataFrame, transform: Transform = unchanged) -> Result:
     """Parse log lines and store what ``transform`` makes of each batch of requests.
 
     Lines that are no request are counted in the log and kept in the job's ``unparsable`` folder.
@@ -66,7 +68,7 @@ def collect_requests(
         return transform(parse_requests(batch))
 
     requests = BatchFolders.of(job, "requests", lines, parsed)
-    unparsable = BatchFolders.of(job, "unparsable", lines, sinks.unchanged)
+    unparsable = BatchFolders.of(job, "unparsable", lines)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         requests.write(parsed(batch), batch_id)
@@ -78,7 +80,8 @@ def collect_requests(
 
 def measure_traffic(job: StreamJob, lines: DataFrame, seconds: int = TRAFFIC_SECONDS) -> Result:
     """Requests and bytes per address for each span of arrival time. It keeps no state."""
-    stored = sinks.store_batches(job, "traffic", lines, lambda b: _tally(b, ["ip"], seconds))
+    tally = partial(_tally, keys=["ip"], seconds=seconds)
+    stored = sinks.store_batches(job, "traffic", lines, tally, _add_up)
     return lambda: _final_traffic(stored())
 
 
@@ -132,11 +135,13 @@ def monitor(
         "traffic": lambda t: _traffic(t, traffic_seconds),
     }
     folders = {
-        name: BatchFolders.of(job, name, tally(lines), report, as_text=name == "window_counts")
+        name: BatchFolders.of(
+            job, name, tally(lines), report, merge=_add_up, as_text=name == "window_counts"
+        )
         for name, report in reports.items()
     }
     codes = BatchFolders(job.spark, job.path("response_codes"), "response_code int, requests long")
-    unparsable = BatchFolders.of(job, "unparsable", lines, sinks.unchanged)
+    unparsable = BatchFolders.of(job, "unparsable", lines)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         def store_report(name: str) -> None:
@@ -153,8 +158,8 @@ def monitor(
 
     job.start("monitor", lines.writeStream.foreachBatch(store))
     return Monitor(
-        window_counts=lambda: sum_by(folders["window_counts"].read_all(), [*BOUNDS, "ip"]),
-        window_totals=lambda: sum_by(folders["window_totals"].read_all(), BOUNDS),
+        window_counts=folders["window_counts"].read_all,
+        window_totals=folders["window_totals"].read_all,
         traffic=lambda: _final_traffic(folders["traffic"].read_all()),
         response_codes=codes.read_last,
         unparsable=unparsable.read_all,

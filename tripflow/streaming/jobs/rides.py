@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tripflow.functions import messages
 from tripflow.functions.avro import AvroSchema
 from tripflow.functions.times import format_time
+from tripflow.ml import tips
+from tripflow.ml.linear_model import LinearModel
 from tripflow.operators import ride_messages
 from tripflow.operators.aggregates import count_by
 from tripflow.operators.ride_messages import POSITION, to_messages, with_json_body
@@ -39,6 +41,10 @@ HANDOVER_FIELDS = {
 }
 
 
+def _body_field(name: str, kind: str) -> Column:
+    return messages.json_field(F.col("body")[name], kind)
+
+
 def collect_delimited_rides(
     job: StreamJob,
     received: DataFrame,
@@ -71,6 +77,14 @@ def collect_avro_rides(
     return job.expose("rides", append_rows(job, "rides", rides))
 
 
+def predict_tips(job: StreamJob, received: DataFrame, model: LinearModel) -> Result:
+    """Score each JSON ride with a tip model as it arrives, skipping values that are no object."""
+    names = {name: ride_messages.JSON_SPELLINGS.get(name, name) for name in tips.FEATURE_COLUMNS}
+    rides = with_json_body(received, names.values()).where(F.col("body").isNotNull())
+    inputs = [_body_field(names[n], kind).alias(n) for n, kind in tips.FEATURE_COLUMNS.items()]
+    return append_rows(job, "predicted_tips", model.predict(rides.select(*POSITION, *inputs)))
+
+
 def count_vendor_windows(
     job: StreamJob,
     received: DataFrame,
@@ -168,10 +182,6 @@ def count_location_keys(
     return lambda: broker.read(topic).groupBy(key).agg(last_count)
 
 
-def _body_field(name: str, kind: str) -> Column:
-    return messages.json_field(F.col("body")[name], kind)
-
-
 def find_handovers(
     rides: DataFrame, pickups: DataFrame, rule: IntervalJoin = HANDOVER
 ) -> DataFrame:

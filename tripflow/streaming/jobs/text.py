@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from tripflow.functions.times import floor_time
 from tripflow.operators import words
 from tripflow.operators.aggregates import count_by, sum_by
 from tripflow.streaming import sinks
+from tripflow.streaming.batch_folders import BatchFolders
 from tripflow.streaming.job import Result, StreamJob
-from tripflow.streaming.sinks import BatchFolders
 from tripflow.streaming.state import UpdateRule, keep_state, running_sum, update_state_by_key
 from tripflow.streaming.windows import BOUNDS, Windows, with_lateness
 
@@ -109,7 +110,8 @@ def count_unblocked_words(
         pieces = words.words(batch.select(start, "body"))
         return count_by(pieces, ["batch_start", word], "occurrences")
 
-    counts = BatchFolders.of(job, "word_counts", lines, count, as_text=True)
+    add_up = partial(sum_by, keys=["batch_start", "word"])
+    counts = BatchFolders.of(job, "word_counts", lines, count, merge=add_up, as_text=True)
     totals = BatchFolders(job.spark, job.path("dropped_words"), "occurrences bigint")
     total = F.coalesce(F.sum("occurrences"), F.lit(0)).alias("occurrences")
 
@@ -125,7 +127,7 @@ def count_unblocked_words(
 
     job.start("word_counts", lines.writeStream.foreachBatch(store))
     job.expose("dropped_words", totals.read_last)
-    return lambda: sum_by(counts.read_all(), ["batch_start", "word"])
+    return counts.read_all
 
 
 def count_remainders(job: StreamJob, lines: DataFrame, rule: UpdateRule = running_sum) -> Result:
@@ -158,5 +160,4 @@ def summarize_numbers(job: StreamJob, lines: DataFrame, seconds: int = 1) -> Res
         F.col("number").alias("largest"),
         (exact * exact).cast("decimal(38,0)").alias("sum_of_squares"),
     )
-    per_batch = sinks.store_batches(job, "number_summaries", singles, merge)
-    return lambda: merge(per_batch())
+    return sinks.store_batches(job, "number_summaries", singles, merge, merge)

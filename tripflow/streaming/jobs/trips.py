@@ -36,8 +36,7 @@ def count_zone_deliveries(
         per_service = [F.count_if(F.col("service") == s).alias(f"{s}_rows") for s in trips]
         return batch.unionByName(idle, allowMissingColumns=True).groupBy(*keys).agg(*per_service)
 
-    per_batch = store_batches(job, "zone_counts", merged, count)
-    return lambda: sum_by(per_batch(), keys)
+    return store_batches(job, "zone_counts", merged, count, lambda counts: sum_by(counts, keys))
 
 
 def estimate_distinct_bases(job: StreamJob, trips: DataFrame) -> Result:

@@ -1,6 +1,6 @@
 """Joins between two streams. They give the same rows on two tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,9 +26,11 @@ class IntervalJoin:
     ``sent_at`` at most ``message_gap``. Messages may be out of order by ``disorder`` seconds.
     After that and ``message_gap`` they cannot match any more and leave the state.
 
-    The join is keyed by a slot of event time as well, so a hot key spreads over tasks and a
-    message is compared only with its neighbours. If even one slot is too much for a task,
-    ``salts`` splits it further, at the price of as many copies of the right side.
+    The join is keyed by a slot of event time as well, so a message is compared only with its
+    neighbours, and a backlog of one key spreads over tasks. For ``hot_keys``, each slot is further
+    split into a grid of ``lanes`` by ``lanes`` cells. A left message goes to one row of the grid
+    and a right one to one column, so every pair meets in exactly one cell. Neither setting may
+    change while a checkpoint is in use.
     """
 
     key: str
@@ -37,29 +39,31 @@ class IntervalJoin:
     event_gap: int
     message_gap: int
     disorder: int
-    salts: int = 1
+    hot_keys: Sequence[object] = ()
+    lanes: int = 4
 
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """The matching pairs, with every column of both sides except ``sent_at``."""
         slot_seconds = 2 * self.event_gap
         left_second, right_second = F.col("_left_second"), F.col("_right_second")
         reach = _slots(left_second - self.event_gap, left_second + self.event_gap, slot_seconds)
+        grid = [[row * self.lanes + n for n in range(self.lanes)] for row in range(self.lanes)]
         lefts = (
             self._timed(left, self.left_time, "left")
             .withColumn("_slot", F.explode(reach))
-            .withColumn("_salt", F.pmod(F.hash("_left_sent", left_second), F.lit(self.salts)))
+            .withColumn("_cell", self._cells(grid))
         )
         rights = (
             self._timed(right, self.right_time, "right")
             .withColumn("_right_slot", F.floor(right_second / slot_seconds))
-            .withColumn("_right_salt", F.explode(F.lit(list(range(self.salts)))))
+            .withColumn("_right_cell", self._cells([list(column) for column in zip(*grid)]))
             .withColumnRenamed(self.key, "_right_key")
         )
         sent, gap = F.col("_left_sent"), F.expr(f"INTERVAL {self.message_gap} SECONDS")
         conditions = [
             F.col(self.key) == F.col("_right_key"),
             F.col("_slot") == F.col("_right_slot"),
-            F.col("_salt") == F.col("_right_salt"),
+            F.col("_cell") == F.col("_right_cell"),
             F.col("_right_sent") >= sent - gap,
             F.col("_right_sent") <= sent + gap,
             F.abs(left_second - right_second) < self.event_gap,
@@ -67,9 +71,20 @@ class IntervalJoin:
         columns = dict.fromkeys(c for c in (*left.columns, *right.columns) if c != "sent_at")
         return lefts.join(rights, conditions).select(*columns)
 
+    def _cells(self, lanes: list[list[int]]) -> Column:
+        own_lane = F.get(F.lit(lanes), F.col("_lane"))
+        is_hot = F.col(self.key).isin(list(self.hot_keys))
+        return F.explode(F.when(is_hot, own_lane).otherwise(F.lit([0])))
+
     def _timed(self, rows: DataFrame, time: str, side: str) -> DataFrame:
         usable = rows.dropna(subset=[self.key, time]).withColumnRenamed("sent_at", f"_{side}_sent")
-        usable = usable.withColumn(f"_{side}_second", epoch_seconds(F.col(time)))
+        spread = F.hash(*usable.columns).cast("bigint") + F.spark_partition_id()
+        usable = usable.withColumns(
+            {
+                f"_{side}_second": epoch_seconds(F.col(time)),
+                "_lane": F.pmod(spread, F.lit(self.lanes)).cast("int"),
+            }
+        )
         # Spark also drops a message that lies exactly on the watermark, hence the extra second.
         return with_lateness(usable, f"_{side}_sent", self.disorder + 1)
 

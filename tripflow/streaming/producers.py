@@ -14,12 +14,16 @@ log = logging.getLogger(__name__)
 DEFAULT_TOPICS = {
     "delimited": "rides_csv",
     "json": "rides",
+    "wrapped": "rides_json",
+    "brief": "rides_brief",
     "pickups": "rides_location",
     "avro": "rides_avro",
 }
 _TEXT_ENCODERS = {
     "delimited": ride_messages.encode_delimited_rides,
     "json": ride_messages.encode_json_rides,
+    "wrapped": ride_messages.encode_wrapped_rides,
+    "brief": ride_messages.encode_brief_rides,
     "pickups": ride_messages.encode_pickups,
 }
 

@@ -1,76 +1,16 @@
 """Where streams end. Every stored output is exactly-once: a repeated batch replaces itself."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tripflow import storage
 from tripflow.operators.ranking import top_k_per_group
 from tripflow.session import empty_table
 from tripflow.sources.record_sink import Writer, send_records
+from tripflow.streaming.batch_folders import BatchFolders, Transform, unchanged
 from tripflow.streaming.job import Result, StreamJob
-from tripflow.streaming.sources import FORMAT_OPTIONS
-
-Transform = Callable[[DataFrame], DataFrame]
-
-
-def unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
-
-@dataclass(frozen=True)
-class BatchFolders:
-    """An output with one folder per batch, of Parquet files or of text with a JSON row per line."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType | str
-    as_text: bool = False
-
-    @classmethod
-    def of(
-        cls, job: StreamJob, name: str, rows: DataFrame, transform: Transform, as_text: bool = False
-    ) -> "BatchFolders":
-        """A job's output for what ``transform`` makes of each batch of a stream."""
-        schema = transform(empty_table(job.spark, rows.schema)).schema
-        return cls(job.spark, job.path(name), schema, as_text)
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        if self.as_text:
-            rows = rows.select(F.to_json(F.struct(*rows.columns), FORMAT_OPTIONS["json"]))
-        writer = rows.write.format("text" if self.as_text else "parquet").mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(self._folder(batch_id))
-
-    def advance(self, batch_id: int, update: Transform) -> DataFrame:
-        """Store and return a batch's table, computed from the table of the batch before."""
-        if batch_id:
-            previous = self._read(self._folder(batch_id - 1))
-        else:
-            previous = empty_table(self.spark, self.schema)
-        self.write(update(previous), batch_id)
-        return self._read(self._folder(batch_id))
-
-    def read_all(self) -> DataFrame:
-        return self._read(storage.make_folder(self.spark, self.path))
-
-    def read_last(self) -> DataFrame:
-        """The rows of the latest batch that was written in full."""
-        finished = storage.glob(self.spark, f"{storage.escape_glob(self.path)}/batch-*/_SUCCESS")
-        if not finished:
-            return empty_table(self.spark, self.schema)
-        return self._read(finished[-1].path.removesuffix("/_SUCCESS"))
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch-{batch_id:010d}"
-
-    def _read(self, path: str) -> DataFrame:
-        file_format = "json" if self.as_text else "parquet"
-        reader = self.spark.read.format(file_format).schema(self.schema)
-        return reader.options(recursiveFileLookup="true", **FORMAT_OPTIONS[file_format]).load(path)
 
 
 def append_rows(job: StreamJob, name: str, rows: DataFrame) -> Result:
@@ -82,17 +22,26 @@ def append_rows(job: StreamJob, name: str, rows: DataFrame) -> Result:
 
 
 def store_batches(
-    job: StreamJob, name: str, rows: DataFrame, transform: Transform, as_text: bool = False
+    job: StreamJob,
+    name: str,
+    rows: DataFrame,
+    transform: Transform,
+    merge: Transform | None = None,
+    as_text: bool = False,
 ) -> Result:
-    """Apply any table transformation to each batch on its own, and keep all the outcomes."""
-    folders = BatchFolders.of(job, name, rows, transform, as_text)
+    """Apply any table transformation to each batch on its own, and keep all the outcomes.
+
+    With ``merge`` to combine the outcomes, this is an aggregate that holds no state at all and
+    counts rows however late they come.
+    """
+    folders = BatchFolders.of(job, name, rows, transform, merge=merge, as_text=as_text)
     job.start(name, rows.writeStream.foreachBatch(lambda b, n: folders.write(transform(b), n)))
     return folders.read_all
 
 
 def keep_snapshots(job: StreamJob, name: str, aggregate: DataFrame) -> Result:
     """Write the whole of a small running aggregate after each batch; the result is the last."""
-    folders = BatchFolders.of(job, name, aggregate, unchanged)
+    folders = BatchFolders.of(job, name, aggregate)
     job.start(name, aggregate.writeStream.outputMode("complete").foreachBatch(folders.write))
     return folders.read_last
 
@@ -112,11 +61,14 @@ def keep_current(
     def stamped(changes: DataFrame, batch_id: int = 0) -> DataFrame:
         return worth_storing(changes).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
-    folders = BatchFolders.of(job, name, aggregate, stamped)
+    def latest(changes: DataFrame) -> DataFrame:
+        values = [F.max_by(c, "batch_id").alias(c) for c in changes.columns if c not in keys]
+        return changes.groupBy(*keys).agg(*values)
+
+    folders = BatchFolders.of(job, name, aggregate, stamped, merge=latest)
     writer = aggregate.writeStream.outputMode("update")
     job.start(name, writer.foreachBatch(lambda b, n: folders.write(stamped(b, n), n)))
-    latest = [F.max_by(c, "batch_id").alias(c) for c in aggregate.columns if c not in keys]
-    return lambda: folders.read_all().groupBy(*keys).agg(*latest).select(*aggregate.columns)
+    return lambda: folders.read_all().select(*aggregate.columns)
 
 
 def keep_ranking(

@@ -11,8 +11,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tripflow.operators.custom import CombiningRule, add_values, combine_in_tasks
+from tripflow.streaming.batch_folders import BatchFolders
 from tripflow.streaming.job import Result, StreamJob
-from tripflow.streaming.sinks import BatchFolders, unchanged
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,7 @@ def update_state_by_key(
 def keep_state(job: StreamJob, name: str, changes: DataFrame) -> Result:
     """After each batch of :func:`update_state_by_key`, store the whole state and log its size."""
     keys = [column for column in changes.columns if column != "state"]
-    snapshots = BatchFolders.of(job, name, changes, unchanged)
+    snapshots = BatchFolders.of(job, name, changes)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         def apply_changes(previous: DataFrame) -> DataFrame:

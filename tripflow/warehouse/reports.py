@@ -22,13 +22,15 @@ def read_month_folders(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").parquet(path)
 
 
-def revenue_report(green: DataFrame, yellow: DataFrame) -> DataFrame:
-    """Monthly revenue per pickup location id and service.
-
-    The columns that both services share are left in the SQL view ``taxi_trips``.
-    """
+def publish_taxi_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
+    """Expose both services' common columns, tagged by ``service_type``, as view ``taxi_trips``."""
     trips = union_services({"green": green, "yellow": yellow}, "service_type", common_only=True)
-    return monthly_revenue(publish_view(trips, TRIPS_VIEW), "pulocationid")
+    return publish_view(trips, TRIPS_VIEW)
+
+
+def revenue_report(green: DataFrame, yellow: DataFrame) -> DataFrame:
+    """Monthly revenue per pickup location id and service, over the view ``taxi_trips``."""
+    return monthly_revenue(publish_taxi_trips(green, yellow), "pulocationid")
 
 
 def _save_as_one_file(report: DataFrame, output: str) -> DataFrame:
