@@ -138,7 +138,7 @@ def test_salting_a_stream_against_a_large_lookup_changes_no_row(spark, tmp_path,
     rows = [(1,), (1,), (3,), (None,)]
 
     def start(job, stream):
-        joined = lookup_join(stream, lookup, ["key"], how, broadcast_limit=0)
+        joined = lookup_join(stream, lookup, ["key"], how, broadcast_limit=0, salts=4)
         return sinks.append_rows(job, "joined", joined)
 
     feed = Feed(spark, tmp_path, "key int", start)

@@ -27,6 +27,7 @@ FEATURE_COLUMNS = {
 }
 TRIP_KEY = ("vendorid", YELLOW.pickup)
 
+# The penalties that tuning chooses from.
 L1_RANGE = (0.0, 20.0)
 L2_CHOICES = (0.0, 0.1, 1.0, 10.0)
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tripflow.session import estimated_bytes
 
 BROADCAST_LIMIT_BYTES = 32 << 20
-STREAM_SALTS = 16
 
 
 def lookup_join(
@@ -18,12 +17,13 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    salts: int = 1,
 ) -> DataFrame:
     """Join a table or stream to a static lookup: ``inner``, ``left``, ``semi`` or ``anti``.
 
     The lookup is broadcast only if its size is known to be within ``broadcast_limit``. A larger
-    one is shuffled. For tables, adaptive execution then splits hot keys. Stateful streams run
-    without it, so there each key is spread over several tasks by a salt.
+    one is shuffled, and adaptive execution splits its hot keys. Streams with state run without
+    that; they can spread each key over ``salts`` tasks, for as many copies of the lookup.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
@@ -34,9 +34,9 @@ def lookup_join(
 
     if estimated_bytes(lookup) <= broadcast_limit:
         lookup = F.broadcast(lookup)
-    elif rows.isStreaming:
-        rows = rows.withColumn("_salt", F.spark_partition_id() % STREAM_SALTS)
-        lookup = lookup.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
+    elif salts > 1:
+        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        lookup = lookup.withColumn("_salt", F.explode(F.lit(list(range(salts)))))
         keys.append("_salt")
     return rows.join(lookup, keys, how).select(*columns)
 

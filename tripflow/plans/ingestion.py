@@ -1,5 +1,8 @@
 """From downloaded files to the lake, a database and the warehouse's source tables."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from tripflow.operators.cleaning import drop_zero_passengers, fill_missing_passe
 from tripflow.operators.placement import gather_by
 from tripflow.operators.unions import union_services
 from tripflow.services import SERVICES, YELLOW
-from tripflow.session import map_concurrently
+from tripflow.session import empty_table, map_concurrently
 from tripflow.sources import catalog, trip_files
 from tripflow.sources.database import Database
 from tripflow.sources.dataset import Dataset
@@ -19,7 +22,9 @@ from tripflow.sources.line_archive import restore_files
 from tripflow.sources.named_files import NAME_COLUMN, write_named_files
 from tripflow.warehouse import loading
 
+# The plans that load in two runs begin the second with this month.
 SECOND_RUN_FROM = "2021-01"
+# The license number of the high-volume service whose trips are extracted.
 LICENSEE = "HV0003"
 
 
@@ -27,7 +32,8 @@ def restored_downloads(spark: SparkSession, data_dir: str, *services: str) -> st
     """Restore some services' archived CSV files into a new folder, and return it."""
     lines = Dataset(spark, data_dir).table("trip_csv_lines")
     folder = storage.scratch_folder(spark, "downloads")
-    restore_files(lines.where(F.substring_index("file_name", "_", 1).isin(*services)), folder)
+    theirs = reduce(or_, (F.col("file_name").startswith(f"{service}_") for service in services))
+    restore_files(lines.where(theirs), folder)
     return folder
 
 
@@ -88,7 +94,8 @@ def organize_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     map_concurrently(spark, export, raw)
     namespace = catalog.scratch_namespace(spark, "organize")
     tables = loading.organize_files(spark, f"{folder}/flat", folder, namespace, raw)
-    trips = union_services({s: tables[s].read() if s in tables else raw[s].limit(0) for s in raw})
+    without_files = {service: empty_table(spark, rows.schema) for service, rows in raw.items()}
+    trips = union_services(without_files | {service: t.read() for service, t in tables.items()})
     day = date_of(F.col("pickup_datetime"))
     return trips.groupBy("service", "file_month").agg(
         F.count("*").alias("row_count"),

@@ -12,6 +12,7 @@ from tripflow.sources.catalog import DayPartitionedTable, scratch_namespace
 from tripflow.sources.dataset import Dataset
 from tripflow.sources.trip_files import register_trip_files
 
+# The dispatching bases whose trips are counted.
 WATCHED_BASES = ("B00987", "B02279", "B02060")
 
 

@@ -1,6 +1,7 @@
 """Tables in the session's catalog: external, plain, and partitioned by day."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,7 +13,7 @@ from tripflow import storage
 from tripflow.functions.times import date_of
 from tripflow.operators.aggregates import count_by
 from tripflow.operators.placement import gather_by
-from tripflow.session import temporary_settings
+from tripflow.session import temporary_settings, unless_set
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -133,7 +134,9 @@ class DayPartitionedTable:
         Files are sorted by ``cluster_by``, so a filter on those columns skips row groups.
         """
         days = gather_by(rows.withColumn(self.DAY, date_of(F.col(self.time_column))), self.DAY)
-        replace_table(days.sortWithinPartitions(self.DAY, *self.cluster_by), self.name, [self.DAY])
+        clustered = days.sortWithinPartitions(self.DAY, *self.cluster_by)
+        with self._few_listing_tasks():
+            replace_table(clustered, self.name, [self.DAY])
         return self
 
     def read(self) -> DataFrame:
@@ -149,9 +152,13 @@ class DayPartitionedTable:
         name = F.lit(self.name.rpartition(".")[2]).alias("table_name")
         return sizes.select(name, "*").orderBy(F.desc("total_rows"), "partition_id")
 
-    def _listed(self, rows: DataFrame) -> DataFrame:
-        """Have Spark list and cache the files now, with a task per core instead of per day."""
+    def _few_listing_tasks(self) -> AbstractContextManager:
+        """List files with a task per core. Spark would start one for every day."""
         tasks = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
-        with temporary_settings(self.spark, tasks):
+        return temporary_settings(self.spark, unless_set(self.spark, tasks))
+
+    def _listed(self, rows: DataFrame) -> DataFrame:
+        """Have Spark list and cache the rows' files now, rather than when they are read."""
+        with self._few_listing_tasks():
             rows.inputFiles()
         return rows

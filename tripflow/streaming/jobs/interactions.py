@@ -21,6 +21,7 @@ INTERACTION_COLUMNS = {
 }
 MENTION = "MT"
 ACTIVITY_WINDOWS = Windows("event_time", seconds=60, every=10)
+WATCH_LIST_SALTS = 16
 
 
 def collect_mention_targets(job: StreamJob, actions: DataFrame, console: bool = False) -> Result:
@@ -41,8 +42,8 @@ def count_watched_activity(
 ) -> Result:
     """Count, in sliding windows, the actions of the users listed in ``entry`` of ``watched``."""
     users = watched.where(F.col("entry") != "").select(F.col("entry").alias("usera"))
-    theirs = with_lateness(lookup_join(actions, users, ["usera"], "semi"), windows.time, lateness)
-    counts = windows.count(theirs, ["usera"], "actions")
+    theirs = lookup_join(actions, users, ["usera"], "semi", salts=WATCH_LIST_SALTS)
+    counts = windows.count(with_lateness(theirs, windows.time, lateness), ["usera"], "actions")
     return sinks.keep_current(job, "watched_activity", counts, [*BOUNDS, "usera"])
 
 

@@ -22,6 +22,7 @@ from tripflow.streaming.windows import BOUNDS, Windows, with_lateness
 HIGH_AMOUNT, LOW_AMOUNT, INVALID = "high_amount", "low_amount", "invalid_rides"
 
 PICKUP_WINDOWS = Windows(YELLOW.pickup, seconds=600, every=300)
+# A handover is a pickup less than 11 minutes from a dropoff in the same zone.
 HANDOVER = IntervalJoin(
     key="location",
     left_time="last_dropoff_time",

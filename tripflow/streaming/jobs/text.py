@@ -23,6 +23,7 @@ ARRIVAL_WINDOWS = Windows("received_at", seconds=50, every=30)
 POSTING_WINDOWS = Windows("posted_at", seconds=50, every=30)
 CONTENT_WINDOWS = Windows("received_at", seconds=30, every=10)
 HASHTAG_WINDOWS = Windows("received_at", seconds=20, every=10)
+# The words that are left out of the counts unless the caller names others.
 BLOCKED_WORDS = ("a", "b", "c")
 
 
