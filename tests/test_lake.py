@@ -85,13 +85,19 @@ def test_a_large_month_gets_more_than_the_default_number_of_files(raw, lake, mon
     assert len(files_of(lake, "2021-01")) == 6
 
 
-def test_an_existing_service_is_refused_before_anything_is_written(raw, lake):
+def test_an_existing_month_is_refused_before_anything_is_written(raw, lake):
     lake.convert(str(raw), ["yellow"])
     with pytest.raises(FileExistsError):
         lake.convert(str(raw), ["fhv", "yellow"])
     assert lake.trips("fhv").isEmpty()
 
 
+def test_overwriting_keeps_months_that_have_no_source_file(raw, lake):
+    lake.convert(str(raw), ["yellow"])
+    lake.convert(str(raw / "yellow_tripdata_2021-01.csv"), overwrite=True, run=2)
+    assert_rows(lake.inventory(), [("yellow", "2021-01", 9, 2), ("yellow", "2021-02", 2, 1)])
+
+
 def test_backfill_replaces_only_the_requested_months(raw, lake):
     lake.load_missing(str(raw))
     january = files_of(lake, "2021-01")

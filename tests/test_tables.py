@@ -19,8 +19,8 @@ from tripflow import storage
 from tripflow.functions.times import time_literal
 from tripflow.session import temporary_settings
 from tripflow.sources import catalog
-from tripflow.sources.catalog import DayPartitionedTable
 from tripflow.sources.database import Database
+from tripflow.sources.day_partitions import DayPartitionedTable
 from tripflow.sources.destinations import Destination
 from tripflow.sources.record_sink import folder_writer, send_records
 from tripflow.sources.trip_files import register_trip_files

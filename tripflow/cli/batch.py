@@ -3,6 +3,7 @@
 import inspect
 import os
 from collections.abc import Sequence
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import SparkSession
@@ -189,6 +190,15 @@ def report_from_csv(spark: SparkSession, raw: str, lake: str, report: str) -> No
     reports.report_from_csv(spark, raw, lake, report)
 
 
+def compare_services(
+    spark: SparkSession, lake: str, zones_csv: str, output: str, *, since: str = "2020-01-01"
+) -> None:
+    """Write green and yellow revenue side by side, per hour and zone."""
+    trips = {service: Lake(spark, lake).trips(service) for service in ("green", "yellow")}
+    zones = build.read_zone_lookup(spark, zones_csv)
+    reports.write_hourly_comparison(trips, zones, date.fromisoformat(since), output)
+
+
 def train(spark: SparkSession, lake: str, model: str, *, trials: int = 0) -> None:
     """Fit and save the tip model, searching its penalties if trials are asked for."""
     yellow = Lake(spark, lake).trips("yellow")
@@ -249,6 +259,7 @@ COMMANDS = (
     revenue_report,
     deliver_report,
     report_from_csv,
+    compare_services,
     train,
     score,
     plans,

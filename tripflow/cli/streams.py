@@ -4,8 +4,10 @@ A job keeps its checkpoints and outputs in its folder, and resumes from there. W
 runs until it is interrupted; without one it processes what has arrived and shows the result.
 """
 
+import inspect
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,14 @@ RIDE_JOBS = {
     "rekey-by-vendor": (rides.rekey_by_vendor, ["rides_brief"]),
     "handovers": (rides.publish_handovers, ["rides", "rides_location"]),
 }
+# Each ride job that stores its result instead of publishing it, with its default topic.
+COLLECTING_JOBS = {
+    "delimited": (rides.collect_delimited_rides, "rides_csv"),
+    "wrapped": (rides.collect_json_rides, "rides_json"),
+    "avro": (rides.collect_avro_rides, "rides_avro"),
+    "vendor-counts": (rides.count_vendors, "rides_brief"),
+    "vendor-minutes": (rides.count_vendors_per_minute, "rides_brief"),
+}
 TEXT_JOBS = {
     "word-counts": text.count_words,
     "window-counts": text.count_words_in_windows,
@@ -58,6 +68,14 @@ def _lines(spark: SparkSession, source: str, column: str, stamped: bool) -> Data
     return stream_lines(spark, source, column)
 
 
+def _with_lateness(job_function: Callable, lateness: int | None) -> Callable:
+    if lateness is None:
+        return job_function
+    if "lateness" not in inspect.signature(job_function).parameters:
+        raise ValueError("this job keeps no windows in state, so it takes no lateness")
+    return partial(job_function, lateness=lateness)
+
+
 def _run(
     spark: SparkSession, folder: str, interval: str | None, start: Callable[[StreamJob], Result]
 ) -> None:
@@ -90,6 +108,7 @@ def stream_rides(
     topics: Sequence[str] = (),
     start: Start = "earliest",
     interval: str | None = None,
+    lateness: int | None = None,
     options: Sequence[str] = (),
 ) -> None:
     """Run a job that reads ride topics and publishes its results to the same broker."""
@@ -98,7 +117,28 @@ def stream_rides(
 
     def start_job(job: StreamJob) -> Result:
         inputs = [connected.subscribe(job, topic, start) for topic in topics or default_topics]
-        return job_function(job, *inputs, connected)
+        return _with_lateness(job_function, lateness)(job, *inputs, connected)
+
+    _run(spark, folder, interval, start_job)
+
+
+def collect_rides(
+    spark: SparkSession,
+    name: Literal[*COLLECTING_JOBS],
+    folder: str,
+    *,
+    broker: str,
+    topic: str | None = None,
+    start: Start = "earliest",
+    interval: str | None = None,
+    options: Sequence[str] = (),
+) -> None:
+    """Run a job that decodes or counts a ride topic into its own folder."""
+    connected = _broker(spark, broker, options)
+    job_function, default_topic = COLLECTING_JOBS[name]
+
+    def start_job(job: StreamJob) -> Result:
+        return job_function(job, connected.subscribe(job, topic or default_topic, start))
 
     _run(spark, folder, interval, start_job)
 
@@ -124,10 +164,11 @@ def stream_text(
     *,
     stamped: bool = False,
     interval: str | None = None,
+    lateness: int | None = None,
 ) -> None:
     """Run a job on a folder of text. Stamped files are JSON lines of received_at and body."""
     lines = _lines(spark, source, "body", stamped)
-    _run(spark, folder, interval, lambda job: TEXT_JOBS[name](job, lines))
+    _run(spark, folder, interval, lambda job: _with_lateness(TEXT_JOBS[name], lateness)(job, lines))
 
 
 def stream_csv(
@@ -137,11 +178,12 @@ def stream_csv(
     folder: str,
     *,
     interval: str | None = None,
+    lateness: int | None = None,
 ) -> None:
     """Run a job on a folder of headerless interaction or order files."""
     job_function, columns = CSV_JOBS[name]
     rows = stream_files(spark, source, "csv", to_ddl(columns))
-    _run(spark, folder, interval, lambda job: job_function(job, rows))
+    _run(spark, folder, interval, lambda job: _with_lateness(job_function, lateness)(job, rows))
 
 
-COMMANDS = (publish, stream_rides, monitor_logs, stream_text, stream_csv)
+COMMANDS = (publish, stream_rides, collect_rides, monitor_logs, stream_text, stream_csv)

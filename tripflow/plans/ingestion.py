@@ -17,7 +17,7 @@ from tripflow.session import empty_table, map_concurrently
 from tripflow.sources import catalog, trip_files
 from tripflow.sources.database import Database
 from tripflow.sources.dataset import Dataset
-from tripflow.sources.lake import Lake
+from tripflow.sources.lake import Lake, rows_per_month
 from tripflow.sources.line_archive import restore_files
 from tripflow.sources.named_files import NAME_COLUMN, write_named_files
 from tripflow.warehouse import loading
@@ -167,7 +167,7 @@ def fill_and_append_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the yellow months to a warehouse table in two runs, filling passenger counts."""
     store = Dataset(spark, data_dir)
     namespace = catalog.scratch_namespace(spark, "sources")
-    months = loading.stored_months(store.trips("yellow"))
+    months = list(rows_per_month(store.trips("yellow")))
     earlier = [month for month in months if month < SECOND_RUN_FROM]
     for run in (earlier, months[len(earlier) :]):
         load = loading.append_months(store, "yellow", run, namespace, fill_missing_passengers)
@@ -181,7 +181,7 @@ def append_service_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     services = ["yellow", "green", "fhv"]
 
     def append(service: str) -> DataFrame:
-        months = loading.stored_months(store.trips(service))
+        months = list(rows_per_month(store.trips(service)))
         return spark.table(loading.append_months(store, service, months, namespace).table)
 
     trips = union_services(dict(zip(services, map_concurrently(spark, append, services))))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tripflow.functions.times import time_literal
 from tripflow.plans.ingestion import restored_downloads
 from tripflow.services import FHV, YELLOW
-from tripflow.sources.catalog import DayPartitionedTable, scratch_namespace
+from tripflow.sources.catalog import scratch_namespace
 from tripflow.sources.dataset import Dataset
+from tripflow.sources.day_partitions import DayPartitionedTable
 from tripflow.sources.trip_files import register_trip_files
 
 # The dispatching bases whose trips are counted.

@@ -12,7 +12,7 @@ from tripflow.operators.aggregates import count_by
 from tripflow.operators.cleaning import compare_passenger_rules
 from tripflow.operators.unions import union_services, with_plain_times
 from tripflow.operators.zones import LOCATION_COLUMNS
-from tripflow.sources import catalog
+from tripflow.sources import catalog, seeds
 from tripflow.sources.dataset import Dataset
 from tripflow.warehouse import build, data_tests, models
 
@@ -69,7 +69,7 @@ def stage_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the zone lookup from its CSV form and store the zone dimension."""
     seed = f"{storage.scratch_folder(spark, 'seed')}/{build.LOOKUP}"
-    catalog.write_seed(Dataset(spark, data_dir).zones(), seed)
+    seeds.write_seed(Dataset(spark, data_dir).zones(), seed)
     lookup = _stored(build.read_zone_lookup(spark, seed), build.LOOKUP)
     return _stored(models.dim_zones(lookup), build.ZONES)
 

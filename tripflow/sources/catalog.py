@@ -1,21 +1,11 @@
-"""Tables in the session's catalog: external, plain, and partitioned by day."""
+"""Tables and views in the session's catalog."""
 
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow import storage
-from tripflow.functions.times import date_of
-from tripflow.operators.aggregates import count_by
-from tripflow.operators.placement import gather_by
-from tripflow.session import temporary_settings, unless_set
-
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> str:
@@ -92,73 +82,3 @@ def publish_view(rows: DataFrame, view: str) -> DataFrame:
     """Make rows available to the session's SQL under a name, without storing them."""
     rows.createOrReplaceTempView(view)
     return rows
-
-
-# Quoted empty text and null stay apart, and nothing is trimmed.
-_SEED_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-
-def write_seed(rows: DataFrame, path: str) -> None:
-    """Export a lookup as headed CSV that :func:`read_seed` reads back unchanged."""
-    rows.write.options(**_SEED_OPTIONS).csv(path)
-
-
-def read_seed(spark: SparkSession, path: str, column_types: Mapping[str, str]) -> DataFrame:
-    """Read a headed lookup CSV. Columns are text unless typed here, and a bad value is an error."""
-    # Naming a null marker that never occurs keeps Spark from reading quoted empty text as null.
-    text = spark.read.options(**_SEED_OPTIONS, nullValue="\0").csv(path)
-    return text.withColumns({name: F.col(name).cast(kind) for name, kind in column_types.items()})
-
-
-@dataclass(frozen=True)
-class DayPartitionedTable:
-    """A table with one partition for each date of ``time_column``, and one for rows without."""
-
-    spark: SparkSession
-    name: str
-    time_column: str
-    cluster_by: Sequence[str] = ()
-
-    DAY = "partition_date"
-
-    def replace(self, rows: DataFrame) -> "DayPartitionedTable":
-        """Store the rows, replacing an earlier table.
-
-        A day normally becomes one file, but a hot day is split over several tasks and files.
-        Files are sorted by ``cluster_by``, so a filter on those columns skips row groups.
-        """
-        days = gather_by(rows.withColumn(self.DAY, date_of(F.col(self.time_column))), self.DAY)
-        clustered = days.sortWithinPartitions(self.DAY, *self.cluster_by)
-        with self._few_listing_tasks():
-            replace_table(clustered, self.name, [self.DAY])
-        return self
-
-    def read(self) -> DataFrame:
-        return self._listed(self.spark.table(self.name))
-
-    def read_days(self, first: date, last: date) -> DataFrame:
-        """The rows of ``first`` through ``last``. No other day's files are listed or opened."""
-        return self._listed(self.spark.table(self.name).where(F.col(self.DAY).between(first, last)))
-
-    def partition_sizes(self) -> DataFrame:
-        """The number of rows in each partition, largest first."""
-        sizes = count_by(self.read(), [F.col(self.DAY).alias("partition_id")], "total_rows")
-        name = F.lit(self.name.rpartition(".")[2]).alias("table_name")
-        return sizes.select(name, "*").orderBy(F.desc("total_rows"), "partition_id")
-
-    def _few_listing_tasks(self) -> AbstractContextManager:
-        """List files with a task per core. Spark would start one for every day."""
-        tasks = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
-        return temporary_settings(self.spark, unless_set(self.spark, tasks))
-
-    def _listed(self, rows: DataFrame) -> DataFrame:
-        """Have Spark list and cache the rows' files now, rather than when they are read."""
-        with self._few_listing_tasks():
-            rows.inputFiles()
-        return rows

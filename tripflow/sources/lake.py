@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise, starmap
+from itertools import accumulate, chain, pairwise, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ class MonthLoad:
     rows: int | None
 
 
+def rows_per_month(trips: DataFrame) -> dict[str, int]:
+    """The number of trips per ``file_month``, in order. It has one entry per calendar month."""
+    return dict(sorted(trips.groupBy("file_month").count().collect()))
+
+
 def _month_tasks(
     service: Service, files: Sequence[TripFile], wanted: int | None
 ) -> dict[str, range]:
@@ -88,23 +93,18 @@ class Lake:
         files_per_month: int | None = None,
         overwrite: bool = False,
         run: int = 1,
-    ) -> None:
+    ) -> list[MonthLoad]:
         """Convert all CSV files of some services.
 
-        A service that the lake already has is an error, unless ``overwrite`` is set, which
-        replaces all of its months.
+        A month that the lake already has is an error, before anything is written, unless
+        ``overwrite`` is set. Months that have no file in ``source`` are never touched.
         """
-        for service in services:
-            if not overwrite and storage.exists(self.spark, self.service_folder(service)):
-                raise FileExistsError(self.service_folder(service))
         files = find_trip_files(self.spark, source, services)
-
-        def convert_service(service: str) -> None:
-            own = [file for file in files if file.service == service]
-            self._write(service, own, run, "static", files_per_month)
-            self._mark_complete(service, {file.month for file in own})
-
-        map_concurrently(self.spark, convert_service, sorted({file.service for file in files}))
+        if not overwrite:
+            for folder in sorted({self.month_folder(file.service, file.month) for file in files}):
+                if storage.exists(self.spark, folder):
+                    raise FileExistsError(folder)
+        return self._load(files, run, files_per_month)
 
     def backfill(
         self, source: str, service: str, year: int, months: Collection[int], run: int = 1
@@ -114,7 +114,7 @@ class Lake:
         files = find_trip_files(self.spark, source, [service], wanted)
         for month in sorted(set(wanted) - {file.month for file in files}):
             log.warning("%s %s has no source file and stays as it is", service, month)
-        return self._replace_months(service, files, run)
+        return self._load(files, run)
 
     def load_missing(
         self,
@@ -125,17 +125,12 @@ class Lake:
     ) -> list[MonthLoad]:
         """Load the months that are absent or half-written. The others' files are never opened."""
         files = find_trip_files(self.spark, source, services, months)
-
-        def load_service(service: str) -> list[MonthLoad]:
-            own = [file for file in files if file.service == service]
-            present = sorted(self.complete_months(service) & {file.month for file in own})
-            for month in present:
-                log.info("%s %s is already in the lake", service, month)
-            loaded = self._replace_months(service, [f for f in own if f.month not in present], run)
-            return [MonthLoad(service, month, None) for month in present] + loaded
-
-        by_service = map_concurrently(self.spark, load_service, services)
-        return [load for loads in by_service for load in loads]
+        present = {(s, month) for s in services for month in self.complete_months(s)}
+        skipped = sorted(present & {(file.service, file.month) for file in files})
+        for service, month in skipped:
+            log.info("%s %s is already in the lake", service, month)
+        loaded = self._load([f for f in files if (f.service, f.month) not in present], run)
+        return [MonthLoad(service, month, None) for service, month in skipped] + loaded
 
     def _months_with(self, service: str, file_name: str) -> set[str]:
         folder = storage.escape_glob(self.service_folder(service))
@@ -155,57 +150,50 @@ class Lake:
         stored = stored.withColumn("file_month", F.concat_ws("-", "year", "month"))
         return stored.where(F.col("file_month").isin(sorted(complete))).drop("year", "month")
 
-    def _write(
-        self,
-        service: str,
-        files: Sequence[TripFile],
-        run: int,
-        overwrite_mode: str,
-        files_per_month: int | None = None,
-    ) -> None:
-        trips = read_trip_files(self.spark, service, files)
-        tasks = _month_tasks(service_named(service), files, files_per_month)
-        # A row's position in its file is the same on a retry, and spreads even identical rows.
-        trips = deal_rows(trips, F.col("file_month"), tasks, F.monotonically_increasing_id())
-        trips = trips.withColumns(
-            {
-                "load_run": F.lit(run).cast("int"),
-                "year": F.substring("file_month", 1, 4),
-                "month": F.substring("file_month", 6, 2),
-            }
-        )
+    def _load(
+        self, files: Sequence[TripFile], run: int, files_per_month: int | None = None
+    ) -> list[MonthLoad]:
+        """Replace the months of the files, with one write per service."""
+        load_run = F.lit(run).cast("int")
+
+        def load_service(service: str) -> list[MonthLoad]:
+            own = [file for file in files if file.service == service]
+            trips = read_trip_files(self.spark, service, own)
+            tasks = _month_tasks(service_named(service), own, files_per_month)
+            # A row's position in its file is the same on a retry, and spreads even identical rows.
+            dealt = deal_rows(trips, F.col("file_month"), tasks, F.monotonically_increasing_id())
+            self._replace_months(service, dealt.withColumn("load_run", load_run), list(tasks))
+            return self._report(service, sorted(tasks))
+
+        services = sorted({file.service for file in files})
+        return list(chain.from_iterable(map_concurrently(self.spark, load_service, services)))
+
+    def _replace_months(self, service: str, trips: DataFrame, months: Sequence[str]) -> None:
+        before = {month: self._data_files(service, month) for month in months}
+        year_and_month = F.split("file_month", "-")
         (
-            trips.drop("file_month")
+            trips.withColumns({"year": year_and_month[0], "month": year_and_month[1]})
+            .drop("file_month")
             .write.mode("overwrite")
-            .options(partitionOverwriteMode=overwrite_mode, compression=self.compression)
+            .options(partitionOverwriteMode="dynamic", compression=self.compression)
             .partitionBy("year", "month")
             .parquet(self.service_folder(service))
         )
-
-    def _replace_months(self, service: str, files: Sequence[TripFile], run: int) -> list[MonthLoad]:
-        months = sorted({file.month for file in files})
-        if not months:
-            return []
-        before = {month: self._data_files(service, month) for month in months}
-        self._write(service, files, run, "dynamic")
         for month in months:
+            folder = self.month_folder(service, month)
             # Spark replaces only the folders that it has rows for; an emptied month has none.
-            if self._data_files(service, month) == before[month]:
+            if before[month] and self._data_files(service, month) == before[month]:
                 nothing = empty_table(self.spark, to_ddl(service_named(service).columns))
-                nothing.write.mode("overwrite").parquet(self.month_folder(service, month))
-        self._mark_complete(service, months)
-
-        stored = self.trips(service).where(F.col("file_month").isin(months))
-        rows = dict(stored.groupBy("file_month").count().collect())
-        loads = [MonthLoad(service, month, rows.get(month, 0)) for month in months]
-        for load in loads:
-            log.info("loaded %d rows of %s %s", load.rows, load.service, load.month)
-        return loads
+                nothing.write.mode("overwrite").parquet(folder)
+            storage.write_note(self.spark, f"{folder}/{COMPLETE_MARKER}")
 
     def _data_files(self, service: str, month: str) -> list[storage.Entry]:
         folder = storage.escape_glob(self.month_folder(service, month))
         return storage.glob(self.spark, f"{folder}/*.parquet")
 
-    def _mark_complete(self, service: str, months: Collection[str]) -> None:
-        for month in months:
-            storage.write_note(self.spark, f"{self.month_folder(service, month)}/{COMPLETE_MARKER}")
+    def _report(self, service: str, months: Sequence[str]) -> list[MonthLoad]:
+        rows = rows_per_month(self.trips(service).where(F.col("file_month").isin(months)))
+        loads = [MonthLoad(service, month, rows.get(month, 0)) for month in months]
+        for load in loads:
+            log.info("loaded %d rows of %s %s", load.rows, load.service, load.month)
+        return loads

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.unions import union_all
-from tripflow.sources import catalog
+from tripflow.sources import catalog, seeds
 from tripflow.warehouse import models
 from tripflow.warehouse.data_tests import Outcome, declared_tests, run_tests
 
@@ -30,7 +30,7 @@ _TESTED_AS = {STAGED_GREEN: "green", STAGED_YELLOW: "yellow", MART: "mart"}
 
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
     """Read the zone lookup CSV. Its name column may be headed ``zone`` or ``zone_name``."""
-    lookup = catalog.read_seed(spark, path, {"locationid": "bigint"})
+    lookup = seeds.read_seed(spark, path, {"locationid": "bigint"})
     named = lookup.toDF(*map(str.lower, lookup.columns)).withColumnRenamed("zone", "zone_name")
     return named.select("locationid", "borough", "zone_name", "service_zone")
 

@@ -55,7 +55,7 @@ def deliver_revenue_report(green: DataFrame, yellow: DataFrame, destination: Des
 def report_from_csv(
     spark: SparkSession, raw_folder: str, lake_folder: str, report_folder: str
 ) -> DataFrame:
-    """Convert the taxi CSV files into a lake and write the report from it, replacing both."""
+    """Convert the taxi CSV files, replacing their months in a lake, and write its report."""
     lake = Lake(spark, lake_folder)
     lake.convert(raw_folder, ["green", "yellow"], overwrite=True)
     report = revenue_report(lake.trips("green"), lake.trips("yellow"))
