@@ -2,7 +2,7 @@
 
 import json
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
@@ -67,6 +67,13 @@ def test_tables_outlive_a_catalog_that_forgets_them(spark, namespace):
     assert_rows(catalog.replace_table(spark.range(5, 6), stored), [(5,)])
 
 
+def test_tables_lie_in_the_folder_of_their_namespace(spark, tmp_path, name):
+    catalog.create_namespace(spark, name, str(tmp_path / "with space"))
+    catalog.replace_table(spark.range(1), f"{name}.numbers")
+    folders = {path.parent for path in tmp_path.rglob("*.parquet")}
+    assert folders == {tmp_path / "with space" / "numbers"}
+
+
 def test_a_range_of_days_reads_no_other_partition(spark, namespace):
     times = [at("2019-05-31 23:59"), at("2019-06-01 00:00"), at("2019-06-02 23:59"), None]
     rows = table(spark, "time timestamp_ntz, vendor int", product(times, (2, 1, 2)))
@@ -115,7 +122,14 @@ def test_loading_twice_leaves_the_same_rows(spark, database, name):
     rows = [(at("2021-03-14 02:30:59.5"), "é"), (at("2021-01-01"), ""), (None, None), (None, None)]
     for _ in range(2):
         assert database.replace_table(table(spark, "time timestamp_ntz, x string", rows), name) == 4
-    assert_rows(database.query(f"SELECT * FROM {name}", split_on_time="time"), rows)
+    assert_rows(database.query(f"SELECT * FROM {name}", split_on_times=["time"]), rows)
+
+
+def test_a_split_query_returns_every_row_once(spark, database, name):
+    times = [None, *(at("2021-01-01") + timedelta(seconds=n / 2) for n in range(0, 120, 7))]
+    rows = list(product(times, times))
+    database.replace_table(table(spark, "a timestamp_ntz, b timestamp_ntz", rows), name)
+    assert_rows(database.query(f"SELECT * FROM {name}", split_on_times=["a", "b"]), rows)
 
 
 def test_a_failed_load_leaves_the_old_table(spark, database, name):
@@ -133,7 +147,7 @@ def test_rows_doubled_by_a_retried_task_never_reach_the_table(spark, database, n
     def insert_twice_once(self, rows, staging):
         monkeypatch.undo()
         insert(self, rows, staging)
-        return insert(self, rows, staging)
+        insert(self, rows, staging)
 
     monkeypatch.setattr(Database, "_insert", insert_twice_once)
     database.replace_table(spark.range(3), name)

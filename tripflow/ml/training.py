@@ -165,6 +165,7 @@ def tune(
     def run_trial(numbered: tuple[int, Penalty]) -> Trial:
         trial_id, penalty = numbered
         model = training.fit(penalty)
+        # One query for all models would be slower: its generated code is too long for the JIT.
         held_out = F.when(F.col(SPLIT) == EVAL, squared)
         errors = model.errors(rows).agg(F.sqrt(F.avg(held_out)), F.sqrt(F.avg(squared))).first()
         if errors[0] is None:

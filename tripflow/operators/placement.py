@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.text import key_text
 from tripflow.operators.joins import lookup_join
 
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 5_000_000
 # Opening and closing a file takes about as long as writing this many rows.
 ROWS_PER_FILE_OPENED = 5_000

@@ -136,7 +136,7 @@ def licensee_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_back(database: Database, table: str) -> DataFrame:
-    return database.query(f"SELECT * FROM {table}", split_on_time=YELLOW.pickup)
+    return database.query(f"SELECT * FROM {table}", [YELLOW.pickup, YELLOW.dropoff])
 
 
 def csv_to_database(spark: SparkSession, data_dir: str) -> DataFrame:

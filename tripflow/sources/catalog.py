@@ -1,6 +1,7 @@
 """Tables and views in the session's catalog."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -54,7 +55,9 @@ def _storage_options(spark: SparkSession, table: str) -> dict[str, str]:
         return {}
     namespace, _, name = table.rpartition(".")
     home = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase())
-    return {"path": f"{home.locationUri}/{name.lower()}"} if home.catalog == "spark_catalog" else {}
+    if home.catalog != "spark_catalog":
+        return {}
+    return {"path": f"{unquote(home.locationUri)}/{name.lower()}"}
 
 
 def replace_table(

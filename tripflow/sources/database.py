@@ -5,9 +5,10 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,19 +52,13 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"jdbc:derby:{folder}/database;create=true")
 
-    def query(self, sql: str, split_on_time: str | None = None) -> DataFrame:
+    def query(self, sql: str, split_on_times: Sequence[str] = ()) -> DataFrame:
         """The result of a query that the database runs.
 
-        With ``split_on_time``, several connections share the result by the seconds of that time
-        column. Seconds are even where dates and ids are skewed, and need no statistics.
+        With ``split_on_times``, several connections share the result by the seconds of those time
+        columns. Seconds are even where dates and ids are skewed, and need no statistics.
         """
-        slices = None
-        if split_on_time:
-            second = f"{{fn SECOND({self._dialect().quoteIdentifier(split_on_time)})}}"
-            count = min(self.max_connections, self.spark.sparkContext.defaultParallelism, 60)
-            bounds = [61 * number // count for number in range(count + 1)]
-            slices = [f"{second} >= {a} AND {second} < {b}" for a, b in zip(bounds, bounds[1:])]
-            slices.append(f"{second} IS NULL")
+        slices = self._slices(split_on_times) if split_on_times else None
         options = {"preferTimestampNTZ": "true", "fetchsize": str(self.chunk_rows)}
         return self.spark.read.jdbc(
             self.url, f"({sql}) answer", predicates=slices, properties=options | self.properties
@@ -78,11 +73,12 @@ class Database:
 
         Text columns become ``VARCHAR(text_width)`` if that is given.
         """
-        staging = storage.unique_name(table)
+        staging, sent = storage.unique_name(table), rows.count()
         try:
             for _ in range(LOAD_ATTEMPTS):
                 self._create(rows, staging, text_width)
-                sent = sum(self._insert(part, staging) for part in self._parts(rows, text_width))
+                for part in self._parts(rows, text_width):
+                    self._insert(part, staging)
                 stored = self.query(f"SELECT COUNT(*) AS stored FROM {staging}").first()[0]
                 if stored == sent:
                     self._swap(staging, table)
@@ -123,6 +119,17 @@ class Database:
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby")
 
+    def _slices(self, time_columns: Sequence[str]) -> list[str]:
+        """Conditions that divide rows by the sum of their times' seconds, modulo a minute."""
+        quoted = map(self._dialect().quoteIdentifier, time_columns)
+        total = " + ".join(f"COALESCE({{fn SECOND({column})}}, 0)" for column in quoted)
+        minutes = range(0, 60 * len(time_columns) + 1, 60)
+        count = min(self.max_connections, self.spark.sparkContext.defaultParallelism, 60)
+        return [
+            " OR ".join(f"({total} >= {m + low} AND {total} < {m + high})" for m in minutes)
+            for low, high in pairwise(60 * number // count for number in range(count + 1))
+        ]
+
     def _create(self, rows: DataFrame, table: str, text_width: int | None) -> None:
         writer = empty_table(self.spark, rows.schema).write
         if text_width and (text := _text_columns(rows)):
@@ -145,13 +152,9 @@ class Database:
             absent = [name for name, is_null in zip(text, pattern) if is_null]
             yield rows.where(nulls == F.lit(pattern)).drop(*absent)
 
-    def _insert(self, rows: DataFrame, table: str) -> int:
-        sent = Observation()
-        writer = rows.coalesce(self.max_connections).observe(sent, F.count("*").alias("rows")).write
-        writer.option("batchsize", self.chunk_rows).jdbc(
-            self.url, table, "append", dict(self.properties)
-        )
-        return sent.get["rows"]
+    def _insert(self, rows: DataFrame, table: str) -> None:
+        limits = {"batchsize": self.chunk_rows, "numPartitions": self.max_connections}
+        rows.write.options(**limits).jdbc(self.url, table, "append", dict(self.properties))
 
     def _swap(self, staging: str, table: str) -> None:
         drop = [f"DROP TABLE {table}"] if self.has_table(table) else []

@@ -67,8 +67,11 @@ class BatchFolders:
 
     def advance(self, batch_id: int, update: Transform) -> DataFrame:
         """Store and return a batch's table, computed from the table of the batch before."""
-        previous = self._read([range(batch_id - 1, batch_id)] if batch_id else [])
+        previous = self.read_batch(batch_id - 1) if batch_id else self._read([])
         self.write(update(previous), batch_id)
+        return self.read_batch(batch_id)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
         return self._read([range(batch_id, batch_id + 1)])
 
     def read_all(self) -> DataFrame:

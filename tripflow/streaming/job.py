@@ -1,6 +1,7 @@
 """Starting, watching and stopping the queries that make up one streaming job."""
 
 import logging
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+# A query copies the session's settings as it starts, so two must not start at the same moment.
+_STARTING = threading.Lock()
 
 
 class StreamJob:
@@ -68,7 +71,7 @@ class StreamJob:
         if not self._settings.get(_STATE_STORE, self.spark.conf.get(_STATE_STORE, None)):
             settings |= unless_set(self.spark, _STATE_ON_DISK)
         writer = writer.trigger(**trigger).option("checkpointLocation", self._checkpoint(name))
-        with temporary_settings(self.spark, settings | self._settings):
+        with _STARTING, temporary_settings(self.spark, settings | self._settings):
             self._queries[name] = writer.start()
 
     def remember(self, name: str, first_value: Callable[[], str]) -> str:

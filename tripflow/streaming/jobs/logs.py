@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import epoch_seconds, floor_time
@@ -52,9 +52,8 @@ def _final_traffic(traffic: DataFrame) -> DataFrame:
 
 
 def _store_unparsable(folders: BatchFolders, batch: DataFrame, batch_id: int) -> None:
-    found = Observation()
-    folders.write(unparsable_lines(batch).observe(found, F.count("*").alias("lines")), batch_id)
-    if count := found.get["lines"]:
+    folders.write(unparsable_lines(batch), batch_id)
+    if count := folders.read_batch(batch_id).count():
         log.warning("batch %d has %d unparsable lines, kept in %s", batch_id, count, folders.path)
 
 
