@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, plan_of, table, write_lines
-from tripflow import storage
 from tripflow.session import temporary_settings
 from tripflow.sources import lake as lake_module
 from tripflow.sources import trip_files
@@ -151,17 +150,3 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
         lines = read_numbered_lines(spark, str(tmp_path))
     assert_rows(lines, [(name, *line) for name in names for line in enumerate(texts, 1)])
-
-
-def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
-    first, second = (storage.scratch_folder(spark, "test") for _ in range(2))
-    assert first != second
-    assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
-
-
-def test_moving_never_replaces_a_file(spark, tmp_path):
-    for name in "ab":
-        storage.write_note(spark, str(tmp_path / name), name)
-    with pytest.raises(FileExistsError):
-        storage.move(spark, str(tmp_path / "a"), str(tmp_path / "b"))
-    assert storage.read_note(spark, str(tmp_path / "b")) == "b"

@@ -1,5 +1,7 @@
 """From downloaded files to the lake, a database and the warehouse's source tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
@@ -28,13 +30,19 @@ SECOND_RUN_FROM = "2021-01"
 LICENSEE = "HV0003"
 
 
-def restored_downloads(spark: SparkSession, data_dir: str, *services: str) -> str:
-    """Restore some services' archived CSV files into a new folder, and return it."""
+def restore_downloads(spark: SparkSession, data_dir: str, folder: str, *services: str) -> None:
+    """Restore some services' archived CSV files into a folder."""
     lines = Dataset(spark, data_dir).table("trip_csv_lines")
-    folder = storage.scratch_folder(spark, "downloads")
     theirs = reduce(or_, (F.col("file_name").startswith(f"{service}_") for service in services))
     restore_files(lines.where(theirs), folder)
-    return folder
+
+
+@contextmanager
+def restored_downloads(spark: SparkSession, data_dir: str, *services: str) -> Iterator[str]:
+    """A new folder that holds some services' CSV files for the length of a ``with`` block."""
+    with storage.temporary_folder(spark, "downloads") as folder:
+        restore_downloads(spark, data_dir, folder, *services)
+        yield folder
 
 
 def _new_lake(spark: SparkSession, compression: str = "snappy") -> Lake:
@@ -49,51 +57,53 @@ def _all_trips(lake: Lake, *services: str) -> DataFrame:
 def taxi_csv_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the green and yellow CSV files into a typed lake, and return its trips."""
     lake = _new_lake(spark)
-    lake.convert(restored_downloads(spark, data_dir, "green", "yellow"), ["green", "yellow"])
+    with restored_downloads(spark, data_dir, "green", "yellow") as downloads:
+        lake.convert(downloads, ["green", "yellow"])
     return _all_trips(lake, "green", "yellow")
 
 
 def for_hire_csv_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert both kinds of for-hire CSV files into a typed lake, and return its trips."""
     lake = _new_lake(spark)
-    downloads = restored_downloads(spark, data_dir, "fhvhv", "fhv")
-    lake.convert(downloads, ["fhvhv", "fhv"], overwrite=True)
+    with restored_downloads(spark, data_dir, "fhvhv", "fhv") as downloads:
+        lake.convert(downloads, ["fhvhv", "fhv"], overwrite=True)
     return _all_trips(lake, "fhvhv", "fhv")
 
 
 def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a lake, reload yellow's first quarter of 2021, and list which run wrote each month."""
     lake = _new_lake(spark, "gzip")
-    downloads = restored_downloads(spark, data_dir, *SERVICES)
-    lake.load_missing(downloads, run=1)
-    lake.backfill(downloads, "yellow", 2021, [1, 2, 3], run=2)
+    with restored_downloads(spark, data_dir, *SERVICES) as downloads:
+        lake.convert(downloads, run=1)
+        lake.backfill(downloads, "yellow", 2021, [1, 2, 3], run=2)
     return lake.inventory()
 
 
 def load_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a lake up to 2020, resume it twice, and list which run wrote each month."""
     lake = _new_lake(spark, "gzip")
-    downloads = restored_downloads(spark, data_dir, *SERVICES)
-    months = {file.month for file in trip_files.find_trip_files(spark, downloads, SERVICES)}
-    lake.load_missing(downloads, months={m for m in months if m < SECOND_RUN_FROM}, run=1)
-    lake.load_missing(downloads, run=2)
-    lake.load_missing(downloads, run=3)
+    with restored_downloads(spark, data_dir, *SERVICES) as downloads:
+        months = {file.month for file in trip_files.find_trip_files(spark, downloads, SERVICES)}
+        lake.load_missing(downloads, months={m for m in months if m < SECOND_RUN_FROM}, run=1)
+        lake.load_missing(downloads, run=2)
+        lake.load_missing(downloads, run=3)
     return lake.inventory()
 
 
+def _export_monthly_files(trips: DataFrame, service: str, folder: str) -> None:
+    name = F.concat(F.lit(f"{service}_tripdata_"), "file_month", F.lit(".parquet"))
+    named = trips.withColumn(NAME_COLUMN, name)
+    write_named_files(gather_by(named, NAME_COLUMN), folder, "parquet")
+
+
 def organize_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a flat folder of monthly Parquet files into day-partitioned tables, and sum them up."""
     raw = Dataset(spark, data_dir).trips_by_service("green", "yellow")
-    folder = storage.scratch_folder(spark, "organize")
-
-    def export(service: str) -> None:
-        name = F.concat(F.lit(f"{service}_tripdata_"), "file_month", F.lit(".parquet"))
-        named = raw[service].withColumn(NAME_COLUMN, name)
-        write_named_files(gather_by(named, NAME_COLUMN), f"{folder}/flat", "parquet")
-
-    map_concurrently(spark, export, raw)
-    namespace = catalog.scratch_namespace(spark, "organize")
-    tables = loading.organize_files(spark, f"{folder}/flat", folder, namespace, raw)
+    target = storage.scratch_folder(spark, "by_service")
+    namespace = catalog.scratch_namespace(spark, "organized")
+    with storage.temporary_folder(spark, "flat") as flat:
+        map_concurrently(spark, lambda name: _export_monthly_files(raw[name], name, flat), raw)
+        tables = loading.organize_files(spark, flat, target, namespace, raw)
     without_files = {service: empty_table(spark, rows.schema) for service, rows in raw.items()}
     trips = union_services(without_files | {service: t.read() for service, t in tables.items()})
     day = date_of(F.col("pickup_datetime"))
@@ -124,7 +134,9 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def licensee_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract one licensee's high-volume for-hire trips from the CSV files, with their dates."""
-    trips = trip_files.read_trips(spark, restored_downloads(spark, data_dir, "fhvhv"), "fhvhv")
+    downloads = storage.scratch_folder(spark, "downloads")
+    restore_downloads(spark, data_dir, downloads, "fhvhv")
+    trips = trip_files.read_trips(spark, downloads, "fhvhv")
     return trips.where(F.col("hvfhs_license_num") == LICENSEE).select(
         "pickup_datetime",
         "dropoff_datetime",
@@ -142,16 +154,16 @@ def _read_back(database: Database, table: str) -> DataFrame:
 def csv_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the yellow CSV files into a database table, and read it back."""
     database, table = Database.of_session(spark), storage.unique_name("yellow_trips")
-    downloads = restored_downloads(spark, data_dir, "yellow")
-    loading.csv_to_database(downloads, "yellow", database, table)
+    with restored_downloads(spark, data_dir, "yellow") as downloads:
+        loading.csv_to_database(downloads, "yellow", database, table)
     return _read_back(database, table)
 
 
 def clean_trips_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the yellow CSV files, less the trips without passengers, into a database table."""
     database, table = Database.of_session(spark), storage.unique_name("clean_trips")
-    downloads = restored_downloads(spark, data_dir, "yellow")
-    loading.csv_to_database(downloads, "yellow", database, table, drop_zero_passengers)
+    with restored_downloads(spark, data_dir, "yellow") as downloads:
+        loading.csv_to_database(downloads, "yellow", database, table, drop_zero_passengers)
     return _read_back(database, table)
 
 

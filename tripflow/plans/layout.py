@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow import storage
 from tripflow.functions.times import time_literal
-from tripflow.plans.ingestion import restored_downloads
+from tripflow.plans.ingestion import restore_downloads
 from tripflow.services import FHV, YELLOW
 from tripflow.sources.catalog import scratch_namespace
 from tripflow.sources.dataset import Dataset
@@ -28,8 +29,9 @@ def _stored_by_day(
 def external_fhv_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count trips and dispatching bases through an external table over the for-hire CSV files."""
     table = f"{scratch_namespace(spark, 'layout')}.fhv_tripdata_external"
-    trips = register_trip_files(spark, table, restored_downloads(spark, data_dir, "fhv"), "fhv")
-    return trips.agg(
+    downloads = storage.scratch_folder(spark, "downloads")
+    restore_downloads(spark, data_dir, downloads, "fhv")
+    return register_trip_files(spark, table, downloads, "fhv").agg(
         F.count("*").alias("trips"),
         F.count_distinct("dispatching_base_num").alias("distinct_bases"),
     )

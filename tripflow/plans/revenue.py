@@ -35,9 +35,9 @@ def trips_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_to_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch workload end to end: CSV files, typed lake, monthly revenue report."""
-    downloads = restored_downloads(spark, data_dir, "green", "yellow")
     folder = storage.scratch_folder(spark, "revenue")
-    return reports.report_from_csv(spark, downloads, f"{folder}/lake", f"{folder}/report")
+    with restored_downloads(spark, data_dir, "green", "yellow") as downloads:
+        return reports.report_from_csv(spark, downloads, f"{folder}/lake", f"{folder}/report")
 
 
 def revenue_report_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

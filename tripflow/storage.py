@@ -120,17 +120,6 @@ def unique_path(folder: str, prefix: str) -> str:
     return f"{folder.rstrip('/')}/{unique_name(prefix)}"
 
 
-@contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Create a new hidden folder inside ``parent``, and remove that new folder afterwards."""
-    staging = make_folder(spark, unique_path(parent, "_staging"))
-    try:
-        yield staging
-    finally:
-        file_system, location = _locate(spark, staging)
-        file_system.delete(location, True)
-
-
 @cache
 def _process_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tripflow-", ignore_cleanup_errors=True)
@@ -141,18 +130,32 @@ def local_folder() -> str:
     return _process_folder().name
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a new, empty folder that every executor can reach.
+def shared_folder(spark: SparkSession) -> str:
+    """Return the folder for intermediate data, which ``spark.checkpoint.dir`` names.
 
-    It lies under ``spark.checkpoint.dir``. Only a single-machine session may leave that setting
-    out; it then gets a temporary folder.
+    Only a single-machine session may leave that setting out; it then gets a temporary folder.
     """
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
-        root = f"file:{local_folder()}"
-    return make_folder(spark, unique_path(root, purpose))
+    if root := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
+    return f"file:{local_folder()}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a new, empty folder that every executor can reach."""
+    return make_folder(spark, unique_path(shared_folder(spark), purpose))
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str, inside: str | None = None) -> Iterator[str]:
+    """Create a new folder, in the shared one by default, and remove just that afterwards."""
+    created = make_folder(spark, unique_path(inside or shared_folder(spark), purpose))
+    try:
+        yield created
+    finally:
+        file_system, location = _locate(spark, created)
+        file_system.delete(location, True)
 
 
 def save(rows: DataFrame, path: str, mode: str = "overwrite", **options: str) -> DataFrame:

@@ -51,6 +51,19 @@ def _delivery_number(table: DataFrame, deliveries: int, order_by: str | None) ->
     return F.size(F.filter(F.lit(cuts), lambda cut: cut < second)) if cuts else F.lit(0)
 
 
+def _write_deliveries(
+    table: DataFrame, folder: str, file_format: str, deliveries: int, order_by: str | None
+) -> list[str]:
+    """Write a table as one folder for each delivery that has rows, and list those in order."""
+    numbered = table.withColumn("delivery", _delivery_number(table, deliveries, order_by))
+    if deliveries > 2:
+        # Otherwise every task might write a small file for every delivery.
+        numbered = numbered.hint("rebalance", "delivery")
+    numbered.write.save(folder, file_format, partitionBy="delivery", **FORMAT_OPTIONS[file_format])
+    written = storage.glob(table.sparkSession, f"{storage.escape_glob(folder)}/delivery=*")
+    return sorted((entry.path for entry in written), key=lambda path: int(path.rpartition("=")[2]))
+
+
 def replay(
     table: DataFrame,
     start: Callable[[StreamJob, DataFrame], Result],
@@ -68,24 +81,20 @@ def replay(
     size = estimated_bytes(table)
     if order_by:
         deliveries = max(deliveries, math.ceil(size / batch_bytes(spark)))
-    folder = storage.scratch_folder(spark, "replay")
-    numbered = table.withColumn("delivery", _delivery_number(table, deliveries, order_by))
-    if deliveries > 2:
-        # Otherwise every task might write a small file for every delivery.
-        numbered = numbered.hint("rebalance", "delivery")
-    writer = numbered.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
-    writer.partitionBy("delivery").save(f"{folder}/waiting")
-
     # Rows are in order only between deliveries, so an ordered delivery must be a single batch.
     options = {"maxBytesPerTrigger": str(2**62)} if order_by else {}
     if file_format == "csv":
         options["multiLine"] = "true"
-    inbox = storage.make_folder(spark, f"{folder}/inbox")
-    waiting = storage.glob(spark, f"{storage.escape_glob(folder)}/waiting/delivery=*")
-    for delivery in sorted(waiting, key=lambda d: int(d.name.partition("=")[2])) or [None]:
-        if delivery:
-            storage.move(spark, delivery.path, f"{inbox}/{delivery.name.replace('=', '-')}")
-        with StreamJob(spark, folder, settings=_settings(spark, size)) as job:
-            result = start(job, stream_files(spark, inbox, file_format, table.schema, **options))
-            job.wait()
+
+    folder = storage.scratch_folder(spark, "replay")
+    with storage.temporary_folder(spark, "deliveries") as files:
+        inbox = storage.make_folder(spark, f"{files}/inbox")
+        waiting = _write_deliveries(table, f"{files}/waiting", file_format, deliveries, order_by)
+        for number in range(max(len(waiting), 1)):
+            if waiting:
+                storage.move(spark, waiting[number], f"{inbox}/{number}")
+            with StreamJob(spark, folder, settings=_settings(spark, size)) as job:
+                stream = stream_files(spark, inbox, file_format, table.schema, **options)
+                result = start(job, stream)
+                job.wait()
     return result()
