@@ -3,10 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, table
 from tripflow.ml import tips, training
-from tripflow.ml.features import Features
+from tripflow.ml.features import Features, with_holdout, with_split
 from tripflow.ml.linear_model import LinearModel
 from tripflow.operators.ride_messages import JSON_SPELLINGS
 from tripflow.plans import tips as plans
@@ -138,6 +139,15 @@ def test_the_split_holds_out_a_fifth_of_the_keys_everywhere(spark, data_dir):
         assert ((shares["mean"] - 0.2).abs() <= 2 / np.sqrt(shares["size"])).all()
 
 
+def test_a_hot_key_is_never_held_out_from_training(spark):
+    ordinary = spark.range(20_000)
+    unlucky = with_split(ordinary, ["id"]).where("split_name = 'eval'").first().id
+    split = with_holdout(ordinary.union(spark.range(10_000).select(F.lit(unlucky))), ["id"])
+    held_out = split.where("split_name = 'eval'")
+    assert held_out.where(F.col("id") == unlucky).isEmpty()
+    assert held_out.count() == pytest.approx(0.2 * 30_000, rel=0.05)
+
+
 @pytest.fixture(scope="module")
 def exact_rows(spark):
     effects = {"a": 0.0, "": 1.0, "null": 2.0, None: 5.0}

@@ -209,8 +209,8 @@ def train(spark: SparkSession, lake: str, model: str, *, trials: int = 0) -> Non
     else:
         fitted = tips.train_tip_model(yellow)
     fitted.save(spark, model)
-    labelled = tips.labelled_trips(yellow)
-    fitted.evaluate(labelled.where(labelled[features.SPLIT] == features.EVAL)).show()
+    split = tips.split_trips(yellow)
+    fitted.evaluate(split.where(split[features.SPLIT] == features.EVAL)).show()
 
 
 def score(

@@ -11,7 +11,8 @@ from tripflow.functions.numbers import finite
 SPLIT = "split_name"
 TRAIN, EVAL = "train", "eval"
 
-_SPLIT_BUCKETS = 10_000
+_SPLIT_BUCKETS = 500
+_MIN_HOT_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -23,16 +24,34 @@ class Features:
     categorical: tuple[str, ...]
 
 
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_SPLIT_BUCKETS))
+
+
 def with_split(rows: DataFrame, keys: Sequence[str], eval_share: float = 0.2) -> DataFrame:
     """Add ``split_name``, ``train`` or ``eval``, from a hash of the keys alone.
 
     Rows with equal keys stay on one side, and reruns or added rows never move a row.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_SPLIT_BUCKETS))
-    held_out = bucket < eval_share * _SPLIT_BUCKETS
+    held_out = _bucket(keys) < eval_share * _SPLIT_BUCKETS
     return rows.withColumn(SPLIT, F.when(held_out, EVAL).otherwise(TRAIN))
 
 
+def with_holdout(rows: DataFrame, keys: Sequence[str], eval_share: float = 0.2) -> DataFrame:
+    """Like :func:`with_split`, but holding out a share of the rows even where a key is hot.
+
+    A key with over a hundredth of the rows is always trained on. Held out, it would be missing
+    from the model and would outweigh everything else in its evaluation. One pass counts the rows
+    in each of the 500 hash buckets to find such keys.
+    """
+    sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
+    total = sum(sizes.values())
+    hot = [bucket for bucket, size in sizes.items() if size > max(total / 100, _MIN_HOT_ROWS)]
+    hot_share = sum(sizes[bucket] / total for bucket in hot)
+    split = with_split(rows, keys, eval_share / max(1 - hot_share, 0.5))
+    return split.withColumn(SPLIT, F.when(_bucket(keys).isin(hot), TRAIN).otherwise(F.col(SPLIT)))
+
+
 def category_pairs(features: Features) -> Column:
     """An array of one ``feature`` and ``category`` struct for each categorical feature."""
     return F.array(

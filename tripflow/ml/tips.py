@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import finite
 from tripflow.ml import training
-from tripflow.ml.features import Features, with_split
+from tripflow.ml.features import Features, with_holdout
 from tripflow.ml.linear_model import LinearModel
 from tripflow.services import YELLOW
 
@@ -48,16 +48,21 @@ def model_inputs(trips: DataFrame) -> DataFrame:
 
 
 def labelled_trips(yellow: DataFrame) -> DataFrame:
-    """Yellow trips with a tip and a fare, a fifth held out. Copies of a trip stay on one side."""
+    """The model inputs of the yellow trips that have a tip and were charged a fare."""
     fare, tip = F.col("fare_amount"), F.col("tip_amount")
-    labelled = yellow.where((fare != 0) & finite(fare).isNotNull() & finite(tip).isNotNull())
-    return with_split(model_inputs(labelled), TRIP_KEY)
+    labelled = (fare != 0) & finite(fare).isNotNull() & finite(tip).isNotNull()
+    return model_inputs(yellow.where(labelled))
+
+
+def split_trips(yellow: DataFrame) -> DataFrame:
+    """The labelled trips, a fifth of them held out. Copies of a trip stay on one side."""
+    return with_holdout(labelled_trips(yellow), TRIP_KEY)
 
 
 def train_tip_model(yellow: DataFrame) -> LinearModel:
-    return training.train(labelled_trips(yellow), TIP_FEATURES)
+    return training.train(split_trips(yellow), TIP_FEATURES)
 
 
 def tune_tip_model(yellow: DataFrame, trials: int = 5, at_once: int = 2) -> training.Search:
     penalties = training.sample_penalties(trials, L1_RANGE, L2_CHOICES)
-    return training.tune(labelled_trips(yellow), TIP_FEATURES, penalties, at_once)
+    return training.tune(split_trips(yellow), TIP_FEATURES, penalties, at_once)

@@ -7,6 +7,8 @@ A rule says what must hold for a column and can list its offenders. A null break
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -90,7 +92,8 @@ def failing_rows(rows: DataFrame, rules: Mapping[str, RowRule]) -> DataFrame:
     """Each row once for every rule that it breaks, with the rule's key as ``check_name``."""
     marked, flags = _mark_all(rows, list(rules.values()))
     broken = F.array(*(F.when(flag, name) for flag, name in zip(flags, rules)))
-    listed = marked.select(F.explode(broken).alias("check_name"), *rows.columns)
+    failing = marked.where(reduce(or_, flags))
+    listed = failing.select(F.explode(broken).alias("check_name"), *rows.columns)
     return listed.where(F.col("check_name").isNotNull())
 
 

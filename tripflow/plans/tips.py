@@ -46,9 +46,9 @@ def tip_category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tip_train_eval_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which labelled trips are for training and which are held out."""
-    labelled = tips.labelled_trips(_yellow(spark, data_dir))
-    return labelled.select(*tips.TRIP_KEY, "fare_amount", "tip_amount", features.SPLIT)
+    """Split the labelled trips into training and evaluation rows by their trip key alone."""
+    split = features.with_split(tips.labelled_trips(_yellow(spark, data_dir)), tips.TRIP_KEY)
+    return split.select(*tips.TRIP_KEY, "fare_amount", "tip_amount", features.SPLIT)
 
 
 def tip_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
