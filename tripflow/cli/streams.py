@@ -5,8 +5,10 @@ runs until it is interrupted; without one it processes what has arrived and show
 """
 
 import inspect
-from collections.abc import Callable, Sequence
-from contextlib import suppress
+import signal
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import Literal
 
@@ -76,12 +78,26 @@ def _with_lateness(job_function: Callable, lateness: int | None) -> Callable:
     return partial(job_function, lateness=lateness)
 
 
+@contextmanager
+def _interruption() -> Iterator[threading.Event]:
+    """Note SIGINT and SIGTERM in an event. Their usual handlers would break a call into Spark."""
+    interrupted = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    usual = {number: signal.signal(number, lambda *_: interrupted.set()) for number in signals}
+    try:
+        yield interrupted
+    finally:
+        for number, handler in usual.items():
+            signal.signal(number, handler)
+
+
 def _run(
     spark: SparkSession, folder: str, interval: str | None, start: Callable[[StreamJob], Result]
 ) -> None:
-    with StreamJob(spark, folder, interval) as job, suppress(KeyboardInterrupt):
+    with _interruption() as interrupted, StreamJob(spark, folder, interval) as job:
         result = start(job)
-        job.wait()
+        job.wait(unless=interrupted)
+    if not interval:
         result().show(truncate=40)
 
 

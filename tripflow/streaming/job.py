@@ -99,10 +99,10 @@ class StreamJob:
         for query in self._queries.values():
             query.processAllAvailable()
 
-    def wait(self) -> None:
-        """Block until every query has ended, raising as soon as one fails."""
+    def wait(self, unless: threading.Event | None = None) -> None:
+        """Block until every query has ended, or ``unless`` is set. Raises as soon as one fails."""
         running = list(self._queries.values())
-        while running:
+        while running and not (unless and unless.is_set()):
             running = [query for query in running if not query.awaitTermination(1)]
 
     def status(self) -> dict[str, dict[str, object]]:
