@@ -77,11 +77,13 @@ def test_files_per_month_is_exact_even_for_identical_rows(raw, lake):
     assert lake.trips("yellow").count() == 11
 
 
-def test_a_large_month_gets_more_than_the_default_number_of_files(raw, lake, monkeypatch):
-    size = (raw / "yellow_tripdata_2021-01.csv").stat().st_size
-    monkeypatch.setattr(lake_module, "SOURCE_BYTES_PER_FILE", size / 5.5)
-    lake.convert(str(raw), ["yellow"])
-    assert len(files_of(lake, "2021-01")) == 6
+def test_a_large_month_gets_a_file_for_each_part_that_is_read(spark, raw, lake, monkeypatch):
+    write_lines(raw / "yellow_tripdata_2021-03.csv", "header", *["1,2021-03-03 04:05:06"] * 450)
+    monkeypatch.setattr(lake_module, "SOURCE_BYTES_PER_FILE", 1000)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        loads = lake.convert(str(raw), ["yellow"])
+    assert [load.rows for load in loads] == [9, 2, 450]
+    assert (len(files_of(lake, "2021-01")), len(files_of(lake, "2021-03"))) == (4, 10)
 
 
 def test_an_existing_month_is_refused_before_anything_is_written(raw, lake):

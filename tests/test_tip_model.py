@@ -13,6 +13,7 @@ from tripflow.operators.ride_messages import JSON_SPELLINGS
 from tripflow.plans import tips as plans
 from tripflow.plans.ride_streams import stream_tip_predictions
 from tripflow.plans.tips_sql import LABELLED_TRIPS
+from tripflow.sources.dataset import Dataset
 
 NUMERIC, CATEGORICAL = list(tips.TIP_FEATURES.numeric), list(tips.TIP_FEATURES.categorical)
 SMALL = Features("y", ("x",), ("kind",))
@@ -83,7 +84,7 @@ def test_attributions_are_ranked_and_add_up(spark, data_dir, weights):
     led_by_fare = rows[rows.feature_1 == "fare_amount"]
     expected = fare.weight.item() * (led_by_fare.fare_amount - fare.fill_value.item())
     np.testing.assert_allclose(led_by_fare.attribution_1, expected, atol=1e-6)
-    split = plans.tip_train_eval_split(spark, data_dir).toPandas()
+    split = tips.split_trips(Dataset(spark, data_dir).trips("yellow")).toPandas()
     np.testing.assert_allclose(rows.baseline, split[split.split_name == "train"].tip_amount.mean())
 
 

@@ -44,6 +44,8 @@ class Weight:
 
 @dataclass(frozen=True)
 class LinearModel:
+    """An intercept, a weight per numeric feature, and a weight per category seen in training."""
+
     features: Features
     weights: tuple[Weight, ...]
 

@@ -38,7 +38,7 @@ NO_PENALTY = Penalty()
 
 
 def _category_totals(rows: DataFrame, features: Features) -> list[Row]:
-    """Per category its row count and numeric sums; a row with no feature covers all rows."""
+    """Row counts and numeric means: first of all rows, then of each feature's categories."""
     pairs = F.array_append(category_pairs(features), F.lit(None))
     means = [F.avg(finite(F.col(name))).alias(f"mean_{name}") for name in features.numeric]
     totals = (
@@ -65,8 +65,10 @@ def _one_hot(rows: DataFrame, categories: Sequence[Row]) -> tuple[DataFrame, lis
         vectors.append(f"_{name}_vector")
         indexer = StringIndexerModel.from_labels([c.key for c in own], "_key", indexes[-1])
         rows = indexer.transform(rows.withColumn("_key", key_text(F.col(name))))
-    encoder = OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=False)
-    return encoder.fit(rows).transform(rows) if vectors else rows, vectors
+    if vectors:
+        encoder = OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=False)
+        rows = encoder.fit(rows).transform(rows)
+    return rows, vectors
 
 
 class TrainingSet:
@@ -123,6 +125,8 @@ def sample_penalties(
 
 @dataclass(frozen=True)
 class Trial:
+    """One fitted candidate, with its errors on the held-out rows and on all rows."""
+
     trial_id: int
     penalty: Penalty
     model: LinearModel
@@ -132,6 +136,8 @@ class Trial:
 
 @dataclass(frozen=True)
 class Search:
+    """The trials of one search for penalties."""
+
     trials: list[Trial]
 
     @property

@@ -4,7 +4,7 @@ The input is a table of lines: ``file_name``, ``line_no`` (1 is the header) and
 Lines are reduced to counts where they lie, so one huge file is spread over many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.fields import split_csv, unquote
@@ -23,50 +23,50 @@ def has_trip_file_name() -> Column:
     return matches(F.col("file_name"), CSV_FILE_NAME)
 
 
-def _line_kind() -> Column:
-    after_header = F.when(is_blank(F.col("raw_line")), "blank").otherwise("data")
-    return F.when(F.col("line_no") == 1, "header").when(F.col("line_no") > 1, after_header)
-
-
 def _field_count() -> Column:
     return F.size(split_csv(F.col("raw_line")))
 
 
-def audit_files(lines: DataFrame) -> DataFrame:
-    """Per file, whether its name is accepted and its numbers of data, blank and ragged lines.
+def header_widths(lines: DataFrame) -> DataFrame:
+    """The number of fields in each file's header, as ``header_fields``."""
+    headers = lines.where(F.col("line_no") == 1)
+    return headers.select("file_name", _field_count().alias("header_fields"))
+
+
+def tally_lines(lines: DataFrame, widths: DataFrame) -> DataFrame:
+    """Count each file's lines by ``kind``, keeping every ``ragged`` one apart with its number.
 
-    A data line is ragged if it has more or fewer fields than the header, or there is no header.
+    A line is ragged if it has more or fewer fields than the file's :func:`header_widths`, or the
+    file has no header.
     """
-    shapes = count_by(
-        lines, ["file_name", _line_kind().alias("kind"), _field_count().alias("fields")], "lines"
+    kind = (
+        F.when(F.col("line_no") <= 1, "header")
+        .when(is_blank(F.col("raw_line")), "blank")
+        .when(F.col("fields") == F.col("header_fields"), "fitting")
+        .otherwise("ragged")
     )
-    kind = F.col("kind")
-    header = F.max(F.when(kind == "header", F.col("fields"))).over(Window.partitionBy("file_name"))
-    conditions = {
-        "data_lines": kind == "data",
-        "blank_lines": kind == "blank",
-        "ragged_lines": (kind == "data") & ~F.col("fields").eqNullSafe(F.col("header_fields")),
-    }
-    counts = [
-        F.sum(F.when(condition, F.col("lines")).otherwise(0)).alias(name)
-        for name, condition in conditions.items()
-    ]
-    audit = shapes.withColumn("header_fields", header).groupBy("file_name").agg(*counts)
-    return audit.select("file_name", has_trip_file_name().alias("accepted"), *conditions)
+    measured = lines.withColumn("fields", _field_count())
+    judged = lookup_join(measured, widths, ["file_name"], "left").withColumn("kind", kind)
+    number = F.when(F.col("kind") == "ragged", F.col("line_no")).alias("line_no")
+    return count_by(judged, ["file_name", "kind", number, "fields", "header_fields"], "lines")
 
 
-def header_widths(lines: DataFrame) -> DataFrame:
-    """The number of fields in each file's header, as ``header_fields``."""
-    headers = lines.where(F.col("line_no") == 1)
-    return headers.select("file_name", _field_count().alias("header_fields"))
+def audit_files(tallies: DataFrame) -> DataFrame:
+    """Per file, whether its name is accepted and its numbers of data, blank and ragged lines."""
+
+    def lines_of(*kinds: str) -> Column:
+        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("lines")).otherwise(0))
+
+    return tallies.groupBy("file_name", has_trip_file_name().alias("accepted")).agg(
+        lines_of("fitting", "ragged").alias("data_lines"),
+        lines_of("blank").alias("blank_lines"),
+        lines_of("ragged").alias("ragged_lines"),
+    )
 
 
-def ragged_lines(lines: DataFrame, widths: DataFrame) -> DataFrame:
-    """The data lines that do not fit the :func:`header_widths` of their file."""
-    data = lines.where(_line_kind() == "data")
-    counted = data.select("file_name", "line_no", _field_count().alias("fields"))
-    compared = lookup_join(counted, widths, ["file_name"], "left")
-    return compared.where(~F.col("fields").eqNullSafe(F.col("header_fields")))
+def ragged_lines(tallies: DataFrame) -> DataFrame:
+    """The file, number and field counts of every ragged line."""
+    return tallies.where(F.col("kind") == "ragged").drop("kind", "lines")
 
 
 def fitting_types(value: Column) -> Column:

@@ -35,12 +35,16 @@ class RowRule(ABC):
 
 @dataclass(frozen=True)
 class NotNull(RowRule):
+    """Every row must have a value."""
+
     def mark(self, rows: DataFrame, flag: str) -> DataFrame:
         return rows.withColumn(flag, F.col(self.column).isNull())
 
 
 @dataclass(frozen=True)
 class AcceptedValues(RowRule):
+    """Every value must be one of ``values``."""
+
     values: Sequence[object]
 
     def mark(self, rows: DataFrame, flag: str) -> DataFrame:

@@ -6,15 +6,15 @@ import re
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain, pairwise, starmap
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import storage
 from tripflow.operators.placement import deal_rows
-from tripflow.operators.unions import union_services
-from tripflow.services import SERVICES, Service, month_labels, service_named, to_ddl
+from tripflow.operators.unions import union_all, union_services
+from tripflow.services import SERVICES, month_labels, service_named, to_ddl
 from tripflow.session import empty_table, map_concurrently
 from tripflow.sources.trip_files import TripFile, find_trip_files, read_trip_files
 
@@ -38,18 +38,30 @@ def rows_per_month(trips: DataFrame) -> dict[str, int]:
     return dict(sorted(trips.groupBy("file_month").count().collect()))
 
 
-def _month_tasks(
-    service: Service, files: Sequence[TripFile], wanted: int | None
-) -> dict[str, range]:
-    """One task per output file: as many as wanted, or the default and more for a large month."""
+def _one_task_per_file(
+    spark: SparkSession, service: str, files: Sequence[TripFile], files_per_month: int | None
+) -> DataFrame:
+    """Read trips so that each month lies in as many tasks as it is to have output files.
+
+    Unless a number is asked for, a month that is too large for the service's default is not
+    shuffled at all: every task that reads a part of it writes a file.
+    """
+    count = files_per_month or service_named(service).files_per_month
     sizes = Counter()
     for file in files:
         sizes[file.month] += file.size
-    counts = [
-        wanted or max(service.files_per_month, math.ceil(size / SOURCE_BYTES_PER_FILE))
-        for size in sizes.values()
-    ]
-    return dict(zip(sizes, starmap(range, pairwise(accumulate(counts, initial=0)))))
+    limit = math.inf if files_per_month else count * SOURCE_BYTES_PER_FILE
+    small = [month for month, size in sizes.items() if size <= limit]
+    tasks = {month: range(n * count, (n + 1) * count) for n, month in enumerate(small)}
+
+    parts = []
+    if as_read := [file for file in files if file.month not in tasks]:
+        parts.append(read_trip_files(spark, service, as_read))
+    if to_deal := [file for file in files if file.month in tasks]:
+        trips = read_trip_files(spark, service, to_deal)
+        # A row's position in its file is the same on a retry, and spreads even identical rows.
+        parts.append(deal_rows(trips, F.col("file_month"), tasks, F.monotonically_increasing_id()))
+    return union_all(parts)
 
 
 @dataclass(frozen=True)
@@ -158,12 +170,10 @@ class Lake:
 
         def load_service(service: str) -> list[MonthLoad]:
             own = [file for file in files if file.service == service]
-            trips = read_trip_files(self.spark, service, own)
-            tasks = _month_tasks(service_named(service), own, files_per_month)
-            # A row's position in its file is the same on a retry, and spreads even identical rows.
-            dealt = deal_rows(trips, F.col("file_month"), tasks, F.monotonically_increasing_id())
-            self._replace_months(service, dealt.withColumn("load_run", load_run), list(tasks))
-            return self._report(service, sorted(tasks))
+            months = sorted({file.month for file in own})
+            trips = _one_task_per_file(self.spark, service, own, files_per_month)
+            self._replace_months(service, trips.withColumn("load_run", load_run), months)
+            return self._report(service, months)
 
         services = sorted({file.service for file in files})
         return list(chain.from_iterable(map_concurrently(self.spark, load_service, services)))

@@ -36,8 +36,8 @@ class BatchFolders:
 
     ``merge`` is for outputs in which several batches have rows for one key, and reduces those to
     one. Every hundred batches are then also merged into a folder ``batch-FIRST-LAST``, as is every
-    hundred of those, and so on. Readers use the widest folders, so the work of reading does not
-    grow with the number of batches, and the folders inside a wider one may be expired.
+    hundred of those, and so on. Readers use the widest folders, so they open few however long the
+    job has run, and the folders inside a wider one may be expired.
     """
 
     spark: SparkSession
