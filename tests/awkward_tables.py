@@ -29,6 +29,8 @@ ARROW_TYPES = {
 }
 
 TRIP_TIMES = [
+    "0001-01-01 00:00:00",
+    "1582-10-10 12:00:00",
     "1969-12-31 23:59:59.5",
     "2018-12-31 23:59:59.999999",
     "2019-01-01 00:00:00",
@@ -43,13 +45,14 @@ TRIP_TIMES = [
     "2020-11-01 01:30:00",
     "2020-12-31 23:59:59",
     "2071-05-05 05:05:05",
+    "9999-12-31 23:59:59.999999",
 ]
 VALUES_BY_TYPE = {
     TIME: [None, *map(at, TRIP_TIMES)],
     "double": [None, NAN, INF, 1e15, 0.00005, -0.004, 2.675, -2.675] + [0.0, 1.5, 7.0, 40.0] * 9,
     "int": [None, -1, 0, 1, 1, 2, 6, 7],
     "bigint": [None, 1, 1, 1, 2, 2, 3, 4, 5, 6, 7, 99, 2**40],
-    "string": [None, "", " ", "N", "n ", "é", "🚕", "Ａ", "x" * 51],
+    "string": [None, "", " ", "N", "n ", "é", "🚕", "Ａ", "x" * 51, "🚕" * 26],
 }
 BASES = [None, "", "B", "B00987", "b00987", "B02060 ", "B 21 ", "B04096", "é9", "B-3", "9" * 20]
 
@@ -135,6 +138,7 @@ def _csv_lines(draw: random.Random):
             "2020-12.csv": [header, *(line(service) for _ in range(40))],
             "2021-01_a b.csv.gz": [header, *(line(service) for _ in range(40))],
             "2021-01_blank_header.csv": [" ", "1,2,3"],
+            "2021-01_tab_header.csv": ["\t", "1,2,3"],
             "2021-01_no_header.csv": [None, "1,2,3"],
             "2021-02_only_header.csv": [header],
             "2021-03_surprise.csv": ["a,b,c,d", *["1,1,,2020-01-01 00:00:00"] * 1000, "1.5,x,2,"],

@@ -73,6 +73,11 @@ def test_only_valid_full_times_are_read(spark):
             lambda value: fields.parse_field(value, "double"),
             {".50": 0.5, "1e3": 1000.0, "5d": None, "nan": None, "$1": None},
         ),
+        (
+            "string",
+            lambda value: fields.parse_field(value, "decimal(18,4)"),
+            {"5e-5": Decimal("0.0001"), "1e-300": 0, "1e-99999999": None, "1e2147483647": None},
+        ),
         (
             "string",
             lambda line: F.transform(fields.split_csv(line), fields.unquote),

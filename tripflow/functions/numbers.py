@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tripflow.functions.text import matches
 from tripflow.services import MONEY_PRECISION, MONEY_SCALE
 
-# Decimal numbers such as 7, 1.0, .5 and 1e3.
-NUMBER_TEXT = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+# Decimal numbers such as 7, 1.0, .5 and 1e3. No double has an exponent of over three digits, and
+# casting such text to a decimal can fail or run for hours.
+NUMBER_TEXT = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?"
 
 
 def finite(value: Column) -> Column:

@@ -27,9 +27,11 @@ def score_batches(
     Only the features go to Python, and only the predictions come back.
     """
 
-    @F.pandas_udf("double")
-    def predict(batch: pd.DataFrame) -> pd.Series:
-        return pd.Series(model(batch), dtype="float64")
+    # A pandas UDF would convert times to nanoseconds, which fails on a stray year such as 3019.
+    @F.arrow_udf("double")
+    def predict(batch: pa.Array) -> pa.Array:
+        predictions = model(pa.Table.from_struct_array(batch).to_pandas())
+        return pa.array(pd.Series(predictions, dtype="float64"), from_pandas=True)
 
     return rows.withColumn(name, predict(F.struct(*features)))
 

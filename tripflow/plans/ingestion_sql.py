@@ -124,9 +124,11 @@ FILL_AND_APPEND_TRIPS = """
 
 _YELLOW_DOUBLES = [name for name, kind in SERVICES["yellow"].columns.items() if kind == "double"]
 
-# For the embedded database, which cannot hold NaN or infinities.
-TYPED_DATABASE_LOAD = f"""
-    {FILL_AND_APPEND_TRIPS} WHERE greatest(length(store_and_fwd_flag), length(file_month)) <= 50
+# For the embedded database, which counts text in UTF-16 units and cannot hold NaN or infinities.
+TYPED_DATABASE_LOAD = rf"""
+    {FILL_AND_APPEND_TRIPS}
+    WHERE length(regexp_replace(COLUMNS('flag|month'), '[^\x00-\x{{ffff}}]', '..', 'g')) <= 50
+            IS NOT FALSE
         AND isfinite(COLUMNS({_YELLOW_DOUBLES})) IS NOT FALSE
 """
 

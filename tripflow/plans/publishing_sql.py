@@ -28,7 +28,7 @@ PUBLISH_PICKUP_LOCATIONS = f"""
 """
 
 SEND_TRIPS_TO_SINK = """
-    SELECT floor(epoch(tpep_pickup_datetime))::bigint AS pickup_timestamp,
+    SELECT epoch(date_trunc('second', tpep_pickup_datetime))::bigint AS pickup_timestamp,
         vendorid::varchar AS vendor_id, ratecodeid::varchar AS rate_code,
         payment_type::varchar AS payment_type
     FROM yellow_trips

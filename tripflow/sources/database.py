@@ -99,6 +99,9 @@ class Database:
         typed = rows.select([rows[c.name].cast(_portable_type(c.dataType)) for c in rows.schema])
         misfits = [F.length(name) > text_width for name in _text_columns(typed)]
         if self._is_derby:
+            # Derby measures text in UTF-16 units, of which some characters take two.
+            units = (F.length(F.encode(name, "UTF-16BE")) / 2 for name in _text_columns(typed))
+            misfits += [length > text_width for length in units]
             doubles = [F.col(name) for name, kind in typed.dtypes if kind == "double"]
             misfits += [value.isNotNull() & finite(value).isNull() for value in doubles]
         unfit = reduce(or_, misfits, F.lit(False)).eqNullSafe(True)
