@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Feed, assert_matches_sql, assert_rows, at, rows_of, run_sql, table
 from tripflow.plans import (
+    event_streams,
     event_streams_sql,
     ride_streams,
     ride_streams_sql,
@@ -18,6 +19,7 @@ from tripflow.plans import (
     text_streams_sql,
 )
 from tripflow.sources.dataset import Dataset
+from tripflow.streaming import replay
 from tripflow.streaming.brokers import FolderBroker
 from tripflow.streaming.jobs import interactions, logs, orders, rides, text, trips
 
@@ -110,6 +112,22 @@ def test_batching_and_crashes_change_no_result(spark, tmp_path, awkward_dir, sou
     assert_matches_sql(result(), awkward_dir, sql)
 
 
+@pytest.mark.parametrize(
+    ("plan", "sql"),
+    [
+        (text_streams.windowed_word_counts, text_streams_sql.WINDOWED_WORD_COUNTS),
+        (text_streams.top_hashtags, text_streams_sql.TOP_HASHTAGS),
+        (text_streams.top_keywords, text_streams_sql.TOP_KEYWORDS),
+        (event_streams.sent_received_window_join, event_streams_sql.SENT_RECEIVED_WINDOW_JOIN),
+    ],
+    ids=["words", "hashtags", "keywords", "window_join"],
+)
+def test_releasing_a_large_tables_windows_loses_no_row(spark, awkward_dir, monkeypatch, plan, sql):
+    monkeypatch.setattr(replay, "estimated_bytes", lambda _: 4)
+    monkeypatch.setattr(replay, "batch_bytes", lambda _: 1)
+    assert_matches_sql(plan(spark, awkward_dir), awkward_dir, sql)
+
+
 def test_all_reports_of_the_log_monitor_survive_a_crash(spark, tmp_path, awkward_dir):
     monitor = interrupted(spark, tmp_path, awkward_dir, "access_log", logs.monitor)
     assert_matches_sql(monitor.window_counts(), awkward_dir, event_streams_sql.ACCESS_LOG_MONITOR)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripflow.sources.dataset import Dataset
 from tripflow.streaming.job import Result, StreamJob
 from tripflow.streaming.jobs import interactions, logs, orders
-from tripflow.streaming.replay import drain, replay
+from tripflow.streaming.replay import drain, drain_windows, replay
 
 
 def _watch_log_files(
@@ -76,7 +76,7 @@ def watched_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def sent_received_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each user's actions of the last 4 seconds with those aimed at them in the last 20."""
     path = Dataset(spark, data_dir).path("interactions")
-    return drain(spark, interactions.compare_sent_and_received, path)
+    return drain_windows(spark, interactions.compare_sent_and_received, path, "event_time")
 
 
 def contacts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from tripflow import storage
 from tripflow.operators import aggregates
 from tripflow.sources.dataset import Dataset
 from tripflow.streaming.jobs import text
-from tripflow.streaming.replay import drain, replay
+from tripflow.streaming.replay import drain, drain_windows, replay
 
 LINES = "text_lines"
-# Lines are delivered in order of arrival, so rankings may forget a span soon after it ends.
+# Lines are delivered in order of arrival, so a ranking may forget a span soon after it ends.
 ARRIVAL_LATENESS = 60
 
 
@@ -29,7 +29,8 @@ def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def windowed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count words in overlapping windows of arrival time, keeping every window."""
-    return drain(spark, text.count_words_in_windows, Dataset(spark, data_dir).path(LINES))
+    path = Dataset(spark, data_dir).path(LINES)
+    return drain_windows(spark, text.count_words_in_windows, path, "received_at")
 
 
 def punctual_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +46,8 @@ def windowed_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten most used hashtags of the last 20 seconds, every 10 seconds."""
-    lines = Dataset(spark, data_dir).table(LINES).select("received_at", "body")
-    start = partial(text.rank_hashtags, lateness=ARRIVAL_LATENESS)
-    return replay(lines, start, order_by="received_at")
+    path = Dataset(spark, data_dir).path(LINES)
+    return drain_windows(spark, text.rank_hashtags, path, "received_at")
 
 
 def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

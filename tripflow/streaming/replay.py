@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import storage
-from tripflow.functions.times import epoch_seconds
+from tripflow.functions.times import epoch_seconds, time_literal
 from tripflow.session import estimated_bytes
 from tripflow.streaming.job import Result, StreamJob
 from tripflow.streaming.sources import FORMAT_OPTIONS, batch_bytes, stream_files, stream_table
@@ -98,3 +99,19 @@ def replay(
                 result = start(job, stream)
                 job.wait()
     return result()
+
+
+def drain_windows(
+    spark: SparkSession, start: Callable[..., Result], path: str, time: str
+) -> DataFrame:
+    """Run a job with windows over ``time`` on a stored table, with every row and bounded state.
+
+    ``start`` must take a ``lateness``. A table that fits one batch is drained where it lies. A
+    larger one is replayed in time order, where no row is late and past windows can be released.
+    """
+    table = spark.read.parquet(path)
+    # Spark's watermark starts at the epoch, so it would drop older rows even if they came first.
+    too_old = table.where(F.col(time) <= time_literal("1970-01-02"))
+    if estimated_bytes(table) <= batch_bytes(spark) or not too_old.isEmpty():
+        return drain(spark, start, path)
+    return replay(table, partial(start, lateness=0), order_by=time)

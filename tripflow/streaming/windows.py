@@ -15,7 +15,7 @@ BOUNDS = ("window_start", "window_end")
 def with_lateness(rows: DataFrame, time: str, seconds: int | None) -> DataFrame:
     """Let later steps forget what lies more than ``seconds`` behind the newest ``time`` seen.
 
-    With None they forget nothing, and rows count however late they come.
+    Times before 1970 are always too late. With None, nothing is forgotten and every row counts.
     """
     if seconds is None:
         return rows
