@@ -123,3 +123,15 @@ def test_the_fast_way_to_a_decimal_agrees_with_the_cast(spark):
     value = digits / F.pow(10, F.col("id") % 7)
     same = numbers.to_money(value).eqNullSafe(value.try_cast("decimal(18,4)"))
     assert spark.range(200_000).where(~same).isEmpty()
+
+
+def test_the_fast_sum_of_money_agrees_with_the_decimal_sum(spark):
+    units = F.xxhash64("id") % F.pow(10, F.col("id") % 19).cast("bigint")
+    amount = F.when(F.col("id") % 7 > 0, (units * F.lit(Decimal("0.0001"))).cast("decimal(18,4)"))
+    sums = (
+        spark.range(100_000)
+        .groupBy(F.col("id") % 7)
+        .agg(numbers.sum_money(amount).alias("fast"), F.sum(amount).alias("plain"))
+    )
+    assert sums.schema["fast"].dataType == sums.schema["plain"].dataType
+    assert all(row.fast == row.plain for row in sums.collect())

@@ -41,6 +41,23 @@ def to_money(value: Column) -> Column:
     return to_decimal(value, MONEY_PRECISION, MONEY_SCALE)
 
 
+def wide_sum(integer: Column) -> Column:
+    """The exact total of 64-bit integers, as a decimal that may exceed 64 bits.
+
+    Spark adds wide decimals as big integers, which is slow. Here the last nine digits and the
+    rest are added apart, in 64 bits, and put together once per group.
+    """
+    high, low = F.sum(F.call_function("div", integer, F.lit(10**9))), F.sum(integer % 10**9)
+    return high.cast("decimal(19,0)") * 10**9 + low
+
+
+def sum_money(amount: Column) -> Column:
+    """The same exact total as ``sum`` gives for :func:`to_money` values, only faster."""
+    units = wide_sum((amount * 10**MONEY_SCALE).cast("bigint"))
+    total = units * F.lit(Decimal(1).scaleb(-MONEY_SCALE))
+    return total.cast(f"decimal({MONEY_PRECISION + 10},{MONEY_SCALE})")
+
+
 def format_cents(value: Column) -> Column:
     """Text with exactly two decimals and no sign on zero; null unless the value is finite."""
     huge = F.when(finite(value).isNotNull(), F.format_string("%.2f", value))

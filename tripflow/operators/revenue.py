@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.numbers import sum_money
 from tripflow.functions.times import floor_time, month_of, time_literal
 from tripflow.operators.custom import CombiningRule, reduce_by_key
-from tripflow.services import TIME
+from tripflow.services import MONEY, TIME
 
 # The amounts on a trip's bill, in report order.
 AMOUNTS = (
@@ -32,11 +33,13 @@ def monthly_revenue(
 
     Every amount that the trips have is summed in its own type, so decimal sums are exact.
     """
-    sums = [
-        F.sum(amount).alias("revenue_monthly_" + amount.replace("fare_amount", "fare"))
-        for amount in AMOUNTS
-        if amount in trips.columns
-    ]
+    types = dict(trips.dtypes)
+
+    def total(amount: str) -> Column:
+        added = sum_money(F.col(amount)) if types[amount] == MONEY else F.sum(amount)
+        return added.alias("revenue_monthly_" + amount.replace("fare_amount", "fare"))
+
+    sums = [total(amount) for amount in AMOUNTS if amount in types]
     averages = [F.avg(F.col(c).cast("double")).alias(f"avg_monthly_{c}") for c in AVERAGED]
     return trips.groupBy(
         F.col(zone).alias("revenue_zone"),

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.numbers import to_money, without_nan
+from tripflow.functions.numbers import sum_money, to_money, without_nan
 from tripflow.functions.times import date_of, month_of, whole_seconds_between, within_days
 from tripflow.functions.trips import route_label
 from tripflow.operators.aggregates import count_by, sum_by
@@ -126,10 +126,10 @@ def _greatest_mean_first(total: Column, count: Column) -> list[Column]:
 
 def priciest_routes(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The route with the highest mean total in every monthly file."""
-    total = to_money(F.col("total_amount"))
     pairs = (
-        trips.groupBy("file_month", *_LOCATIONS)
-        .agg(F.sum(total).alias("total"), F.count(total).alias("trips"))
+        trips.withColumn("total", to_money(F.col("total_amount")))
+        .groupBy("file_month", *_LOCATIONS)
+        .agg(sum_money(F.col("total")).alias("total"), F.count("total").alias("trips"))
         .where(F.col("trips") > 0)
     )
     routes = sum_by(

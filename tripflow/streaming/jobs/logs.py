@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.numbers import wide_sum
 from tripflow.functions.times import epoch_seconds, floor_time
 from tripflow.operators.access_logs import parse_requests, unparsable_lines
 from tripflow.operators.aggregates import count_by, sum_by
@@ -25,13 +26,13 @@ TRAFFIC_SECONDS = 2
 
 
 def _tally(lines: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
-    """Requests and bytes per key and span of arrival time. Decimal sums cannot overflow."""
+    """Requests and bytes per key and span of arrival time. Absurd sizes cannot overflow it."""
     return (
         parse_requests(lines)
         .groupBy(floor_time(F.col("received_at"), seconds).alias("received_at"), *keys)
         .agg(
             F.count("*").alias("requests"),
-            F.sum(F.col("content_size").cast("decimal(38,0)")).alias("total_bytes"),
+            wide_sum(F.col("content_size")).cast("decimal(38,0)").alias("total_bytes"),
         )
     )
 
