@@ -38,7 +38,7 @@ def restore_downloads(spark: SparkSession, data_dir: str, folder: str, *services
 
 
 @contextmanager
-def restored_downloads(spark: SparkSession, data_dir: str, *services: str) -> Iterator[str]:
+def temporary_downloads(spark: SparkSession, data_dir: str, *services: str) -> Iterator[str]:
     """A new folder that holds some services' CSV files for the length of a ``with`` block."""
     with storage.temporary_folder(spark, "downloads") as folder:
         restore_downloads(spark, data_dir, folder, *services)
@@ -57,7 +57,7 @@ def _all_trips(lake: Lake, *services: str) -> DataFrame:
 def taxi_csv_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the green and yellow CSV files into a typed lake, and return its trips."""
     lake = _new_lake(spark)
-    with restored_downloads(spark, data_dir, "green", "yellow") as downloads:
+    with temporary_downloads(spark, data_dir, "green", "yellow") as downloads:
         lake.convert(downloads, ["green", "yellow"])
     return _all_trips(lake, "green", "yellow")
 
@@ -65,7 +65,7 @@ def taxi_csv_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def for_hire_csv_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert both kinds of for-hire CSV files into a typed lake, and return its trips."""
     lake = _new_lake(spark)
-    with restored_downloads(spark, data_dir, "fhvhv", "fhv") as downloads:
+    with temporary_downloads(spark, data_dir, "fhvhv", "fhv") as downloads:
         lake.convert(downloads, ["fhvhv", "fhv"], overwrite=True)
     return _all_trips(lake, "fhvhv", "fhv")
 
@@ -73,7 +73,7 @@ def for_hire_csv_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a lake, reload yellow's first quarter of 2021, and list which run wrote each month."""
     lake = _new_lake(spark, "gzip")
-    with restored_downloads(spark, data_dir, *SERVICES) as downloads:
+    with temporary_downloads(spark, data_dir, *SERVICES) as downloads:
         lake.convert(downloads, run=1)
         lake.backfill(downloads, "yellow", 2021, [1, 2, 3], run=2)
     return lake.inventory()
@@ -82,7 +82,7 @@ def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a lake up to 2020, resume it twice, and list which run wrote each month."""
     lake = _new_lake(spark, "gzip")
-    with restored_downloads(spark, data_dir, *SERVICES) as downloads:
+    with temporary_downloads(spark, data_dir, *SERVICES) as downloads:
         months = {file.month for file in trip_files.find_trip_files(spark, downloads, SERVICES)}
         lake.load_missing(downloads, months={m for m in months if m < SECOND_RUN_FROM}, run=1)
         lake.load_missing(downloads, run=2)
@@ -154,7 +154,7 @@ def _read_back(database: Database, table: str) -> DataFrame:
 def csv_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the yellow CSV files into a database table, and read it back."""
     database, table = Database.of_session(spark), storage.unique_name("yellow_trips")
-    with restored_downloads(spark, data_dir, "yellow") as downloads:
+    with temporary_downloads(spark, data_dir, "yellow") as downloads:
         loading.csv_to_database(downloads, "yellow", database, table)
     return _read_back(database, table)
 
@@ -162,7 +162,7 @@ def csv_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_trips_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the yellow CSV files, less the trips without passengers, into a database table."""
     database, table = Database.of_session(spark), storage.unique_name("clean_trips")
-    with restored_downloads(spark, data_dir, "yellow") as downloads:
+    with temporary_downloads(spark, data_dir, "yellow") as downloads:
         loading.csv_to_database(downloads, "yellow", database, table, drop_zero_passengers)
     return _read_back(database, table)
 

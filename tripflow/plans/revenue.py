@@ -9,7 +9,7 @@ from tripflow import storage
 from tripflow.operators.custom import add_values
 from tripflow.operators.revenue import reduce_hourly_revenue
 from tripflow.operators.unions import with_plain_times
-from tripflow.plans.ingestion import restored_downloads
+from tripflow.plans.ingestion import temporary_downloads
 from tripflow.sources.catalog import scratch_namespace
 from tripflow.sources.dataset import Dataset
 from tripflow.sources.destinations import Destination
@@ -36,7 +36,7 @@ def trips_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch workload end to end: CSV files, typed lake, monthly revenue report."""
     folder = storage.scratch_folder(spark, "revenue")
-    with restored_downloads(spark, data_dir, "green", "yellow") as downloads:
+    with temporary_downloads(spark, data_dir, "green", "yellow") as downloads:
         return reports.report_from_csv(spark, downloads, f"{folder}/lake", f"{folder}/report")
 
 

@@ -18,6 +18,8 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python line of every column expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A session that repeats many queries outgrows the default of 100 and keeps recompiling them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 # These yield to whatever the cluster or spark-submit sets.
 SQL_DEFAULTS = {
