@@ -17,6 +17,16 @@ from tripflow.sources.catalog import replace_table
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block, list files with a task per core. Spark would start one for every day.
+
+    Threads that build tables side by side should share one outer block, so that the setting is
+    made and undone only once.
+    """
+    tasks = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    return temporary_settings(spark, unless_set(spark, tasks))
+
+
 @dataclass(frozen=True)
 class DayPartitionedTable:
     """A table with one partition for each date of ``time_column``, and one for rows without."""
@@ -36,7 +46,7 @@ class DayPartitionedTable:
         """
         days = gather_by(rows.withColumn(self.DAY, date_of(F.col(self.time_column))), self.DAY)
         clustered = days.sortWithinPartitions(self.DAY, *self.cluster_by)
-        with self._few_listing_tasks():
+        with few_listing_tasks(self.spark):
             replace_table(clustered, self.name, [self.DAY])
         return self
 
@@ -53,13 +63,8 @@ class DayPartitionedTable:
         name = F.lit(self.name.rpartition(".")[2]).alias("table_name")
         return sizes.select(name, "*").orderBy(F.desc("total_rows"), "partition_id")
 
-    def _few_listing_tasks(self) -> AbstractContextManager:
-        """List files with a task per core. Spark would start one for every day."""
-        tasks = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
-        return temporary_settings(self.spark, unless_set(self.spark, tasks))
-
     def _listed(self, rows: DataFrame) -> DataFrame:
         """Have Spark list and cache the rows' files now, rather than when they are read."""
-        with self._few_listing_tasks():
+        with few_listing_tasks(self.spark):
             rows.inputFiles()
         return rows
