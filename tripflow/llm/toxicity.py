@@ -36,6 +36,9 @@ BIAS = -4.0
 _WORD = re.compile(r"\w+")
 # A sentence ends at a stop or a line end. One that runs on is taken in pieces of 64 words.
 _SENTENCE = re.compile(r"\w++(?:[^\w.!?。！？\n]++\w++){0,63}[.!?。！？]*")
+# The pull falls exponentially as a weight grows, so a full step would overshoot.
+_DAMPING = 0.15
+_FADED = 1e-3
 _BLOCK_BYTES = 4 << 20
 _CACHED_WORDS = 1 << 17
 _ASSESSMENT = "score double, sentences array<struct<start:int,end:int,score:double>>"
@@ -48,7 +51,7 @@ class Training:
     The labelled sample has at most ``max_examples`` documents, chosen by a hash of their ids. Of
     all their words and stems, the ``max_cues`` most tied to the toxic label are given weights.
     Only the occurrences of those cues leave the cluster, and should there be more than
-    ``max_occurrences``, the sample is thinned to about that. ``penalty`` is the L1 penalty.
+    ``max_occurrences``, the sample is thinned to about that. The L1 ``penalty`` is positive.
     """
 
     max_examples: int = 50_000
@@ -192,32 +195,29 @@ def _bags(examples: DataFrame, cues: list[str]) -> DataFrame:
 def _fit(bags: pa.Table, n_cues: int, training: Training) -> np.ndarray:
     """Maximise the penalised noisy-or likelihood over weights of at least 0.
 
-    A leak stands for toxic labels that no cue explains, so that they distort no weight. Each
-    parameter moves against the sign of its gradient by a step of its own (resilient propagation),
-    which suits cues whose frequencies lie orders of magnitude apart.
+    Toxic documents pull a weight up, and clean ones and the penalty push it down. Each step
+    multiplies it by a power of that ratio, which needs no step size for cues whose frequencies lie
+    orders of magnitude apart, and lets a cue fade once others explain its documents. A leak stands
+    for toxic labels that no cue explains, so that they distort no weight.
     """
     toxic, sentences = bags["toxic"].to_numpy(), bags["sentences"].combine_chunks()
     bag_of = pc.list_parent_indices(sentences).to_numpy()
     sentence_of = pc.list_parent_indices(sentences.flatten()).to_numpy()
     cues = sentences.flatten().flatten().to_numpy().astype(np.intp)
 
-    def gradient(weights: np.ndarray, leak: float) -> np.ndarray:
-        evidence = np.bincount(sentence_of, weights[cues], len(bag_of))
-        hazard = leak + np.bincount(bag_of, _hazard(evidence), len(toxic))
-        by_bag = np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-6, 50)), 1.0)
-        by_sentence = by_bag[bag_of] / (1 + np.exp(-BIAS - evidence))
-        by_cue = np.bincount(cues, by_sentence[sentence_of], n_cues) + training.penalty
-        return np.append(by_cue, by_bag.sum())
+    def per_cue(by_sentence: np.ndarray) -> np.ndarray:
+        return np.bincount(cues, by_sentence[sentence_of], n_cues)
 
-    parameters = np.append(np.ones(n_cues), 0.0)
-    steps, last = np.full(n_cues + 1, 0.05), np.zeros(n_cues + 1)
+    weights, leak = np.ones(n_cues), 1.0
     for _ in range(training.steps):
-        direction = np.sign(gradient(parameters[:-1], parameters[-1]))
-        turned = direction * last < 0
-        steps = np.clip(steps * np.where(turned, 0.5, 1.2), 1e-6, 0.2)
-        last = np.where(turned, 0, direction)
-        parameters = np.maximum(parameters - steps * last, 0)
-    return parameters[:-1]
+        evidence = np.bincount(sentence_of, weights[cues], len(bag_of))
+        hazard = leak + np.bincount(bag_of, _hazard(evidence), len(toxic))
+        pull = toxic / np.expm1(np.clip(hazard, 1e-9, 50))
+        slope = 1 / (1 + np.exp(-BIAS - evidence))
+        up, down = per_cue(slope * pull[bag_of]), per_cue(slope * ~toxic[bag_of])
+        weights *= (up / (down + training.penalty)) ** _DAMPING
+        leak *= (pull.sum() / ((~toxic).sum() + training.penalty)) ** _DAMPING
+    return np.where(weights > _FADED, weights, 0.0)
 
 
 def train_model(
