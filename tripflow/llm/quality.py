@@ -50,6 +50,7 @@ SIGNALS: Mapping[str, Signal] = {
     "word_length": Signal("word_chars", "n_words", 0.5, two_sided=True),
     "symbols": Signal("n_symbols", "n_words", 0.02),
     "capitals": Signal("n_capitals", "word_chars", 0.05),
+    "echoed_words": Signal("n_echoes", "n_words", 0.05),
     "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.1),
     "repeated_words": Signal("n_repeat_words", "n_words", 0.08),
 }
@@ -82,7 +83,8 @@ def _repeated_words(words: Column) -> Column:
 def text_counts(text: Column) -> Column:
     """A struct of the counts behind all signals, for a text that is not null.
 
-    Lines end at a line feed and count only if they hold a word. Characters are code points.
+    Lines end at a line feed and count only if they hold a word. Characters are code points. An
+    echo is a word equal to the one before it.
     """
 
     def count(parts: Column) -> Column:
@@ -94,6 +96,7 @@ def text_counts(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": bind(words, _repeated_words),
             "n_lines": F.size(lines),
+            "n_echoes": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
