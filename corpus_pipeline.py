@@ -15,7 +15,7 @@ from tripflow.storage import temporary_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on their labels rejects. Null and empty texts stay."""
+    """Drop what a model trained on these documents' labels rejects. Null and empty texts stay."""
     model = queries.fit_toxicity(docs, Dataset(spark, sf_dir))
     return model.drop_toxic(docs, threshold=queries.TOXICITY_THRESHOLD)
 

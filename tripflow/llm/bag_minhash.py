@@ -24,7 +24,7 @@ _SLOT_BITS = 24
 
 
 class Bags(NamedTuple):
-    """The distinct ``elements`` of ``count`` bags, bag after bag, with ``owners`` and ``weights``."""
+    """The distinct ``elements`` of ``count`` bags in turn, with ``owners`` and ``weights``."""
 
     count: int
     owners: np.ndarray
@@ -58,7 +58,7 @@ def shingle_bags(texts: pa.Array, size: int) -> Bags:
 
 
 class _Points(NamedTuple):
-    """The next point of many processes. Its random ``mark`` gives its slot and seeds what follows."""
+    """A point of each of many processes. Its random ``mark`` gives its slot and seeds the next."""
 
     owner: np.ndarray
     mark: np.ndarray
@@ -66,7 +66,7 @@ class _Points(NamedTuple):
 
 
 class _Ranges(NamedTuple):
-    """Points of processes that span ``width`` levels, of which the element owns the first ``owned``."""
+    """Points of processes over ``width`` levels, the first ``owned`` of them the element's own."""
 
     owner: np.ndarray
     mark: np.ndarray
@@ -93,7 +93,7 @@ def _wait(marks: np.ndarray) -> np.ndarray:
 
 
 def _upper_ranges(bags: Bags) -> _Ranges:
-    """The first points of the level ranges (1, 2], (2, 4], (4, 8], ... that each element reaches."""
+    """The first points of the ranges (1, 2], (2, 4], (4, 8], ... that each weight reaches."""
     heavy = np.flatnonzero(bags.weights > 1)
     n_ranges = np.frexp(bags.weights[heavy] - 1)[1]
     element, width = np.repeat(heavy, n_ranges), 1 << ranks_within(n_ranges)

@@ -122,7 +122,8 @@ def _around_centres(centred: DataFrame) -> DataFrame:
     """One group per centre: itself as the pivot, and the members of all its buckets."""
     group = F.col("centre.node").alias("group")
     members = centred.select(group, "node", "size", F.lit(False).alias("pivot"))
-    return members.union(centred.select(group, "centre.node", "centre.size", F.lit(True))).distinct()
+    centres = centred.select(group, "centre.node", "centre.size", F.lit(True))
+    return members.union(centres).distinct()
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
@@ -227,6 +228,6 @@ def drop_near_duplicates(
     if repeated.isEmpty():
         return kept
     # Only the rows that share both id and text with another are shuffled to choose among them.
-    rows = match_keys(docs, key, repeated, "semi").select(key.alias("key"), F.struct("*").alias("row"))
+    rows = match_keys(docs, key, repeated, "semi").select(key, F.struct("*")).toDF("key", "row")
     chosen = rows.groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return kept.union(chosen.select("row.*"))

@@ -15,7 +15,15 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.frames import attach, broadcast_if_small, digest, lower_ascii, store, text_of
+from tripflow.llm.frames import (
+    attach,
+    broadcast_if_small,
+    digest,
+    lower_ascii,
+    match_keys,
+    store,
+    text_of,
+)
 from tripflow.session import empty_table
 from tripflow.storage import temporary_folder
 
