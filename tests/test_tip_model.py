@@ -180,9 +180,13 @@ def test_a_constant_label_has_no_r2(spark):
     assert_rows(model.evaluate(rows), [(2, 0.0, 0.0, 0.0, None)])
 
 
-def test_training_refuses_no_rows_and_endless_categories(spark, exact_rows, monkeypatch):
+def test_training_refuses_no_rows_and_endless_categories(spark, exact_rows):
     with pytest.raises(ValueError, match="no labelled rows"):
         training.TrainingSet(table(spark, SMALL_SCHEMA, [(1.0, "a", None)]), SMALL)
-    monkeypatch.setattr(training, "MAX_CATEGORIES", 3)
     with pytest.raises(ValueError, match="too many"):
-        training.TrainingSet(exact_rows, SMALL)
+        training.TrainingSet(exact_rows, SMALL, training.Limits(categories=3))
+
+
+def test_a_fit_that_has_not_converged_is_an_error(exact_rows):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        training.TrainingSet(exact_rows, SMALL, training.Limits(categories=4, iterations=1)).fit()

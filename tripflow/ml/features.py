@@ -12,7 +12,6 @@ SPLIT = "split_name"
 TRAIN, EVAL = "train", "eval"
 
 _SPLIT_BUCKETS = 500
-_MIN_HOT_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -37,18 +36,25 @@ def with_split(rows: DataFrame, keys: Sequence[str], eval_share: float = 0.2) ->
     return rows.withColumn(SPLIT, F.when(held_out, EVAL).otherwise(TRAIN))
 
 
-def with_holdout(rows: DataFrame, keys: Sequence[str], eval_share: float = 0.2) -> DataFrame:
+def with_holdout(
+    rows: DataFrame,
+    keys: Sequence[str],
+    eval_share: float = 0.2,
+    hot_share: float = 0.01,
+    min_hot_rows: int = 100,
+) -> DataFrame:
     """Like :func:`with_split`, but holding out a share of the rows even where a key is hot.
 
-    A key with over a hundredth of the rows is always trained on. Held out, it would be missing
-    from the model and would outweigh everything else in its evaluation. One pass counts the rows
-    in each of the 500 hash buckets to find such keys.
+    A key with over ``hot_share`` of the rows, and over ``min_hot_rows``, is always trained on.
+    Held out, it would be missing from the model and would outweigh everything else in its
+    evaluation. One pass counts the rows in each of the 500 hash buckets to find such keys. With a
+    ``hot_share`` of 1, the split is that of :func:`with_split` and never moves as rows are added.
     """
     sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
     total = sum(sizes.values())
-    hot = [bucket for bucket, size in sizes.items() if size > max(total / 100, _MIN_HOT_ROWS)]
-    hot_share = sum(sizes[bucket] / total for bucket in hot)
-    split = with_split(rows, keys, eval_share / max(1 - hot_share, 0.5))
+    hot = [bucket for bucket, size in sizes.items() if size > max(hot_share * total, min_hot_rows)]
+    others = 1 - sum(sizes[bucket] / total for bucket in hot)
+    split = with_split(rows, keys, eval_share / max(others, 0.5))
     return split.withColumn(SPLIT, F.when(_bucket(keys).isin(hot), TRAIN).otherwise(F.col(SPLIT)))
 
 

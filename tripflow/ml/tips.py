@@ -54,15 +54,26 @@ def labelled_trips(yellow: DataFrame) -> DataFrame:
     return model_inputs(yellow.where(labelled))
 
 
-def split_trips(yellow: DataFrame) -> DataFrame:
-    """The labelled trips, a fifth of them held out. Copies of a trip stay on one side."""
-    return with_holdout(labelled_trips(yellow), TRIP_KEY)
+def split_trips(yellow: DataFrame, **holdout: float) -> DataFrame:
+    """The labelled trips, by default a fifth of them held out. Copies of a trip stay on one side.
 
+    Here and below, ``holdout`` takes the shares of :func:`~tripflow.ml.features.with_holdout`.
+    """
+    return with_holdout(labelled_trips(yellow), TRIP_KEY, **holdout)
 
-def train_tip_model(yellow: DataFrame) -> LinearModel:
-    return training.train(split_trips(yellow), TIP_FEATURES)
 
+def train_tip_model(
+    yellow: DataFrame, limits: training.Limits = training.DEFAULT_LIMITS, **holdout: float
+) -> LinearModel:
+    return training.train(split_trips(yellow, **holdout), TIP_FEATURES, limits=limits)
 
-def tune_tip_model(yellow: DataFrame, trials: int = 5, at_once: int = 2) -> training.Search:
+
+def tune_tip_model(
+    yellow: DataFrame,
+    trials: int = 5,
+    at_once: int = 2,
+    limits: training.Limits = training.DEFAULT_LIMITS,
+    **holdout: float,
+) -> training.Search:
     penalties = training.sample_penalties(trials, L1_RANGE, L2_CHOICES)
-    return training.tune(split_trips(yellow), TIP_FEATURES, penalties, at_once)
+    return training.tune(split_trips(yellow, **holdout), TIP_FEATURES, penalties, at_once, limits)

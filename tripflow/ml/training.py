@@ -7,7 +7,7 @@ from itertools import cycle, groupby
 
 import pyarrow as pa
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +15,11 @@ from tripflow.functions.numbers import finite
 from tripflow.functions.text import key_text
 from tripflow.ml.features import EVAL, SPLIT, TRAIN, Features, category_pairs
 from tripflow.ml.linear_model import INTERCEPT, LinearModel, Weight
-from tripflow.session import map_concurrently
-
-MAX_CATEGORIES = 500_000
+from tripflow.session import cached, map_concurrently
 
 # Every category has a weight of its own beside the intercept, so the exact problem has many
 # solutions. A trace of L2 penalty picks the smallest without changing predictions.
 _MIN_L2_PER_ROW = 1e-8
-# MLlib solves the normal equations only up to this size, and iterates beyond it.
-_MAX_ONE_PASS_INPUTS = 4096
 
 
 @dataclass(frozen=True)
@@ -34,10 +30,24 @@ class Penalty:
     l2: float = 0.0
 
 
+@dataclass(frozen=True)
+class Limits:
+    """Bounds on a fit. Passing one is an error; nothing is cut or left half-fitted.
+
+    The model has a weight for each of at most ``categories`` values, and must reach ``tolerance``,
+    the relative gain of a step, within ``iterations`` passes over the rows.
+    """
+
+    categories: int = 500_000
+    iterations: int = 1000
+    tolerance: float = 1e-6
+
+
 NO_PENALTY = Penalty()
+DEFAULT_LIMITS = Limits()
 
 
-def _category_totals(rows: DataFrame, features: Features) -> list[Row]:
+def _category_totals(rows: DataFrame, features: Features, limit: int) -> list[Row]:
     """Row counts and numeric means: first of all rows, then of each feature's categories."""
     pairs = F.array_append(category_pairs(features), F.lit(None))
     means = [F.avg(finite(F.col(name))).alias(f"mean_{name}") for name in features.numeric]
@@ -47,13 +57,13 @@ def _category_totals(rows: DataFrame, features: Features) -> list[Row]:
         .agg(F.count("*").alias("rows"), *means)
         .withColumn("key", key_text(F.col("category")))
         .orderBy("feature", "key")
-        .limit(MAX_CATEGORIES + 1)
+        .limit(limit + 2)
         .collect()
     )
     if not totals:
         raise ValueError("there are no labelled rows to train on")
-    if len(totals) > MAX_CATEGORIES:
-        raise ValueError(f"the features have over {MAX_CATEGORIES} categories, too many to model")
+    if len(totals) > limit + 1:
+        raise ValueError(f"the features have over {limit} categories, too many to model")
     return totals
 
 
@@ -74,12 +84,13 @@ def _one_hot(rows: DataFrame, categories: Sequence[Row]) -> tuple[DataFrame, lis
 class TrainingSet:
     """Labelled rows encoded as feature ``vectors``. One profiling pass serves all fits."""
 
-    def __init__(self, rows: DataFrame, features: Features):
+    def __init__(self, rows: DataFrame, features: Features, limits: Limits = DEFAULT_LIMITS):
         rows = rows.where(finite(F.col(features.label)).isNotNull())
-        overall, *categories = _category_totals(rows, features)
+        overall, *categories = _category_totals(rows, features, limits.categories)
         means = {name: float(overall[f"mean_{name}"] or 0) for name in features.numeric}
 
         self._features = features
+        self._limits = limits
         self._row_count = overall.rows
         self._inputs = [
             *(Weight(name, None, 0.0, mean) for name, mean in means.items()),
@@ -92,24 +103,34 @@ class TrainingSet:
         self.vectors = assembler.transform(encoded).select(features.label, "_inputs")
 
     def fit(self, penalty: Penalty = NO_PENALTY) -> LinearModel:
+        """Fit by L-BFGS, whose memory is linear in the number of weights."""
         l1 = penalty.l1 / self._row_count
         l2 = max(penalty.l2 / self._row_count, _MIN_L2_PER_ROW)
-        if l1 or len(self._inputs) > _MAX_ONE_PASS_INPUTS:
-            regression = LinearRegression(regParam=l1 + l2, elasticNetParam=l1 / (l1 + l2))
-        else:
-            # The same least squares, without a second pass for a summary that nobody reads.
-            regression = GeneralizedLinearRegression(regParam=l2)
-        regression.setParams(featuresCol="_inputs", labelCol=self._features.label)
-        fitted = regression.fit(self.vectors)
+        fitted = LinearRegression(
+            featuresCol="_inputs",
+            labelCol=self._features.label,
+            regParam=l1 + l2,
+            elasticNetParam=l1 / (l1 + l2),
+            solver="l-bfgs",
+            maxIter=self._limits.iterations,
+            tol=self._limits.tolerance,
+        ).fit(self.vectors)
+        if fitted.summary.totalIterations >= self._limits.iterations:
+            raise RuntimeError(f"the fit did not converge in {self._limits.iterations} iterations")
         coefficients = fitted.coefficients.toArray().tolist()
         weights = [replace(w, weight=c) for w, c in zip(self._inputs, coefficients, strict=True)]
         intercept = Weight(INTERCEPT, None, fitted.intercept, 1.0)
         return LinearModel(self._features, (intercept, *weights))
 
 
-def train(rows: DataFrame, features: Features, penalty: Penalty = NO_PENALTY) -> LinearModel:
+def train(
+    rows: DataFrame,
+    features: Features,
+    penalty: Penalty = NO_PENALTY,
+    limits: Limits = DEFAULT_LIMITS,
+) -> LinearModel:
     """Fit a model to the rows whose ``split_name`` is ``train``."""
-    return TrainingSet(rows.where(F.col(SPLIT) == TRAIN), features).fit(penalty)
+    return TrainingSet(rows.where(F.col(SPLIT) == TRAIN), features, limits).fit(penalty)
 
 
 def sample_penalties(
@@ -162,10 +183,14 @@ class Search:
 
 
 def tune(
-    rows: DataFrame, features: Features, penalties: Sequence[Penalty], at_once: int = 2
+    rows: DataFrame,
+    features: Features,
+    penalties: Sequence[Penalty],
+    at_once: int = 2,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> Search:
     """Fit one model per penalty, ``at_once`` at a time, all judged on the same ``eval`` rows."""
-    training = TrainingSet(rows.where(F.col(SPLIT) == TRAIN), features)
+    training = TrainingSet(rows.where(F.col(SPLIT) == TRAIN), features, limits)
     squared = F.col("error") * F.col("error")
 
     def run_trial(numbered: tuple[int, Penalty]) -> Trial:
@@ -178,9 +203,6 @@ def tune(
             raise ValueError("there are no held-out rows to judge the trials on")
         return Trial(trial_id, penalty, model, *errors)
 
-    training.vectors.persist()
-    try:
+    with cached(training.vectors):
         trials = map_concurrently(rows.sparkSession, run_trial, enumerate(penalties, 1), at_once)
-    finally:
-        training.vectors.unpersist()
     return Search(trials)
