@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, plan_of, table, write_lines
 from tripflow.session import temporary_settings
-from tripflow.sources import lake as lake_module
 from tripflow.sources import trip_files
-from tripflow.sources.inferred_csv import read_inferred_csv
 from tripflow.sources.lake import COMPLETE_MARKER, Lake, MonthLoad
 from tripflow.sources.line_archive import read_numbered_lines, restore_files
+from tripflow.warehouse.loading import audit_downloads
 
 LINES = "file_name string, line_no bigint, raw_line string"
 
@@ -53,11 +52,17 @@ def test_a_damaged_line_changes_no_other_row(spark, tmp_path):
     assert_rows(read.select("dispatching_base_num", "pulocationid"), expected)
 
 
-def test_inferred_types_depend_on_the_sample(spark, tmp_path):
-    write_lines(tmp_path / "any.csv", "a.b,when,empty", "1,2021-01-01 00:00:00,", ",,", "1.5,,")
-    whole, sampled = (read_inferred_csv(spark, str(tmp_path), rows) for rows in (None, 2))
-    assert whole.dtypes == [("a.b", "double"), ("when", "timestamp_ntz"), ("empty", "string")]
-    assert_rows(sampled.select("`a.b`"), [(1,), (None,), (None,)])
+def test_the_lake_has_a_row_for_every_data_line_of_the_audit(spark, lake, tmp_path):
+    lines = ["1" + "," * 200_000, "2,,,,7\r3,,,,8", "\t", "4,,,,NaN", "5,,,,nan", "", "  ", "\r"]
+    raw = tmp_path / "raw"
+    write_lines(raw / "yellow_tripdata_2021-01.csv", "", *lines, *["6"] * 40_000)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        (load,) = lake.convert(str(raw))
+        audit = audit_downloads(read_numbered_lines(spark, str(raw)), str(tmp_path / "audit"))
+    assert load.rows == audit.files.first().data_lines == 40_005
+    damaged = lake.trips("yellow").where("vendorid IS DISTINCT FROM 6")
+    expected = [(1, None), (2, None), (None, None), (4, float("nan")), (5, None)]
+    assert_rows(damaged.select("vendorid", "trip_distance"), expected)
 
 
 def test_trips_are_filed_under_the_month_of_their_file(raw, lake):
@@ -77,13 +82,22 @@ def test_files_per_month_is_exact_even_for_identical_rows(raw, lake):
     assert lake.trips("yellow").count() == 11
 
 
-def test_a_large_month_gets_a_file_for_each_part_that_is_read(spark, raw, lake, monkeypatch):
-    write_lines(raw / "yellow_tripdata_2021-03.csv", "header", *["1,2021-03-03 04:05:06"] * 450)
-    monkeypatch.setattr(lake_module, "SOURCE_BYTES_PER_FILE", 1000)
+@pytest.mark.parametrize(("service", "files"), [("yellow", 4), ("fhv", 12), ("fhvhv", 24)])
+def test_even_one_gzip_file_becomes_the_usual_number_of_files(lake, tmp_path, service, files):
+    source = tmp_path / f"{service}_tripdata_2021-03.csv.gz"
+    write_lines(source, "header", *["1,2021-03-03 04:05:06"] * 30_000)
+    assert lake.convert(str(source)) == [MonthLoad(service, "2021-03", 30_000)]
+    assert len(list(Path(lake.month_folder(service, "2021-03")).glob("*.parquet"))) == files
+
+
+@pytest.mark.parametrize(("write_as_read", "files"), [(False, 4), (True, 10)])
+def test_months_are_written_as_read_only_on_request(spark, tmp_path, write_as_read, files):
+    source = tmp_path / "yellow_tripdata_2021-03.csv"
+    write_lines(source, "header", *["1,2021-03-03 04:05:06"] * 450)
+    lake = Lake(spark, str(tmp_path / "lake"), write_as_read=write_as_read)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        loads = lake.convert(str(raw), ["yellow"])
-    assert [load.rows for load in loads] == [9, 2, 450]
-    assert (len(files_of(lake, "2021-01")), len(files_of(lake, "2021-03"))) == (4, 10)
+        assert lake.convert(str(source)) == [MonthLoad("yellow", "2021-03", 450)]
+    assert len(files_of(lake, "2021-03")) == files
 
 
 def test_an_existing_month_is_refused_before_anything_is_written(raw, lake):

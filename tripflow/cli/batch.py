@@ -15,12 +15,11 @@ from tripflow.operators import csv_profile
 from tripflow.operators.cleaning import PASSENGER_RULES
 from tripflow.plans import all_plans
 from tripflow.services import SERVICES, month_labels
-from tripflow.sources import catalog, destinations
+from tripflow.sources import catalog, destinations, inferred_csv
 from tripflow.sources.database import Database
-from tripflow.sources.inferred_csv import read_inferred_csv
 from tripflow.sources.lake import Lake
 from tripflow.sources.line_archive import read_numbered_lines
-from tripflow.warehouse import build, loading, reports
+from tripflow.warehouse import build, dashboard, loading, reports
 
 ALL_MONTHS = tuple(range(1, 13))
 SHOWN_ROWS = 200
@@ -40,10 +39,12 @@ def audit(spark: SparkSession, source: str, report: str) -> None:
     findings.files.orderBy("accepted", "file_name").show(SHOWN_ROWS, truncate=False)
 
 
-def infer_schema(spark: SparkSession, source: str, *, sample_lines: int = 1000) -> None:
-    """Infer the column types of CSV files from their first lines and from all lines."""
+def infer_schema(
+    spark: SparkSession, source: str, report: str, *, sample_lines: int = 1000
+) -> None:
+    """Save the column types of CSV files, judged from their first lines and from all lines."""
     types = csv_profile.infer_column_types(read_numbered_lines(spark, source), sample_lines)
-    types.orderBy("file_name", "field_no").show(SHOWN_ROWS, truncate=False)
+    storage.save(types, report).orderBy("file_name", "field_no").show(SHOWN_ROWS, truncate=False)
 
 
 def convert(
@@ -55,16 +56,25 @@ def convert(
     files_per_month: int | None = None,
     compression: Compression = "snappy",
     overwrite: bool = False,
+    write_as_read: bool = False,
 ) -> None:
     """Convert trip CSV files into a typed Parquet lake."""
-    Lake(spark, lake, compression).convert(source, services, files_per_month, overwrite)
+    target = Lake(spark, lake, compression, write_as_read)
+    target.convert(source, services, files_per_month, overwrite)
 
 
 def convert_inferred(
-    spark: SparkSession, source: str, output: str, *, sample_rows: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    as_text: bool = False,
+    sample_lines: int | None = None,
 ) -> None:
-    """Convert any headed CSV files to Parquet, inferring their types."""
-    read_inferred_csv(spark, source, sample_rows).write.parquet(output)
+    """Convert any headed CSV files to Parquet, inferring their types and reporting misfits."""
+    files = inferred_csv.files_in(spark, source)
+    for converted in inferred_csv.convert_files(spark, files, output, as_text, sample_lines):
+        print(f"{converted.folder}: {sum(converted.misfits.values())} values did not fit")
 
 
 def backfill(
@@ -77,9 +87,10 @@ def backfill(
     months: Sequence[int] = ALL_MONTHS,
     run: int = 1,
     compression: Compression = "gzip",
+    write_as_read: bool = False,
 ) -> None:
     """Load or replace chosen months of one service in the lake."""
-    Lake(spark, lake, compression).backfill(source, service, year, months, run)
+    Lake(spark, lake, compression, write_as_read).backfill(source, service, year, months, run)
 
 
 def load_missing(
@@ -90,9 +101,10 @@ def load_missing(
     services: Sequence[str] = tuple(SERVICES),
     run: int = 1,
     compression: Compression = "gzip",
+    write_as_read: bool = False,
 ) -> None:
     """Load the months that the lake does not have yet."""
-    Lake(spark, lake, compression).load_missing(source, services, run=run)
+    Lake(spark, lake, compression, write_as_read).load_missing(source, services, run=run)
 
 
 def organize(
@@ -164,6 +176,17 @@ def build_warehouse(
     return int(build.build_warehouse(green, yellow, zones, namespace, select, trial).has_errors)
 
 
+def refresh_dashboard(
+    spark: SparkSession, raw: str, zones_csv: str, lake: str, *, namespace: str
+) -> int:
+    """Take new taxi files to the dashboard's tiles. The exit status is 1 on a test error."""
+    zones = build.read_zone_lookup(spark, zones_csv)
+    catalog.create_namespace(spark, namespace)
+    refreshed = dashboard.refresh_dashboard(spark, raw, zones, lake, namespace)
+    refreshed.trips_per_service.show()
+    return int(refreshed.model.has_errors)
+
+
 def revenue_report(spark: SparkSession, green_input: str, yellow_input: str, output: str) -> None:
     """Write monthly revenue per zone and service as one Parquet file."""
     reports.write_revenue_report(spark, green_input, yellow_input, output)
@@ -256,6 +279,7 @@ COMMANDS = (
     load_database,
     append,
     build_warehouse,
+    refresh_dashboard,
     revenue_report,
     deliver_report,
     report_from_csv,

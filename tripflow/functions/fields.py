@@ -13,6 +13,7 @@ INTEGER_TYPES = ("int", "bigint")
 # A comma and the field after it. Quotes only count at the start of a field, two quotes inside
 # stand for one, and a quote that is never closed runs to the end of the line.
 _COMMA_AND_FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
+_QUOTED = r'\A"((?:[^"]++|"")*+)"?\z'
 
 
 def parse_field(text: Column, kind: str) -> Column:
@@ -28,10 +29,11 @@ def parse_field(text: Column, kind: str) -> Column:
 
 
 def parse_csv_field(text: Column, kind: str) -> Column:
-    """Like :func:`parse_field`, but integers may end in ``.0``, as dataframe exports write them."""
+    """Like :func:`parse_field`, with what dataframe exports write: ``1.0`` for 1, and ``NaN``."""
     if kind in INTEGER_TYPES:
         text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
-    return parse_field(text, kind)
+    value = parse_field(text, kind)
+    return F.when(text == "NaN", float("nan")).otherwise(value) if kind == "double" else value
 
 
 def split_csv(line: Column) -> Column:
@@ -41,7 +43,11 @@ def split_csv(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The content of a CSV field, without enclosing quotes."""
-    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
-    content = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(enclosed, content).otherwise(field)
+    """The content of a CSV field, without enclosing quotes or one that is never closed."""
+    content = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(_QUOTED), content).otherwise(field)
+
+
+def csv_value(fields: Column, position: int) -> Column:
+    """The content of one of a line's fields; null if it is empty or missing."""
+    return F.nullif(unquote(F.get(fields, position)), F.lit(""))

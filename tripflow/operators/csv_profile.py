@@ -17,6 +17,7 @@ from tripflow.services import CSV_FILE_NAME
 
 # One bit for each type that a value can fit, narrowest first. A column fits what all values fit.
 _TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
+_NUMBERS = {"bigint": r"-?\d{1,18}", "double": NUMBER_TEXT}
 
 
 def has_trip_file_name() -> Column:
@@ -73,13 +74,20 @@ def fitting_types(value: Column) -> Column:
     """The bits of the types that a text fits; null for a null or empty one, which fits all."""
     return (
         F.when(value.isNull() | (value == ""), None)
-        .when(matches(value, r"-?\d{1,18}"), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
-        .when(matches(value, NUMBER_TEXT), _TYPE_BITS["double"])
+        .when(matches(value, _NUMBERS["bigint"]), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
+        .when(matches(value, _NUMBERS["double"]), _TYPE_BITS["double"])
         .when(parse_time(value).isNotNull(), _TYPE_BITS["timestamp"])
         .otherwise(0)
     )
 
 
+def as_type(value: Column, kind: str) -> Column:
+    """A text as one of the types that :func:`narrowest_type` names; null if it does not fit."""
+    if kind in _NUMBERS:
+        return F.when(matches(value, _NUMBERS[kind]), value.try_cast(kind))
+    return parse_time(value) if kind == "timestamp" else value
+
+
 def narrowest_type(bits: Column) -> Column:
     """The name of the first type among the bits of :func:`fitting_types`, else ``string``."""
     fitting = [F.when(bits.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]

@@ -24,8 +24,10 @@ def deal_rows(rows: DataFrame, key: Column, tasks: Mapping[str, range], turn: Co
         "_count": pa.array(map(len, tasks.values()), pa.int32()),
     }
     places = rows.sparkSession.createDataFrame(pa.table(table))
-    placed = lookup_join(rows.withColumns({"_key": key, "_turn": turn}), places, ["_key"], "left")
-    task = F.coalesce(F.col("_first") + F.pmod("_turn", "_count"), F.lit(0)).cast("int")
+    placed = lookup_join(rows.withColumn("_key", key), places, ["_key"], "left")
+    # The turn may be costly, and most keys have only one task.
+    offset = F.when(F.col("_count") > 1, F.pmod(turn, "_count")).otherwise(0)
+    task = F.coalesce(F.col("_first") + offset, F.lit(0)).cast("int")
     task_count = max((own.stop for own in tasks.values()), default=1)
     numbered = placed.select(*rows.columns, task.alias("_task"))
     return numbered.repartitionById(task_count, "_task").drop("_task")

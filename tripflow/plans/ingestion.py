@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import storage
@@ -14,13 +14,13 @@ from tripflow.operators import csv_profile
 from tripflow.operators.cleaning import drop_zero_passengers, fill_missing_passengers
 from tripflow.operators.placement import gather_by
 from tripflow.operators.unions import union_services
-from tripflow.services import SERVICES, YELLOW
+from tripflow.services import SERVICES, TIME, YELLOW, to_ddl
 from tripflow.session import empty_table, map_concurrently
-from tripflow.sources import catalog, trip_files
+from tripflow.sources import catalog, inferred_csv, trip_files
 from tripflow.sources.database import Database
 from tripflow.sources.dataset import Dataset
 from tripflow.sources.lake import Lake, rows_per_month
-from tripflow.sources.line_archive import restore_files
+from tripflow.sources.line_archive import restore_files, restore_pieces
 from tripflow.sources.named_files import NAME_COLUMN, write_named_files
 from tripflow.warehouse import loading
 
@@ -28,6 +28,8 @@ from tripflow.warehouse import loading
 SECOND_RUN_FROM = "2021-01"
 # The license number of the high-volume service whose trips are extracted.
 LICENSEE = "HV0003"
+# The types that can be inferred for a CSV column, each with its Spark SQL type.
+INFERRED_TYPES = {"bigint": "bigint", "double": "double", "timestamp": TIME, "string": "string"}
 
 
 def restore_downloads(spark: SparkSession, data_dir: str, folder: str, *services: str) -> None:
@@ -132,6 +134,29 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_profile.infer_column_types(lines.where(csv_profile.has_trip_file_name()))
 
 
+def _values_by_type(converted: inferred_csv.Conversion) -> DataFrame:
+    """Converted records in columns that all layouts share: an array of values for each type."""
+    records = converted.rows.toDF(*map(str, range(len(converted.types))), "file_name")
+
+    def values(wanted: str) -> Column:
+        columns = (str(n) for n, kind in enumerate(converted.types) if kind == wanted)
+        return F.array(*columns).cast(f"array<{INFERRED_TYPES[wanted]}>")
+
+    return records.select("file_name", F.lit(converted.types), *map(values, INFERRED_TYPES))
+
+
+def inferred_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert every CSV file to Parquet by its own header and values, and read the records back."""
+    lines = Dataset(spark, data_dir).table("trip_csv_lines")
+    target = storage.scratch_folder(spark, "converted")
+    with storage.temporary_folder(spark, "downloads") as downloads:
+        conversions = inferred_csv.convert_files(spark, restore_pieces(lines, downloads), target)
+    columns = {"file_name": "string", "column_types": "array<string>"}
+    columns |= {f"{name}_values": f"array<{kind}>" for name, kind in INFERRED_TYPES.items()}
+    nothing = empty_table(spark, to_ddl(columns))
+    return reduce(lambda rows, more: rows.union(_values_by_type(more)), conversions, nothing)
+
+
 def licensee_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract one licensee's high-volume for-hire trips from the CSV files, with their dates."""
     downloads = storage.scratch_folder(spark, "downloads")

@@ -23,10 +23,15 @@ _DATA_LINES = rf"""(
 )"""
 
 
+def _csv_field(position: int, kind: str) -> str:
+    value = typed(f"nullif(fields[{position}], '')", kind, r"(\.0)?")
+    return f"if(fields[{position}] = 'NaN', 'NaN'::double, {value})" if kind == "double" else value
+
+
 def csv_trips(service: str) -> str:
     """The typed trips in a service's CSV files, behind ``service`` and ``file_month``."""
     columns = ", ".join(
-        typed(f"nullif(fields[{position}], '')", kind, r"(\.0)?") + f" AS {name}"
+        f"{_csv_field(position, kind)} AS {name}"
         for position, (name, kind) in enumerate(SERVICES[service].columns.items(), 1)
     )
     return f"(SELECT service, file_month, {columns} FROM {_DATA_LINES} WHERE service = '{service}')"
@@ -94,18 +99,43 @@ def _type_of(evidence: str) -> str:
     END"""
 
 
-INFER_CSV_SCHEMA = f"""
-    WITH cells AS (
-        SELECT file_name, line_no, len(fields) AS width,
-            unnest(fields) AS cell, generate_subscripts(fields, 1) AS field_no
-        FROM {_SPLIT_LINES} WHERE {_ACCEPTED} AND trim(raw_line, ' ') <> ''
-    )
-    SELECT file_name, field_no, h.cell AS column_name,
-        {_type_of("d.line_no <= 1001")} AS sample_type,
-        {_type_of("d.line_no IS NOT NULL")} AS full_type
-    FROM (FROM cells WHERE line_no = 1) h
-    LEFT JOIN (FROM cells WHERE line_no > 1 AND cell <> '') d USING (file_name, width, field_no)
-    GROUP BY 1, 2, 3
+def _column_types(chosen_files: str) -> str:
+    return f"""
+        WITH cells AS (
+            SELECT file_name, line_no, len(fields) AS width,
+                unnest(fields) AS cell, generate_subscripts(fields, 1) AS field_no
+            FROM {_SPLIT_LINES} WHERE {chosen_files} AND trim(raw_line, ' ') <> ''
+        )
+        SELECT file_name, field_no, h.cell AS column_name,
+            {_type_of("d.line_no <= 1001")} AS sample_type,
+            {_type_of("d.line_no IS NOT NULL")} AS full_type
+        FROM (FROM cells WHERE line_no = 1) h
+        LEFT JOIN (FROM cells WHERE line_no > 1 AND cell <> '') d USING (file_name, width, field_no)
+        GROUP BY 1, 2, 3
+    """
+
+
+def _values_of(kind: str, value: str) -> str:
+    places = f"n IN range(1, len(column_types) + 1) IF column_types[n] = '{kind}'"
+    return f"[{value} FOR {places}] AS {kind}_values"
+
+
+INFER_CSV_SCHEMA = _column_types(_ACCEPTED)
+
+_SHORT_INTEGER = r"try_cast(regexp_extract(fields[n], '^-?\d{1,18}$') AS bigint)"
+
+INFERRED_CSV_TO_PARQUET = f"""
+    SELECT file_name, column_types,
+        {_values_of("bigint", _SHORT_INTEGER)},
+        {_values_of("double", typed("fields[n]", "double"))},
+        {_values_of("timestamp", strict_time("fields[n]"))},
+        {_values_of("string", "nullif(fields[n], '')")}
+    FROM {_SPLIT_LINES} JOIN (
+        SELECT file_name, list(full_type ORDER BY field_no) AS column_types
+        FROM ({_column_types("(file_name LIKE '%.csv' OR file_name LIKE '%.csv.gz')")})
+        GROUP BY file_name
+    ) USING (file_name)
+    WHERE line_no > 1 AND trim(raw_line, ' ') <> ''
 """
 
 LICENSEE_TRIPS = f"""
@@ -114,7 +144,14 @@ LICENSEE_TRIPS = f"""
     FROM {csv_trips("fhvhv")} WHERE hvfhs_license_num = 'HV0003'
 """
 
-CSV_TO_DATABASE = f"SELECT * EXCLUDE (service, file_month) FROM {csv_trips('yellow')}"
+_YELLOW_DOUBLES = [name for name, kind in SERVICES["yellow"].columns.items() if kind == "double"]
+
+# For the embedded database, which cannot hold NaN or infinities.
+CSV_TO_DATABASE = f"""
+    SELECT * EXCLUDE (service, file_month)
+        REPLACE ({", ".join(f"if(isfinite({c}), {c}, NULL) AS {c}" for c in _YELLOW_DOUBLES)})
+    FROM {csv_trips("yellow")}
+"""
 
 CLEAN_TRIPS_TO_DATABASE = f"{CSV_TO_DATABASE} WHERE passenger_count IS DISTINCT FROM 0"
 
@@ -122,8 +159,6 @@ FILL_AND_APPEND_TRIPS = """
     SELECT * REPLACE (coalesce(passenger_count, 0) AS passenger_count) FROM yellow_trips
 """
 
-_YELLOW_DOUBLES = [name for name, kind in SERVICES["yellow"].columns.items() if kind == "double"]
-
 # For the embedded database, which counts text in UTF-16 units and cannot hold NaN or infinities.
 TYPED_DATABASE_LOAD = rf"""
     {FILL_AND_APPEND_TRIPS}

@@ -70,14 +70,19 @@ def replace_table(
     return rows.sparkSession.table(table)
 
 
-def append_to_table(rows: DataFrame, table: str) -> None:
-    """Add rows to a table by column name, creating the table if it is absent."""
-    spark = rows.sparkSession
+def ensure_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """Return a table, creating it first if it is absent."""
     if not spark.catalog.tableExists(table):
         options = _storage_options(spark, table)
         if options:
             storage.make_folder(spark, options["path"])
-        spark.catalog.createTable(table, source="parquet", schema=rows.schema, **options)
+        spark.catalog.createTable(table, source="parquet", schema=schema, **options)
+    return spark.table(table)
+
+
+def append_to_table(rows: DataFrame, table: str) -> None:
+    """Add rows to a table by column name, creating the table if it is absent."""
+    ensure_table(rows.sparkSession, table, rows.schema)
     rows.write.saveAsTable(table, "parquet", "append")
 
 

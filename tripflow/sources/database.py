@@ -107,6 +107,11 @@ class Database:
         unfit = reduce(or_, misfits, F.lit(False)).eqNullSafe(True)
         return typed.where(~unfit), typed.where(unfit)
 
+    def with_storable_numbers(self, rows: DataFrame) -> DataFrame:
+        """Make NaN and infinities null if this database cannot hold them, as Derby cannot."""
+        doubles = [name for name, kind in rows.dtypes if kind == "double" and self._is_derby]
+        return rows.withColumns({name: finite(F.col(name)) for name in doubles})
+
     def has_table(self, table: str) -> bool:
         """Whether an unquoted, optionally schema-qualified name is a table."""
         schema, _, name = self._stored_spelling(table).rpartition(".")

@@ -1,31 +1,132 @@
-"""Reading headed CSV files that have no declared schema."""
+"""Converting headed CSV files that have no declared schema to Parquet."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.fields import parse_csv_field
-from tripflow.operators.csv_profile import fitting_types, narrowest_type
-from tripflow.services import TIME
-from tripflow.sources.trip_files import CSV_OPTIONS
+from tripflow import storage
+from tripflow.functions.fields import csv_value, split_csv
+from tripflow.operators import csv_profile
+from tripflow.operators.joins import lookup_join
+from tripflow.session import map_concurrently
+from tripflow.sources.text_files import data_lines, plain_path, read_lines
+
+log = logging.getLogger(__name__)
+
+SUFFIXES = (".csv", ".csv.gz")
+SOURCE_COLUMN = "source_file"
+_FAR_DOWN = 1 << 62
+
+Files = Mapping[str, Sequence[str]]
+"""File names, each with its path or with the paths of pieces that all start with its header."""
+
+
+@dataclass(frozen=True)
+class Conversion:
+    """The files that share a header and its types, as one stored table.
+
+    ``rows`` has a column for each header field, and the file's name as ``source_file``.
+    ``misfits`` counts, per column, the values that did not fit its type and became null.
+    """
+
+    folder: str
+    rows: DataFrame
+    types: list[str]
+    misfits: dict[str, int]
+
 
+def files_in(spark: SparkSession, source: str) -> Files:
+    """The files directly inside a folder, or the one file that ``source`` names."""
+    return {entry.name: [entry.path] for entry in storage.list_files(spark, source)}
 
-def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read files that share a header, with every column as text. Another header is an error."""
-    return spark.read.options(**CSV_OPTIONS, enforceSchema="false").csv(path)
 
+def _named_lines(spark: SparkSession, files: Files) -> DataFrame:
+    pairs = [{"path": path, "file_name": name} for name, paths in files.items() for path in paths]
+    lines = read_lines(spark, [pair["path"] for pair in pairs]).withColumn("path", plain_path())
+    return lookup_join(lines, spark.createDataFrame(pa.Table.from_pylist(pairs)), ["path"])
 
-def read_inferred_csv(spark: SparkSession, path: str, sample_rows: int | None = None) -> DataFrame:
-    """Read files that share a header, typing each column as narrowly as all its values allow.
 
-    That takes one extra pass. Judging by the first ``sample_rows`` rows avoids it, but later
-    values that do not fit their types then become null.
+def _layouts(lines: DataFrame, sample_lines: int | None) -> list[Row]:
+    """Each distinct ``header`` and list of ``types``, with the ``files`` that have it."""
+    # Beyond a file's first split, all that matters is that a line is past any sample.
+    numbered = lines.withColumn(
+        "line_no", F.when(F.col("split") == 0, F.col("position")).otherwise(_FAR_DOWN)
+    )
+    if sample_lines is not None:
+        numbered = numbered.where(F.col("line_no") <= 1 + sample_lines)
+    fields = F.sort_array(F.collect_list(F.struct("field_no", "column_name", "full_type")))
+    layouts = (
+        csv_profile.infer_column_types(numbered)
+        .groupBy("file_name")
+        .agg(fields["column_name"].alias("header"), fields["full_type"].alias("types"))
+        .groupBy("header", "types")
+        .agg(F.sort_array(F.collect_list("file_name")).alias("files"))
+    )
+    return sorted(layouts.collect(), key=lambda layout: layout.files)
+
+
+def _column_names(header: Sequence[str]) -> list[str]:
+    """A header's fields as names. An empty or repeated one gets its field number added."""
+    names, taken = [], {"", SOURCE_COLUMN}
+    for number, name in enumerate(header, 1):
+        while name.lower() in taken:
+            name = f"{name}_{number}"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
+def _convert(lines: DataFrame, layout: Row, folder: str) -> Conversion:
+    names = _column_names(layout.header)
+    records = data_lines(lines).select("file_name", split_csv(F.col("raw_line")).alias("fields"))
+    texts = [csv_value(F.col("fields"), position) for position in range(len(names))]
+    values = map(csv_profile.as_type, texts, layout.types)
+    cells = records.select(
+        F.col("file_name").alias(SOURCE_COLUMN),
+        *(text.isNotNull().alias(f"filled_{n}") for n, text in enumerate(texts)),
+        *(value.alias(f"_{n}") for n, value in enumerate(values)),
+    )
+    lost = (F.count_if(F.col(f"filled_{n}") & F.isnull(f"_{n}")) for n in range(len(names)))
+    misfits = Observation()
+    typed = cells.observe(misfits, F.array(*lost).alias("counts")).select(
+        *(F.col(f"_{n}").alias(name) for n, name in enumerate(names)), SOURCE_COLUMN
+    )
+    typed.write.partitionBy(SOURCE_COLUMN).parquet(folder)
+    stored = lines.sparkSession.read.schema(typed.schema).parquet(folder)
+    counts = {name: count for name, count in zip(names, misfits.get["counts"]) if count}
+    if counts:
+        log.warning("values that do not fit their types are null in %s: %s", folder, counts)
+    return Conversion(folder, stored, layout.types, counts)
+
+
+def convert_files(
+    spark: SparkSession,
+    files: Files,
+    target: str,
+    as_text: bool = False,
+    sample_lines: int | None = None,
+) -> list[Conversion]:
+    """Write each file's records to ``TARGET/layout-N/source_file=NAME``, which must be new.
+
+    A column is ``bigint``, ``double`` or ``timestamp`` if all its values in that file fit, records
+    with more or fewer fields than the header aside. It is text otherwise, and always with
+    ``as_text``. With ``sample_lines``, only so many lines from the start of a file are evidence.
+    Files with another suffix or a blank header are refused with a warning.
+
+    All files are profiled in one pass, and those of one layout are written together.
     """
-    text = read_csv_as_text(spark, path)
-    columns = {name: F.col("`" + name.replace("`", "``") + "`") for name in text.columns}
-    evidence = text if sample_rows is None else text.limit(sample_rows)
-    kinds = evidence.agg(*(narrowest_type(F.bit_and(fitting_types(c))) for c in columns.values()))
-    typed = [
-        parse_csv_field(column, TIME if kind == "timestamp" else kind).alias(name)
-        for (name, column), kind in zip(columns.items(), kinds.first())
-    ]
-    return text.select(typed)
+    accepted = {name: paths for name, paths in files.items() if name.endswith(SUFFIXES)}
+    evidence = 0 if as_text else sample_lines
+    layouts = _layouts(_named_lines(spark, accepted), evidence) if accepted else []
+    if refused := sorted(set(files).difference(*(layout.files for layout in layouts))):
+        log.warning("refused %d files: %s", len(refused), ", ".join(refused))
+
+    def convert(number: int) -> Conversion:
+        lines = _named_lines(spark, {name: files[name] for name in layouts[number].files})
+        return _convert(lines, layouts[number], f"{target}/layout-{number + 1}")
+
+    return map_concurrently(spark, convert, range(len(layouts)))

@@ -1,9 +1,7 @@
 """The Parquet lake: typed trips in one folder per service, year and month."""
 
 import logging
-import math
 import re
-from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -13,15 +11,14 @@ from pyspark.sql import functions as F
 
 from tripflow import storage
 from tripflow.operators.placement import deal_rows
-from tripflow.operators.unions import union_all, union_services
+from tripflow.operators.unions import union_services
 from tripflow.services import SERVICES, month_labels, service_named, to_ddl
 from tripflow.session import empty_table, map_concurrently
-from tripflow.sources.trip_files import TripFile, find_trip_files, read_trip_files
+from tripflow.sources.trip_files import TripFile, find_trip_files, parse_trips, read_trip_lines
 
 log = logging.getLogger(__name__)
 
 COMPLETE_MARKER = "_COMPLETE"
-SOURCE_BYTES_PER_FILE = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -38,30 +35,11 @@ def rows_per_month(trips: DataFrame) -> dict[str, int]:
     return dict(sorted(trips.groupBy("file_month").count().collect()))
 
 
-def _one_task_per_file(
-    spark: SparkSession, service: str, files: Sequence[TripFile], files_per_month: int | None
-) -> DataFrame:
-    """Read trips so that each month lies in as many tasks as it is to have output files.
-
-    Unless a number is asked for, a month that is too large for the service's default is not
-    shuffled at all: every task that reads a part of it writes a file.
-    """
-    count = files_per_month or service_named(service).files_per_month
-    sizes = Counter()
-    for file in files:
-        sizes[file.month] += file.size
-    limit = math.inf if files_per_month else count * SOURCE_BYTES_PER_FILE
-    small = [month for month, size in sizes.items() if size <= limit]
-    tasks = {month: range(n * count, (n + 1) * count) for n, month in enumerate(small)}
-
-    parts = []
-    if as_read := [file for file in files if file.month not in tasks]:
-        parts.append(read_trip_files(spark, service, as_read))
-    if to_deal := [file for file in files if file.month in tasks]:
-        trips = read_trip_files(spark, service, to_deal)
-        # A row's position in its file is the same on a retry, and spreads even identical rows.
-        parts.append(deal_rows(trips, F.col("file_month"), tasks, F.monotonically_increasing_id()))
-    return union_all(parts)
+def _one_task_per_file(lines: DataFrame, months: Sequence[str], count: int) -> DataFrame:
+    """Deal each month's lines evenly to ``count`` tasks of its own."""
+    tasks = {month: range(n * count, (n + 1) * count) for n, month in enumerate(months)}
+    # A line's position in its file is the same on a retry, and spreads even identical lines.
+    return deal_rows(lines, F.col("file_month"), tasks, F.monotonically_increasing_id())
 
 
 @dataclass(frozen=True)
@@ -71,11 +49,16 @@ class Lake:
     A trip belongs to the month of its source file, whatever its own times say, and records the
     run that wrote it in ``load_run``. A month counts as present only once it has a marker file,
     which is written after its data is committed.
+
+    A month has its service's usual number of files, whatever its size. Its lines are spread before
+    they are parsed, so even one gzip file occupies that many tasks. With ``write_as_read`` nothing
+    is shuffled and every task that reads a part writes a file, which suits huge plain files.
     """
 
     spark: SparkSession
     root: str
     compression: str = "snappy"
+    write_as_read: bool = False
 
     def service_folder(self, service: str) -> str:
         return f"{self.root}/{service_named(service).name}"
@@ -171,8 +154,12 @@ class Lake:
         def load_service(service: str) -> list[MonthLoad]:
             own = [file for file in files if file.service == service]
             months = sorted({file.month for file in own})
-            trips = _one_task_per_file(self.spark, service, own, files_per_month)
-            self._replace_months(service, trips.withColumn("load_run", load_run), months)
+            lines = read_trip_lines(self.spark, service, own)
+            if files_per_month or not self.write_as_read:
+                count = files_per_month or service_named(service).files_per_month
+                lines = _one_task_per_file(lines, months, count)
+            trips = parse_trips(lines, service).withColumn("load_run", load_run)
+            self._replace_months(service, trips, months)
             return self._report(service, months)
 
         services = sorted({file.service for file in files})
