@@ -4,12 +4,13 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_rows, plan_of, rows_of, table, trips
+from tests.support import assert_rows, plan_of, rows_of, table, trips, write_lines
 from tripflow.plans import modelling
 from tripflow.services import GREEN, YELLOW
 from tripflow.sources.dataset import Dataset
-from tripflow.warehouse import build, loading, models, reports
+from tripflow.warehouse import build, dashboard, loading, models, reports
 
 TRIP = {
     "vendorid": 1,
@@ -73,6 +74,41 @@ def test_a_selection_builds_missing_inputs_and_reuses_stored_ones(spark, zones,
         build.build_warehouse(*raw, zones, namespace, ["absent"])
 
 
+@pytest.mark.parametrize("builds", [True, False], ids=["build", "tests_only"])
+def test_each_service_is_deduplicated_once(spark, zones, namespace, monkeypatch, builds):
+    survivors, deduplicate = spark.sparkContext.accumulator(0), models.first_per_key
+    count_row = F.udf(lambda _: survivors.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(
+        models, "first_per_key", lambda *given: deduplicate(*given).where(count_row("vendorid"))
+    )
+    raw = trips(spark, GREEN, [TRIP] * 2), trips(spark, YELLOW, [TRIP] * 2)
+    if builds:
+        rows_of(build.build_warehouse(*raw, zones, namespace).summary())
+    else:
+        rows_of(build.check_model(*raw, zones).report)
+    assert survivors.value == 2
+
+
+def test_a_dashboard_is_the_same_however_its_months_were_loaded(spark, zones, namespace, tmp_path):
+    def refresh():
+        raw, lake = str(tmp_path / "raw"), str(tmp_path / "lake")
+        return dashboard.refresh_dashboard(spark, raw, zones, lake, namespace)
+
+    january, february = (f"1,2021-0{month}-05 10:00:00,,,,,,1,2" for month in (1, 2))
+    write_lines(tmp_path / "raw" / "yellow_tripdata_2021-01.csv", "header", january, "1,,,,,,,1,2")
+    assert refresh().trips_per_month.count() == 2
+    write_lines(tmp_path / "raw" / "yellow_tripdata_2021-02.csv.gz", "header", january, february)
+    write_lines(tmp_path / "raw" / "green_tripdata_2021-02.csv", "header", "1,,,,,1,2", "2,,,,,1,3")
+    for _ in range(2):
+        tiles = refresh()
+    months = [("Yellow", date(2021, 1, 1)), ("Yellow", date(2021, 2, 1))]
+    months += [("Yellow", None), ("Green", None)]
+    assert_rows(tiles.trips_per_month, [(*month, 1, 0.25) for month in months])
+    assert_rows(tiles.trips_per_service, [("Yellow", 3, 0.75), ("Green", 1, 0.25)])
+    assert spark.table(f"{namespace}.yellow_tripdata").count() == 4
+    assert tiles.model.tests.report.count() == 11
+
+
 def test_a_trial_build_stages_the_first_hundred_trip_ids(spark, zones, namespace):
     green = trips(spark, GREEN, [TRIP | {"vendorid": vendor} for vendor in range(150)])
     build.build_warehouse(green, green, zones, namespace, [build.STAGED_GREEN], trial=True)

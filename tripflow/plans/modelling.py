@@ -12,9 +12,10 @@ from tripflow.operators.aggregates import count_by
 from tripflow.operators.cleaning import compare_passenger_rules
 from tripflow.operators.unions import union_services, with_plain_times
 from tripflow.operators.zones import LOCATION_COLUMNS
+from tripflow.plans.ingestion import temporary_downloads
 from tripflow.sources import catalog, seeds
 from tripflow.sources.dataset import Dataset
-from tripflow.warehouse import build, data_tests, models
+from tripflow.warehouse import build, dashboard, data_tests, models
 
 FOR_HIRE_YEAR = 2019
 
@@ -105,9 +106,15 @@ def fhv_trips_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the model's eleven declared tests, and report failures and status for each."""
     data = Dataset(spark, data_dir)
-    staged, zones = _staged(data), data.zones()
-    mart = models.monthly_zone_revenue(models.fact_trips(**staged, zones=models.dim_zones(zones)))
-    return data_tests.run_tests({**staged, "mart": mart}, data_tests.declared_tests(zones)).report
+    return build.check_model(data.trips("green"), data.trips("yellow"), data.zones()).report
+
+
+def csv_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the taxi CSV files through lake, warehouse and tests to trips per service and month."""
+    zones, lake = Dataset(spark, data_dir).zones(), storage.scratch_folder(spark, "lake")
+    namespace = catalog.scratch_namespace(spark, "dashboard")
+    with temporary_downloads(spark, data_dir, *dashboard.TAXI_SERVICES) as downloads:
+        return dashboard.refresh_dashboard(spark, downloads, zones, lake, namespace).trips_per_month
 
 
 def repeated_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from tripflow.functions.trips import PAYMENT_TYPES
 from tripflow.operators.revenue import AMOUNTS
+from tripflow.plans.ingestion_sql import csv_trips
 from tripflow.plans.revenue_sql import monthly_sums
 from tripflow.plans.shared_sql import ALL_TRIPS, TAXI_TRIPS, money
 from tripflow.services import GREEN, YELLOW, Service
@@ -94,6 +95,13 @@ SERVICE_SHARE = f"""
     FROM ({FACT_TRIPS}) WHERE year(pickup_datetime) IN (2019, 2020) GROUP BY service_type
 """
 
+CSV_TO_DASHBOARD = f"""
+    WITH green_trips AS {csv_trips("green")}, yellow_trips AS {csv_trips("yellow")}
+    SELECT service_type, date_trunc('month', pickup_datetime)::date AS pickup_month,
+        count(*) AS trips, count(*) / sum(count(*)) OVER () AS share
+    FROM ({FACT_TRIPS}) GROUP BY service_type, pickup_month
+"""
+
 FHV_TRIPS_PER_MONTH = f"""
     SELECT date_trunc('month', pickup_datetime)::date AS pickup_month, count(*) AS trips,
         count(*) = max(count(*)) OVER () AS is_busiest

@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow import storage
 from tripflow.operators.unions import union_all
+from tripflow.session import map_concurrently
 from tripflow.sources import catalog, seeds
 from tripflow.warehouse import models
 from tripflow.warehouse.data_tests import Outcome, declared_tests, run_tests
@@ -74,6 +76,9 @@ def build_warehouse(
     Tables replace earlier ones in ``namespace``; views belong to the session. A table that is
     needed but not selected is reused if it exists and built if not. ``trial`` stages only the
     first hundred trip ids of each service, for trying out a change.
+
+    A view deduplicates whenever it is read, so the build reads each once, into a temporary table
+    that serves both the fact table and the tests.
     """
     if not select or set(select) - set(MODELS):
         raise ValueError(f"select one or more of {', '.join(MODELS)}")
@@ -87,25 +92,47 @@ def build_warehouse(
         FACT: lambda: models.fact_trips(model(STAGED_GREEN), model(STAGED_YELLOW), model(ZONES)),
         MART: lambda: models.monthly_zone_revenue(model(FACT)),
     }
-    built = {}
+    built, stored = {}, {}
 
     def model(name: str) -> DataFrame:
         table = f"{namespace}.{name}"
-        if name in built:
-            return built[name]
+        if name in stored:
+            return stored[name]
         if MODELS[name] == "view":
             built[name] = catalog.publish_view(definitions[name](), name)
+            stored[name] = storage.save(built[name], f"{work}/{name}")
         elif name in select or not spark.catalog.tableExists(table):
-            built[name] = catalog.replace_table(definitions[name](), table)
+            built[name] = stored[name] = catalog.replace_table(definitions[name](), table)
         else:
             return spark.table(table)
         log.info("built %s as a %s", name, MODELS[name])
-        return built[name]
+        return stored[name]
+
+    with storage.temporary_folder(spark, "staged") as work:
+        for name in MODELS:
+            if name in select:
+                model(name)
+        tested = {alias: stored[name] for name, alias in _TESTED_AS.items() if name in stored}
+        tests = [test for test in declared_tests(lookup) if test.model in tested]
+        return Build(built, run_tests(tested, tests) if tests else None)
 
-    for name in MODELS:
-        if name in select:
-            model(name)
 
-    tested = {alias: built[name] for name, alias in _TESTED_AS.items() if name in built}
-    tests = [test for test in declared_tests(lookup) if test.model in tested]
-    return Build(built, run_tests(tested, tests) if tests else None)
+def check_model(green: DataFrame, yellow: DataFrame, zone_lookup: DataFrame) -> Outcome:
+    """Run the declared tests on what the model would hold, without building it.
+
+    Each service is deduplicated once, into a temporary table of just the tested columns.
+    """
+    spark, tests = green.sparkSession, declared_tests(zone_lookup)
+    staged = {"green": models.stage_green(green), "yellow": models.stage_yellow(yellow)}
+    needed = {test.rule.column for test in tests} | {"pickup_datetime", "total_amount"}
+
+    def narrow_copy(service: str) -> DataFrame:
+        rows, path = staged[service], f"{work}/{service}"
+        rows.select([column for column in rows.columns if column in needed]).write.parquet(path)
+        # The columns that were left out read as null, and no test looks at them.
+        return spark.read.schema(rows.schema).parquet(path)
+
+    with storage.temporary_folder(spark, "staged") as work:
+        copies = dict(zip(staged, map_concurrently(spark, narrow_copy, staged)))
+        fact = models.fact_trips(**copies, zones=models.dim_zones(zone_lookup))
+        return run_tests({**copies, "mart": models.monthly_zone_revenue(fact)}, tests)
