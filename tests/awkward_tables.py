@@ -59,7 +59,7 @@ BASES = [None, "", "B", "B00987", "b00987", "B02060 ", "B 21 ", "B04096", "é9",
 CSV_FIELDS = {
     TIME: ["2021-03-14 02:30:00"] * 3
     + ["", "2021-02-30 10:00:00", "2021-1-5 1:02:03", "2021-01-05", "2021-01-05T01:02:03"],
-    "double": ["", "1", "2.5", ".50", "-3.", "1e3", "5d", "0x10", "two", '"7.25"'],
+    "double": ["", "1", "2.5", ".50", "-3.", "1e3", "5d", "0x10", "two", "NaN", "nan", '"7.25"'],
     "int": ["", "0", "1", "1.0", "1.5", "-2", "3000000000", "?"],
     "bigint": ["", "1", "2", "2.0", "3000000000", "9" * 20, '"3"'],
     "string": ["", '""', " N ", "N/A", "NULL", "HV0003", "hv0003", '"B1,B2"', '"a ""b"""', "a\\b"],
@@ -71,6 +71,9 @@ JSON_DAMAGE = [
     lambda text: text + text,
     lambda text: f"{text},{text}",
     lambda text: f"[{text}]",
+    lambda text: f"{text},null] junk",
+    lambda text: f"{text},{{}}]",
+    lambda text: "{}",
     lambda text: text.replace('"', "'"),
     lambda text: f" {text}\n",
     lambda text: "null",
@@ -81,6 +84,7 @@ LOG_LINES = [
     None,
     "",
     "# rotated",
+    " two\r\nlines\n\rand more\r",
     "10.0.0.1",
     ' - - [t] "GET / HTTP/1.1" 200 5',
     '10.0.0.1 - - [14/Mar/2021:2:00:00 +0000] "GET /a HTTP/1.1" 200 3000000000',
@@ -142,7 +146,8 @@ def _csv_lines(draw: random.Random):
             "2021-01_no_header.csv": [None, "1,2,3"],
             "2021-02_only_header.csv": [header],
             "2021-03_surprise.csv": ["a,b,c,d", *["1,1,,2020-01-01 00:00:00"] * 1000, "1.5,x,2,"],
-            "2021-04_many_fields.csv": [header, "1" + "," * 30_000],
+            "2021-04_many_fields.csv": [header, "1" + "," * 200_000],
+            "2021-04_controls.csv": [header, "1,2\r3,4", "\t", "\r", "\0", "B5\r", header],
             "2021-05.csv.tmp": [header, "1"],
             "2021-05.CSV": [header, "1"],
             "undated.csv": [header, "1"],
@@ -178,7 +183,13 @@ def _ride_messages(draw: random.Random):
             passenger_count=draw.choice([1, 1.5, "n/a", None, 2**31, [1]]),
             total_amount=draw.choice(["1.23455", "-1.23455", "1" * 15, "n/a", None]),
         ),
-        "rides": lambda: as_json(VendorID=draw.choice(["1", None]), tpep_dropoff_datetime=time()),
+        "rides": lambda: as_json(
+            VendorID=draw.choice(["1", "n/a", None]),
+            tpep_dropoff_datetime=time(),
+            DOLocationID=draw.choice([7, 7, 9, -1, "7", 7.5, 2**63 - 1, 2**63, None, [7]]),
+            passenger_count=draw.choice([1, 2**31, True]),
+            total_amount=draw.choice([7, 0.1, -1e30, {}]),
+        ),
         "rides_location": lambda: as_json(
             PULocationID=draw.choice([7, 7, 8, None, 7.5]), tpep_pickup_datetime=time()
         ),

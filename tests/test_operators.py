@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, plan_of, rows_of, table, trips
 from tripflow.functions.trips import trip_hours
 from tripflow.operators import access_logs, cleaning, custom, quality, ranking, trip_stats
-from tripflow.operators.aggregates import dominant_values, vector_sum
+from tripflow.operators.aggregates import vector_sum
 from tripflow.operators.joins import lookup_join, side_by_side
 from tripflow.operators.placement import share_tasks
 from tripflow.operators.unions import union_services
@@ -103,11 +103,6 @@ def test_priciest_route_compares_means_exactly(spark):
     assert_rows(best.select("file_month", "route"), expected)
 
 
-def test_dominant_values_leave_out_nulls(spark):
-    rows = table(spark, "key string", [(key,) for key in ("a", "a", "b", None, None, "c")])
-    assert dominant_values(rows, F.col("key"), 0.3) == ["a"]
-
-
 def test_vector_sum_counts_the_start_vector_once(spark):
     vectors = table(spark, "v array<float>", [([x, x, x],) for x in (1, 2, 3)]).repartition(3)
     assert_rows(vector_sum(vectors, "v", [1, 2, 3]), [(1, 7.0), (2, 8.0), (3, 9.0)])
@@ -192,11 +187,16 @@ def test_batch_scoring_leaves_other_columns_untouched(spark):
     assert_rows(scored, [(2**60 + 1, 2.0, 10.0), (None, None, None), (3, NAN, None)])
 
 
-def test_flat_map_takes_expressions_and_udfs(spark):
-    rows = table(spark, "n int", [(0,), (2,)])
-    in_python = F.udf(lambda row: [row["n"]] * row["n"], "array<int>", useArrow=True)
-    for expand in (in_python, lambda row: F.array_repeat(row["n"], row["n"])):
-        assert_rows(custom.flat_map(rows, expand, "copy"), [(2, 2), (2, 2)])
+def test_flat_map_gives_any_number_of_rows_for_each(spark, monkeypatch):
+    def count_up(row):
+        return row["n"] and ((number, str(number)) for number in range(row["n"]))
+
+    monkeypatch.setattr(custom, "BUFFERED_ROWS", 2)
+    rows = table(spark, "name string, n int", [("none", 0), ("null", None), ("five", 5)])
+    schema, expected = "number int, text string", [(n, str(n)) for n in range(5)]
+    assert_rows(custom.flat_map(rows, count_up, schema), expected)
+    carrying = custom.flat_map(rows, count_up, schema, carry=["name"])
+    assert_rows(carrying, [("five", *row) for row in expected])
 
 
 def test_log_parsing_agrees_with_shortest_match_on_scrambled_lines(spark):
@@ -212,7 +212,8 @@ def test_log_parsing_agrees_with_shortest_match_on_scrambled_lines(spark):
     assert 100 < len(expected) < len(lines)
     rows = table(spark, "raw_line string", [(line,) for line in [*lines, None]])
     assert_rows(access_logs.parse_requests(rows), expected)
-    assert access_logs.unparsable_lines(rows).count() == len(lines) + 1 - len(expected)
+    unparsable = access_logs.unparsable_of(access_logs.parse_lines(rows))
+    assert unparsable.count() == len(lines) + 1 - len(expected)
 
 
 def test_a_lookup_beyond_the_limit_is_not_hinted_for_broadcast(spark):

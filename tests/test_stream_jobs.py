@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Feed, assert_matches_sql, assert_rows, at, rows_of, run_sql, table
+from tripflow.operators.custom import add_values
 from tripflow.plans import (
     event_streams,
     event_streams_sql,
@@ -18,14 +19,19 @@ from tripflow.plans import (
     text_streams,
     text_streams_sql,
 )
+from tripflow.services import to_ddl
+from tripflow.session import temporary_settings
 from tripflow.sources.dataset import Dataset
-from tripflow.streaming import replay
+from tripflow.sources.record_sink import folder_writer
+from tripflow.streaming import replay, sources
 from tripflow.streaming.brokers import FolderBroker
-from tripflow.streaming.jobs import interactions, logs, orders, rides, text, trips
+from tripflow.streaming.jobs import ingestion, interactions, logs, orders, rides, text, trips
 
 START = at("2021-03-14 02:00")
 MESSAGES = "topic string, sent_at timestamp_ntz, msg_key binary, msg_value binary"
 LOG = "received_at timestamp_ntz, raw_line string"
+LINES = "received_at timestamp_ntz, body string"
+OLD = [at("1969-07-20 20:17"), at("1970-01-01 00:00")]
 
 
 def after(seconds: float):
@@ -89,6 +95,7 @@ RESUMABLE_JOBS = {
         {
             "running_word_counts": text.count_words,
             "windowed_word_counts": text.count_words_in_windows,
+            "expand_text_lines": text.expand_lines,
             "top_hashtags": text.rank_hashtags,
             "top_keywords": text.rank_keywords,
             "blocklist_word_counts": text.count_unblocked_words,
@@ -117,17 +124,103 @@ def test_batching_and_crashes_change_no_result(spark, tmp_path, awkward_dir, sou
     [
         (text_streams.windowed_word_counts, text_streams_sql.WINDOWED_WORD_COUNTS),
         (text_streams.top_hashtags, text_streams_sql.TOP_HASHTAGS),
-        (text_streams.top_keywords, text_streams_sql.TOP_KEYWORDS),
         (event_streams.sent_received_window_join, event_streams_sql.SENT_RECEIVED_WINDOW_JOIN),
+        (ride_streams.zone_supply_and_demand, ride_streams_sql.ZONE_SUPPLY_AND_DEMAND),
     ],
-    ids=["words", "hashtags", "keywords", "window_join"],
+    ids=["words", "hashtags", "window_join", "outer_window_join"],
 )
-def test_releasing_a_large_tables_windows_loses_no_row(spark, awkward_dir, monkeypatch, plan, sql):
-    monkeypatch.setattr(replay, "estimated_bytes", lambda _: 4)
-    monkeypatch.setattr(replay, "batch_bytes", lambda _: 1)
+def test_a_smaller_batch_budget_changes_no_window(spark, awkward_dir, monkeypatch, plan, sql):
+    monkeypatch.setattr(sources, "BYTES_PER_CORE_AND_BATCH", 1)
     assert_matches_sql(plan(spark, awkward_dir), awkward_dir, sql)
 
 
+def test_the_batch_budget_does_not_decide_which_lines_are_late(spark, data_dir, monkeypatch):
+    usual = rows_of(text_streams.punctual_word_counts(spark, data_dir))
+    monkeypatch.setattr(sources, "BYTES_PER_CORE_AND_BATCH", 1)
+    with temporary_settings(spark, {replay.STATE_PARTITIONS_SETTING: "3"}):
+        assert_rows(text_streams.punctual_word_counts(spark, data_dir), usual)
+
+
+@pytest.mark.parametrize("lanes", [1, 3])
+def test_lanes_and_batch_spans_change_no_handover(spark, awkward_dir, lanes):
+    pairs = ride_streams.dropoff_pickup_join(spark, awkward_dir, lanes=lanes, batch_seconds=600)
+    assert_matches_sql(pairs, awkward_dir, ride_streams_sql.DROPOFF_PICKUP_JOIN)
+
+
+def test_rides_reach_the_lake_once_and_the_rest_is_kept(spark, tmp_path, awkward_dir, namespace):
+    lake = tmp_path / "lake"
+    ingest = partial(ingestion.ingest_rides, lake_folder=str(lake), table=f"{namespace}.rides")
+    stored = interrupted(spark, tmp_path, awkward_dir, "ride_messages", on_topic("rides", ingest))
+    assert_matches_sql(stored(), awkward_dir, ride_streams_sql.RIDE_STREAM_TO_LAKE)
+    assert list(lake.glob("year=*/month=*")) == [lake / "year=2021" / "month=03"]
+    set_aside = spark.read.parquet(str(tmp_path / "job" / "set_aside" / "batch-*"))
+    assert 0 < set_aside.count() == 120 - stored().count()
+
+
+def test_a_repeated_batch_of_shipped_lines_replaces_itself(spark, tmp_path):
+    receiver = str(tmp_path / "receiver")
+    start = partial(logs.ship_lines, writer_for=partial(folder_writer, spark, receiver))
+    feed = Feed(spark, tmp_path, LOG, start)
+    feed.run((after(3599), " twice"), (after(3599), " twice"))
+    feed.crash_before_last_commit()
+    feed.run((after(3600), ""))
+    received = spark.read.schema(to_ddl(logs.SHIPPED_LINE)).json(receiver)
+    assert_rows(received, [(START, " twice"), (START, " twice"), (after(3600), "")])
+
+
+def test_the_console_shows_new_rides_and_every_vendors_count(spark, tmp_path, capsys):
+    schema = f"{MESSAGES}, partition_no int, offset_no bigint"
+    feed = Feed(spark, tmp_path, schema, rides.watch_rides)
+    feed.run(*(("csv", START, None, b"%d" % vendor) for vendor in range(30)))
+    capsys.readouterr()
+    feed.run(("csv", START, None, b"7, 2021-03-14 02:30:00", 0, -(2**63)))
+    shown = capsys.readouterr().out.splitlines()
+    assert "rides, batch 1: 1 rows" in shown
+    assert f"0 | {-(2**63)} | 7 | 2021-03-14 02:30:00{' | null' * 5}" in shown
+    assert {f"{vendor} | {1 + (vendor == 7)}" for vendor in range(30)} <= set(shown)
+
+
+def test_a_callers_rule_needs_its_combiner(spark, tmp_path):
+    def count(values, total):
+        return sum(values) + (total or 0)
+
+    feed = Feed(spark, tmp_path, "body string", partial(text.count_remainders, rule=count))
+    with pytest.raises(ValueError, match="combining rule"):
+        feed.run(("7",), ("17",), ("2",))
+    feed.start = partial(feed.start, combine=add_values)
+    assert_rows(feed.run()(), [(7, 2), (2, 1)])
+    assert_rows(feed.run(("-3",))(), [(7, 3), (2, 1)])
+
+
+def test_a_ranking_remembers_items_that_fell_out_of_it(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LINES, partial(text.rank_keywords, k=1))
+    assert_rows(feed.run((START, "aaaa bbbb bbbb"))(), [(START, 1, "bbbb", 2)])
+    assert_rows(feed.run((START, "cccc"))(), [(START, 1, "bbbb", 2)])
+    assert_rows(feed.run((START, "aaaa"))(), [(START, 1, "aaaa", 2)])
+
+
+def test_keywords_from_before_1970_are_ranked(spark, tmp_path):
+    ranking = Feed(spark, tmp_path, LINES, text.rank_keywords).run(*((t, "word") for t in OLD))
+    assert_rows(ranking(), [(time, 1, "word", 1) for time in OLD])
+
+
+def test_minutes_from_before_1970_are_counted_and_released(spark, tmp_path):
+    feed = Feed(spark, tmp_path, MESSAGES, rides.count_vendors_per_minute)
+    for time in (*OLD, START, START):
+        counts = feed.run(("brief", time, None, b'{"vendorId": 1}'))
+    assert_rows(counts(), [*((time, "1", 1) for time in OLD), (START, "1", 2)])
+    assert feed.job.status()["minute_counts"]["state_rows"] == 1
+
+
+def test_punctual_lines_from_before_1970_are_counted_and_released(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "posted_at timestamp_ntz, body string", text.count_punctual_words)
+    for line in (*((time, "word") for time in OLD), (START, None)):
+        counts = feed.run(line)
+    starts = [time - timedelta(seconds=back) for time in OLD for back in (0, 30)]
+    assert_rows(counts(), [(start, start + timedelta(seconds=50), "word", 1) for start in starts])
+    assert feed.job.status()["closed_windows"]["state_rows"] == 0
+
+
 def test_all_reports_of_the_log_monitor_survive_a_crash(spark, tmp_path, awkward_dir):
     monitor = interrupted(spark, tmp_path, awkward_dir, "access_log", logs.monitor)
     assert_matches_sql(monitor.window_counts(), awkward_dir, event_streams_sql.ACCESS_LOG_MONITOR)
@@ -157,6 +250,13 @@ def test_routing_splits_at_forty_and_keeps_invalid_messages_apart(spark, tmp_pat
         assert_rows(broker_of(feed.job).read(topic).select("msg_value"), [(value,)])
 
 
+def test_a_value_cannot_pass_for_complete_by_closing_the_parsers_array(spark, tmp_path):
+    forged = b'{"vendorId":3,"total_amount":5},null] junk'
+    feed = Feed(spark, tmp_path, MESSAGES, on_topic("brief", rides.route_by_amount, True))
+    assert feed.run(("brief", START, None, forged))().isEmpty()
+    assert_rows(broker_of(feed.job).read(rides.INVALID).select("msg_value"), [(forged,)])
+
+
 def test_the_vendor_job_keeps_two_live_tables(spark, tmp_path):
     schema = f"{MESSAGES}, partition_no int, offset_no bigint"
     feed = Feed(spark, tmp_path, schema, on_topic("csv", rides.count_vendor_windows, True))
@@ -190,27 +290,51 @@ def pickup(happened: float, sent: float) -> tuple:
     return "pickups", after(sent), b"ignored", json.dumps(body).encode()
 
 
-@pytest.mark.parametrize("hot_keys", [[], ["75"]])
-def test_handovers_respect_both_time_bounds(spark, hot_keys):
+def start_handovers(job, received):
+    sides = (received.where(F.col("topic") == topic) for topic in ("rides", "pickups"))
+    return rides.publish_handovers(job, *sides, broker_of(job))
+
+
+def test_lanes_share_a_burst_in_one_zone_among_tasks(spark):
+    dropoffs = table(spark, MESSAGES, [dropoff(second, 0) for second in range(60)])
+    pickups = table(spark, MESSAGES, [pickup(second, 0) for second in range(60)])
+    expected = [("1", 75, after(a), after(b)) for a in range(60) for b in range(60)]
+    as_in_a_stream = {"spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, as_in_a_stream | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for lanes, least_tasks, most_pairs in ((1, 1, 3600), (4, 5, 1500)):
+            pairs = rides.find_handovers(dropoffs, pickups, replace(rides.HANDOVER, lanes=lanes))
+            tasks = Counter(rows_of(pairs.select(F.spark_partition_id())))
+            assert least_tasks <= len(tasks) <= lanes**2 and max(tasks.values()) <= most_pairs
+            assert_rows(pairs, expected)
+
+
+def test_handovers_from_before_1970_are_found_and_released(spark, tmp_path):
+    feed = Feed(spark, tmp_path, MESSAGES, start_handovers)
+    for time in OLD:
+        sent = (time - START).total_seconds()
+        feed.run(dropoff(0, sent), pickup(0, sent))
+    feed.run(dropoff(50_000, 0), pickup(0, 0))
+    assert_rows(feed.run(pickup(0, 0))(), [("1", 75, START, START)] * 2)
+    assert feed.job.status()["handovers"]["state_rows"] == 4 * rides.HANDOVER.lanes
+
+
+@pytest.mark.parametrize("lanes", [1, 4])
+def test_handovers_respect_both_time_bounds(spark, lanes):
     near = [pickup(0, 0), pickup(659, 1200), pickup(-659, -1200)]
     far = [pickup(660, 0), pickup(-660, 0), pickup(1, 1200.001), pickup(2, -1260)]
     matches = rides.find_handovers(
         table(spark, MESSAGES, [dropoff(0, 0)]),
         table(spark, MESSAGES, near + far),
-        replace(rides.HANDOVER, hot_keys=hot_keys),
+        replace(rides.HANDOVER, lanes=lanes),
     )
     assert_rows(matches, [("1", 75, after(gap), START) for gap in (0, 659, -659)])
 
 
 def test_handovers_allow_five_minutes_of_disorder_and_then_forget(spark, tmp_path):
-    def start(job, received):
-        sides = (received.where(F.col("topic") == topic) for topic in ("rides", "pickups"))
-        return rides.publish_handovers(job, *sides, broker_of(job))
-
     def unrelated(sent: float) -> list[tuple]:
         return [dropoff(50_000, sent), pickup(90_000, sent)]
 
-    feed = Feed(spark, tmp_path, MESSAGES, start)
+    feed = Feed(spark, tmp_path, MESSAGES, start_handovers)
     feed.run(dropoff(0, 0), *unrelated(1500))
     feed.run(*unrelated(1500))
     feed.run(pickup(0, 1200))
@@ -219,7 +343,7 @@ def test_handovers_allow_five_minutes_of_disorder_and_then_forget(spark, tmp_pat
     matches = feed.run(pickup(1, 1))
     assert_rows(matches(), [("1", 75, START, START)])
     # Only the newest messages are left: the dropoff in its two time slots, and the pickup.
-    assert feed.job.status()["handovers"]["state_rows"] == 3
+    assert feed.job.status()["handovers"]["state_rows"] == 3 * rides.HANDOVER.lanes
 
 
 def test_a_month_may_be_delivered_over_several_batches(spark, tmp_path):
@@ -279,15 +403,13 @@ def test_an_edited_address_list_applies_without_a_restart(spark, tmp_path):
     assert_rows(hits(), [(after(0), "a", "ips"), (after(1), "b", "ips")])
 
 
-def test_the_window_join_releases_blocks_beyond_its_lateness(spark, tmp_path):
-    start = partial(interactions.compare_sent_and_received, lateness=100)
+def test_the_window_join_counts_late_rows_without_holding_state(spark, tmp_path):
+    start = interactions.compare_sent_and_received
     feed = Feed(spark, tmp_path, "usera string, userb string, event_time timestamp_ntz", start)
-    feed.run(("7", None, after(19)), (None, "8", after(119)))
-    feed.run((None, "8", after(119)))
-    feed.run((None, "7", after(19)), ("9", None, after(1000)))
-    joined = feed.run(("9", None, after(1000)))
+    feed.run(("7", None, after(19)), ("9", None, after(100_000)))
+    joined = feed.run((None, "7", after(19)))
     assert_rows(joined(), [(after(end), "7", 1, 1) for end in range(20, 24)])
-    assert feed.job.status()["sent_and_received"]["state_rows"] == 1
+    assert feed.job.status()["sent_received"]["state_rows"] == 0
 
 
 def test_a_window_is_written_once_and_ignores_later_lines(spark, tmp_path):

@@ -4,21 +4,23 @@ import os
 from collections import Counter
 from datetime import timedelta
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import Feed, assert_rows, at, rows_of, table, write_lines
-from tripflow.operators.aggregates import count_by, sum_by
+from tripflow.operators.aggregates import sum_by
+from tripflow.operators.custom import add_values
 from tripflow.operators.joins import lookup_join
 from tripflow.session import temporary_settings
 from tripflow.sources.record_sink import folder_writer
 from tripflow.streaming import batch_folders, replay, sinks, sources
 from tripflow.streaming.brokers import FolderBroker, KafkaBroker
 from tripflow.streaming.job import StreamJob
-from tripflow.streaming.joins import join_window_counts
+from tripflow.streaming.joins import WindowJoin
 from tripflow.streaming.state import keep_state, update_state_by_key
-from tripflow.streaming.windows import Windows
+from tripflow.streaming.windows import Windows, with_lateness
 
 START = at("2021-03-14 02:00")
 MESSAGE = "topic string, msg_key binary, msg_value binary"
@@ -38,6 +40,14 @@ def test_a_row_lies_in_every_window_that_holds_it(spark):
     assert windows.contents(rows).count() == 4
 
 
+def test_a_watermark_moves_no_window_whatever_the_slide(spark):
+    times = [at("0001-01-01 00:01"), at("1969-12-31 23:59:59.5"), START, at("9999-12-31 23:00")]
+    rows = table(spark, "time timestamp_ntz", [(time,) for time in times])
+    windows = Windows("time", seconds=13, every=7)
+    watermarked = windows.count(with_lateness(rows, "time", 5), [], "rows")
+    assert_rows(watermarked, rows_of(windows.count(rows, [], "rows")))
+
+
 def test_plain_lines_arrive_at_the_time_of_their_file(spark, tmp_path):
     def run():
         with StreamJob(spark, str(tmp_path / "job")) as job:
@@ -86,17 +96,6 @@ def test_old_batches_are_read_from_their_merged_folders(spark, tmp_path, monkeyp
     assert_rows(folders.read_all(), [(1, 111_111)])
 
 
-def test_a_ranking_remembers_items_that_fell_out_of_it(spark, tmp_path):
-    def start(job, rows):
-        counts = count_by(rows, ["day", "item"], "occurrences")
-        return sinks.keep_ranking(job, "best", counts, ["day"], "item", 1)
-
-    feed = Feed(spark, tmp_path, "day int, item string", start)
-    assert_rows(feed.run((1, "a"), (1, "b"), (1, "b"))(), [(1, 1, "b", 2)])
-    assert_rows(feed.run((1, "c"))(), [(1, 1, "b", 2)])
-    assert_rows(feed.run((1, "a"))(), [(1, 1, "a", 2)])
-
-
 def test_sql_sees_new_rows_while_the_job_runs(spark, tmp_path, capsys):
     feed = Feed(spark, tmp_path, "n int")
     with feed.live_job() as job:
@@ -185,12 +184,12 @@ def test_window_counts_join_like_a_plain_loop(spark, how):
         for seconds, length in events.values()
     )
     ends = {"inner": short & long, "left": short, "right": long, "outer": short | long}[how]
-    sides = {
-        name: (table(spark, "key int, time timestamp_ntz", [(1, after(s)) for s in times]), length)
-        for name, (times, length) in events.items()
-    }
-    expected = [(after(end), 1, short[end], long[end]) for end in ends]
-    assert_rows(join_window_counts(sides, "key", "time", how), expected)
+    sides = (
+        table(spark, "key int, time timestamp_ntz", [(1, after(second)) for second in times])
+        for times, _ in events.values()
+    )
+    join = WindowJoin("key", "time", {name: length for name, (_, length) in events.items()}, how)
+    assert_rows(join.join(*sides), [(after(end), 1, short.get(end), long.get(end)) for end in ends])
 
 
 def test_a_rule_can_keep_any_state_and_delete_it(spark, tmp_path):
@@ -199,7 +198,8 @@ def test_a_rule_can_keep_any_state_and_delete_it(spark, tmp_path):
         return trail if len(trail) < 3 else None
 
     def start(job, rows):
-        return keep_state(job, "trails", update_state_by_key(rows, ["key"], until_three, "string"))
+        changes = update_state_by_key(rows, ["key"], until_three, "string", add_values)
+        return keep_state(job, "trails", changes)
 
     feed = Feed(spark, tmp_path, "key string, value bigint", start)
     assert_rows(feed.run(("a", 1), ("a", 1), (None, 1), ("c", 3))(), [("a", "xx"), (None, "x")])
@@ -207,9 +207,28 @@ def test_a_rule_can_keep_any_state_and_delete_it(spark, tmp_path):
     assert_rows(feed.run(("a", 1))(), [("a", "x"), (None, "x")])
 
 
+@pytest.mark.parametrize(
+    ("fold", "combine"),
+    [(sum, add_values), (max, lambda a, b: {"value": pc.max_element_wise(a["value"], b["value"])})],
+    ids=["sum", "maximum"],
+)
+def test_a_rule_and_its_combiner_match_a_plain_loop_across_restarts(spark, tmp_path, fold, combine):
+    def rule(values, state):
+        return fold(values if state is None else [*values, state])
+
+    def start(job, rows):
+        return keep_state(job, "folded", update_state_by_key(rows, ["key"], rule, "long", combine))
+
+    rows = [(n % 3, n * 37 % 101 - 50) for n in range(90)]
+    feed = Feed(spark, tmp_path, "key int, value bigint", start)
+    feed.run(*rows[:40])
+    expected = [(key, fold(value for own, value in rows if own == key)) for key in range(3)]
+    assert_rows(feed.run(*rows[40:])(), expected)
+
+
 def test_a_hot_key_reaches_its_rule_already_combined(spark, tmp_path):
     def start(job, rows):
-        changes = update_state_by_key(rows, ["key"], lambda values, _: len(values), "int")
+        changes = update_state_by_key(rows, ["key"], lambda new, _: len(new), "int", add_values)
         return keep_state(job, "sizes", changes)
 
     feed = Feed(spark, tmp_path, "key int, value bigint", start)
@@ -221,10 +240,9 @@ def batch_ranges(job, rows):
     return sinks.store_batches(job, "ranges", rows, lambda batch: batch.agg(*bounds))
 
 
-def test_an_ordered_replay_delivers_a_large_table_in_consecutive_ranges(spark, monkeypatch):
+def test_an_ordered_replay_delivers_one_batch_per_span_of_time(spark):
     rows = table(spark, "time timestamp_ntz", [(after(n * 37 % 120),) for n in range(240)])
-    monkeypatch.setattr(replay, "batch_bytes", lambda _: replay.estimated_bytes(rows) / 11.5)
-    ranges = replay.replay(rows.repartition(3), batch_ranges, order_by="time")
+    ranges = replay.replay(rows.repartition(3), batch_ranges, cut=replay.in_time_spans("time", 10))
     in_batch_order = rows_of(ranges.orderBy(F.col("_metadata.file_path")))
     assert len(in_batch_order) == 12
     assert sum(count for *_, count in in_batch_order) == 240

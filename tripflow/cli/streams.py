@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.cli.batch import key_values
 from tripflow.services import TIME, to_ddl
+from tripflow.sources import catalog
 from tripflow.sources.lake import Lake
 from tripflow.streaming import producers
 from tripflow.streaming.brokers import Broker, FolderBroker, KafkaBroker, Start
 from tripflow.streaming.job import Result, StreamJob
-from tripflow.streaming.jobs import interactions, logs, orders, rides, text
+from tripflow.streaming.jobs import ingestion, interactions, logs, orders, rides, text
 from tripflow.streaming.sources import stream_files, stream_lines
 
 KAFKA_PREFIX = "kafka://"
@@ -33,17 +34,20 @@ RIDE_JOBS = {
     "rekey-by-vendor": (rides.rekey_by_vendor, ["rides_brief"]),
     "handovers": (rides.publish_handovers, ["rides", "rides_location"]),
 }
-# Each ride job that stores its result instead of publishing it, with its default topic.
+# Each ride job that stores its result instead of publishing it, with its default topics.
 COLLECTING_JOBS = {
-    "delimited": (rides.collect_delimited_rides, "rides_csv"),
-    "wrapped": (rides.collect_json_rides, "rides_json"),
-    "avro": (rides.collect_avro_rides, "rides_avro"),
-    "vendor-counts": (rides.count_vendors, "rides_brief"),
-    "vendor-minutes": (rides.count_vendors_per_minute, "rides_brief"),
+    "delimited": (rides.collect_delimited_rides, ["rides_csv"]),
+    "wrapped": (rides.collect_json_rides, ["rides_json"]),
+    "avro": (rides.collect_avro_rides, ["rides_avro"]),
+    "watch": (rides.watch_rides, ["rides_csv"]),
+    "vendor-counts": (rides.count_vendors, ["rides_brief"]),
+    "vendor-minutes": (rides.count_vendors_per_minute, ["rides_brief"]),
+    "supply-and-demand": (rides.compare_supply_and_demand, ["rides", "rides_location"]),
 }
 TEXT_JOBS = {
     "word-counts": text.count_words,
     "window-counts": text.count_words_in_windows,
+    "numbered-words": text.expand_lines,
     "hashtags": text.rank_hashtags,
     "keywords": text.rank_keywords,
     "unblocked-words": text.count_unblocked_words,
@@ -70,12 +74,12 @@ def _lines(spark: SparkSession, source: str, column: str, stamped: bool) -> Data
     return stream_lines(spark, source, column)
 
 
-def _with_lateness(job_function: Callable, lateness: int | None) -> Callable:
-    if lateness is None:
-        return job_function
-    if "lateness" not in inspect.signature(job_function).parameters:
-        raise ValueError("this job keeps no windows in state, so it takes no lateness")
-    return partial(job_function, lateness=lateness)
+def _with_options(job_function: Callable, **options: object) -> Callable:
+    """Pass on the options that were given, refusing those that the job does not have."""
+    given = {name: value for name, value in options.items() if value is not None}
+    if unknown := set(given) - set(inspect.signature(job_function).parameters):
+        raise ValueError(f"this job takes no {' and no '.join(sorted(unknown))}")
+    return partial(job_function, **given)
 
 
 @contextmanager
@@ -125,6 +129,7 @@ def stream_rides(
     start: Start = "earliest",
     interval: str | None = None,
     lateness: int | None = None,
+    lanes: int | None = None,
     options: Sequence[str] = (),
 ) -> None:
     """Run a job that reads ride topics and publishes its results to the same broker."""
@@ -133,7 +138,7 @@ def stream_rides(
 
     def start_job(job: StreamJob) -> Result:
         inputs = [connected.subscribe(job, topic, start) for topic in topics or default_topics]
-        return _with_lateness(job_function, lateness)(job, *inputs, connected)
+        return _with_options(job_function, lateness=lateness, lanes=lanes)(job, *inputs, connected)
 
     _run(spark, folder, interval, start_job)
 
@@ -144,17 +149,42 @@ def collect_rides(
     folder: str,
     *,
     broker: str,
-    topic: str | None = None,
+    topics: Sequence[str] = (),
     start: Start = "earliest",
     interval: str | None = None,
+    console: bool = False,
     options: Sequence[str] = (),
 ) -> None:
-    """Run a job that decodes or counts a ride topic into its own folder."""
+    """Run a job that decodes, counts or prints ride topics, keeping results in its own folder."""
     connected = _broker(spark, broker, options)
-    job_function, default_topic = COLLECTING_JOBS[name]
+    job_function, default_topics = COLLECTING_JOBS[name]
 
     def start_job(job: StreamJob) -> Result:
-        return job_function(job, connected.subscribe(job, topic or default_topic, start))
+        inputs = [connected.subscribe(job, topic, start) for topic in topics or default_topics]
+        return _with_options(job_function, console=console or None)(job, *inputs)
+
+    _run(spark, folder, interval, start_job)
+
+
+def ingest_rides(
+    spark: SparkSession,
+    folder: str,
+    lake: str,
+    *,
+    broker: str,
+    namespace: str,
+    table: str = "yellow_rides",
+    topic: str = "rides",
+    start: Start = "earliest",
+    interval: str | None = None,
+    options: Sequence[str] = (),
+) -> None:
+    """Consume a topic of JSON rides into a monthly lake, exposed as a warehouse table."""
+    connected = _broker(spark, broker, options)
+    name = f"{catalog.create_namespace(spark, namespace)}.{table}"
+
+    def start_job(job: StreamJob) -> Result:
+        return ingestion.ingest_rides(job, connected.subscribe(job, topic, start), lake, name)
 
     _run(spark, folder, interval, start_job)
 
@@ -180,11 +210,10 @@ def stream_text(
     *,
     stamped: bool = False,
     interval: str | None = None,
-    lateness: int | None = None,
 ) -> None:
     """Run a job on a folder of text. Stamped files are JSON lines of received_at and body."""
     lines = _lines(spark, source, "body", stamped)
-    _run(spark, folder, interval, lambda job: _with_lateness(TEXT_JOBS[name], lateness)(job, lines))
+    _run(spark, folder, interval, lambda job: TEXT_JOBS[name](job, lines))
 
 
 def stream_csv(
@@ -194,12 +223,21 @@ def stream_csv(
     folder: str,
     *,
     interval: str | None = None,
-    lateness: int | None = None,
+    console: bool = False,
 ) -> None:
     """Run a job on a folder of headerless interaction or order files."""
     job_function, columns = CSV_JOBS[name]
     rows = stream_files(spark, source, "csv", to_ddl(columns))
-    _run(spark, folder, interval, lambda job: _with_lateness(job_function, lateness)(job, rows))
-
-
-COMMANDS = (publish, stream_rides, collect_rides, monitor_logs, stream_text, stream_csv)
+    start = _with_options(job_function, console=console or None)
+    _run(spark, folder, interval, lambda job: start(job, rows))
+
+
+COMMANDS = (
+    publish,
+    stream_rides,
+    collect_rides,
+    ingest_rides,
+    monitor_logs,
+    stream_text,
+    stream_csv,
+)

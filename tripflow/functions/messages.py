@@ -10,6 +10,7 @@ from tripflow.services import Columns, to_ddl
 
 SEPARATOR = ", "
 
+_SEAL = "_payload_digest"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # How Spark names the type of a parsed JSON value. Only integers beyond 64 bits are decimals of
 # 19 or more digits.
@@ -49,13 +50,19 @@ def parse_json_object(payload: Column, names: Iterable[str]) -> Column:
     """A struct of the named fields as variants; null unless the payload is one complete object.
 
     Spark's parser stops at the end of the first value and overlooks what follows. Putting the
-    payload into an array, ahead of one more element, makes it read to the end.
+    payload into an array, ahead of one more element, makes it read to the end. That element holds
+    the payload's digest, so a payload cannot supply it and close the array early.
     """
-    text = F.concat(F.lit("["), F.try_validate_utf8(payload.cast("string")), F.lit(",{}]"))
-    element = to_ddl(dict.fromkeys(names, "variant"))
-    parsed = F.from_json(text, f"array<struct<{element}>>", _STRICT_JSON)
+    text, seal = F.try_validate_utf8(payload.cast("string")), F.md5(payload)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    element = to_ddl({**dict.fromkeys(names, "variant"), _SEAL: "string"})
+    parsed = F.from_json(wrapped, f"array<struct<{element}>>", _STRICT_JSON)
+
+    def first_if_sealed(both: Column) -> Column:
+        return F.when(F.get(both, 1)[_SEAL] == seal, both[0])
+
     # The lambda names the parsed array; using the expression twice would parse it twice.
-    return F.transform(F.array(parsed), lambda both: F.when(F.size(both) == 2, both[0]))[0]
+    return F.transform(F.array(parsed), first_if_sealed)[0]
 
 
 def json_text(value: Column, *kinds: str) -> Column:

@@ -74,11 +74,12 @@ def within_days(time: Column, first: date, last: date) -> Column:
     return (time >= time_literal(first)) & (time < time_literal(last + timedelta(days=1)))
 
 
-def to_instant(time: Column) -> Column:
-    """Turn a wall-clock time into the zoned timestamp that watermarks require."""
-    return F.timestamp_seconds(seconds_between(time_literal(_EPOCH), time))
+def to_instant(time: Column, shift: int = 0) -> Column:
+    """A wall-clock time, ``shift`` seconds later, as the zoned timestamp that watermarks need."""
+    return F.timestamp_seconds(seconds_between(time_literal(_EPOCH), time) + shift)
 
 
-def to_wall_clock(instant: Column) -> Column:
+def to_wall_clock(instant: Column, shift: int = 0) -> Column:
     """The inverse of :func:`to_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(_EPOCH))
+    micros = F.unix_micros(instant) - shift * 10**6
+    return F.timestamp_add("MICROSECOND", micros, time_literal(_EPOCH))

@@ -35,22 +35,32 @@ def _cut_into_fields(lines: DataFrame) -> DataFrame:
     return with_computed_once(lines, "_status", F.regexp_substr("_rest", F.lit(_STATUS)))
 
 
-def parse_requests(lines: DataFrame) -> DataFrame:
-    """Replace ``raw_line`` by the nine fields of its request, dropping lines that are none.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the nine fields of each line's request, and keep ``raw_line`` only where there is none.
 
-    Text fields stay as written. A size that is not a number, such as ``-``, is null.
+    Text fields stay as written. A size that is not a number, such as ``-``, is null. A line that
+    is no request, a null one included, has a null ``response_code``.
     """
     size = F.substr("_status", F.lit(len('" 200 ') + 1))
     last_fields = {
         "protocol": F.left("_rest", F.position("_status", "_rest") - 1),
         "response_code": F.substring("_status", len('" ') + 1, 3).cast("int"),
         "content_size": F.when(matches(size, r"\d{1,18}"), size.try_cast("bigint")),
+        "raw_line": F.when(F.col("_status").isNull(), F.col("raw_line")),
     }
-    requests = _cut_into_fields(lines).where(F.col("_status").isNotNull())
-    others = lines.drop("raw_line").columns
-    return requests.withColumns(last_fields).select(*others, *REQUEST_FIELDS)
+    return _cut_into_fields(lines).withColumns(last_fields).select(*lines.columns, *REQUEST_FIELDS)
+
+
+def requests_of(parsed: DataFrame) -> DataFrame:
+    """The requests among the result of :func:`parse_lines`."""
+    return parsed.where(F.col("response_code").isNotNull()).drop("raw_line")
 
 
-def unparsable_lines(lines: DataFrame) -> DataFrame:
-    """The lines that :func:`parse_requests` drops, null ones included."""
-    return _cut_into_fields(lines).where(F.col("_status").isNull()).select(*lines.columns)
+def unparsable_of(parsed: DataFrame) -> DataFrame:
+    """The other lines among the result of :func:`parse_lines`, as they came."""
+    return parsed.where(F.col("response_code").isNull()).drop(*REQUEST_FIELDS)
+
+
+def parse_requests(lines: DataFrame) -> DataFrame:
+    """Replace ``raw_line`` by the nine fields of its request, dropping lines that are none."""
+    return requests_of(parse_lines(lines))

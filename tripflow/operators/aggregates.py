@@ -20,13 +20,6 @@ def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*sums).select(*rows.columns)
 
 
-def dominant_values(rows: DataFrame, value: Column, share: float) -> list:
-    """The non-null values that each have at least a share of the rows: ``1 / share`` at most."""
-    counts = count_by(rows, [value.alias("value")], "rows")
-    dominant = counts.where(F.col("rows") >= share * counts.agg(F.sum("rows")).scalar())
-    return [row.value for row in dominant.dropna().collect()]
-
-
 def word_frequencies(lines: DataFrame, column: str) -> DataFrame:
     """Normalised words with their ``occurrences``, most frequent first."""
     words = lines.select(F.explode(normalized_words(F.col(column))).alias("word"))

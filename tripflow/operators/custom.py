@@ -1,13 +1,15 @@
 """Running the caller's own Python code on Arrow batches."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 BUFFERED_ROWS = 200_000
@@ -15,6 +17,9 @@ BUFFERED_ROWS = 200_000
 BatchModel = Callable[[pd.DataFrame], Sequence[float]]
 """Maps a batch of feature rows to one prediction for each."""
 
+RowFunction = Callable[[dict], Iterable[tuple] | None]
+"""Maps one row, as a dict, to any number of rows."""
+
 CombiningRule = Callable[[pa.Table, pa.Table], Mapping[str, pa.Array]]
 """Merges row i of one table with row i of another. It must be associative and commutative."""
 
@@ -36,12 +41,28 @@ def score_batches(
     return rows.withColumn(name, predict(F.struct(*features)))
 
 
-def flat_map(rows: DataFrame, expand: Callable[[Column], Column], name: str) -> DataFrame:
-    """Repeat each row for every element that ``expand`` derives from it, as column ``name``.
+def flat_map(
+    rows: DataFrame, expand: RowFunction, schema: str, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Replace each row of a table or stream by the rows of ``schema`` that ``expand`` makes of it.
 
-    ``expand`` gets the whole row as a struct and gives an array; it may be an expression or a UDF.
+    The columns in ``carry`` bypass the function and are put in front of all that it returns. Its
+    rows are sent on in batches of bounded size, even if one input row yields billions.
     """
-    return rows.withColumn(name, F.explode(expand(F.struct(*rows.columns))))
+    carry, made = list(carry), StructType.fromDDL(schema)
+    made_type = pa.struct(to_arrow_schema(made))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = enumerate(batch.drop_columns(carry).to_pylist())
+            outputs = ((number, output) for number, row in inputs for output in expand(row) or ())
+            while chunk := list(islice(outputs, BUFFERED_ROWS)):
+                origins, values = zip(*chunk)
+                carried = batch.select(carry).take(pa.array(origins)).columns
+                columns = [*carried, *pa.array(values, made_type).flatten()]
+                yield pa.record_batch(columns, names=[*carry, *made.names])
+
+    return rows.mapInArrow(apply, StructType([*rows.select(carry).schema, *made]))
 
 
 def add_values(left: pa.Table, right: pa.Table) -> dict[str, pa.Array]:

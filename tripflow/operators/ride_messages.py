@@ -1,8 +1,8 @@
 """Rides as broker messages, in delimited, JSON and Avro form, for tables and streams alike.
 
 A message has a ``topic``, a ``msg_key`` and a ``msg_value``. A received one also has its
-``partition_no``, ``offset_no`` and ``sent_at``. Decoders give one row for every message: what is
-damaged becomes null and never stops a job.
+``partition_no``, ``offset_no`` and ``sent_at``. In decoding, what is damaged becomes null and never
+stops a job.
 """
 
 from collections.abc import Iterable
@@ -177,6 +177,20 @@ def decode_delimited(received: DataFrame, columns: Columns = DELIMITED_RIDE) ->
     return received.withColumns(fields).select(*POSITION, *fields)
 
 
+def decode_yellow_trips(received: DataFrame) -> DataFrame:
+    """The position, ``sent_at`` and yellow columns of the messages of :func:`encode_json_rides`.
+
+    A value that is no complete JSON object is no trip and gives no row.
+    """
+    names = {column: JSON_SPELLINGS.get(column, column) for column in YELLOW.columns}
+    fields = (
+        messages.json_field(F.col("body")[names[column]], kind).alias(column)
+        for column, kind in YELLOW.columns.items()
+    )
+    parsed = with_json_body(received, names.values())
+    return parsed.where(F.col("body").isNotNull()).select(*POSITION, "sent_at", *fields)
+
+
 def decode_json_rides(received: DataFrame, columns: Columns = JSON_RIDE) -> DataFrame:
     """Each message's position, its key as ``key_location``, and the typed fields of its value.
 

@@ -1,5 +1,8 @@
 """Turning lines of text, in column ``body``, into one row per word, tag, keyword or number."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,10 @@ from tripflow.functions.numbers import short_integer
 from tripflow.functions.text import split_on_spaces, strip_punctuation
 
 MAX_NUMBER_DIGITS = 12
+NUMBERED_WORDS = "word_no int, word string"
+
+# Python counts four separator controls as white space, which Unicode does not.
+_NO_WHITE_SPACE = re.compile(r"[\S\x1c-\x1f]+")
 
 
 def words(lines: DataFrame, name: str = "word") -> DataFrame:
@@ -14,6 +21,11 @@ def words(lines: DataFrame, name: str = "word") -> DataFrame:
     return lines.withColumn(name, F.explode(split_on_spaces(F.col("body")))).drop("body")
 
 
+def numbered_words(line: dict) -> Iterable[tuple[int, str]]:
+    """A row function that numbers, from 1, the pieces of a line between Unicode white space."""
+    return enumerate(_NO_WHITE_SPACE.findall(line["body"] or ""), 1)
+
+
 def hashtags(lines: DataFrame) -> DataFrame:
     """The pieces that start with ``#``, in lower case, as ``tag``."""
     pieces = words(lines.where(F.col("body").contains("#")), "tag")

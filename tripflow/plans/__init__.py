@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 Plan = Callable[[SparkSession, str], DataFrame]
 
 
+def _positional_names(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [p.name for p in parameters if p.kind is not p.KEYWORD_ONLY]
+
+
 def all_plans() -> dict[str, Plan]:
     """Every plan in this package, by name."""
     names = (module.name for module in pkgutil.iter_modules(__path__, f"{__name__}."))
@@ -22,6 +27,5 @@ def all_plans() -> dict[str, Plan]:
         name: function
         for module in map(importlib.import_module, names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-        and not name.startswith("_")
+        if _positional_names(function) == ["spark", "data_dir"] and not name.startswith("_")
     }

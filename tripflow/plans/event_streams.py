@@ -6,10 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow import storage
+from tripflow.services import to_ddl
 from tripflow.sources.dataset import Dataset
+from tripflow.sources.record_sink import folder_writer
 from tripflow.streaming.job import Result, StreamJob
 from tripflow.streaming.jobs import interactions, logs, orders
-from tripflow.streaming.replay import drain, drain_windows, replay
+from tripflow.streaming.replay import drain, in_parts, replay, replay_as_hourly_text
 
 
 def _watch_log_files(
@@ -20,7 +23,7 @@ def _watch_log_files(
 ) -> DataFrame:
     """Deliver the log as a collector would write it: JSON lines that carry their arrival time."""
     lines = Dataset(spark, data_dir).table("access_log")
-    return replay(lines, start, "json", deliveries=deliveries)
+    return replay(lines, start, "json", in_parts(deliveries))
 
 
 def access_log_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +51,18 @@ def response_code_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _watch_log_files(spark, data_dir, logs.count_response_codes, deliveries=2)
 
 
+def ship_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the lines of plain hourly log files to a receiver, across a restart, and read them."""
+    receiver = storage.scratch_folder(spark, "receiver")
+
+    def start(job: StreamJob, lines: DataFrame) -> Result:
+        logs.ship_lines(job, lines, partial(folder_writer, spark, receiver))
+        return lambda: spark.read.schema(to_ddl(logs.SHIPPED_LINE)).json(receiver)
+
+    stored = Dataset(spark, data_dir).table("access_log")
+    return replay_as_hourly_text(stored, start, "raw_line", in_parts(2))
+
+
 def watched_ip_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match log lines against two address lists that take turns every eight seconds."""
     data = Dataset(spark, data_dir)
@@ -62,7 +77,7 @@ def _interaction_files(data: Dataset) -> DataFrame:
 def mention_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the mentioned users from a stream of CSV files to Parquet, across a restart."""
     actions = _interaction_files(Dataset(spark, data_dir))
-    return replay(actions, interactions.collect_mention_targets, "csv", deliveries=2)
+    return replay(actions, interactions.collect_mention_targets, "csv", in_parts(2))
 
 
 def watched_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +91,7 @@ def watched_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def sent_received_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each user's actions of the last 4 seconds with those aimed at them in the last 20."""
     path = Dataset(spark, data_dir).path("interactions")
-    return drain_windows(spark, interactions.compare_sent_and_received, path, "event_time")
+    return drain(spark, interactions.compare_sent_and_received, path)
 
 
 def contacts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ ACCESS_LOG_MONITOR = f"""
 
 TRAFFIC_BY_IP = f"""
     SELECT time_bucket(INTERVAL 2 SECOND, received_at) AS batch_start, ip,
-        count(*) AS requests, try_cast(sum(content_size) AS bigint) AS total_bytes
+        count(*) AS requests, sum(content_size)::decimal(38,0) AS total_bytes
     FROM ({PARSE_ACCESS_LOGS}) GROUP BY ALL
 """
 
@@ -36,6 +36,12 @@ RESPONSE_CODE_TOTALS = f"""
     SELECT response_code, count(*) AS requests FROM ({PARSE_ACCESS_LOGS}) GROUP BY ALL
 """
 
+SHIP_LOG_LINES = r"""
+    SELECT date_trunc('hour', received_at) AS log_hour,
+        unnest(regexp_split_to_array(raw_line || chr(10), '\r\n|\r|\n')[:-2]) AS line
+    FROM access_log
+"""
+
 WATCHED_IP_HITS = """
     SELECT * FROM (
         SELECT received_at, split_part(raw_line, ' ', 1) AS ip,

@@ -1,25 +1,24 @@
 """The streaming jobs over ride messages and trips, run on stored history."""
 
 from collections.abc import Callable
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import storage
-from tripflow.functions.messages import as_text
 from tripflow.ml.tips import train_tip_model
-from tripflow.operators.aggregates import dominant_values
+from tripflow.sources.catalog import scratch_namespace
 from tripflow.sources.dataset import Dataset
 from tripflow.streaming.brokers import Broker, FolderBroker
 from tripflow.streaming.job import Result, StreamJob
-from tripflow.streaming.jobs import rides, trips
-from tripflow.streaming.replay import drain, replay
+from tripflow.streaming.jobs import ingestion, rides, trips
+from tripflow.streaming.replay import drain, in_parts, in_time_spans, replay
 from tripflow.streaming.sources import stream_table
 
 MESSAGES = "ride_messages"
-HOT_ZONE_SHARE = 0.15
+# The span of message time that a replay delivers as one batch. Shorten it for a busy topic.
+BATCH_SECONDS = 365 * 86_400
 DISTINCT_VENDORS_QUERY = """
     SELECT count(*) AS rides, count(DISTINCT vendor_id) AS distinct_vendors FROM rides
 """
@@ -114,10 +113,13 @@ def running_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _consume(spark, data_dir, "rides_brief", rides.count_vendors)
 
 
-def vendor_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_minute_counts(
+    spark: SparkSession, data_dir: str, *, batch_seconds: int = BATCH_SECONDS
+) -> DataFrame:
     """Count rides per vendor and minute of message time, letting old minutes expire."""
     stored = _on(Dataset(spark, data_dir).table(MESSAGES), "rides_brief")
-    return replay(stored, rides.count_vendors_per_minute, order_by="sent_at", deliveries=2)
+    cut = in_time_spans("sent_at", batch_seconds)
+    return replay(stored, rides.count_vendors_per_minute, cut=cut)
 
 
 def running_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,17 +127,50 @@ def running_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _consume_and_publish(spark, data_dir, "rides", rides.count_location_keys)
 
 
-def dropoff_pickup_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropoff_pickup_join(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lanes: int = rides.HANDOVER.lanes,
+    batch_seconds: int = BATCH_SECONDS,
+) -> DataFrame:
     """Join two streams to find pickups close in time to a dropoff in the same zone."""
     stored = _on(Dataset(spark, data_dir).table(MESSAGES), "rides", "rides_location")
-    hot_zones = dominant_values(stored, as_text(F.col("msg_key")), HOT_ZONE_SHARE)
-    rule = replace(rides.HANDOVER, hot_keys=hot_zones)
 
     def start(job: StreamJob, received: DataFrame) -> Result:
         dropoffs, pickups = _on(received, "rides"), _on(received, "rides_location")
-        return rides.publish_handovers(job, dropoffs, pickups, _broker(job), rule=rule)
+        return rides.publish_handovers(job, dropoffs, pickups, _broker(job), lanes=lanes)
+
+    return replay(stored, start, cut=in_time_spans("sent_at", batch_seconds))
+
+
+def zone_supply_and_demand(spark: SparkSession, data_dir: str, *, how: str = "outer") -> DataFrame:
+    """Compare each zone's dropoffs of the last 20 seconds with its pickups of the last 60."""
+
+    def start(job: StreamJob, received: DataFrame) -> Result:
+        dropoffs, pickups = _on(received, "rides"), _on(received, "rides_location")
+        return rides.compare_supply_and_demand(job, dropoffs, pickups, how=how)
+
+    return drain(spark, start, Dataset(spark, data_dir).path(MESSAGES))
+
 
-    return replay(stored, start, order_by="sent_at", deliveries=2)
+def ride_stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the JSON rides into a monthly lake, across a restart, and read its table."""
+    start = partial(
+        ingestion.ingest_rides,
+        lake_folder=storage.scratch_folder(spark, "ride_lake"),
+        table=f"{scratch_namespace(spark, 'streamed')}.yellow_rides",
+    )
+    return replay(_on(Dataset(spark, data_dir).table(MESSAGES), "rides"), start, cut=in_parts(2))
+
+
+def console_ride_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print new rides and all counts per vendor every five seconds; return the last counts."""
+    received = _on(stream_table(spark, Dataset(spark, data_dir).path(MESSAGES)), "rides_csv")
+    with StreamJob(spark, storage.scratch_folder(spark, "stream"), interval="5 seconds") as job:
+        counts = rides.watch_rides(job, received)
+        job.catch_up()
+    return counts()
 
 
 def merged_stream_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """What the ride streams hold once they have ended, in DuckDB SQL."""
 
-from tripflow.operators.ride_messages import DELIMITED_RIDE, JSON_RIDE
+from tripflow.operators.ride_messages import DELIMITED_RIDE, JSON_RIDE, JSON_SPELLINGS
 from tripflow.plans.shared_sql import TAXI_TRIPS, in_windows, strict_time, typed
+from tripflow.services import YELLOW
 
 
 def _messages(topic: str) -> str:
@@ -102,6 +103,38 @@ DROPOFF_PICKUP_JOIN = f"""
         AND abs(epoch(pickup_time) - epoch(last_dropoff_time)) < 660
 """
 
+
+def _recent_per_zone(topic: str, field: str, seconds: int, name: str) -> str:
+    located = f"""(
+        SELECT sent_at, try_cast(body ->> '{field}' AS bigint) AS locationid
+        FROM {_messages(topic)} WHERE json_type(body, '{field}') IN ('UBIGINT', 'BIGINT')
+    )"""
+    return f"""(
+        SELECT window_end, locationid, count(*) AS {name}
+        FROM {in_windows(located, "sent_at", seconds, 1)} WHERE locationid IS NOT NULL GROUP BY ALL
+    )"""
+
+
+ZONE_SUPPLY_AND_DEMAND = f"""
+    FROM {_recent_per_zone("rides", "DOLocationID", 20, "dropoffs")}
+    FULL JOIN {_recent_per_zone("rides_location", "PULocationID", 60, "pickups")}
+    USING (window_end, locationid)
+"""
+
+_YELLOW_FIELDS = ", ".join(
+    typed(f"(body ->> '{JSON_SPELLINGS.get(name, name)}')", kind) + f" AS {name}"
+    for name, kind in YELLOW.columns.items()
+)
+
+RIDE_STREAM_TO_LAKE = f"""
+    SELECT partition_no, offset_no, {_YELLOW_FIELDS}, strftime(sent_at, '%Y-%m') AS file_month
+    FROM {_messages("rides")} WHERE body IS NOT NULL
+"""
+
+CONSOLE_RIDE_VIEW = f"""
+    SELECT vendor_id, count(*) AS rides FROM ({DECODE_DELIMITED_RIDES}) GROUP BY vendor_id
+"""
+
 MERGED_STREAM_ZONE_COUNTS = f"""
     SELECT file_month, locationid, count(*) FILTER (service = 'green') AS green_rows,
         count(*) FILTER (service = 'yellow') AS yellow_rows

@@ -1,18 +1,14 @@
 """Word counts, rankings and number summaries over the stored text feed."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import storage
 from tripflow.operators import aggregates
 from tripflow.sources.dataset import Dataset
 from tripflow.streaming.jobs import text
-from tripflow.streaming.replay import drain, drain_windows, replay
+from tripflow.streaming.replay import drain, in_parts, in_time_spans, replay
 
 LINES = "text_lines"
-# Lines are delivered in order of arrival, so a ranking may forget a span soon after it ends.
-ARRIVAL_LATENESS = 60
 
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +25,20 @@ def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def windowed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count words in overlapping windows of arrival time, keeping every window."""
-    path = Dataset(spark, data_dir).path(LINES)
-    return drain_windows(spark, text.count_words_in_windows, path, "received_at")
+    return drain(spark, text.count_words_in_windows, Dataset(spark, data_dir).path(LINES))
 
 
-def punctual_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def punctual_word_counts(
+    spark: SparkSession, data_dir: str, *, batch_seconds: int = 4 * 3600
+) -> DataFrame:
     """Count words in windows of posting time that close after five seconds of lateness."""
-    lines = Dataset(spark, data_dir).table(LINES)
-    return replay(lines, text.count_punctual_words, order_by="received_at", deliveries=2)
+    cut = in_time_spans("received_at", batch_seconds)
+    return replay(Dataset(spark, data_dir).table(LINES), text.count_punctual_words, cut=cut)
+
+
+def expand_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each line of the stream into its numbered words, with a function from row to rows."""
+    return drain(spark, text.expand_lines, Dataset(spark, data_dir).path(LINES))
 
 
 def windowed_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,15 +48,13 @@ def windowed_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten most used hashtags of the last 20 seconds, every 10 seconds."""
-    path = Dataset(spark, data_dir).path(LINES)
-    return drain_windows(spark, text.rank_hashtags, path, "received_at")
+    return drain(spark, text.rank_hashtags, Dataset(spark, data_dir).path(LINES))
 
 
 def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 250 most frequent keywords of every second, from a folder of JSON lines."""
     lines = Dataset(spark, data_dir).table(LINES).select("received_at", "body")
-    start = partial(text.rank_keywords, lateness=ARRIVAL_LATENESS)
-    return replay(lines, start, "json", order_by="received_at")
+    return replay(lines, text.rank_keywords, "json")
 
 
 def blocklist_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def blocklist_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def remainder_counts_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count number lines per remainder of ten in custom state, across a stop and restart."""
     lines = Dataset(spark, data_dir).table(LINES).select("body")
-    return replay(lines, text.count_remainders, deliveries=2)
+    return replay(lines, text.count_remainders, cut=in_parts(2))
 
 
 def batch_number_summary(spark: SparkSession, data_dir: str) -> DataFrame:

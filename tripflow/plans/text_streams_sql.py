@@ -24,6 +24,11 @@ WINDOWED_WORD_COUNTS = f"""
     FROM {in_windows(_WORDS, "received_at", 50, 30)} GROUP BY ALL
 """
 
+EXPAND_TEXT_LINES = r"""
+    SELECT received_at, generate_subscripts(words, 1) AS word_no, unnest(words) AS word
+    FROM (SELECT *, regexp_extract_all(body, '[^\pZ\t-\r\x85]+') AS words FROM text_lines)
+"""
+
 WINDOWED_WORDS = f"""
     SELECT window_start, window_end, received_at, word
     FROM {in_windows(_WORDS, "received_at", 30, 10)}

@@ -39,14 +39,15 @@ def send_records(rows: DataFrame, writer: Writer, records_per_call: int = 500) -
     sent.write.format("noop").mode("append").save()
 
 
-def folder_writer(spark: SparkSession, folder: str) -> Writer:
+def folder_writer(spark: SparkSession, folder: str, batch_id: int | None = None) -> Writer:
     """A writer for one :func:`send_records` call that puts JSON lines files into a folder.
 
     A file appears only once it is complete, and a retried task replaces its own earlier file.
+    So does a repeated batch of a stream, if its ``batch_id`` is given.
     """
     location = storage.absolute_path(spark, storage.make_folder(spark, folder))
     uri = location.removeprefix("file:").replace("s3a://", "s3://", 1)
-    delivery = uuid.uuid4().hex[:12]
+    delivery = uuid.uuid4().hex[:12] if batch_id is None else f"batch-{batch_id:010d}"
 
     @contextmanager
     def connect() -> Iterator[Send]:

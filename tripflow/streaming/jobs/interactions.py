@@ -9,7 +9,7 @@ from tripflow.operators.joins import lookup_join
 from tripflow.services import TIME
 from tripflow.streaming import sinks
 from tripflow.streaming.job import Result, StreamJob
-from tripflow.streaming.joins import join_window_counts
+from tripflow.streaming.joins import WindowJoin
 from tripflow.streaming.windows import BOUNDS, Windows, with_lateness
 
 # The columns of the headerless interaction files.
@@ -53,15 +53,11 @@ def compare_sent_and_received(
     sent_seconds: int = 4,
     received_seconds: int = 20,
     how: str = "inner",
-    lateness: int | None = None,
 ) -> Result:
     """For every second, each user's latest actions beside the latest actions aimed at them."""
-    sides = {
-        "sent": (actions.withColumnRenamed("usera", "user_id"), sent_seconds),
-        "received": (actions.withColumnRenamed("userb", "user_id"), received_seconds),
-    }
-    joined = join_window_counts(sides, "user_id", "event_time", how, lateness)
-    return sinks.keep_current(job, "sent_and_received", joined, ["window_end", "user_id"])
+    seconds = {"sent": sent_seconds, "received": received_seconds}
+    sides = (actions.withColumnRenamed(user, "user_id") for user in ("usera", "userb"))
+    return WindowJoin("user_id", "event_time", seconds, how).start(job, "sent_received", *sides)
 
 
 def list_contacts(job: StreamJob, actions: DataFrame, seconds: int = 60) -> Result:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import wide_sum
 from tripflow.functions.times import epoch_seconds, floor_time
-from tripflow.operators.access_logs import parse_requests, unparsable_lines
+from tripflow.operators.access_logs import parse_lines, parse_requests, requests_of, unparsable_of
 from tripflow.operators.aggregates import count_by, sum_by
 from tripflow.operators.joins import lookup_join
-from tripflow.session import map_concurrently
+from tripflow.services import TIME
+from tripflow.session import cached, map_concurrently
+from tripflow.sources.record_sink import Writer
 from tripflow.streaming import sinks
 from tripflow.streaming.batch_folders import BatchFolders, Transform, unchanged
 from tripflow.streaming.job import Result, StreamJob
@@ -23,17 +25,15 @@ log = logging.getLogger(__name__)
 
 REQUEST_WINDOWS = Windows("received_at", seconds=6, every=4)
 TRAFFIC_SECONDS = 2
+SHIPPED_LINE = {"log_hour": TIME, "line": "string"}
 
 
-def _tally(lines: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
+def _tally(requests: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
     """Requests and bytes per key and span of arrival time. Absurd sizes cannot overflow it."""
-    return (
-        parse_requests(lines)
-        .groupBy(floor_time(F.col("received_at"), seconds).alias("received_at"), *keys)
-        .agg(
-            F.count("*").alias("requests"),
-            wide_sum(F.col("content_size")).cast("decimal(38,0)").alias("total_bytes"),
-        )
+    span = floor_time(F.col("received_at"), seconds).alias("received_at")
+    return requests.groupBy(span, *keys).agg(
+        F.count("*").alias("requests"),
+        wide_sum(F.col("content_size")).cast("decimal(38,0)").alias("total_bytes"),
     )
 
 
@@ -47,13 +47,11 @@ def _traffic(tallies: DataFrame, seconds: int) -> DataFrame:
 
 
 def _final_traffic(traffic: DataFrame) -> DataFrame:
-    """The traffic report's columns. A total beyond 64 bits is null."""
-    named = traffic.withColumnRenamed("received_at", "batch_start")
-    return named.withColumn("total_bytes", F.col("total_bytes").try_cast("bigint"))
+    return traffic.withColumnRenamed("received_at", "batch_start")
 
 
-def _store_unparsable(folders: BatchFolders, batch: DataFrame, batch_id: int) -> None:
-    folders.write(unparsable_lines(batch), batch_id)
+def _store_unparsable(folders: BatchFolders, parsed: DataFrame, batch_id: int) -> None:
+    folders.write(unparsable_of(parsed), batch_id)
     if count := folders.read_batch(batch_id).count():
         log.warning("batch %d has %d unparsable lines, kept in %s", batch_id, count, folders.path)
 
@@ -63,25 +61,32 @@ def collect_requests(job: StreamJob, lines: DataFrame, transform: Transform = un
 
     Lines that are no request are counted in the log and kept in the job's ``unparsable`` folder.
     """
-
-    def parsed(batch: DataFrame) -> DataFrame:
-        return transform(parse_requests(batch))
-
-    requests = BatchFolders.of(job, "requests", lines, parsed)
+    requests = BatchFolders.of(job, "requests", parse_requests(lines), transform)
     unparsable = BatchFolders.of(job, "unparsable", lines)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        requests.write(parsed(batch), batch_id)
-        _store_unparsable(unparsable, batch, batch_id)
+        with cached(batch) as parsed:
+            requests.write(transform(requests_of(parsed)), batch_id)
+            _store_unparsable(unparsable, parsed, batch_id)
 
-    job.start("requests", lines.writeStream.foreachBatch(store))
+    job.start("requests", parse_lines(lines).writeStream.foreachBatch(store))
     return requests.read_all
 
 
+def ship_lines(job: StreamJob, lines: DataFrame, writer_for: Callable[[int], Writer]) -> None:
+    """Send every line as it is, with the hour of its arrival, as a record of ``SHIPPED_LINE``.
+
+    ``writer_for`` makes the writer for a batch from its id, which is the same if it is repeated.
+    """
+    records = lines.select(floor_time(F.col("received_at"), 3600), "raw_line").toDF(*SHIPPED_LINE)
+    sinks.send_batches(job, "shipped", records, writer_for)
+
+
 def measure_traffic(job: StreamJob, lines: DataFrame, seconds: int = TRAFFIC_SECONDS) -> Result:
     """Requests and bytes per address for each span of arrival time. It keeps no state."""
     tally = partial(_tally, keys=["ip"], seconds=seconds)
-    stored = sinks.store_batches(job, "traffic", lines, tally, _add_up)
+    requests = parse_requests(lines).select("received_at", "ip", "content_size")
+    stored = sinks.store_batches(job, "traffic", requests, tally, _add_up)
     return lambda: _final_traffic(stored())
 
 
@@ -119,7 +124,7 @@ def monitor(
     windows: Windows = REQUEST_WINDOWS,
     traffic_seconds: int = TRAFFIC_SECONDS,
 ) -> Monitor:
-    """The whole log job, as one query that tallies each batch once for all of its reports.
+    """The whole log job, as one query that parses each batch once for all of its reports.
 
     For each batch of files it saves the requests per address and window as text, the requests
     per window, the traffic per address, the running totals per response code and the unparsable
@@ -127,8 +132,9 @@ def monitor(
     """
 
     def tally(batch: DataFrame) -> DataFrame:
-        return _tally(batch, ["ip", "response_code"], seconds=1)
+        return _tally(requests_of(batch), ["ip", "response_code"], seconds=1)
 
+    needed = parse_lines(lines).select(*lines.columns, "ip", "response_code", "content_size")
     reports: dict[str, Transform] = {
         "window_counts": lambda t: windows.aggregate(t, ["ip"], requests=F.sum("requests")),
         "window_totals": lambda t: windows.aggregate(t, [], requests=F.sum("requests")),
@@ -136,7 +142,7 @@ def monitor(
     }
     folders = {
         name: BatchFolders.of(
-            job, name, tally(lines), report, merge=_add_up, as_text=name == "window_counts"
+            job, name, tally(needed), report, merge=_add_up, as_text=name == "window_counts"
         )
         for name, report in reports.items()
     }
@@ -147,16 +153,13 @@ def monitor(
         def store_report(name: str) -> None:
             folders[name].write(reports[name](tallies), batch_id)
 
-        _store_unparsable(unparsable, batch, batch_id)
-        tallies = tally(batch).persist()
-        try:
+        with cached(batch) as parsed, cached(tally(parsed)) as tallies:
+            _store_unparsable(unparsable, parsed, batch_id)
             new_codes = tallies.select("response_code", "requests")
             codes.advance(batch_id, lambda old: sum_by(new_codes.union(old), ["response_code"]))
             map_concurrently(job.spark, store_report, reports)
-        finally:
-            tallies.unpersist()
 
-    job.start("monitor", lines.writeStream.foreachBatch(store))
+    job.start("monitor", needed.writeStream.foreachBatch(store))
     return Monitor(
         window_counts=folders["window_counts"].read_all,
         window_totals=folders["window_totals"].read_all,

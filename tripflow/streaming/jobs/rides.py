@@ -1,5 +1,7 @@
 """Jobs over streams of ride messages."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tripflow.operators.unions import union_all
 from tripflow.services import TIME, YELLOW, Columns
 from tripflow.streaming.brokers import Broker
 from tripflow.streaming.job import Result, StreamJob
-from tripflow.streaming.joins import IntervalJoin
+from tripflow.streaming.joins import IntervalJoin, WindowJoin
 from tripflow.streaming.sinks import append_rows, keep_current, show_batches
 from tripflow.streaming.windows import BOUNDS, Windows, with_lateness
 
@@ -59,6 +61,18 @@ def collect_delimited_rides(
     return job.expose("rides", append_rows(job, "rides", rides))
 
 
+def watch_rides(job: StreamJob, received: DataFrame, shown_rides: int | None = 20) -> Result:
+    """Print each batch's new delimited rides, or the first of them, and all counts per vendor.
+
+    The counts are also stored, and are the result.
+    """
+    rides = ride_messages.decode_delimited(received)
+    totals = count_by(rides, ["vendor_id"], "rides")
+    show_batches(job, "rides", rides, limit=shown_rides)
+    show_batches(job, "vendor_counts", totals, "complete", limit=None)
+    return keep_current(job, "vendor_counts", totals, ["vendor_id"])
+
+
 def collect_json_rides(
     job: StreamJob, received: DataFrame, columns: Columns = ride_messages.JSON_RIDE
 ) -> Result:
@@ -208,9 +222,13 @@ def publish_handovers(
     pickups: DataFrame,
     broker: Broker,
     topic: str = "handovers",
-    rule: IntervalJoin = HANDOVER,
+    lanes: int = HANDOVER.lanes,
 ) -> Result:
-    """Publish the pairs of :func:`find_handovers` as JSON messages keyed by location."""
+    """Publish the pairs of :func:`find_handovers` as JSON messages keyed by location.
+
+    A burst in one zone is shared by up to ``lanes`` squared tasks.
+    """
+    rule = replace(HANDOVER, lanes=lanes)
     value = messages.encode_json(
         {n: format_time(F.col(n)) if t == TIME else F.col(n) for n, t in HANDOVER_FIELDS.items()}
     )
@@ -219,3 +237,26 @@ def publish_handovers(
     broker.publish_stream(job, "handovers", matches)
     fields = [_body_field(name, kind).alias(name) for name, kind in HANDOVER_FIELDS.items()]
     return lambda: with_json_body(broker.read(topic), HANDOVER_FIELDS).select(fields)
+
+
+def compare_supply_and_demand(
+    job: StreamJob,
+    rides: DataFrame,
+    pickups: DataFrame,
+    dropoff_seconds: int = 20,
+    pickup_seconds: int = 60,
+    how: str = "outer",
+) -> Result:
+    """For every second, each zone's latest dropoffs beside its latest pickups, by ``sent_at``.
+
+    ``how`` keeps the zones that only the rides (``left``), only the pickups (``right``) or only
+    either (``outer``) mention, or none of those (``inner``).
+    """
+
+    def located(received: DataFrame, field: str) -> DataFrame:
+        zone = messages.json_text(F.col("body")[field], "integer").try_cast("bigint")
+        return with_json_body(received, [field]).select(zone.alias("locationid"), "sent_at")
+
+    seconds = {"dropoffs": dropoff_seconds, "pickups": pickup_seconds}
+    sides = located(rides, "DOLocationID"), located(pickups, "PULocationID")
+    return WindowJoin("locationid", "sent_at", seconds, how).start(job, "zone_tallies", *sides)

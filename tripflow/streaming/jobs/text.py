@@ -1,7 +1,7 @@
 """Jobs over streams of text lines: ``body``, with the time ``received_at``."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,9 @@ from tripflow.functions.numbers import remainder_of_ten
 from tripflow.functions.times import floor_time
 from tripflow.operators import words
 from tripflow.operators.aggregates import count_by, sum_by
+from tripflow.operators.custom import CombiningRule, RowFunction, add_values, flat_map
+from tripflow.operators.ranking import top_k_per_group
+from tripflow.session import cached
 from tripflow.streaming import sinks
 from tripflow.streaming.batch_folders import BatchFolders
 from tripflow.streaming.job import Result, StreamJob
@@ -34,15 +37,12 @@ def count_words(job: StreamJob, lines: DataFrame) -> Result:
 
 
 def count_words_in_windows(
-    job: StreamJob,
-    lines: DataFrame,
-    windows: Windows = ARRIVAL_WINDOWS,
-    lateness: int | None = None,
+    job: StreamJob, lines: DataFrame, windows: Windows = ARRIVAL_WINDOWS
 ) -> Result:
-    """Keep the word counts of every window current, open windows included."""
-    pieces = words.words(with_lateness(lines, windows.time, lateness))
-    counts = windows.count(pieces, ["word"], "occurrences")
-    return sinks.keep_current(job, "window_word_counts", counts, [*BOUNDS, "word"])
+    """Count the words of every window, open ones included, however late their lines come."""
+    count = partial(windows.count, keys=["word"], name="occurrences")
+    pieces = words.words(lines.select(windows.time, "body"))
+    return sinks.store_counts(job, "window_word_counts", pieces, count)
 
 
 def count_punctual_words(
@@ -64,37 +64,49 @@ def collect_window_contents(
     return sinks.append_rows(job, "window_contents", words.words(in_windows))
 
 
-def rank_hashtags(
+def expand_lines(
     job: StreamJob,
     lines: DataFrame,
-    k: int = 10,
-    windows: Windows = HASHTAG_WINDOWS,
-    lateness: int | None = None,
+    expand: RowFunction = words.numbered_words,
+    schema: str = words.NUMBERED_WORDS,
+) -> Result:
+    """Append the rows that a function makes of each line, behind the line's ``received_at``."""
+    rows = flat_map(lines.select("received_at", "body"), expand, schema, carry=["received_at"])
+    return sinks.append_rows(job, "expanded", rows)
+
+
+def _ranked(counts: DataFrame, groups: Sequence[str], item: str, k: int) -> DataFrame:
+    """Each group's ``k`` items with the most ``occurrences``, ties going to the lesser item."""
+    best = top_k_per_group(counts, groups, k, [F.desc("occurrences"), F.asc(item)])
+    return best.select(*groups, "place", item, "occurrences")
+
+
+def rank_hashtags(
+    job: StreamJob, lines: DataFrame, k: int = 10, windows: Windows = HASHTAG_WINDOWS
 ) -> Result:
     """Rank each window's ``k`` most used hashtags.
 
     The job's SQL table ``top_hashtags`` has all windows, and ``latest_hashtags`` the newest.
     """
-    tags = with_lateness(words.hashtags(lines), windows.time, lateness)
-    counts = windows.count(tags, ["tag"], "occurrences")
-    ranking = sinks.keep_ranking(job, "top_hashtags", counts, BOUNDS, "tag", k)
+    count = partial(windows.count, keys=["tag"], name="occurrences")
+    tags = words.hashtags(lines.select(windows.time, "body"))
+    counts = sinks.store_counts(job, "hashtag_counts", tags, count)
 
     def latest() -> DataFrame:
-        ranked = ranking()
-        return ranked.where(F.col("window_start") == ranked.agg(F.max("window_start")).scalar())
+        stored = counts()
+        newest = F.col("window_start") == stored.agg(F.max("window_start")).scalar()
+        return _ranked(stored.where(newest), BOUNDS, "tag", k)
 
     job.expose("latest_hashtags", latest)
-    return job.expose("top_hashtags", ranking)
+    return job.expose("top_hashtags", lambda: _ranked(counts(), BOUNDS, "tag", k))
 
 
-def rank_keywords(
-    job: StreamJob, lines: DataFrame, k: int = 250, seconds: int = 1, lateness: int | None = None
-) -> Result:
+def rank_keywords(job: StreamJob, lines: DataFrame, k: int = 250, seconds: int = 1) -> Result:
     """Rank the ``k`` most frequent keywords of every span of arrival time."""
-    keywords = words.keywords(with_lateness(lines, "received_at", lateness))
-    counts = Windows("received_at", seconds).count(keywords, ["keyword"], "occurrences")
-    counts = counts.drop("window_end").withColumnRenamed("window_start", "batch_start")
-    return sinks.keep_ranking(job, "top_keywords", counts, ["batch_start"], "keyword", k)
+    spans = lines.select(floor_time(F.col("received_at"), seconds).alias("batch_start"), "body")
+    count = partial(count_by, keys=["batch_start", "keyword"], name="occurrences")
+    counts = sinks.store_counts(job, "keyword_counts", words.keywords(spans), count)
+    return lambda: _ranked(counts(), ["batch_start"], "keyword", k)
 
 
 def count_unblocked_words(
@@ -117,13 +129,10 @@ def count_unblocked_words(
     total = F.coalesce(F.sum("occurrences"), F.lit(0)).alias("occurrences")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        counted = count(batch).persist()
-        try:
+        with cached(count(batch)) as counted:
             counts.write(counted, batch_id)
             dropped = counted.where(F.col("word").isNull()).select("occurrences")
             so_far = totals.advance(batch_id, lambda earlier: dropped.union(earlier).agg(total))
-        finally:
-            counted.unpersist()
         log.info("dropped %d blocked words up to batch %d", so_far.first()[0], batch_id)
 
     job.start("word_counts", lines.writeStream.foreachBatch(store))
@@ -131,15 +140,23 @@ def count_unblocked_words(
     return counts.read_all
 
 
-def count_remainders(job: StreamJob, lines: DataFrame, rule: UpdateRule = running_sum) -> Result:
+def count_remainders(
+    job: StreamJob,
+    lines: DataFrame,
+    rule: UpdateRule = running_sum,
+    combine: CombiningRule | None = None,
+) -> Result:
     """Fold the lines that are integers into one state per remainder of ten.
 
-    The rule receives counts of a remainder's new lines. Its state survives restarts.
+    Every line has the value 1. The rule receives a remainder's new values as ``combine`` has
+    merged them, so a rule of the caller's must come with its own. The state survives restarts.
     """
+    if combine is None and rule is not running_sum:
+        raise ValueError("an update rule needs the combining rule that goes with it")
     keyed = lines.select(
         remainder_of_ten(F.col("body")).alias("remainder"), F.lit(1).cast("bigint").alias("value")
-    )
-    changes = update_state_by_key(keyed.dropna(), ["remainder"], rule, "bigint")
+    ).dropna()
+    changes = update_state_by_key(keyed, ["remainder"], rule, "bigint", combine or add_values)
     state = keep_state(job, "remainders", changes)
     return lambda: state().withColumnRenamed("state", "numbers")
 

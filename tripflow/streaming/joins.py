@@ -1,16 +1,20 @@
 """Joins between two streams. They give the same rows on two tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import epoch_seconds, from_epoch_seconds
+from tripflow.operators.aggregates import sum_by
 from tripflow.operators.unions import union_all
+from tripflow.streaming.job import Result, StreamJob
+from tripflow.streaming.sinks import store_batches
 from tripflow.streaming.windows import with_lateness
 
 WINDOWS_PER_BLOCK = 20
+JOIN_KINDS = ("inner", "left", "right", "outer")
 
 
 def _slots(first: Column, last: Column, size: int) -> Column:
@@ -27,10 +31,10 @@ class IntervalJoin:
     After that and ``message_gap`` they cannot match any more and leave the state.
 
     The join is keyed by a slot of event time as well, so a message is compared only with its
-    neighbours, and a backlog of one key spreads over tasks. For ``hot_keys``, each slot is further
-    split into a grid of ``lanes`` by ``lanes`` cells. A left message goes to one row of the grid
-    and a right one to one column, so every pair meets in exactly one cell. Neither setting may
-    change while a checkpoint is in use.
+    neighbours, and a backlog of one key spreads over tasks. So that a burst within one slot does
+    too, every slot is a grid of ``lanes`` by ``lanes`` cells. A left message goes to one row of
+    the grid and a right one to one column, so every pair meets in exactly one cell, at the price
+    of ``lanes`` copies of each message. No setting may change while a checkpoint is in use.
     """
 
     key: str
@@ -39,31 +43,29 @@ class IntervalJoin:
     event_gap: int
     message_gap: int
     disorder: int
-    hot_keys: Sequence[object] = ()
-    lanes: int = 4
+    lanes: int = 2
+
+    def __post_init__(self) -> None:
+        if self.lanes < 1:
+            raise ValueError("there must be at least one lane")
 
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """The matching pairs, with every column of both sides except ``sent_at``."""
         slot_seconds = 2 * self.event_gap
         left_second, right_second = F.col("_left_second"), F.col("_right_second")
         reach = _slots(left_second - self.event_gap, left_second + self.event_gap, slot_seconds)
-        grid = [[row * self.lanes + n for n in range(self.lanes)] for row in range(self.lanes)]
-        lefts = (
-            self._timed(left, self.left_time, "left")
-            .withColumn("_slot", F.explode(reach))
-            .withColumn("_cell", self._cells(grid))
-        )
+        lefts = self._in_lanes(left, self.left_time, "left").withColumn("_slot", F.explode(reach))
         rights = (
-            self._timed(right, self.right_time, "right")
+            self._in_lanes(right, self.right_time, "right")
             .withColumn("_right_slot", F.floor(right_second / slot_seconds))
-            .withColumn("_right_cell", self._cells([list(column) for column in zip(*grid)]))
             .withColumnRenamed(self.key, "_right_key")
         )
         sent, gap = F.col("_left_sent"), F.expr(f"INTERVAL {self.message_gap} SECONDS")
         conditions = [
             F.col(self.key) == F.col("_right_key"),
             F.col("_slot") == F.col("_right_slot"),
-            F.col("_cell") == F.col("_right_cell"),
+            F.col("_left_lane") == F.col("_right_crossing"),
+            F.col("_left_crossing") == F.col("_right_lane"),
             F.col("_right_sent") >= sent - gap,
             F.col("_right_sent") <= sent + gap,
             F.abs(left_second - right_second) < self.event_gap,
@@ -71,73 +73,88 @@ class IntervalJoin:
         columns = dict.fromkeys(c for c in (*left.columns, *right.columns) if c != "sent_at")
         return lefts.join(rights, conditions).select(*columns)
 
-    def _cells(self, lanes: list[list[int]]) -> Column:
-        own_lane = F.get(F.lit(lanes), F.col("_lane"))
-        is_hot = F.col(self.key).isin(list(self.hot_keys))
-        return F.explode(F.when(is_hot, own_lane).otherwise(F.lit([0])))
-
-    def _timed(self, rows: DataFrame, time: str, side: str) -> DataFrame:
+    def _in_lanes(self, rows: DataFrame, time: str, side: str) -> DataFrame:
+        """Each usable message in a lane of its own side, once for every lane that crosses it."""
         usable = rows.dropna(subset=[self.key, time]).withColumnRenamed("sent_at", f"_{side}_sent")
         spread = F.hash(*usable.columns).cast("bigint") + F.spark_partition_id()
         usable = usable.withColumns(
             {
                 f"_{side}_second": epoch_seconds(F.col(time)),
-                "_lane": F.pmod(spread, F.lit(self.lanes)).cast("int"),
+                f"_{side}_lane": F.pmod(spread, F.lit(self.lanes)).cast("int"),
             }
         )
         # Spark also drops a message that lies exactly on the watermark, hence the extra second.
-        return with_lateness(usable, f"_{side}_sent", self.disorder + 1)
+        timed = with_lateness(usable, f"_{side}_sent", self.disorder + 1)
+        return timed.withColumn(f"_{side}_crossing", F.explode(F.lit(list(range(self.lanes)))))
 
 
-def join_window_counts(
-    sides: Mapping[str, tuple[DataFrame, int]],
-    key: str,
-    time: str,
-    how: str = "inner",
-    lateness: int | None = None,
-) -> DataFrame:
-    """For every whole second ``window_end`` and key, count two sides' rows in the time before it.
+@dataclass(frozen=True)
+class WindowJoin:
+    """For every whole second ``window_end`` and key, two sides' rows in the time before it.
 
-    ``sides`` maps the name of each count to its rows and its window length in seconds. ``how``
-    says which counts must be positive: both (``inner``), the first (``left``), the second
-    (``right``) or either (``outer``).
+    ``seconds`` maps the name of each side's count to the length of its window. ``how`` says which
+    sides must have rows: both (``inner``), the first (``left``), the second (``right``) or either
+    (``outer``). A side without rows is null.
 
-    Instead of copying each row into all of its windows and joining two aggregates, this keeps a
-    single aggregate in which one row counts for a block of twenty consecutive windows. An input
-    row touches a block or two, and state is that much smaller. ``lateness`` releases old blocks.
+    Rows are first tallied per key and second, which is all that a stream has to store. It keeps no
+    state, so rows count however late they come, and a hot key is one row per second.
     """
-    first, second = (F.col(name) > 0 for name in sides)
-    wanted = {"inner": first & second, "left": first, "right": second, "outer": first | second}
-    if how not in wanted:
-        raise ValueError(f"how must be one of {', '.join(wanted)}")
-
-    def spans(name: str) -> DataFrame:
-        rows, length = sides[name]
-        moment = epoch_seconds(F.col(time))
-        return rows.dropna(subset=[key, time]).select(
-            key,
-            F.lit(name).alias("side"),
-            (moment + 1).alias("first_end"),
-            (moment + length).alias("last_end"),
+
+    key: str
+    time: str
+    seconds: Mapping[str, int]
+    how: str = "inner"
+
+    def __post_init__(self) -> None:
+        if self.how not in JOIN_KINDS:
+            raise ValueError(f"how must be one of {', '.join(JOIN_KINDS)}")
+
+    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Join two tables."""
+        return self._windows(self._add_up(self._events(left, right)))
+
+    def start(self, job: StreamJob, name: str, left: DataFrame, right: DataFrame) -> Result:
+        """Join two streams."""
+        tallies = store_batches(job, name, self._events(left, right), self._add_up, self._add_up)
+        return lambda: self._windows(tallies())
+
+    def _events(self, *sides: DataFrame) -> DataFrame:
+        return union_all(
+            rows.dropna(subset=[self.key, self.time]).select(
+                self.key,
+                F.lit(number).alias("side"),
+                epoch_seconds(F.col(self.time)).alias("second"),
+                F.lit(1).alias("rows"),
+            )
+            for number, rows in enumerate(sides)
         )
 
-    blocks = _slots(F.col("first_end"), F.col("last_end"), WINDOWS_PER_BLOCK)
-    touched = (
-        union_all(map(spans, sides))
-        .withColumn("block", F.explode(blocks))
-        .withColumn("block", F.col("block") * WINDOWS_PER_BLOCK)
-        .withColumn("block_start", F.timestamp_seconds("block"))
-    )
-    if lateness is not None:
-        reach = WINDOWS_PER_BLOCK + max(length for _, length in sides.values())
-        touched = touched.withWatermark("block_start", f"{lateness + reach} seconds")
-
-    def counts_at(offset: int) -> Column:
-        in_window = (F.col("block") + offset).between(F.col("first_end"), F.col("last_end"))
-        return F.struct(*(F.count_if(in_window & (F.col("side") == n)).alias(n) for n in sides))
-
-    windows = F.array(*map(counts_at, range(WINDOWS_PER_BLOCK))).alias("windows")
-    counted = touched.groupBy(key, "block_start").agg(windows)
-    end = from_epoch_seconds(F.unix_seconds("block_start") + F.col("pos")).alias("window_end")
-    unpacked = counted.select(key, "block_start", F.posexplode("windows"))
-    return unpacked.select(end, key, "col.*").where(wanted[how])
+    def _add_up(self, tallies: DataFrame) -> DataFrame:
+        return sum_by(tallies, [self.key, "side", "second"])
+
+    def _windows(self, tallies: DataFrame) -> DataFrame:
+        """Count a block of consecutive windows at a time, so a tally is not copied for each."""
+        first = F.col("second") + 1
+        last = F.col("second") + F.get(F.lit(list(self.seconds.values())), F.col("side"))
+        block_start = F.col("block") * WINDOWS_PER_BLOCK
+
+        def counts_at(offset: int) -> Column:
+            inside = (block_start + offset).between(first, last)
+            return F.struct(
+                *(
+                    F.sum(F.when(inside & (F.col("side") == number), F.col("rows"))).alias(name)
+                    for number, name in enumerate(self.seconds)
+                )
+            )
+
+        left, right = (F.col(name).isNotNull() for name in self.seconds)
+        wanted = dict(zip(JOIN_KINDS, (left & right, left, right, left | right)))
+        end = from_epoch_seconds(block_start + F.col("pos")).alias("window_end")
+        return (
+            tallies.withColumn("block", F.explode(_slots(first, last, WINDOWS_PER_BLOCK)))
+            .groupBy(self.key, "block")
+            .agg(F.array(*map(counts_at, range(WINDOWS_PER_BLOCK))).alias("windows"))
+            .select(self.key, "block", F.posexplode("windows"))
+            .select(end, self.key, "col.*")
+            .where(wanted[self.how])
+        )

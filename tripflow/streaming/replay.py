@@ -1,29 +1,25 @@
 """Running a streaming job over stored history, for backfills and for trying a job out."""
 
-import math
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import storage
-from tripflow.functions.times import epoch_seconds, time_literal
-from tripflow.session import estimated_bytes
+from tripflow.functions.times import epoch_seconds
+from tripflow.streaming import sources
 from tripflow.streaming.job import Result, StreamJob
-from tripflow.streaming.sources import FORMAT_OPTIONS, batch_bytes, stream_files, stream_table
 
-BYTES_PER_STATE_PARTITION = 32 << 20
-MAX_STATE_PARTITIONS_PER_CORE = 4
+STATE_PARTITIONS_SETTING = "spark.tripflow.replay.statePartitions"
 
+Start = Callable[[StreamJob, DataFrame], Result]
 
-def _settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
-    """Settings for a run whose input size is known and whose checkpoint is short-lived."""
-    cores = spark.sparkContext.defaultParallelism
-    waves = max(math.ceil(input_bytes / BYTES_PER_STATE_PARTITION / cores), 1)
+
+def _settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for a run whose checkpoint is short-lived."""
+    one_per_core = str(spark.sparkContext.defaultParallelism)
     return {
-        # Streaming state is never re-partitioned, so it is sized from the start.
-        "spark.sql.shuffle.partitions": str(cores * min(waves, MAX_STATE_PARTITIONS_PER_CORE)),
+        "spark.sql.shuffle.partitions": spark.conf.get(STATE_PARTITIONS_SETTING, one_per_core),
         # Counting state rows costs a read for every write, and checksums a second file for each.
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
@@ -35,83 +31,85 @@ def drain(spark: SparkSession, start: Callable[..., Result], *paths: str) -> Dat
 
     Rows come in no set order, so this suits jobs that never drop late input.
     """
-    size = sum(estimated_bytes(spark.read.parquet(path)) for path in paths)
     folder = storage.scratch_folder(spark, "stream")
-    with StreamJob(spark, folder, settings=_settings(spark, size)) as job:
-        result = start(job, *(stream_table(spark, path) for path in paths))
+    with StreamJob(spark, folder, settings=_settings(spark)) as job:
+        result = start(job, *(sources.stream_table(spark, path) for path in paths))
         job.wait()
     return result()
 
 
-def _delivery_number(table: DataFrame, deliveries: int, order_by: str | None) -> Column:
-    if order_by is None:
-        return F.monotonically_increasing_id() % deliveries
-    second = epoch_seconds(F.col(order_by))
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = table.agg(F.percentile_approx(second, shares)).first()[0] if shares else None
-    return F.size(F.filter(F.lit(cuts), lambda cut: cut < second)) if cuts else F.lit(0)
-
-
-def _write_deliveries(
-    table: DataFrame, folder: str, file_format: str, deliveries: int, order_by: str | None
-) -> list[str]:
-    """Write a table as one folder for each delivery that has rows, and list those in order."""
-    numbered = table.withColumn("delivery", _delivery_number(table, deliveries, order_by))
-    if deliveries > 2:
-        # Otherwise every task might write a small file for every delivery.
-        numbered = numbered.hint("rebalance", "delivery")
-    numbered.write.save(folder, file_format, partitionBy="delivery", **FORMAT_OPTIONS[file_format])
-    written = storage.glob(table.sparkSession, f"{storage.escape_glob(folder)}/delivery=*")
-    return sorted((entry.path for entry in written), key=lambda path: int(path.rpartition("=")[2]))
+def in_parts(count: int) -> Column:
+    """Cut a replay into ``count`` deliveries of about equal size, in no set order."""
+    return F.monotonically_increasing_id() % count if count > 1 else F.lit(0)
 
 
-def replay(
-    table: DataFrame,
-    start: Callable[[StreamJob, DataFrame], Result],
-    file_format: str = "parquet",
-    order_by: str | None = None,
-    deliveries: int = 1,
-) -> DataFrame:
-    """Deliver a table as files into a watched folder, run a job on that, and return its result.
+def in_time_spans(time: str, seconds: int) -> Column:
+    """Cut a replay into a delivery per span of a time column, so watermarks move as if live.
 
-    The job is stopped after each delivery and resumed from its checkpoint for the next. With
-    ``order_by``, deliveries are consecutive ranges of that time column, so watermarks move as they
-    did live. A large table is then cut into more of them, and state is released in between.
+    The spans alone decide which rows a watermark finds late, and they bound the size of a batch.
     """
-    spark = table.sparkSession
-    size = estimated_bytes(table)
-    if order_by:
-        deliveries = max(deliveries, math.ceil(size / batch_bytes(spark)))
-    # Rows are in order only between deliveries, so an ordered delivery must be a single batch.
-    options = {"maxBytesPerTrigger": str(2**62)} if order_by else {}
-    if file_format == "csv":
-        options["multiLine"] = "true"
+    return F.coalesce(F.floor(epoch_seconds(F.col(time)) / seconds), F.lit(0))
+
 
+def _deliver(
+    spark: SparkSession,
+    write: Callable[[str], None],
+    watch: Callable[[str], DataFrame],
+    start: Start,
+) -> DataFrame:
+    """Move the ``delivery=N`` folders that ``write`` makes, in turn, to where the job watches."""
     folder = storage.scratch_folder(spark, "replay")
     with storage.temporary_folder(spark, "deliveries") as files:
         inbox = storage.make_folder(spark, f"{files}/inbox")
-        waiting = _write_deliveries(table, f"{files}/waiting", file_format, deliveries, order_by)
+        write(f"{files}/waiting")
+        waiting = storage.glob(spark, f"{storage.escape_glob(files)}/waiting/delivery=*")
+        waiting.sort(key=lambda entry: int(entry.name.removeprefix("delivery=")))
         for number in range(max(len(waiting), 1)):
             if waiting:
-                storage.move(spark, waiting[number], f"{inbox}/{number}")
-            with StreamJob(spark, folder, settings=_settings(spark, size)) as job:
-                stream = stream_files(spark, inbox, file_format, table.schema, **options)
-                result = start(job, stream)
+                storage.move(spark, waiting[number].path, f"{inbox}/{number}")
+            with StreamJob(spark, folder, settings=_settings(spark)) as job:
+                result = start(job, watch(inbox))
                 job.wait()
     return result()
 
 
-def drain_windows(
-    spark: SparkSession, start: Callable[..., Result], path: str, time: str
+def replay(
+    table: DataFrame, start: Start, file_format: str = "parquet", cut: Column | None = None
+) -> DataFrame:
+    """Deliver a table as files into a watched folder, run a job on that, and return its result.
+
+    ``cut`` is :func:`in_parts` or :func:`in_time_spans`. Each delivery is one batch, whatever the
+    cluster's size. The job is stopped after it, and resumed from its checkpoint for the next.
+    """
+    spark = table.sparkSession
+    numbered = table.withColumn("delivery", in_parts(1) if cut is None else cut)
+    options = {"maxBytesPerTrigger": None, "multiLine": file_format == "csv"}
+
+    def write(folder: str) -> None:
+        writer = numbered.write.options(**sources.FORMAT_OPTIONS[file_format])
+        writer.partitionBy("delivery").save(folder, file_format)
+
+    def watch(inbox: str) -> DataFrame:
+        return sources.stream_files(spark, inbox, file_format, table.schema, **options)
+
+    return _deliver(spark, write, watch, start)
+
+
+def replay_as_hourly_text(
+    lines: DataFrame, start: Start, column: str, cut: Column | None = None
 ) -> DataFrame:
-    """Run a job with windows over ``time`` on a stored table, with every row and bounded state.
+    """Like :func:`replay`, but as plain text files in one folder per hour of ``received_at``.
 
-    ``start`` must take a ``lateness``. A table that fits one batch is drained where it lies. A
-    larger one is replayed in time order, where no row is late and past windows can be released.
+    The files hold nothing but the non-null values of ``column``, so the job sees only the hour.
     """
-    table = spark.read.parquet(path)
-    # Spark's watermark starts at the epoch, so it would drop older rows even if they came first.
-    too_old = table.where(F.col(time) <= time_literal("1970-01-02"))
-    if estimated_bytes(table) <= batch_bytes(spark) or not too_old.isEmpty():
-        return drain(spark, start, path)
-    return replay(table, partial(start, lateness=0), order_by=time)
+    spark = lines.sparkSession
+    filed = lines.where(F.col(column).isNotNull()).select(
+        (in_parts(1) if cut is None else cut).alias("delivery"),
+        sources.hour_label(F.col("received_at")).alias("hour"),
+        column,
+    )
+
+    def watch(inbox: str) -> DataFrame:
+        return sources.stream_lines(spark, inbox, column, hourly_folders=True)
+
+    return _deliver(spark, filed.write.partitionBy("delivery", "hour").text, watch, start)

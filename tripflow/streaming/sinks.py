@@ -1,22 +1,36 @@
 """Where streams end. Every stored output is exactly-once: a repeated batch replaces itself."""
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow import storage
-from tripflow.operators.ranking import top_k_per_group
-from tripflow.session import empty_table
+from tripflow.operators.aggregates import sum_by
+from tripflow.session import cached, empty_table
 from tripflow.sources.record_sink import Writer, send_records
-from tripflow.streaming.batch_folders import BatchFolders, Transform, unchanged
+from tripflow.streaming.batch_folders import BatchFolders, Transform
 from tripflow.streaming.job import Result, StreamJob
 
+# Queries run side by side, and their printed batches must not interleave.
+_PRINTING = threading.Lock()
 
-def append_rows(job: StreamJob, name: str, rows: DataFrame) -> Result:
-    """Append a stream to a Parquet folder. Windows are written once each, when they close."""
-    path = storage.make_folder(job.spark, job.path(name))
-    job.start(name, rows.writeStream.format("parquet").option("path", path), closes_windows=True)
+
+def append_rows(
+    job: StreamJob,
+    name: str,
+    rows: DataFrame,
+    folder: str | None = None,
+    partition_by: Sequence[str] = (),
+) -> Result:
+    """Append a stream to a Parquet folder, by default one of the job's.
+
+    Windows are written once each, when they close.
+    """
+    path = storage.make_folder(job.spark, folder or job.path(name))
+    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    job.start(name, writer, closes_windows=True)
     schema = empty_table(job.spark, rows.schema).schema
     return lambda: job.spark.read.schema(schema).parquet(path)
 
@@ -39,6 +53,11 @@ def store_batches(
     return folders.read_all
 
 
+def store_counts(job: StreamJob, name: str, rows: DataFrame, count: Transform) -> Result:
+    """Store the counts of each batch, which are the last column. The result adds them up."""
+    return store_batches(job, name, rows, count, lambda counts: sum_by(counts, counts.columns[:-1]))
+
+
 def keep_snapshots(job: StreamJob, name: str, aggregate: DataFrame) -> Result:
     """Write the whole of a small running aggregate after each batch; the result is the last."""
     folders = BatchFolders.of(job, name, aggregate)
@@ -46,20 +65,14 @@ def keep_snapshots(job: StreamJob, name: str, aggregate: DataFrame) -> Result:
     return folders.read_last
 
 
-def keep_current(
-    job: StreamJob,
-    name: str,
-    aggregate: DataFrame,
-    keys: Sequence[str],
-    worth_storing: Transform = unchanged,
-) -> Result:
+def keep_current(job: StreamJob, name: str, aggregate: DataFrame, keys: Sequence[str]) -> Result:
     """Write the changed rows of a running aggregate after each batch.
 
     The result has the latest row of every key, including keys whose state has been released.
     """
 
     def stamped(changes: DataFrame, batch_id: int = 0) -> DataFrame:
-        return worth_storing(changes).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        return changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
     def latest(changes: DataFrame) -> DataFrame:
         values = [F.max_by(c, "batch_id").alias(c) for c in changes.columns if c not in keys]
@@ -71,34 +84,22 @@ def keep_current(
     return lambda: folders.read_all().select(*aggregate.columns)
 
 
-def keep_ranking(
-    job: StreamJob, name: str, counts: DataFrame, groups: Sequence[str], item: str, k: int
-) -> Result:
-    """Keep each group's ``k`` items with the most ``occurrences``, ties going to the lesser item.
-
-    Only the best ``k`` changes of a batch are stored. That loses nothing, because counts never
-    fall: whatever outranks an item when it last changes still outranks it in the end.
-    """
-
-    def best(rows: DataFrame) -> DataFrame:
-        return top_k_per_group(rows, groups, k, [F.desc("occurrences"), F.asc(item)])
-
-    leaders = keep_current(job, name, counts, [*groups, item], lambda c: best(c).drop("place"))
-    return lambda: best(leaders()).select(*groups, "place", item, "occurrences")
-
-
 def show_batches(
-    job: StreamJob, name: str, rows: DataFrame, mode: str = "append", limit: int = 20
+    job: StreamJob, name: str, rows: DataFrame, mode: str = "append", limit: int | None = 20
 ) -> None:
-    """Print each batch's size and first rows. Spark's console sink would fetch all of them."""
+    """Print each batch's size and its first ``limit`` rows, or with None all, cutting no value.
+
+    Spark's console sink would fetch a whole batch at once. This fetches a partition at a time.
+    """
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            print(f"{name}, batch {batch_id}: {batch.count()} rows")
-            batch.show(limit, truncate=False)
-        finally:
-            batch.unpersist()
+        cells = F.array(*(batch[column].cast("string") for column in batch.columns))
+        with cached(batch.select(F.array_join(cells, " | ", "null"))) as lines:
+            title = f"{name}, batch {batch_id}: {lines.count()} rows"
+            with _PRINTING:
+                print(title, " | ".join(batch.columns), sep="\n")
+                for (line,) in lines.toLocalIterator() if limit is None else lines.take(limit):
+                    print(line)
 
     job.start(f"{name}_console", rows.writeStream.outputMode(mode).foreachBatch(show))
 

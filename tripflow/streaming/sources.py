@@ -1,11 +1,12 @@
 """Streams that come from files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow import storage
 from tripflow.functions.times import to_wall_clock
+from tripflow.services import TIME
 
 BYTES_PER_CORE_AND_BATCH = 256 << 20
 
@@ -30,19 +31,41 @@ def batch_bytes(spark: SparkSession) -> int:
 
 
 def stream_files(
-    spark: SparkSession, folder: str, file_format: str, schema: StructType | str, **options: str
+    spark: SparkSession, folder: str, file_format: str, schema: StructType | str, **options: object
 ) -> DataFrame:
-    """Pick up the files that are in a folder or its subfolders, and those that land there later."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    reader = reader.options(recursiveFileLookup="true", maxBytesPerTrigger=batch_bytes(spark))
-    # Spark would skip files that are over a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    return reader.options(**FORMAT_OPTIONS[file_format] | options).load(folder)
+    """Pick up the files that are in a folder or its subfolders, and those that land there later.
 
+    An option of None removes that default.
+    """
+    defaults = {
+        "recursiveFileLookup": "true",
+        "maxBytesPerTrigger": batch_bytes(spark),
+        # Spark would skip files that are over a week older than the newest one it has seen.
+        "maxFileAge": "36500d",
+    }
+    chosen = defaults | FORMAT_OPTIONS[file_format] | options
+    reader = spark.readStream.options(**{k: v for k, v in chosen.items() if v is not None})
+    return reader.format(file_format).schema(schema).load(folder)
 
-def stream_lines(spark: SparkSession, folder: str, column: str) -> DataFrame:
-    """The lines of plain text files, each with its file's modification time as ``received_at``."""
-    arrival = to_wall_clock(F.col("_metadata.file_modification_time"))
+
+def hour_label(time: Column) -> Column:
+    """A time's hour as in the name of a log folder ``hour=2021-03-01T20``."""
+    return F.replace(F.substring_index(time.cast("string"), ":", 1), F.lit(" "), F.lit("T"))
+
+
+def stream_lines(
+    spark: SparkSession, folder: str, column: str, hourly_folders: bool = False
+) -> DataFrame:
+    """The lines of plain text files, which end at LF, CR or CRLF, each with a ``received_at``.
+
+    That is its file's modification time or, with ``hourly_folders``, the :func:`hour_label` of
+    the folder that holds the file.
+    """
+    if hourly_folders:
+        label = F.regexp_extract("_metadata.file_path", r"/hour=([^/]+)/[^/]+$", 1)
+        arrival = F.concat(label, F.lit(":00:00")).try_cast(TIME)
+    else:
+        arrival = to_wall_clock(F.col("_metadata.file_modification_time"))
     lines = stream_files(spark, folder, "text", "value string")
     return lines.select(arrival.alias("received_at"), F.col("value").alias(column))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from tripflow.operators.custom import CombiningRule, add_values, combine_in_tasks
+from tripflow.operators.custom import CombiningRule, combine_in_tasks
 from tripflow.streaming.batch_folders import BatchFolders
 from tripflow.streaming.job import Result, StreamJob
 
@@ -26,17 +26,15 @@ def running_sum(new_values: list[int], total: int | None) -> int:
 
 
 def update_state_by_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    rule: UpdateRule,
-    state_type: str,
-    combine: CombiningRule = add_values,
+    rows: DataFrame, keys: Sequence[str], rule: UpdateRule, state_type: str, combine: CombiningRule
 ) -> DataFrame:
     """Fold a stream's ``value`` column into one ``state`` per key, and stream out the changes.
 
     The rule runs once per batch for each key that has new rows; a deleted key comes out with a
     null state. Tasks first merge their own values with ``combine``, so the rule receives a few
-    partial values and a hot key never sends all of its rows to one task.
+    partial values and a hot key never sends all of its rows to one task. The two must therefore
+    agree: a rule that keeps the maximum needs a ``combine`` that does, and one that counts rows
+    must add up ones, not measure its list.
     """
     partial = combine_in_tasks(rows.select(*keys, "value"), keys, combine)
     state_schema = StructType.fromDDL(f"state {state_type}")

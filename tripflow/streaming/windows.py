@@ -5,22 +5,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from tripflow.functions.times import to_instant, to_wall_clock
 
 BOUNDS = ("window_start", "window_end")
 
+# Spark's watermark starts at 1970 and finds everything before that late. Watermarked times are
+# therefore moved some three thousand years ahead, which their column's metadata records.
+_SHIFT_KEY, _SHIFT_SECONDS = "shift_seconds", 10**11
+
 
 def with_lateness(rows: DataFrame, time: str, seconds: int | None) -> DataFrame:
     """Let later steps forget what lies more than ``seconds`` behind the newest ``time`` seen.
 
-    Times before 1970 are always too late. With None, nothing is forgotten and every row counts.
+    Afterwards the column serves only for :class:`Windows` and for comparing it with its like.
+    With None, nothing is forgotten and every row counts.
     """
     if seconds is None:
         return rows
-    timed = rows.where(F.col(time).isNotNull()).withColumn(time, to_instant(F.col(time)))
-    return timed.withWatermark(time, f"{seconds} seconds")
+    shifted = rows.withColumn(time, to_instant(F.col(time), _SHIFT_SECONDS)).dropna(subset=time)
+    marked = shifted.withMetadata(time, {_SHIFT_KEY: _SHIFT_SECONDS})
+    return marked.withWatermark(time, f"{seconds} seconds")
 
 
 @dataclass(frozen=True)
@@ -33,23 +38,27 @@ class Windows:
 
     def contents(self, rows: DataFrame) -> DataFrame:
         """Each row once for every window that holds it, behind that window's bounds."""
-        return rows.select(self._window(), "*").select(*self._bounds(rows), *rows.columns)
+        return rows.select(self._window(rows), "*").select(*self._bounds(rows), *rows.columns)
 
-    def aggregate(self, rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
+    def aggregate(self, rows: DataFrame, keys: Sequence[str], /, **measures: Column) -> DataFrame:
         """Named aggregates for each window and key that has rows."""
         named = (measure.alias(name) for name, measure in measures.items())
-        grouped = rows.groupBy(self._window(), *keys).agg(*named)
+        grouped = rows.groupBy(self._window(rows), *keys).agg(*named)
         return grouped.select(*self._bounds(rows), *keys, *measures)
 
     def count(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         return self.aggregate(rows, keys, **{name: F.count("*")})
 
-    def _window(self) -> Column:
-        length, slide = f"{self.seconds} seconds", f"{self.every or self.seconds} seconds"
-        return F.window(self.time, length, slide)
+    def _shift(self, rows: DataFrame) -> int:
+        return rows.schema[self.time].metadata.get(_SHIFT_KEY, 0)
+
+    def _window(self, rows: DataFrame) -> Column:
+        slide = self.every or self.seconds
+        spans = (f"{n} seconds" for n in (self.seconds, slide, self._shift(rows) % slide))
+        return F.window(self.time, *spans)
 
     def _bounds(self, rows: DataFrame) -> list[Column]:
         bounds = [F.col("window.start"), F.col("window.end")]
-        if isinstance(rows.schema[self.time].dataType, TimestampType):
-            bounds = map(to_wall_clock, bounds)
+        if shift := self._shift(rows):
+            bounds = [to_wall_clock(bound, shift) for bound in bounds]
         return [bound.alias(name) for bound, name in zip(bounds, BOUNDS)]
