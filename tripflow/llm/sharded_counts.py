@@ -19,9 +19,12 @@ from tripflow.storage import temporary_folder
 
 # The corpus has a shard for every so many bytes of text, so a shard's size does not grow with it.
 SHARD_TEXT_BYTES = 4 << 20
-_COUNTING_BLOCK_BYTES = 8 << 20
-_READING_BLOCK_BYTES = 1 << 20
+# Texts are split into words a block at a time, and the keys of several blocks counted together.
+_BLOCK_BYTES = 1 << 20
+_COUNTED_TOGETHER_BYTES = 8 << 20
+_KEYS_PER_BATCH = 1 << 18
 _ROWS_PER_QUESTION = 512
+_SHARD = "store bigint, shard bigint, payload binary, size bigint, distinct bigint, total bigint"
 
 # From a block of texts to its keys, repeats included: one array for each store.
 KeysOf = Callable[[pa.Array], Sequence[np.ndarray]]
@@ -39,6 +42,15 @@ def _by_shard(number: int, keys: np.ndarray, n_shards: int, **values: np.ndarray
     return columns
 
 
+def _counted(parts: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted keys with their counts, in batches. A key at the end of one may go on in the next."""
+    ordered = np.concatenate(parts)
+    ordered.sort()
+    for start in range(0, len(ordered), _KEYS_PER_BATCH):
+        keys, counts = np.unique(ordered[start : start + _KEYS_PER_BATCH], return_counts=True)
+        yield keys, counts.astype(np.uint32)
+
+
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
@@ -53,7 +65,7 @@ def _size(texts: DataFrame) -> tuple[int, int]:
 class ShardedCounts:
     """A stored table with one row for each shard of each store; made by :func:`count_keys`.
 
-    Beside its ``payload`` a row has its ``size`` in bytes, its ``distinct`` keys and their ``total``.
+    A row has a ``payload`` of ``size`` bytes, the number of ``distinct`` keys and their ``total``.
     """
 
     shards: DataFrame
@@ -67,8 +79,9 @@ class ShardedCounts:
     ) -> DataFrame:
         """Call ``conclude`` with every block of rows and a reader for each store; keep its rows.
 
-        Counts of up to ``broadcast_bytes`` are broadcast, and the texts are not shuffled. Beyond
-        that, the keys travel to their shards and the counts travel back, with the same result.
+        Counts of up to ``broadcast_bytes`` are broadcast, a copy to every Python worker, and the
+        texts are not shuffled. Beyond that, the keys travel to their shards and the counts travel
+        back, with the same result.
         """
         size = self.shards.agg(F.sum("size")).first()[0] or 0
         if size > broadcast_bytes:
@@ -76,8 +89,10 @@ class ShardedCounts:
         stores, shared = self.stores, texts.sparkSession.sparkContext.broadcast(self._load())
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # A reused worker's allocator still holds what earlier tasks have freed.
+            pa.default_memory_pool().release_unused()
             readers = [partial(kind.read, packed) for kind, packed in zip(stores, shared.value)]
-            for block in text_blocks(batches, _READING_BLOCK_BYTES):
+            for block in text_blocks(batches, _BLOCK_BYTES):
                 yield conclude(block, readers)
 
         try:
@@ -130,7 +145,7 @@ class ShardedCounts:
                 own = answers.filter(pc.equal(answers["store"], number)).sort_by("shard")
                 known, counts = _joined(own["asked"], np.uint64), _joined(own["counts"], float)
                 readers.append(partial(look_up, known, counts))
-            parts = text_blocks(block.drop_columns("block").to_batches(), _READING_BLOCK_BYTES)
+            parts = text_blocks(block.drop_columns("block").to_batches(), _BLOCK_BYTES)
             return pa.Table.from_batches([conclude(part, readers) for part in parts])
 
         # A shard is repeated until each copy gets about as many keys as it was built from.
@@ -158,20 +173,20 @@ class ShardedCounts:
 def count_keys(texts: DataFrame, keys_of: KeysOf, stores: Sequence[CountStore]) -> ShardedCounts:
     """Count the keys of every ``text``, which must not be null, and pack the counts into stores.
 
-    Each block is counted where it is read, so a frequent key crosses the shuffle once per block,
-    and the keys that a block has for one shard travel as a single row.
+    Some megabytes of text are counted at a time where they are read. A frequent key thus crosses
+    the shuffle about once for all of them, and their keys for one shard travel as a single row.
     """
     n_texts, text_bytes = _size(texts)
     n_shards = max(1, math.ceil(text_bytes / SHARD_TEXT_BYTES))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, _COUNTING_BLOCK_BYTES):
-            for number, found in enumerate(keys_of(block["text"])):
-                keys, counts = np.unique(found, return_counts=True)
-                narrow = keys.astype(stores[number].key_type)
-                yield pa.record_batch(
-                    _by_shard(number, keys, n_shards, seen=narrow, counts=counts.astype(np.uint32))
-                )
+        for together in text_blocks(batches, _COUNTED_TOGETHER_BYTES):
+            found = (keys_of(block["text"]) for block in text_blocks([together], _BLOCK_BYTES))
+            for number, parts in enumerate(zip(*found)):
+                for keys, counts in _counted(parts):
+                    seen = keys.astype(stores[number].key_type)
+                    rows = _by_shard(number, keys, n_shards, seen=seen, counts=counts)
+                    yield pa.record_batch(rows)
 
     def pack(parts: pa.Table) -> pa.Table:
         address = parts.select(["store", "shard"]).slice(0, 1).to_pylist()[0]
@@ -186,9 +201,6 @@ def count_keys(texts: DataFrame, keys_of: KeysOf, stores: Sequence[CountStore])
         texts.select("text")
         .mapInArrow(count, "store bigint, shard bigint, seen binary, counts binary")
         .groupBy("store", "shard")
-        .applyInArrow(
-            pack,
-            "store bigint, shard bigint, payload binary, size bigint, distinct bigint, total bigint",
-        )
+        .applyInArrow(pack, _SHARD)
     )
     return ShardedCounts(store(shards), stores, keys_of, n_shards, n_texts)
