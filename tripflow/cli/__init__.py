@@ -51,9 +51,13 @@ def build_parser(commands: Sequence[Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    commands: Sequence[Callable] = (*batch.COMMANDS, *streams.COMMANDS),
+) -> int:
     """Run one command and return its exit status."""
-    values = vars(build_parser([*batch.COMMANDS, *streams.COMMANDS]).parse_args(arguments))
+    values = vars(build_parser(commands).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripflow").setLevel(logging.INFO)
     return values.pop("command")(spark or build_session(), **values) or 0

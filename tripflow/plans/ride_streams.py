@@ -13,7 +13,7 @@ from tripflow.sources.dataset import Dataset
 from tripflow.streaming.brokers import Broker, FolderBroker
 from tripflow.streaming.job import Result, StreamJob
 from tripflow.streaming.jobs import ingestion, rides, trips
-from tripflow.streaming.replay import drain, in_parts, in_time_spans, replay
+from tripflow.streaming.replay import drain, in_parts, in_time_spans, replay, scratch_job
 from tripflow.streaming.sources import stream_table
 
 MESSAGES = "ride_messages"
@@ -81,7 +81,7 @@ def vendor_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_distinct_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rides and their distinct vendors with SQL, while the stream is still running."""
     received = _on(stream_table(spark, Dataset(spark, data_dir).path(MESSAGES)), "rides_csv")
-    with StreamJob(spark, storage.scratch_folder(spark, "stream"), interval="0 seconds") as job:
+    with scratch_job(spark, interval="0 seconds") as job:
         rides.collect_delimited_rides(job, received)
         job.catch_up()
         return storage.save(job.sql(DISTINCT_VENDORS_QUERY), job.path("answer"))
@@ -167,7 +167,7 @@ def ride_stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def console_ride_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print new rides and all counts per vendor every five seconds; return the last counts."""
     received = _on(stream_table(spark, Dataset(spark, data_dir).path(MESSAGES)), "rides_csv")
-    with StreamJob(spark, storage.scratch_folder(spark, "stream"), interval="5 seconds") as job:
+    with scratch_job(spark, interval="5 seconds") as job:
         counts = rides.watch_rides(job, received)
         job.catch_up()
     return counts()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripflow import storage
-from tripflow.session import temporary_settings, unless_set
+from tripflow.session import map_concurrently, temporary_settings, unless_set
 
 log = logging.getLogger(__name__)
 
@@ -96,8 +96,7 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Block until all input that is there now has been processed."""
-        for query in self._queries.values():
-            query.processAllAvailable()
+        map_concurrently(self.spark, StreamingQuery.processAllAvailable, self._queries.values())
 
     def wait(self, unless: threading.Event | None = None) -> None:
         """Block until every query has ended, or ``unless`` is set. Raises as soon as one fails."""

@@ -26,13 +26,17 @@ def _settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def scratch_job(spark: SparkSession, interval: str | None = None) -> StreamJob:
+    """A job in a new scratch folder, for a single run over stored history."""
+    return StreamJob(spark, storage.scratch_folder(spark, "stream"), interval, _settings(spark))
+
+
 def drain(spark: SparkSession, start: Callable[..., Result], *paths: str) -> DataFrame:
     """Run ``start(job, *streams)`` over stored tables, without copying them, and return its result.
 
     Rows come in no set order, so this suits jobs that never drop late input.
     """
-    folder = storage.scratch_folder(spark, "stream")
-    with StreamJob(spark, folder, settings=_settings(spark)) as job:
+    with scratch_job(spark) as job:
         result = start(job, *(sources.stream_table(spark, path) for path in paths))
         job.wait()
     return result()
