@@ -20,6 +20,7 @@ from tripflow.llm.arrays import (
     SPANS,
     bind,
     covered,
+    indexes,
     match_spans,
     merge_spans,
     replace_spans,
@@ -27,7 +28,9 @@ from tripflow.llm.arrays import (
 )
 from tripflow.llm.frames import attach, digest, lower_ascii, match_keys, store, text_of
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tests a class of single characters in one lookup, five times as fast as one of ranges.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 # What a row takes in a broadcast hash table besides its values.
 _ENTRY_BYTES = 48
 
@@ -37,22 +40,23 @@ def _words(text: Column) -> Column:
 
 
 def _slide(texts: DataFrame, window: int) -> DataFrame:
-    """Turn ``words`` into a row per ``start``, with ``n_words`` and the struct of words ``ahead``.
-
-    Each row holds just its own window, padded with nulls at the end of the text.
-    """
-    shifted = (F.slice("words", n + 1, F.size("words")).alias(f"w{n}") for n in range(window))
-    windows = F.posexplode(F.arrays_zip(*shifted)).alias("start", "ahead")
-    return texts.withColumn("n_words", F.size("words")).select("*", windows).drop("words")
+    """Turn ``words`` into a row per ``start``, with ``n_words`` and up to a window ``ahead``."""
+    return (
+        texts.withColumn("n_words", F.size("words"))
+        .withColumn("start", F.explode(indexes(F.col("n_words"))))
+        .withColumn("ahead", F.slice("words", F.col("start") + 1, window))
+        .drop("words")
+    )
 
 
-def _ahead(count: int) -> list[Column]:
-    return [F.col(f"ahead.w{n}") for n in range(count)]
+def _hash_ahead(count: Column) -> Column:
+    return F.xxhash64(F.slice("ahead", 1, count))
 
 
-def _probe_sizes(window: int) -> list[int]:
+def _probe_size(length: Column, window: int) -> Column:
     """Short n-grams are filed by their first 1, 2, 4, ... words, to spare a probe per length."""
-    return sorted({window, *(1 << n for n in range(window.bit_length()))}, reverse=True)
+    sizes = F.lit([window, *(1 << n for n in range(window.bit_length()))])
+    return F.array_max(F.filter(sizes, lambda size: size <= length))
 
 
 @dataclass(frozen=True)
@@ -68,7 +72,7 @@ class BenchmarkIndex:
     probe_sizes: list[int]
 
     def mark(self, docs: DataFrame, text: str = "text", min_percent: float = 5) -> DataFrame:
-        """Add ``n_words``, ``n_hit``, ``hit_spans`` (in words), ``item_ids`` and ``contaminated``."""
+        """Add ``n_words``, ``n_hit``, ``hit_spans`` of words, ``item_ids``, ``contaminated``."""
         hits = store(self._hits(docs, text))
         no_items = F.array().cast(hits.schema["item_ids"].dataType)
 
@@ -113,15 +117,15 @@ class BenchmarkIndex:
         texts = docs.select(
             digest(text_of(text)).alias("key"), _words(text_of(text)).alias("words")
         )
-        probes = F.array(*(F.xxhash64(*_ahead(size)) for size in self.probe_sizes))
-        spelled = F.array_join(F.slice(F.array(*_ahead(self.window)), 1, F.col("length")), " ")
+        spelled = F.array_join(F.slice("ahead", 1, F.col("length")), " ").alias("ngram")
         end = F.col("start") + F.col("length")
         verified = (
             _slide(texts, self.window)
-            .withColumn("hash", F.explode(probes))
+            .withColumn("probe_size", F.explode(F.lit(self.probe_sizes)))
+            .withColumn("hash", _hash_ahead(F.col("probe_size")))
             .join(self.hashes, "hash")
             .where(end <= F.col("n_words"))
-            .select("key", "n_words", span(F.col("start"), end).alias("hit"), spelled.alias("ngram"))
+            .select("key", "n_words", span(F.col("start"), end).alias("hit"), spelled)
             .join(self.ngrams, "ngram")
         )
         per_text = verified.groupBy("key", "n_words").agg(
@@ -154,29 +158,19 @@ def index_benchmark(
     if window < 1:
         raise ValueError("a window needs at least one word")
     texts = items.select(F.col(item_id).alias("item_id"), _words(text_of(text)).alias("words"))
-    length = F.least("n_words", F.lit(window))
-    probe = F.coalesce(
-        *(
-            F.when(
-                length >= size,
-                F.struct(F.lit(size).alias("size"), F.xxhash64(*_ahead(size)).alias("hash")),
-            )
-            for size in _probe_sizes(window)
-        )
-    )
     ngrams = store(
         _slide(texts, window)
-        .where(F.col("start") + length <= F.col("n_words"))
-        .groupBy(
-            F.concat_ws(" ", *_ahead(window)).alias("ngram"),
-            length.alias("length"),
-            probe.alias("probe"),
-        )
+        .where(F.size("ahead") == F.least("n_words", F.lit(window)))
+        .groupBy("ahead")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumns({"ngram": F.array_join("ahead", " "), "length": F.size("ahead")})
+        .withColumn("probe_size", _probe_size(F.col("length"), window))
+        .withColumn("hash", _hash_ahead(F.col("probe_size")))
+        .drop("ahead")
     )
     value_bytes = F.octet_length(F.to_json(F.struct("ngram", "item_ids"))) + 8 * F.size("item_ids")
     count, spelled_bytes, sizes = ngrams.agg(
-        F.count("*"), F.sum(value_bytes), F.collect_set("probe.size")
+        F.count("*"), F.sum(value_bytes), F.collect_set("probe_size")
     ).first()
 
     def bounded(side: DataFrame, extra_bytes: int) -> DataFrame:
@@ -184,7 +178,7 @@ def index_benchmark(
         return F.broadcast(side) if fits else side.hint("merge")
 
     return BenchmarkIndex(
-        hashes=bounded(ngrams.select("probe.hash", "length").distinct(), 0),
+        hashes=bounded(ngrams.select("hash", "length").distinct(), 0),
         ngrams=bounded(ngrams.select("ngram", "item_ids"), spelled_bytes or 0),
         window=window,
         probe_sizes=sorted(sizes) or [window],
