@@ -82,9 +82,9 @@ def test_families_and_boilerplate_cost_few_comparisons(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "similar_links", counting)
     draw, original = random.Random(7), prose(1, 120)
     family = [edited(original, draw.sample(range(120), 2), n) for n in range(999)]
-    sharing = [f"{text(2, 80)} {text(100 + n, 40)}" for n in range(1000)]
-    docs = table(spark, TEXTS, enumerate([*family, " ".join(original), *sharing]))
-    expected = [(n, 0, 1000) if n < 1000 else (n, n, 1) for n in range(2000)]
+    twins = [f"{text(2, 80)} {text(100 + n // 2, 40)} day{n}" for n in range(1000)]
+    docs = table(spark, TEXTS, enumerate([*family, " ".join(original), *twins]))
+    expected = [(n, 0, 1000) if n < 1000 else (n, n - n % 2, 2) for n in range(2000)]
     assert_rows(near_dedup.duplicate_classes(docs), expected)
     assert sum(compared) < 20_000
 
@@ -96,6 +96,11 @@ def test_the_threshold_is_inclusive_and_repeats_weigh(spark):
     assert_rows(classes.drop("class_size"), enumerate([0, 0, 2, 3, 4, 5]))
 
 
+def test_banding_follows_the_threshold():
+    assert near_dedup.Similarity.at(0.8) == near_dedup.Similarity()
+    assert near_dedup.Similarity.at(0.5) == near_dedup.Similarity(5, 0.5, bands=96, rows=2)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = text(1, 200_000)
     groups = [

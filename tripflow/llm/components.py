@@ -9,10 +9,10 @@ from tripflow.llm.frames import store
 def component_roots(links: DataFrame, folder: str) -> DataFrame:
     """For links in two columns, each linked ``node`` and ``root``, the least node of its component.
 
-    Roots themselves get no row. In every round a node adopts its least neighbour as its parent.
+    Roots themselves get no row. In every pass a node adopts its least neighbour as its parent.
     The link to the parent moves on to the grandparent, and any other link moves to the parents of
     its ends, until only stars are left. Links never grow in number, and paths halve in length.
-    Each round is a table in ``folder``, so a lost executor costs part of one round.
+    Each pass is a table in ``folder``, so a lost executor costs part of one pass.
     """
     one, other = links.columns
     edges = store(

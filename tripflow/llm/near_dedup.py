@@ -4,16 +4,18 @@ Exact copies become one node. Nodes whose BagMinHash signatures agree in a band
 nodes of a bucket are linked if their exact multiset overlap reaches the threshold, and a class is
 whatever links connect. Every pair in every bucket is accounted for, without being listed:
 
-1. A node of a crowded bucket leaves if too many of its shingles occur in no other such node. This
-   empties the buckets that form around shared boilerplate.
-2. The rest are compared with their bucket's most central node. This settles a family of copies
-   with one comparison for each.
-3. Where a bucket still spans several classes, the nodes outside its centre's class are compared
-   with all its nodes, in tiles that spread over many tasks.
+1. Each node is compared with its buckets' most central nodes. This settles a family of copies with
+   a few comparisons for each.
+2. Where a bucket still spans several classes, a node leaves if too few of its shingles occur in any
+   other class. This empties the buckets that form around shared boilerplate.
+3. What is left outside the centre's class is compared with the whole rest of the bucket, in tiles
+   that spread over many tasks.
 
 Words are lower-cased and split at ASCII white space. A text shorter than a shingle is a single
 one, so texts without words, null included, form one class. A class is named by its least id, which
-is null only if all are. Repeated rows are copies like any other, and no rows give no rows.
+is null only if all are. Repeated rows are copies like any other, and no rows give no rows. Texts of
+any length are compared whole. Other columns, whatever their names, are ignored in classing and kept
+in filtering.
 """
 
 from collections.abc import Iterator
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.bag_minhash import band_keys, shingle_bags
+from tripflow.llm.bag_minhash import Bags, band_keys, shingle_bags
 from tripflow.llm.components import component_roots
 from tripflow.llm.frames import attach, digest, match_keys, store, text_of, with_group_totals
 from tripflow.llm.hashing import text_blocks
@@ -50,6 +52,14 @@ class Similarity:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.rows) < 1:
             raise ValueError("the threshold must lie in (0, 1], and all sizes be at least 1")
 
+    @classmethod
+    def at(cls, threshold: float, slots: int = 192, missed: float = 1e-4) -> "Similarity":
+        """The longest bands of a signature that miss at most that share of pairs at a threshold."""
+        for rows in range(slots, 0, -1):
+            if (1 - threshold**rows) ** (slots // rows) <= missed:
+                return cls(threshold=threshold, bands=slots // rows, rows=rows)
+        raise ValueError(f"{slots} slots are too few for a threshold of {threshold}")
+
 
 def _document_key(doc_id: str, text: str) -> Column:
     """Identifies a document, and sorts by id with nulls last."""
@@ -73,57 +83,45 @@ def _map_bags(texts: DataFrame, similarity: Similarity, name: str, summary) -> D
 
 
 def _bucket_members(nodes: DataFrame, work: str) -> DataFrame:
-    """``bucket`` and ``node`` for the buckets of several nodes, with their ``population``.
+    """``bucket`` and ``node`` for the buckets of several nodes, with the node's ``meetings`` there.
 
-    Bands that gather the very same nodes become one bucket; ``bands`` says how many did.
+    Bands that gather the very same nodes become one bucket.
     """
-    return store(
-        with_group_totals(
-            nodes.select("node", F.explode("bands").alias("band")),
-            "band",
-            work,
-            F.col("population") > 1,
-            population=F.count("*"),
-            bucket=F.bit_xor(F.xxhash64("node")),
-        )
-        .groupBy("bucket", "node", "population")
-        .agg(F.count("*").alias("bands")),
+    shared = with_group_totals(
+        nodes.select("node", F.explode("bands").alias("band")),
+        "band",
         work,
+        F.col("population") > 1,
+        population=F.count("*"),
+        bucket=F.bit_xor(F.xxhash64("node")),
     )
+    return store(shared.groupBy("bucket", "node").agg(F.sum("population").alias("meetings")), work)
 
 
-def _centred_buckets(
-    members: DataFrame, candidates: DataFrame, threshold: float, work: str
-) -> DataFrame:
-    """The members that may have a near copy, with their ``size`` and their bucket's ``centre``."""
-    private = (
-        candidates.where("crowded")
-        .select("node", F.explode("bag").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
-        .groupBy("node")
-        .agg(F.count("*").alias("private"))
-    )
-    sizes = candidates.select("node", "reach", "size").join(private, "node", "left")
-    best_possible = (F.col("size") - F.coalesce("private", F.lit(0))) / F.col("size")
-    hopeful = store(
-        members.join(sizes, "node")
-        .where((F.col("population") == 2) | (best_possible >= threshold))
-        .select("bucket", "node", "size", "reach"),
-        work,
-    )
-    centre = F.max(F.struct("reach", "node", "size"))
-    centred = with_group_totals(hopeful, "bucket", work, centre=centre)
-    return store(centred.where(F.col("node") != F.col("centre.node")), work)
+def _fetch_bags(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``bag`` and its ``size`` for each ``node`` of a stored table that has their ``key``."""
+    fetched = attach(texts, F.col("key"), wanted, lambda found: {"node": found["node"]}, "inner")
+    once_each = fetched.drop("key").dropDuplicates(["node"])
+    bags = _map_bags(once_each, similarity, "bag", Bags.occurrences)
+    return bags.withColumn("size", F.size("bag"))
+
+
+def _with_centres(members: DataFrame, standing: DataFrame, work: str) -> DataFrame:
+    """Each bucket's ``centre`` beside its other nodes.
+
+    That is the node with the most meetings in all buckets, as an original has among its variants.
+    """
+    centre = F.max(F.struct("meetings", "node"))["node"].alias("centre")
+    placed = members.select("bucket", "node")
+    centres = store(placed.join(standing, "node").groupBy("bucket").agg(centre), work)
+    return store(placed.join(centres, "bucket").where(F.col("node") != F.col("centre")), work)
 
 
 def _around_centres(centred: DataFrame) -> DataFrame:
     """One group per centre: itself as the pivot, and the members of all its buckets."""
-    group = F.col("centre.node").alias("group")
-    members = centred.select(group, "node", "size", F.lit(False).alias("pivot"))
-    centres = centred.select(group, "centre.node", "centre.size", F.lit(True))
-    return members.union(centres).distinct()
+    group, node = F.col("centre").alias("group"), F.explode(F.array("node", "centre")).alias("node")
+    members = centred.select(group, node).distinct()
+    return members.withColumn("pivot", F.col("node") == F.col("group"))
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
@@ -132,51 +130,49 @@ def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataF
     return joined.withColumn(name, F.coalesce(name, node))
 
 
-def _unsettled(centred: DataFrame, roots: DataFrame, work: str) -> DataFrame:
-    """One group per bucket that spans several classes; pivots lie outside the centre's class."""
-    members = centred.select("bucket", "node", "size", F.col("centre.node").alias("centre"))
-    classed = _with_root(_with_root(members, roots, "node", "root"), roots, "centre", "main")
-    mixed = with_group_totals(
-        store(classed, work),
-        "bucket",
-        work,
-        F.col("least") < F.col("greatest"),
-        least=F.min("root"),
-        greatest=F.max("root"),
+def _spanning_classes(rows: DataFrame, key: str, work: str) -> DataFrame:
+    """The rows whose key occurs with more than one ``root``."""
+    differ = F.col("least") < F.col("greatest")
+    found = with_group_totals(rows, key, work, differ, least=F.min("root"), greatest=F.max("root"))
+    return found.select(*rows.columns)
+
+
+def _unsettled(
+    centred: DataFrame, roots: DataFrame, bags: DataFrame, threshold: float, work: str
+) -> DataFrame:
+    """One group per bucket that may still link two classes; pivots lie outside the centre's."""
+    classed = _with_root(_with_root(centred, roots, "node", "root"), roots, "centre", "main")
+    mixed = store(_spanning_classes(store(classed, work), "bucket", work), work)
+    theirs = bags.join(mixed.select("node", "root").distinct(), "node")
+    shingles = theirs.select("node", "root", "size", F.explode("bag").alias("shingle"))
+    hopeful = (
+        _spanning_classes(shingles, "shingle", work)
+        .groupBy("node", "size")
+        .count()
+        .where(F.col("count") / F.col("size") >= threshold)
     )
+    remaining = _spanning_classes(store(mixed.join(hopeful, "node", "semi"), work), "bucket", work)
     pivot = F.col("root") != F.col("main")
-    return mixed.select(F.col("bucket").alias("group"), "node", "size", pivot.alias("pivot"))
+    return remaining.select(F.col("bucket").alias("group"), "node", pivot.alias("pivot"))
 
 
 def _roots(texts: DataFrame, nodes: DataFrame, similarity: Similarity, work: str) -> DataFrame:
     """The component of every node that has a near copy."""
-    members = _bucket_members(nodes, work)
-    # An original shares more and larger buckets with its variants than any one of them does.
-    standing = members.groupBy("node").agg(
-        F.sum(F.col("population") * F.col("bands")).alias("reach"),
-        (F.max("population") > 2).alias("crowded"),
-    )
-    wanted = store(standing.join(nodes.select("node", "key"), "node"), work)
-    fetched = attach(
-        texts, F.col("key"), wanted, lambda row: {c: row[c] for c in standing.columns}, "inner"
-    )
-    once_each = fetched.drop("key").dropDuplicates(["node"])
-    bags = _map_bags(once_each, similarity, "bag", lambda block: block.occurrences())
-    candidates = store(bags.withColumn("size", F.size("bag")), work)
-
-    def links_within(groups: DataFrame) -> DataFrame:
-        return similar_links(groups, candidates, similarity.threshold, work)
-
-    centred = _centred_buckets(members, candidates, similarity.threshold, work)
-    roots = component_roots(links_within(store(_around_centres(centred), work)), work)
-    further = store(links_within(store(_unsettled(centred, roots, work), work)), work)
+    threshold, members = similarity.threshold, _bucket_members(nodes, work)
+    standing = members.groupBy("node").agg(F.sum("meetings").alias("meetings"))
+    candidates = store(standing.join(nodes.select("node", "key"), "node"), work)
+    bags = store(_fetch_bags(texts, candidates, similarity), work)
+    centred = _with_centres(members, candidates, work)
+    roots = component_roots(similar_links(_around_centres(centred), bags, threshold, work), work)
+    unsettled = _unsettled(centred, roots, bags, threshold, work)
+    further = store(similar_links(unsettled, bags, threshold, work), work)
     return roots if further.isEmpty() else component_roots(roots.union(further), work)
 
 
 def _classify(texts: DataFrame, similarity: Similarity, work: str) -> DataFrame:
     """Per row of ``key`` and ``text``: its key, its class's ``first`` key and ``class_size``."""
 
-    def bands(block) -> pa.ListArray:
+    def bands(block: Bags) -> pa.ListArray:
         return band_keys(block, similarity.bands, similarity.rows)
 
     signed = store(_map_bags(texts, similarity, "bands", bands), work)
