@@ -130,7 +130,9 @@ def train(
     limits: Limits = DEFAULT_LIMITS,
 ) -> LinearModel:
     """Fit a model to the rows whose ``split_name`` is ``train``."""
-    return TrainingSet(rows.where(F.col(SPLIT) == TRAIN), features, limits).fit(penalty)
+    training = TrainingSet(rows.where(F.col(SPLIT) == TRAIN), features, limits)
+    with cached(training.vectors):
+        return training.fit(penalty)
 
 
 def sample_penalties(
