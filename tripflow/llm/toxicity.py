@@ -9,15 +9,16 @@ The model's cues are lower-cased words and their stems. A sentence without a cue
 so length alone never makes a document toxic, and one insult is not diluted by a long text. Only
 the text is an input: null and empty texts score 0, and repeated rows score alike. In training, null
 ids and labels are ignored, and an id or text that is repeated counts once, as toxic if any of its
-labels says so. Without examples of both kinds the model is empty and every score is 0.
+labels says so. Without examples of both kinds the model is empty and every score is 0. A score on
+the threshold is toxic, and no rows give no rows. Other columns are kept, but for those that have
+the name of an added column.
 """
 
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -40,7 +41,6 @@ _SENTENCE = re.compile(r"\w++(?:[^\w.!?。！？\n]++\w++){0,63}[.!?。！？]*"
 _DAMPING = 0.15
 _FADED = 1e-3
 _BLOCK_BYTES = 4 << 20
-_CACHED_WORDS = 1 << 17
 _ASSESSMENT = "score double, sentences array<struct<start:int,end:int,score:double>>"
 
 
@@ -70,6 +70,26 @@ def _cues(word: str) -> list[str]:
     return [word, *(word[:length] + "-" for length in STEM_LENGTHS if length <= len(word))]
 
 
+def _sentence_finder(values: Mapping[str, float]) -> Callable[[str], Iterator[tuple]]:
+    """A function that yields a text's sentences that have cues, each with its cues' ``values``."""
+    shortest = STEM_LENGTHS[0]
+    openings = {cue[:shortest] for cue in values}
+
+    def find(content: str) -> Iterator[tuple[re.Match, list]]:
+        # Most texts have no cue at all, and are never split into sentences.
+        telling = {
+            word: found
+            for word in set(_words(content))
+            if word[:shortest] in openings
+            and (found := [values[cue] for cue in _cues(word) if cue in values])
+        }
+        for sentence in _SENTENCE.finditer(content) if telling else ():
+            if words := telling.keys() & _words(sentence[0]):
+                yield sentence, [value for word in sorted(words) for value in telling[word]]
+
+    return find
+
+
 def _hazard(evidence):
     """-log(1 - score) of a sentence with this sum of cue weights. Noisy-or adds hazards up."""
     return np.logaddexp(0, BIAS + evidence) - np.logaddexp(0, BIAS)
@@ -96,27 +116,21 @@ class ToxicityModel:
         return docs.where(self._assessment(text, threshold)["score"] < threshold)
 
     def _assessment(self, text: str, threshold: float) -> Column:
-        weights = dict(self.weights)
+        find = _sentence_finder(dict(self.weights))
         sentence = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
         result = pa.struct({"score": pa.float64(), "sentences": pa.list_(sentence)})
 
+        def assess_one(content: pa.Scalar) -> dict:
+            total, offending = 0.0, []
+            for match, weights in find(content.as_py()):
+                total += (hazard := _hazard(sum(weights)))
+                if (score := 1 - math.exp(-hazard)) >= threshold:
+                    offending.append((*match.span(), score))
+            return {"score": 1 - math.exp(-total), "sentences": offending}
+
         @F.arrow_udf(_ASSESSMENT)
-        def assess_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            @lru_cache(_CACHED_WORDS)
-            def weight_of(word: str) -> float:
-                return sum(weights.get(cue, 0.0) for cue in _cues(word))
-
-            def assess_one(content: str) -> dict:
-                total, offending = 0.0, []
-                for match in _SENTENCE.finditer(content):
-                    if evidence := sum(map(weight_of, dict.fromkeys(_words(match[0])))):
-                        total += (hazard := _hazard(evidence))
-                        if (score := -math.expm1(-hazard)) >= threshold:
-                            offending.append((*match.span(), score))
-                return {"score": 1 - math.exp(-total), "sentences": offending}
-
-            for texts in batches:
-                yield pa.array([assess_one(content.as_py()) for content in texts], result)
+        def assess_texts(texts: pa.Array) -> pa.Array:
+            return pa.array(list(map(assess_one, texts)), result)
 
         return assess_texts(F.make_valid_utf8(text_of(text)))
 
@@ -171,22 +185,12 @@ def _choose_cues(examples: DataFrame, toxic_share: float, limit: int) -> list[st
 
 def _bags(examples: DataFrame, cues: list[str]) -> DataFrame:
     """Each example's label, a ``draw`` for thinning, and the cue numbers of its ``sentences``."""
-    numbers = {cue: number for number, cue in enumerate(cues)}
+    find = _sentence_finder({cue: number for number, cue in enumerate(cues)})
 
     @F.arrow_udf("array<array<int>>")
-    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        @lru_cache(_CACHED_WORDS)
-        def numbers_of(word: str) -> tuple[int, ...]:
-            return tuple(numbers[cue] for cue in _cues(word) if cue in numbers)
-
-        def encode_one(content: str) -> list[list[int]]:
-            sentences = (dict.fromkeys(_words(found)) for found in _SENTENCE.findall(content))
-            encoded = (list(chain.from_iterable(map(numbers_of, words))) for words in sentences)
-            return list(filter(None, encoded))
-
-        for texts in batches:
-            bags = [encode_one(content.as_py()) for content in texts]
-            yield pa.array(bags, pa.list_(pa.list_(pa.int32())))
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        bags = [[numbers for _, numbers in find(content.as_py())] for content in texts]
+        return pa.array(bags, pa.list_(pa.list_(pa.int32())))
 
     draw = uniform_hash("text")
     return examples.select("toxic", draw.alias("draw"), encode_texts("text").alias("sentences"))
