@@ -12,6 +12,7 @@ from tests.llm.corpus import TEXTS, prose, text, write_tables
 from tests.support import assert_rows, rows_of, run_sql, table
 from tripflow.llm import language_model, queries, sharded_counts
 from tripflow.llm.count_stores import LogFrequencyBloomFilter, Packed
+from tripflow.session import temporary_settings
 
 
 def tokens_of(content):
@@ -53,7 +54,7 @@ def test_the_filter_never_loses_a_level_and_rarely_invents_one():
     keys, absent = np.split(random.choice(2**32, 40_000, replace=False).astype(np.uint64), 2)
     counts = np.append(random.zipf(2.5, 19_999), 10**12)
     data = np.frombuffer(bloom.pack(keys, counts), np.uint8)
-    packed = Packed(1, 0, np.array([0, len(data)]), data)
+    packed = Packed(np.array([0, len(data)]), data)
     ratios = bloom.read(packed, keys) / counts
     assert ratios.min() > 0.7 and (ratios > 1.42).mean() == pytest.approx(1 / 16, abs=0.01)
     assert (bloom.read(packed, absent) > 0).mean() == pytest.approx(1 / 16, abs=0.01)
@@ -78,11 +79,25 @@ def test_a_fine_filter_scores_like_exact_counts(spark, monkeypatch, broadcast_by
 
 def test_probing_in_place_repeats_even_the_filters_errors(spark, monkeypatch):
     monkeypatch.setattr(sharded_counts, "SHARD_TEXT_BYTES", 5000)
-    docs = table(spark, TEXTS, [(n, text(n, 50, 200)) for n in range(300)]).repartition(3)
+    monkeypatch.setattr(sharded_counts, "ASKED_TOGETHER_BYTES", 4000)
+    docs = table(spark, TEXTS, [(n, text(n, n, 200)) for n in range(300)]).repartition(3)
     model = language_model.train_model(docs.where("doc_id < 100"))
     assert_rows(model.score(docs, broadcast_bytes=0), rows_of(model.score(docs)))
 
 
+def test_shards_without_counts_answer_with_zeros(spark):
+    model = language_model.train_model(table(spark, TEXTS, []))
+    scores = model.score(table(spark, TEXTS, [(1, "two words")]), broadcast_bytes=-1)
+    assert_rows(scores, [(1, 3, 0, 0.0, 0.0)])
+
+
+def test_a_shard_may_receive_its_counts_in_many_batches(spark):
+    docs = table(spark, TEXTS, [(n, text(n, 30, 20)) for n in range(60)])
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        piecemeal = language_model.train_model(docs)
+    assert_rows(piecemeal.counts.shards, rows_of(language_model.train_model(docs).counts.shards))
+
+
 def test_word_order_matters_to_the_model_but_not_to_the_baseline(spark):
     phrases = [text(n, 4) for n in range(30)]
     docs = [(n, " ".join(phrases[int(w[1:])] for w in prose(n, 20, 30))) for n in range(101)]

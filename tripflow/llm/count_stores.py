@@ -1,6 +1,6 @@
 """Compact stores for the counts of 64-bit keys.
 
-A store packs the keys of one shard into bytes, and reads counts from any run of consecutive shards
+A store packs the keys of one shard into bytes, and reads counts from one shard or from all of them
 laid end to end. Shards are ranges of keys, so sorted keys are also sorted by shard.
 """
 
@@ -20,10 +20,8 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
 
 
 class Packed(NamedTuple):
-    """Shards from ``first`` on, out of ``n_shards``; ``offsets`` delimit them in ``data``."""
+    """Shards laid end to end in ``data``, between their ``offsets``."""
 
-    n_shards: int
-    first: int
     offsets: np.ndarray
     data: np.ndarray
 
@@ -80,7 +78,7 @@ class LogFrequencyBloomFilter:
         return np.packbits(bits, bitorder="little").tobytes()
 
     def read(self, packed: Packed, keys: np.ndarray) -> np.ndarray:
-        shards = shard_of(keys, packed.n_shards) - packed.first
+        shards = shard_of(keys, len(packed.offsets) - 1)
         starts = packed.offsets[shards]
         n_bits = (8 * (packed.offsets[shards + 1] - starts)).view(np.uint64)
         least = self._least_counts()

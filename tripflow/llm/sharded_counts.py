@@ -8,12 +8,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripflow.llm.arrays import indexes
 from tripflow.llm.count_stores import CountStore, Packed, look_up, shard_of
-from tripflow.llm.frames import store
+from tripflow.llm.frames import broadcast_if_small, store
 from tripflow.llm.hashing import text_blocks
 from tripflow.storage import temporary_folder
 
@@ -23,8 +24,14 @@ SHARD_TEXT_BYTES = 4 << 20
 _BLOCK_BYTES = 1 << 20
 _COUNTED_TOGETHER_BYTES = 8 << 20
 _KEYS_PER_BATCH = 1 << 18
-_ROWS_PER_QUESTION = 512
+# Where counts are not broadcast, the keys of so much text travel to their shards together.
+ASKED_TOGETHER_BYTES = 4 << 20
+ASKED_TOGETHER_ROWS = 512
+_ROW_BYTES = 64
+
 _SHARD = "store bigint, shard bigint, payload binary, size bigint, distinct bigint, total bigint"
+_QUESTION = "store bigint, shard bigint, asked binary, block bigint"
+_ANSWER = "store bigint, shard bigint, block bigint, counts binary"
 
 # From a block of texts to its keys, repeats included: one array for each store.
 KeysOf = Callable[[pa.Array], Sequence[np.ndarray]]
@@ -51,16 +58,39 @@ def _counted(parts: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarr
         yield keys, counts.astype(np.uint32)
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+def _joined(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _merged(batches: Iterator[pa.RecordBatch], key_type: type) -> tuple[np.ndarray, np.ndarray]:
+    """Add up a shard's partial counts as they come, in memory that follows its distinct keys."""
+
+    def added_up(parts: list) -> tuple[np.ndarray, np.ndarray]:
+        seen, counts = map(np.concatenate, zip(*parts))
+        keys, places = np.unique(seen, return_inverse=True)
+        return keys, np.bincount(places, counts).astype(np.int64)
+
+    parts = []
+    for batch in batches:
+        parts.append((_joined(batch["seen"], key_type), _joined(batch["counts"], np.uint32)))
+        if sum(len(keys) for keys, _ in parts) > 2 * len(parts[0][0]):
+            parts = [added_up(parts)]
+    return added_up(parts)
+
+
 def _size(texts: DataFrame) -> tuple[int, int]:
     """The number of texts, and their bytes with one more for the end of each."""
     count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
     return count, size or 0
 
 
+def _block_number() -> Column:
+    """Put neighbouring rows in blocks of bounded size: the longer the texts, the fewer together."""
+    room = F.floor(F.log2(ASKED_TOGETHER_BYTES / (F.octet_length("text") + 1)))
+    rows = F.least(F.ceil(F.pow(2, room)), F.lit(ASKED_TOGETHER_ROWS))
+    return F.xxhash64(rows, F.call_function("div", F.monotonically_increasing_id(), rows))
+
+
 @dataclass(frozen=True)
 class ShardedCounts:
     """A stored table with one row for each shard of each store; made by :func:`count_keys`.
@@ -86,12 +116,14 @@ class ShardedCounts:
         size = self.shards.agg(F.sum("size")).first()[0] or 0
         if size > broadcast_bytes:
             return self._consult_in_place(texts, conclude, schema)
-        stores, shared = self.stores, texts.sparkSession.sparkContext.broadcast(self._load())
+        # Unlike a task's own code, a broadcast class would have to be installed on the executors.
+        shared = texts.sparkSession.sparkContext.broadcast(list(map(tuple, self._load())))
+        stores = self.stores
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A reused worker's allocator still holds what earlier tasks have freed.
             pa.default_memory_pool().release_unused()
-            readers = [partial(kind.read, packed) for kind, packed in zip(stores, shared.value)]
+            readers = [partial(kind.read, Packed(*own)) for kind, own in zip(stores, shared.value)]
             for block in text_blocks(batches, _BLOCK_BYTES):
                 yield conclude(block, readers)
 
@@ -105,10 +137,7 @@ class ShardedCounts:
         sizes = np.zeros((len(self.stores), self.n_shards + 1), np.int64)
         for number, shard, size in self.shards.select("store", "shard", "size").collect():
             sizes[number, shard + 1] = size
-        loaded = [
-            Packed(self.n_shards, 0, offsets, np.empty(offsets[-1], np.uint8))
-            for offsets in sizes.cumsum(axis=1)
-        ]
+        loaded = [Packed(ends, np.empty(ends[-1], np.uint8)) for ends in sizes.cumsum(axis=1)]
         payloads = self.shards.select("store", "shard", "payload")
         for number, shard, payload in payloads.toLocalIterator():
             start, end = loaded[number].offsets[shard : shard + 2]
@@ -120,54 +149,51 @@ class ShardedCounts:
     ) -> DataFrame:
         stores, keys_of, n_shards = self.stores, self.keys_of, self.n_shards
 
+        def distinct_keys(block: pa.Table) -> Iterator[np.ndarray]:
+            for found in keys_of(block["text"].combine_chunks()):
+                yield np.unique(found, return_counts=True)[0]
+
         def ask(block: pa.Table) -> pa.Table:
-            distinct = map(np.unique, keys_of(block["text"].combine_chunks()))
             asked = pa.concat_tables(
-                pa.table(_by_shard(number, keys, n_shards, asked=keys))
-                for number, keys in enumerate(distinct)
+                pa.table(_by_shard(n, keys, n_shards, asked=keys.astype(stores[n].key_type)))
+                for n, keys in enumerate(distinct_keys(block))
             )
             return asked.append_column("block", pa.repeat(block["block"][0], len(asked)))
 
-        def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-            counts = []
-            for row in shard.to_pylist():
-                data = np.frombuffer(row["payload"], np.uint8)
-                packed = Packed(n_shards, row["shard"], np.array([0, len(data)]), data)
-                read = partial(stores[row["store"]].read, packed)
-                for keys in questions["asked"].to_pylist():
-                    counts.append(read(np.frombuffer(keys, np.uint64)).tobytes())
-            answered = questions.select(["block", "store", "shard", "asked"]).slice(0, len(counts))
-            return answered.append_column("counts", pa.array(counts, pa.binary()))
+        def answer(address: tuple, questions: pa.Table, shard: pa.Table) -> pa.Table:
+            kind, data = stores[address[0].as_py()], _joined(shard["payload"], np.uint8)
+            keys = _joined(questions["asked"], kind.key_type)
+            counts = kind.read(Packed(np.array([0, len(data)]), data), keys.astype(np.uint64))
+            ends = np.cumsum(pc.binary_length(questions["asked"]).to_numpy()) // keys.itemsize
+            stretches = [stretch.tobytes() for stretch in np.split(counts, ends)[:-1]]
+            addresses = questions.select(["store", "shard", "block"])
+            return addresses.append_column("counts", pa.array(stretches, pa.binary()))
 
         def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
             readers = []
-            for number in range(len(stores)):
+            for number, keys in enumerate(distinct_keys(block)):
                 own = answers.filter(pc.equal(answers["store"], number)).sort_by("shard")
-                known, counts = _joined(own["asked"], np.uint64), _joined(own["counts"], float)
-                readers.append(partial(look_up, known, counts))
+                readers.append(partial(look_up, keys, _joined(own["counts"], float)))
             parts = text_blocks(block.drop_columns("block").to_batches(), _BLOCK_BYTES)
             return pa.Table.from_batches([conclude(part, readers) for part in parts])
 
-        # A shard is repeated until each copy gets about as many keys as it was built from.
-        lanes = max(1, math.ceil(_size(texts)[1] / (n_shards * SHARD_TEXT_BYTES)))
-        copies = self.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        block_number = F.expr(f"monotonically_increasing_id() DIV {_ROWS_PER_QUESTION}")
         with temporary_folder(texts.sparkSession, "counts") as work:
-            blocks = store(texts.withColumn("block", block_number), work)
-            answers = (
-                blocks.select("block", "text")
-                .toDF("block", "text")
-                .groupBy("block")
-                .applyInArrow(ask, "store bigint, shard bigint, asked binary, block bigint")
-                .withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
-                .groupBy("store", "shard", "lane")
-                .cogroup(copies.groupBy("store", "shard", "lane"))
-                .applyInArrow(
-                    answer, "block bigint, store bigint, shard bigint, asked binary, counts binary"
-                )
-            )
-            paired = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-            return store(paired.applyInArrow(finish, schema))
+            blocks = store(texts.withColumn("block", _block_number()), work).groupBy("block")
+            questions = store(blocks.applyInArrow(ask, _QUESTION), work)
+            answers = self._meet_shards(questions, work).applyInArrow(answer, _ANSWER)
+            return store(blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, schema))
+
+    def _meet_shards(self, questions: DataFrame, work: str) -> PandasCogroupedOps:
+        """Group questions with their shard, of which a much-asked one gets several copies."""
+        address = ["store", "shard"]
+        load = F.sum(F.octet_length("asked") + _ROW_BYTES) / ASKED_TOGETHER_BYTES
+        needed = questions.groupBy(address).agg(F.ceil(load).alias("lanes"))
+        lanes = broadcast_if_small(store(needed, work))
+        spread = questions.join(lanes, address).withColumn("lane", F.pmod("block", "lanes"))
+        every_lane = F.explode(indexes(F.col("lanes")))
+        copies = self.shards.join(lanes, address).withColumn("lane", every_lane)
+        asking, asked = (side.drop("lanes").groupBy(*address, "lane") for side in (spread, copies))
+        return asking.cogroup(asked)
 
 
 def count_keys(texts: DataFrame, keys_of: KeysOf, stores: Sequence[CountStore]) -> ShardedCounts:
@@ -188,14 +214,14 @@ def count_keys(texts: DataFrame, keys_of: KeysOf, stores: Sequence[CountStore])
                     rows = _by_shard(number, keys, n_shards, seen=seen, counts=counts)
                     yield pa.record_batch(rows)
 
-    def pack(parts: pa.Table) -> pa.Table:
-        address = parts.select(["store", "shard"]).slice(0, 1).to_pylist()[0]
-        kind = stores[address["store"]]
-        keys, places = np.unique(_joined(parts["seen"], kind.key_type), return_inverse=True)
-        counts = np.bincount(places, _joined(parts["counts"], np.uint32)).astype(np.int64)
-        payload = kind.pack(keys, counts)
-        totals = {"size": len(payload), "distinct": len(keys), "total": int(counts.sum())}
-        return pa.Table.from_pylist([{**address, "payload": payload, **totals}])
+    def pack(
+        address: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        number, shard = (part.as_py() for part in address)
+        keys, counts = _merged(batches, stores[number].key_type)
+        payload = stores[number].pack(keys, counts)
+        totals = {"size": [len(payload)], "distinct": [len(keys)], "total": [counts.sum()]}
+        yield pa.record_batch({"store": [number], "shard": [shard], "payload": [payload], **totals})
 
     shards = (
         texts.select("text")
