@@ -8,6 +8,8 @@ suppresses candidates that are random but harmless; it never hides a known shape
 
 Everything is one expression per row, with no shuffle, so repeated rows give repeated results. Null
 and empty texts have no findings. Findings with the same start are ordered by kind, as listed.
+Texts of any length are scanned whole, and no rows give no rows. Other columns are kept, but for one
+that has the name of the added column.
 """
 
 import math
@@ -44,6 +46,13 @@ class CharacterClass:
     window: int
     min_bits: float
 
+    def has_random_run(self, text: Column) -> Column:
+        def is_random(run: Column) -> Column:
+            return peak_entropy(run, self.alphabet, self.window, self.min_bits) >= self.min_bits
+
+        pattern = _runs_of(self.alphabet, self.window)
+        return F.exists(F.regexp_extract_all(text, F.lit(pattern), 0), is_random)
+
 
 SHAPES = (
     Shape(
@@ -76,16 +85,20 @@ def _runs_of(alphabet: str, at_least: int) -> str:
     return f"[{re.escape(''.join(sorted(set(alphabet))))}]{{{at_least},}}"
 
 
-def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(run: Column, alphabet: str, window: int, enough: float = math.inf) -> Column:
     """The highest Shannon entropy, in bits, of any window of a run of the alphabet's characters.
 
     Entropy is log2(window) - sum(c * log2(c)) / window over the character counts c. A step of the
-    window changes two counts, so the sum is corrected for those two. Null if no window fits.
+    window changes two counts, so the sum is corrected for those two. The search ends at the first
+    window with ``enough`` bits. The result is null if no window fits.
     """
 
     def mass(count: Column) -> Column:
         return count * F.log2(F.greatest(count, F.lit(1)))
 
+    def bits(total: Column) -> Column:
+        return math.log2(window) - total / window
+
     def state(counts: Column, total: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
@@ -100,7 +113,8 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
                 return count + (code == entering).cast("int") - code.eqNullSafe(leaving).cast("int")
 
             least = F.when(i >= window - 1, F.least(before["least"], total))
-            return state(F.transform(counts, recount), total, least)
+            after = state(F.transform(counts, recount), total, least)
+            return F.when(bits(before["least"]) >= enough, before).otherwise(after)
 
         empty = state(
             F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(None).cast("double")
@@ -108,7 +122,7 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
         return F.aggregate(indexes(F.size(codes)), empty, step)["least"]
 
     codes = F.transform(F.split(run, ""), lambda character: F.instr(F.lit(alphabet), character) - 1)
-    return math.log2(window) - bind(codes, slide_over) / window
+    return bits(bind(codes, slide_over))
 
 
 @dataclass(frozen=True)
@@ -154,16 +168,10 @@ class SecretScanner:
         return F.filter(matches, lambda match: match["end"] - match["start"] >= shape.min_length)
 
     def _random(self, text: Column) -> Column:
-        def has_random_run(value: Column, kind: CharacterClass) -> Column:
-            runs = F.regexp_extract_all(value, F.lit(_runs_of(kind.alphabet, kind.window)), 0)
-            return F.exists(
-                runs, lambda run: peak_entropy(run, kind.alphabet, kind.window) >= kind.min_bits
-            )
-
         def is_secret(candidate: Column) -> Column:
             value = candidate["value"]
             allowed = _any(value.rlike(pattern) for pattern in self.allow_list)
-            return ~allowed & _any(has_random_run(value, kind) for kind in self.classes)
+            return ~allowed & _any(kind.has_random_run(value) for kind in self.classes)
 
         any_class = "".join(kind.alphabet for kind in self.classes)
         pattern = _runs_of(any_class, min(kind.window for kind in self.classes))
