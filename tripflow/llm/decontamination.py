@@ -6,9 +6,11 @@ is one n-gram as a whole. Their hashes are broadcast as a set, which every word
 document probes as it is read. Only the hits go further, and each is verified against the n-gram's
 words, so a hash collision marks nothing.
 
-Results depend on the text alone: ids are not read, and repeated rows get the same result. Null has
-no words and is never contaminated. An item without words marks nothing; one without an id marks
-words but is not listed. With an empty benchmark, every document is clean.
+Results depend on the text alone: ids are not read, and repeated rows get the same result. A null
+or empty text is never contaminated. An item without words marks nothing; one without an id marks
+words but is not listed. With an empty benchmark every document is clean, and no rows give no rows.
+Texts of any length are scanned whole, and a share exactly on the limit is contaminated. Other
+columns are kept, but for those that have the name of an added column.
 """
 
 from dataclasses import dataclass

@@ -8,7 +8,8 @@ an add-one unigram baseline to compare its scores with.
 
 Null reads as the empty text, whose only token is the end. Repeated rows count each time in
 training and are scored alike. Ids are only carried along. A model trained on nothing gives every
-text the score 0, and no rows give no rows.
+text the score 0, and no rows give no rows. Texts of any length are taken whole, and other columns
+are ignored, whatever their names.
 """
 
 from collections.abc import Sequence

@@ -12,7 +12,9 @@ exactly if it lies in such a run that also starts at an earlier place.
 Earlier means a smaller id, with null ids last and equal ids ordered by a hash of the text, and then
 an earlier line. Rows with equal id and text are one document and get the same result. Lines end at
 a line feed and are compared without surrounding white space. Blank lines are skipped in matching
-and go only from inside a deleted run. Null stays null, and no rows give no rows.
+and go only from inside a deleted run. Null stays null, empty stays empty, texts of any length are
+taken whole, and no rows give no rows. Other columns are kept, but for those that have the name of
+an added column.
 """
 
 from dataclasses import dataclass

@@ -7,7 +7,8 @@ distribution at a hash of the document, so the mixture and its order depend only
 and the seed, not on partitioning or on which tasks were run again.
 
 A null source is a source like any other. Null and empty texts weigh one byte. Rows with equal id
-and text draw the same count and the same places. No rows give no rows.
+and text draw the same count and the same places. A long text is repeated whole. No rows give no
+rows. Other columns are kept, but for those that have the name of an added column.
 """
 
 import math

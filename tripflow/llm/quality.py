@@ -6,8 +6,10 @@ document is rejected when it lies far outside the quartiles of its own group. Su
 cut at a percentile, reject nothing from a group that is clean. Sketches can be stored and merged,
 so a new crawl updates the limits without the old ones being read again.
 
-Null text has no words. A null language or source is a group like any other. Repeated rows count
+Null and empty texts fail. A null language or source is a group like any other. Repeated rows count
 each time and get the same verdict, a value exactly on a limit passes, and no rows give no rows.
+Texts of any length are counted whole. Other columns, whatever their names, are ignored in judging
+and kept in filtering.
 """
 
 from collections.abc import Mapping
@@ -25,7 +27,7 @@ REPEAT_WINDOW = 8
 # Below these, a text is unusable whatever its group, and it is left out of the sketches.
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# Quartiles are exact up to this many documents, and within about 0.1% in rank beyond.
+# Quartiles are exact up to this many documents. Beyond, they vary at random by about 0.1% in rank.
 SKETCH_SIZE = 2048
 
 

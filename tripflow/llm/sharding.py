@@ -9,8 +9,9 @@ A shard is received in parts of bounded size, so a few shards do not mean a few
 the whole matrix: each task draws its own row of it from seeds that all share, and a task that is
 run again draws the same.
 
-No column is read. Nulls, long texts and repeated rows are dealt like any row, each copy on its
-own. With fewer rows than shards the last shards are empty, and no rows give no rows.
+No column is read. Nulls, empty or long texts and repeated rows are dealt like any row, each on its
+own. With fewer rows than shards the last shards are empty, and no rows give no rows. Columns named
+``shard`` or ``slot`` are replaced, and all others are kept.
 """
 
 import math

@@ -5,7 +5,9 @@ has decides, and without any the URL is allowed. Between equally good rules, blo
 
 Verdicts depend on the URL alone, so repeated rows get the same one. A URL that is null or lacks
 ``://`` has an empty host and path and no tokens. Examples with a null URL or label are ignored,
-a repeated one counts once, and too few examples give no rules.
+a repeated one counts once, and too few examples give no rules. URLs of any length are matched
+whole, and no pages give no rows. Other columns are kept, but for those that have the name of an
+added column.
 """
 
 import math
