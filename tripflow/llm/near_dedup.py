@@ -4,11 +4,11 @@ Exact copies become one node. Nodes whose BagMinHash signatures agree in a band
 nodes of a bucket are linked if their exact multiset overlap reaches the threshold, and a class is
 whatever links connect. Every pair in every bucket is accounted for, without being listed:
 
-1. Each node is compared with its buckets' most central nodes. This settles a family of copies with
-   a few comparisons for each.
-2. Where a bucket still spans several classes, a node leaves if too few of its shingles occur in any
-   other class. This empties the buckets that form around shared boilerplate.
-3. What is left outside the centre's class is compared with the whole rest of the bucket, in tiles
+1. Every bucket has a most central node, and the buckets of one centre make a group. Each member is
+   compared with the centre, which settles a family of copies with about one comparison for each.
+2. Where a group still spans several classes, a node leaves if too few of its shingles occur in any
+   other class. This empties the groups that form around shared boilerplate.
+3. What is left outside the centre's class is compared with the whole rest of the group, in tiles
    that spread over many tasks.
 
 Words are lower-cased and split at ASCII white space. A text shorter than a shingle is a single
@@ -106,22 +106,15 @@ def _fetch_bags(texts: DataFrame, wanted: DataFrame, similarity: Similarity) ->
     return bags.withColumn("size", F.size("bag"))
 
 
-def _with_centres(members: DataFrame, standing: DataFrame, work: str) -> DataFrame:
-    """Each bucket's ``centre`` beside its other nodes.
+def _groups(members: DataFrame, standing: DataFrame, work: str) -> DataFrame:
+    """The nodes of all buckets that have the same centre, whose number is their ``group``.
 
-    That is the node with the most meetings in all buckets, as an original has among its variants.
+    A bucket's centre is its node with the most meetings in all, as an original among its variants.
     """
-    centre = F.max(F.struct("meetings", "node"))["node"].alias("centre")
+    centre = F.max(F.struct("meetings", "node"))["node"].alias("group")
     placed = members.select("bucket", "node")
     centres = store(placed.join(standing, "node").groupBy("bucket").agg(centre), work)
-    return store(placed.join(centres, "bucket").where(F.col("node") != F.col("centre")), work)
-
-
-def _around_centres(centred: DataFrame) -> DataFrame:
-    """One group per centre: itself as the pivot, and the members of all its buckets."""
-    group, node = F.col("centre").alias("group"), F.explode(F.array("node", "centre")).alias("node")
-    members = centred.select(group, node).distinct()
-    return members.withColumn("pivot", F.col("node") == F.col("group"))
+    return placed.join(centres, "bucket").select("group", "node").distinct()
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
@@ -138,11 +131,12 @@ def _spanning_classes(rows: DataFrame, key: str, work: str) -> DataFrame:
 
 
 def _unsettled(
-    centred: DataFrame, roots: DataFrame, bags: DataFrame, threshold: float, work: str
+    groups: DataFrame, roots: DataFrame, bags: DataFrame, threshold: float, work: str
 ) -> DataFrame:
-    """One group per bucket that may still link two classes; pivots lie outside the centre's."""
-    classed = _with_root(_with_root(centred, roots, "node", "root"), roots, "centre", "main")
-    mixed = store(_spanning_classes(store(classed, work), "bucket", work), work)
+    """What is left of the groups that may still link two classes."""
+    others = groups.where(F.col("node") != F.col("group"))
+    classed = _with_root(_with_root(others, roots, "node", "root"), roots, "group", "main")
+    mixed = store(_spanning_classes(classed, "group", work), work)
     theirs = bags.join(mixed.select("node", "root").distinct(), "node")
     shingles = theirs.select("node", "root", "size", F.explode("bag").alias("shingle"))
     hopeful = (
@@ -151,9 +145,8 @@ def _unsettled(
         .count()
         .where(F.col("count") / F.col("size") >= threshold)
     )
-    remaining = _spanning_classes(store(mixed.join(hopeful, "node", "semi"), work), "bucket", work)
-    pivot = F.col("root") != F.col("main")
-    return remaining.select(F.col("bucket").alias("group"), "node", pivot.alias("pivot"))
+    remaining = _spanning_classes(store(mixed.join(hopeful, "node", "semi"), work), "group", work)
+    return remaining.withColumn("pivot", F.col("root") != F.col("main"))
 
 
 def _roots(texts: DataFrame, nodes: DataFrame, similarity: Similarity, work: str) -> DataFrame:
@@ -162,9 +155,10 @@ def _roots(texts: DataFrame, nodes: DataFrame, similarity: Similarity, work: str
     standing = members.groupBy("node").agg(F.sum("meetings").alias("meetings"))
     candidates = store(standing.join(nodes.select("node", "key"), "node"), work)
     bags = store(_fetch_bags(texts, candidates, similarity), work)
-    centred = _with_centres(members, candidates, work)
-    roots = component_roots(similar_links(_around_centres(centred), bags, threshold, work), work)
-    unsettled = _unsettled(centred, roots, bags, threshold, work)
+    groups = store(_groups(members, candidates, work).join(bags.drop("bag"), "node"), work)
+    around_centres = groups.withColumn("pivot", F.col("node") == F.col("group"))
+    roots = component_roots(similar_links(around_centres, bags, threshold, work), work)
+    unsettled = _unsettled(groups, roots, bags, threshold, work)
     further = store(similar_links(unsettled, bags, threshold, work), work)
     return roots if further.isEmpty() else component_roots(roots.union(further), work)
 

@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.frames import store, with_group_totals
+from tripflow.llm.frames import with_group_totals
 
 # One side of a tile holds about this many elements, and this many sets, at most.
 TILE_ELEMENTS = 1 << 19
@@ -59,15 +59,15 @@ def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
 def similar_links(groups: DataFrame, bags: DataFrame, threshold: float, folder: str) -> DataFrame:
     """Compare the pivots of each group with all its members, and link the similar ones.
 
-    ``groups`` has ``group``, ``node`` and ``pivot``; ``bags`` has each node's set as ``bag``, and
-    its ``size``. A group is cut into chunks, pivots first, and each chunk of pivots meets each
+    ``groups`` has ``group``, ``node``, ``size`` and ``pivot``, and ``bags`` has each node's set as
+    ``bag``. A group is cut into chunks, pivots first, and each chunk of pivots meets each
     chunk from there on in a tile of its own. Pairs never become rows: the result has just enough
     links, as ``node`` and ``root``, to connect all whose Jaccard similarity reaches ``threshold``.
     """
     pivot, chunk, partner = F.col("pivot"), F.col("chunk"), F.col("partner")
     load = F.greatest(F.col("size") / TILE_ELEMENTS, F.lit(1 / TILE_SETS))
     sized = with_group_totals(
-        store(groups.join(bags.select("node", "size"), "node"), folder),
+        groups,
         "group",
         folder,
         pivots=F.count_if(pivot),
