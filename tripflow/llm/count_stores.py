@@ -36,16 +36,19 @@ def look_up(known: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarr
 
 @dataclass(frozen=True)
 class ExactCounts:
-    """Sorted pairs of key and count, sixteen bytes each."""
+    """Sorted pairs of key and count, sixteen bytes each.
+
+    They are big-endian, so keys can be searched as plain bytes at any address, without a copy.
+    """
 
     key_type = np.uint64
 
     def pack(self, keys: np.ndarray, counts: np.ndarray) -> bytes:
-        return np.column_stack([keys, counts.astype(np.uint64)]).tobytes()
+        return np.column_stack([keys, counts.astype(np.uint64)]).astype(">u8").tobytes()
 
     def read(self, packed: Packed, keys: np.ndarray) -> np.ndarray:
-        pairs = packed.data.view(np.uint64)
-        return look_up(pairs[0::2], pairs[1::2], keys)
+        pairs = packed.data[packed.offsets[0] : packed.offsets[-1]].view("S8")
+        return look_up(pairs[0::2], pairs[1::2].view(">u8"), keys.astype(">u8").view("S8"))
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +29,7 @@ _KEYS_PER_BATCH = 1 << 18
 ASKED_TOGETHER_BYTES = 4 << 20
 ASKED_TOGETHER_ROWS = 512
 _ROW_BYTES = 64
+_MARK = b"sharded counts"
 
 _SHARD = "store bigint, shard bigint, payload binary, size bigint, distinct bigint, total bigint"
 _QUESTION = "store bigint, shard bigint, asked binary, block bigint"
@@ -84,6 +86,17 @@ def _size(texts: DataFrame) -> tuple[int, int]:
     return count, size or 0
 
 
+def _mapped(shared: Broadcast) -> np.ndarray:
+    """Broadcast bytes that start with the mark, as one copy for all workers of an executor.
+
+    Asking for the value would give every Python worker its own. So the file in which the executor
+    keeps the bytes is mapped instead, unless broadcasts are encrypted and there is none.
+    """
+    path = getattr(shared, "_path", None)
+    data = np.frombuffer(np.memmap(path, mode="r") if path else shared.value, np.uint8)
+    return data[data[:256].tobytes().index(_MARK) :]
+
+
 def _block_number() -> Column:
     """Put neighbouring rows in blocks of bounded size: the longer the texts, the fewer together."""
     room = F.floor(F.log2(ASKED_TOGETHER_BYTES / (F.octet_length("text") + 1)))
@@ -109,21 +122,17 @@ class ShardedCounts:
     ) -> DataFrame:
         """Call ``conclude`` with every block of rows and a reader for each store; keep its rows.
 
-        Counts of up to ``broadcast_bytes`` are broadcast, a copy to every Python worker, and the
-        texts are not shuffled. Beyond that, the keys travel to their shards and the counts travel
-        back, with the same result.
+        Counts of up to ``broadcast_bytes`` are broadcast, and the texts are not shuffled. Beyond
+        that, the keys travel to their shards and the counts travel back, with the same result.
         """
         size = self.shards.agg(F.sum("size")).first()[0] or 0
         if size > broadcast_bytes:
             return self._consult_in_place(texts, conclude, schema)
-        # Unlike a task's own code, a broadcast class would have to be installed on the executors.
-        shared = texts.sparkSession.sparkContext.broadcast(list(map(tuple, self._load())))
-        stores = self.stores
+        stores, (offsets, shared) = self.stores, self._broadcast()
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # A reused worker's allocator still holds what earlier tasks have freed.
-            pa.default_memory_pool().release_unused()
-            readers = [partial(kind.read, Packed(*own)) for kind, own in zip(stores, shared.value)]
+            data = _mapped(shared)
+            readers = [partial(kind.read, Packed(own, data)) for kind, own in zip(stores, offsets)]
             for block in text_blocks(batches, _BLOCK_BYTES):
                 yield conclude(block, readers)
 
@@ -132,17 +141,18 @@ class ShardedCounts:
         finally:
             shared.destroy()
 
-    def _load(self) -> list[Packed]:
-        """Lay each store's shards end to end, fetching a few at a time."""
+    def _broadcast(self) -> tuple[np.ndarray, Broadcast]:
+        """Broadcast all shards end to end, and return each store's offsets in those bytes."""
         sizes = np.zeros((len(self.stores), self.n_shards + 1), np.int64)
         for number, shard, size in self.shards.select("store", "shard", "size").collect():
             sizes[number, shard + 1] = size
-        loaded = [Packed(ends, np.empty(ends[-1], np.uint8)) for ends in sizes.cumsum(axis=1)]
+        offsets = len(_MARK) + sizes.cumsum().reshape(sizes.shape)
+        data = bytearray(int(offsets.max()))
+        data[: len(_MARK)] = _MARK
         payloads = self.shards.select("store", "shard", "payload")
         for number, shard, payload in payloads.toLocalIterator():
-            start, end = loaded[number].offsets[shard : shard + 2]
-            loaded[number].data[start:end] = np.frombuffer(payload, np.uint8)
-        return loaded
+            data[offsets[number, shard] : offsets[number, shard + 1]] = payload
+        return offsets, self.shards.sparkSession.sparkContext.broadcast(data)
 
     def _consult_in_place(
         self, texts: DataFrame, conclude: Conclusion, schema: StructType
