@@ -12,8 +12,8 @@ INTEGER_TYPES = ("int", "bigint")
 
 # A comma and the field after it. Quotes only count at the start of a field, two quotes inside
 # stand for one, and a quote that is never closed runs to the end of the line.
-_COMMA_AND_FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
-_QUOTED = r'\A"((?:[^"]++|"")*+)"?\z'
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_COMMA_AND_FIELD = rf',((?:{_OPEN_QUOTE}"?)?[^,]*+)'
 
 
 def parse_field(text: Column, kind: str) -> Column:
@@ -43,11 +43,18 @@ def split_csv(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The content of a CSV field, without enclosing quotes or one that is never closed."""
-    content = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.rlike(_QUOTED), content).otherwise(field)
+    """The content of a CSV field, without enclosing quotes."""
+    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
+    content = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(enclosed, content).otherwise(field)
 
 
-def csv_value(fields: Column, position: int) -> Column:
-    """The content of one of a line's fields; null if it is empty or missing."""
-    return F.nullif(unquote(F.get(fields, position)), F.lit(""))
+def close_quote(field: Column) -> Column:
+    """Add the closing quote to a field whose line was cut before it."""
+    is_open = field.startswith('"') & matches(field, _OPEN_QUOTE)
+    return F.when(is_open, F.concat(field, F.lit('"'))).otherwise(field)
+
+
+def csv_value(field: Column) -> Column:
+    """The content of a CSV field; null if it is empty."""
+    return F.nullif(unquote(field), F.lit(""))

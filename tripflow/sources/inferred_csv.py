@@ -83,7 +83,7 @@ def _column_names(header: Sequence[str]) -> list[str]:
 def _convert(lines: DataFrame, layout: Row, folder: str) -> Conversion:
     names = _column_names(layout.header)
     records = data_lines(lines).select("file_name", split_csv(F.col("raw_line")).alias("fields"))
-    texts = [csv_value(F.col("fields"), position) for position in range(len(names))]
+    texts = [csv_value(F.get("fields", position)) for position in range(len(names))]
     values = map(csv_profile.as_type, texts, layout.types)
     cells = records.select(
         F.col("file_name").alias(SOURCE_COLUMN),
