@@ -65,6 +65,14 @@ def test_the_mixture_depends_on_the_seed_and_not_on_partitions(docs):
     assert rows_of(mixing.mix_sources(docs, rates, seed=1)) != mixture
 
 
+def test_sharing_out_the_copying_changes_no_row(docs, monkeypatch):
+    rates = mixing.repetition_rates(docs, {"big": 1, None: 4})
+    mixture = rows_of(mixing.mix_sources(docs, rates))
+    monkeypatch.setattr(mixing, "COPIES_IN_PLACE", 2)
+    shared_out = mixing.mix_sources(docs, rates)
+    assert "Union" in plan_of(shared_out) and rows_of(shared_out) == mixture
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, None, None, None), (1, "", "en", "a"), *[(2, "long " * 50_000, None, "a")] * 2]
     docs = with_clashing_columns(table(spark, SCHEMAS["documents"], rows))

@@ -21,6 +21,8 @@ from tripflow.llm.arrays import bind, indexes, running
 from tripflow.llm.frames import attach, spare_name, store, text_of, uniform_hash
 
 PARTITION_BYTES = 128 << 20
+# A document with more copies than this has them made by several tasks.
+COPIES_IN_PLACE = 64
 
 
 def repetition_rates(
@@ -76,6 +78,18 @@ def poisson_quantile(table: Column, probability: Column) -> Column:
     return table["least"] + F.size(passed)
 
 
+def _copied_in_place(counted: DataFrame, count: Column, nth: str) -> DataFrame:
+    return counted.withColumn(nth, F.explode(indexes(count)))
+
+
+def _copied_in_runs(counted: DataFrame, count: Column, nth: str, *spread_by) -> DataFrame:
+    """Deal out runs of about the root of ``count`` copies, so that no task multiplies by more."""
+    length, first = F.ceil(F.sqrt(count)), F.col(nth)
+    runs = counted.withColumn(nth, F.explode(F.sequence(F.lit(0), count - 1, length)))
+    copies = F.sequence(first, F.least(first + length, count) - 1)
+    return runs.repartition(*spread_by, nth).withColumn(nth, F.explode(copies))
+
+
 def mix_sources(
     docs: DataFrame,
     rates: DataFrame,
@@ -93,10 +107,10 @@ def mix_sources(
     tables = store(
         rates.select(F.struct("source").alias("key"), poisson_table(F.col("rate")).alias("table"))
     )
-    mixture_bytes = rates.agg(F.sum(F.col("bytes") * F.col("rate"))).first()[0] or 0
+    mixture_bytes, top_rate = rates.agg(F.expr("sum(bytes * rate)"), F.max("rate")).first()
     partitions = max(
         int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-        math.ceil(mixture_bytes / PARTITION_BYTES),
+        math.ceil((mixture_bytes or 0) / PARTITION_BYTES),
     )
     working = [spare_name(docs, stem) for stem in ("identity", "count", "nth", "place")]
     identity, count, nth, place = working
@@ -107,10 +121,14 @@ def mix_sources(
         lambda found: {count: poisson_quantile(found["table"], uniform_hash(identity))},
         how="inner",
     )
+    copies = _copied_in_place(counted, F.col(count), nth)
+    if (top_rate or 0) > COPIES_IN_PLACE:
+        few = F.col(count) <= COPIES_IN_PLACE
+        many = _copied_in_runs(counted.where(~few), F.col(count), nth, partitions, identity)
+        copies = copies.where(few).union(many)
     # Positions are uniform, so equal ranges need no sampling pass to be balanced.
     mixed = (
-        counted.withColumn(nth, F.explode(indexes(F.col(count))))
-        .withColumn(place, uniform_hash(identity, nth))
+        copies.withColumn(place, uniform_hash(identity, nth))
         .repartitionById(partitions, (F.col(place) * partitions).cast("int"))
         .sortWithinPartitions(place)
     )
