@@ -6,8 +6,11 @@ they were given, extra ones included, whatever their names. Texts of any length
 no rows give no rows.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow import cli
 from tripflow.llm import decontamination, mixing, near_dedup, queries, sharding
 from tripflow.llm.frames import store
 from tripflow.sources.dataset import Dataset
@@ -58,3 +61,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir), work)
         return store(last(spark, docs, sf_dir))
+
+
+def build(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Run the pipeline on a folder of tables, and write a folder for each shard."""
+    shards = run(spark, data_dir).sortWithinPartitions("shard", "slot")
+    shards.write.partitionBy("shard").parquet(output)
+
+
+if __name__ == "__main__":
+    sys.exit(cli.main(commands=[build]))

@@ -50,6 +50,11 @@ def test_the_offending_sentence_is_located_without_sentence_labels(spark, model)
     assert score == pytest.approx(1 - math.prod(1 - s["score"] for s in sentences))
 
 
+def test_a_model_survives_saving(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model.json"))
+    assert ToxicityModel.load(spark, str(tmp_path / "model.json")) == model
+
+
 def test_length_neither_adds_nor_dilutes_toxicity(spark, model):
     long = text(1, 200_000, 300)
     rows = [(1, long), (2, f"{long} grobnak"), (None, None), (4, ""), *[(5, "grobnak")] * 2]

@@ -14,6 +14,7 @@ the threshold is toxic, and no rows give no rows. Other columns are kept, but fo
 the name of an added column.
 """
 
+import json
 import math
 import re
 from collections import Counter
@@ -24,12 +25,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow import storage
 from tripflow.llm.frames import spare_name, store, text_of, uniform_hash
 from tripflow.llm.hashing import text_blocks
-from tripflow.storage import temporary_folder
 
 STEM_LENGTHS = range(4, 9)
 # The logit of a sentence before any cue is added.
@@ -101,6 +102,15 @@ class ToxicityModel:
 
     weights: Mapping[str, float]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the weights as a JSON file, strongest first, to be inspected or loaded again."""
+        strongest_first = dict(sorted(self.weights.items(), key=lambda entry: -entry[1]))
+        storage.write_note(spark, path, json.dumps(strongest_first, ensure_ascii=False, indent=0))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        return cls(json.loads(storage.read_note(spark, path)))
+
     def assess(self, docs: DataFrame, text: str = "text", threshold: float = 0.3) -> DataFrame:
         """Add ``score``, and ``toxic_sentences``: those that score at least ``threshold``.
 
@@ -235,7 +245,7 @@ def train_model(
     """Fit a sentence model to the documents' ``labels``, which are true or 1 for toxic ones."""
     texts = docs.select(F.col(doc_id).alias("id"), F.make_valid_utf8(text_of(text)).alias("text"))
     marks = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("boolean").alias("toxic"))
-    with temporary_folder(docs.sparkSession, "toxicity") as work:
+    with storage.temporary_folder(docs.sparkSession, "toxicity") as work:
         examples = store(_examples(texts, marks, training.max_examples), work)
         toxic_share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
         if toxic_share in (None, 0, 1):
