@@ -16,8 +16,8 @@ from tests.llm.corpus import (
     with_clashing_columns,
     write_tables,
 )
-from tests.support import assert_rows, rows_of, run_sql, table
-from tripflow.llm import queries
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, table
+from tripflow.llm import queries, queries_sql
 from tripflow.llm.decontamination import index_benchmark
 
 ITEMS = [(9, text(1, 20)), (10, text(1, 14)), (11, "Été 42"), (None, "orphan item here")]
@@ -104,4 +104,5 @@ def test_sample_documents(spark, data_dir):
     )
     report = queries.contamination_report(spark, data_dir)
     assert_rows(report, plain_report(docs, items))
+    assert_matches_sql(report, data_dir, queries_sql.CONTAMINATION_REPORT)
     assert_no_python(report)

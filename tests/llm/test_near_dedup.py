@@ -124,4 +124,5 @@ def test_no_documents(spark, tmp_path):
 
 def test_sample_documents(spark, data_dir):
     docs = zip(*run_sql(data_dir, "SELECT doc_id, text FROM documents").to_pydict().values())
-    assert_rows(queries.near_duplicate_classes(spark, data_dir), plain_classes(docs))
+    expected = [(doc, least) for doc, least, _ in plain_classes(docs)]
+    assert_rows(queries.near_duplicate_classes(spark, data_dir), expected)

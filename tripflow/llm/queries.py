@@ -178,4 +178,5 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of exact and near copies, named by its least id."""
-    return near_dedup.duplicate_classes(Dataset(spark, data_dir).table("documents"))
+    docs = Dataset(spark, data_dir).table("documents")
+    return near_dedup.duplicate_classes(docs).select("doc_id", "class_id")
