@@ -75,9 +75,7 @@ class Winnowing:
         """The span of a context that agrees with another, from the gram's first line outwards."""
 
         def first_difference(places: range) -> Column:
-            differences = (
-                F.when(context[n] == other[n], None).otherwise(F.lit(n)) for n in places
-            )
+            differences = (F.when(context[n] == other[n], None).otherwise(n) for n in places)
             return F.coalesce(*differences, F.lit(places.stop))
 
         centre = self.window - 1
@@ -104,14 +102,13 @@ def _later_runs(positions: DataFrame, winnowing: Winnowing, work: str) -> DataFr
         positions, "fingerprint", work, F.col("copies") > 1, copies=F.count("*"), first=first
     )
     shift, match = F.col("shift"), F.col("match")
+    first_line = F.col("line") + shift - (winnowing.window - 1)
     runs = store(
         repeated.where(F.struct("key", "line") != F.struct("first.key", "first.line"))
         .withColumn("match", winnowing.extend(F.col("context"), F.col("first.context")))
         .withColumn("shift", F.explode(indexes(F.lit(winnowing.window))))
         .select(
-            F.struct("key", (F.col("line") + shift - winnowing.window + 1).alias("line")).alias(
-                "place"
-            ),
+            F.struct("key", first_line.alias("line")).alias("place"),
             shift.between(match["start"], match["end"] - winnowing.run).alias("matched"),
             F.slice("context", shift + 1, winnowing.run).alias("content"),
         )
@@ -140,10 +137,11 @@ def remove_repeated_runs(
     lines = F.array_remove(_trimmed_lines(text_of(text)), "")
     hashes = F.transform(lines, lambda line: F.xxhash64(line))
     key, start = _document_key(doc_id, text), F.col("place.line")
+    # In one step with the fingerprints, the key would be computed again for each of them.
+    hashed = docs.select(key.alias("key"), hashes.alias("hashes"))
+    fingerprints = F.inline(bind(F.col("hashes"), winnowing.fingerprints))
     with temporary_folder(docs.sparkSession, "line_dedup") as work:
-        positions = store(
-            docs.select(key.alias("key"), F.inline(bind(hashes, winnowing.fingerprints))), work
-        )
+        positions = store(hashed.select("key", fingerprints), work)
         deletions = store(
             _later_runs(positions, winnowing, work)
             .groupBy(F.col("place.key").alias("key"))
