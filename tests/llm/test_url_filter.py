@@ -45,12 +45,13 @@ def mined(spark):
     return url_filter.mine_rules(table(spark, LABELLED, shop_urls(1, 900)), min_confidence=0.9)
 
 
-def test_mined_rules_are_those_of_a_full_search(mined):
+def full_search(examples):
+    """Every rule of up to three tokens with 10 examples and 90% confidence that none implies."""
     holding, having = Counter(), Counter()
-    for url, unwanted in shop_urls(1, 900):
-        host, path = url.split("/")[2:4]
-        tokens = sorted([*(f"host:{word}" for word in re.split("[-.]", host)), f"path:{path}"])
-        for subset in (subset for size in (1, 2, 3) for subset in combinations(tokens, size)):
+    for url, unwanted in examples:
+        host, *path = url.split("/")[2:]
+        tokens = {f"host:{word}" for word in re.split("[-.]", host)} | {f"path:{p}" for p in path}
+        for subset in (s for size in (1, 2, 3) for s in combinations(sorted(tokens), size)):
             having[subset] += 1
             holding[subset, "block" if unwanted else "allow"] += 1
     strong = [
@@ -58,15 +59,33 @@ def test_mined_rules_are_those_of_a_full_search(mined):
         for (subset, verdict), count in holding.items()
         if count >= 10 and count / having[subset] >= 0.9
     ]
-    expected = [
+    return [
         (sorted(tokens), verdict, count, confidence)
         for tokens, verdict, count, confidence in strong
         if not any(t < tokens and v == verdict and c >= confidence for t, v, _, c in strong)
     ]
-    assert_rows(mined.drop("anchor"), expected)
+
+
+def test_mined_rules_are_those_of_a_full_search(mined):
+    assert_rows(mined.drop("anchor"), full_search(shop_urls(1, 900)))
     assert_rows(mined.where("verdict = 'block'").select("tokens"), [(["host:bets", "host:free"],)])
 
 
+@pytest.mark.parametrize("lengths", [[13], [2, 13]], ids=["long", "long_and_short"])
+def test_long_urls_lose_no_rule_whose_tokens_say_nothing_alone(spark, lengths):
+    draw, examples = random.Random(3), []
+    for number in range(64):
+        first, second = number % 2, number // 2 % 2
+        noise = "/".join(f"n{n}" for n in draw.sample(range(20), draw.choice(lengths)))
+        url = f"http://shop.test/a{first}/twin{first}/b{second}/{noise}/x{number}"
+        examples.append((url, first == second))
+    rules = url_filter.mine_rules(table(spark, LABELLED, examples), min_confidence=0.9)
+    expected = full_search(examples)
+    assert (["path:b0", "path:twin0"], "block", 16, 1.0) in expected
+    assert_rows(rules.drop("anchor"), expected)
+    assert rules.where("NOT array_contains(tokens, anchor)").isEmpty()
+
+
 def test_held_out_urls_are_judged_by_their_combination_of_tokens(spark, mined):
     pages = table(spark, LABELLED, shop_urls(2, 200))
     judged = url_filter.judge_urls(pages, url_filter.listed_rules(spark, []), mined)
@@ -99,6 +118,13 @@ def test_many_urls_with_many_common_tokens_can_be_mined(spark):
     assert set(rows_of(judged.select("unwanted", "verdict"))) == {(True, "block"), (False, "allow")}
 
 
+def test_thousands_of_tokens_that_always_come_together_are_mined_as_one(spark):
+    path = "/".join(f"part{number}" for number in range(3000))
+    examples = [(f"http://site{n % 2}.test/{path}/{n}", n % 2 == 1) for n in range(24)]
+    rules = url_filter.mine_rules(table(spark, LABELLED, examples)).select("tokens", "verdict")
+    assert_rows(rules, [(["host:site0"], "allow"), (["host:site1"], "block")])
+
+
 def test_odd_urls(spark, tmp_path):
     urls = [
         None,

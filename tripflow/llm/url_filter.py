@@ -13,7 +13,7 @@ added column.
 import math
 from collections.abc import Iterable
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +34,8 @@ LISTED_RULE = "struct<verdict:string,host:string,path:string>"
 MINED_RULES = (
     "tokens array<string>, verdict string, anchor string, support bigint, confidence double"
 )
+# FP-growth lists every subset of a frequent basket: about a thousand at this length.
+SHORT_BASKET = 10
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 
@@ -76,21 +78,69 @@ def _fired(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return found.where(F.size(F.array_except("rule.tokens", "tokens")) == 0).drop("token")
 
 
-def _baskets(examples: DataFrame, tokens: DataFrame, basket_size: int) -> DataFrame:
-    """Each example's verdict together with its most telling frequent tokens."""
-    ranked = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)
+def _frequent_tokens(examples: DataFrame, needed: int) -> DataFrame:
+    """The tokens of enough ``urls``. One ``token`` stands for all ``twins`` of the very same URLs.
+
+    Twins add nothing to each other in a rule, and a template can bring thousands of them.
+    """
     return (
         examples.select("key", "verdict", F.explode("tokens").alias("token"))
-        .join(broadcast_if_small(tokens), "token")
+        .groupBy("token")
+        .agg(F.count("*").alias("urls"), F.bit_xor(F.xxhash64("key", "verdict")).alias("which"))
+        .where(F.col("urls") >= needed)
+        .groupBy("urls", "which")
+        .agg(F.min("token").alias("token"), F.collect_list("token").alias("twins"))
+        .drop("which")
+    )
+
+
+def _baskets(examples: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each example's frequent tokens as ``items`` that carry its verdict: ``block host:bets``."""
+    return (
+        examples.select("key", "verdict", F.explode("tokens").alias("token"))
+        .join(broadcast_if_small(tokens), "token", "semi")
         .groupBy("key", "verdict")
-        .agg(F.slice(ranked["token"], 1, basket_size).alias("tokens"))
-        .select(F.array_append("tokens", F.col("verdict")).alias("items"))
+        .agg(F.collect_list(F.concat_ws(" ", "verdict", "token")).alias("items"))
+        .select("items")
+    )
+
+
+def _frequent_sets(baskets: DataFrame, needed: int, max_items: int) -> DataFrame:
+    """All sets of up to ``max_items`` that ``needed`` baskets hold, and some that fewer do.
+
+    FP-growth cannot stop at a length, so long baskets go to PrefixSpan, its sibling that can.
+    Nothing is lost by the split: at least half of a set's baskets are on one side of it.
+    """
+    short, half = F.size("items") <= SHORT_BASKET, math.ceil(needed / 2)
+    n_short, n_long = baskets.agg(F.count_if(short), F.count_if(~short)).first()
+    found = baskets.limit(0)
+    if n_short >= half:
+        growth = FPGrowth(minSupport=(half - 0.5) / n_short)
+        found = found.union(growth.fit(baskets.where(short)).freqItemsets.select("items"))
+    if n_long >= half:
+        bounded = PrefixSpan(minSupport=(half - 0.5) / n_long, maxPatternLength=max_items)
+        sequences = baskets.where(~short).select(F.array("items").alias("sequence"))
+        patterns = bounded.findFrequentSequentialPatterns(sequences)
+        found = found.union(patterns.select(F.flatten("sequence")))
+    return found.where(F.size("items") <= max_items)
+
+
+def _proposed_rules(sets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Read sets of items as distinct rules, each with its rarest token as ``anchor``."""
+    spelled = F.transform("items", lambda item: F.substring_index(item, " ", -1))
+    verdict = F.substring_index(F.col("items")[0], " ", 1)
+    return (
+        sets.select(F.sort_array(spelled).alias("tokens"), verdict.alias("verdict"))
+        .withColumn("token", F.explode("tokens"))
+        .join(broadcast_if_small(tokens), "token")
+        .groupBy("tokens", "verdict")
+        .agg(F.min(F.struct("urls", "token"))["token"].alias("anchor"))
     )
 
 
-def _without_redundant(rules: DataFrame) -> DataFrame:
+def _without_redundant(rules: DataFrame, max_rule_tokens: int) -> DataFrame:
     """Drop the rules that are no more confident than a shorter one that they contain."""
-    redundant = _fired(rules, rules).where(
+    redundant = _fired(rules, rules.where(F.size("tokens") < max_rule_tokens)).where(
         (F.size("rule.tokens") < F.size("tokens"))
         & (F.col("rule.verdict") == F.col("verdict"))
         & (F.col("rule.confidence") >= F.col("confidence"))
@@ -98,6 +148,24 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
     return rules.subtract(redundant.drop("rule"))
 
 
+def _with_twins(rules: DataFrame, tokens: DataFrame, max_rule_tokens: int) -> DataFrame:
+    """Spell out each rule for the twins of its tokens, which new URLs may have on their own."""
+
+    def swapped(token: Column) -> Column:
+        return F.when(token == F.col("token"), F.coalesce("twin", token)).otherwise(token)
+
+    for place in range(max_rule_tokens):
+        rules = (
+            rules.withColumn("token", F.get("tokens", place))
+            .join(broadcast_if_small(tokens), "token", "left")
+            .withColumn("twin", F.explode_outer("twins"))
+            .withColumn("tokens", F.transform("tokens", swapped))
+            .withColumn("anchor", swapped(F.col("anchor")))
+            .select(*rules.columns)
+        )
+    return rules.withColumn("tokens", F.sort_array("tokens"))
+
+
 def mine_rules(
     labelled: DataFrame,
     url: str = "url",
@@ -106,17 +174,14 @@ def mine_rules(
     min_count: int = 10,
     min_confidence: float = 0.8,
     max_rule_tokens: int = 3,
-    basket_size: int = 10,
 ) -> DataFrame:
     """Mine rules from URL tokens to a verdict with FP-growth; ``unwanted`` is the boolean label.
 
     A rule must hold for ``min_support`` of all examples, for ``min_count`` at least, and for
-    ``min_confidence`` of those that have its tokens. FP-growth lists every subset of a frequent
-    basket, so it proposes rules from each URL's ``basket_size`` most telling tokens. Support and
-    confidence are then counted exactly, on whole URLs.
+    ``min_confidence`` of those that have its tokens. Every such rule is found, from all tokens of
+    all examples, and is returned unless a shorter one within it is as confident.
     """
     spark = labelled.sparkSession
-    blocked = F.col("verdict") == BLOCK
     with temporary_folder(spark, "url_rules") as work:
         examples = store(
             labelled.select(F.col(url).alias("url"), F.col(unwanted).cast("boolean").alias("bad"))
@@ -129,42 +194,24 @@ def mine_rules(
             ),
             work,
         )
-        total, n_blocked = examples.agg(F.count("*"), F.count_if(blocked)).first()
+        total = examples.count()
         needed = max(min_count, math.ceil(min_support * total), 1)
         if total < needed:
             return empty_table(spark, MINED_RULES)
 
-        surplus = F.count_if(blocked) - F.count("*") * (n_blocked / total)
-        tokens = store(
-            examples.select("verdict", F.explode("tokens").alias("token"))
-            .groupBy("token")
-            .agg(F.count("*").alias("urls"), (surplus**2 / F.count("*")).alias("telling"))
-            .where(F.col("urls") >= needed),
-            work,
-        )
-        growth = FPGrowth(minSupport=(needed - 0.5) / total, minConfidence=min_confidence)
-        proposed = store(
-            growth.fit(store(_baskets(examples, tokens, basket_size), work))
-            .associationRules.select(
-                F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict")
-            )
-            .where(F.col("verdict").isin(ALLOW, BLOCK) & (F.size("tokens") <= max_rule_tokens))
-            .withColumn("token", F.explode("tokens"))
-            .join(broadcast_if_small(tokens), "token")
-            .groupBy("tokens", "verdict")
-            .agg(F.min(F.struct("urls", "token"))["token"].alias("anchor")),
-            work,
-        )
+        tokens = store(_frequent_tokens(examples, needed), work)
+        sets = _frequent_sets(store(_baskets(examples, tokens), work), needed, max_rule_tokens)
         support = F.count_if(F.col("verdict") == F.col("rule.verdict"))
         confirmed = store(
-            _fired(examples, proposed)
+            _fired(examples, store(_proposed_rules(sets, tokens), work))
             .groupBy("rule")
             .agg(support.alias("support"), (support / F.count("*")).alias("confidence"))
-            .where(F.col("confidence") >= min_confidence)
+            .where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
             .select("rule.*", "support", "confidence"),
             work,
         )
-        return store(_without_redundant(confirmed))
+        rules = _without_redundant(confirmed, max_rule_tokens)
+        return store(_with_twins(rules, tokens, max_rule_tokens))
 
 
 def _listed_matches(urls: DataFrame, listed: DataFrame, work: str) -> DataFrame:
