@@ -85,6 +85,17 @@ def test_probing_in_place_repeats_even_the_filters_errors(spark, monkeypatch):
     assert_rows(model.score(docs, broadcast_bytes=0), rows_of(model.score(docs)))
 
 
+def test_odd_rows_are_probed_in_place_across_many_batches(spark, monkeypatch):
+    monkeypatch.setattr(sharded_counts, "SHARD_TEXT_BYTES", 2000)
+    odd = [(1, None), (2, ""), (None, "w1 w2"), (4, "É w3"), (4, "É w3"), (5, text(1, 300_000))]
+    docs = table(spark, TEXTS, odd + [(n, text(n, 30, 20)) for n in range(10, 70)])
+    model = language_model.train_model(docs.where("doc_id > 5"))
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        in_place = model.score(docs, broadcast_bytes=0)
+    assert_rows(in_place, rows_of(model.score(docs)))
+    assert model.score(docs.limit(0), broadcast_bytes=0).isEmpty()
+
+
 def test_shards_without_counts_answer_with_zeros(spark):
     model = language_model.train_model(table(spark, TEXTS, []))
     scores = model.score(table(spark, TEXTS, [(1, "two words")]), broadcast_bytes=-1)

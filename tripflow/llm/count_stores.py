@@ -1,7 +1,8 @@
 """Compact stores for the counts of 64-bit keys.
 
 A store packs the keys of one shard into bytes, and reads counts from one shard or from all of them
-laid end to end. Shards are ranges of keys, so sorted keys are also sorted by shard.
+laid end to end. Shards are ranges of keys, so sorted keys are also sorted by shard. Reading has two
+halves that may run on different machines: ``probe`` finds small codes, and ``decode`` their counts.
 """
 
 import math
@@ -29,9 +30,9 @@ class Packed(NamedTuple):
 def look_up(known: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The values of ``keys`` among the sorted ``known`` ones, and 0 for the others."""
     if not len(known):
-        return np.zeros(len(keys))
+        return np.zeros(len(keys), values.dtype)
     places = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where(known[places] == keys, values[places], 0.0)
+    return np.where(known[places] == keys, values[places], 0)
 
 
 @dataclass(frozen=True)
@@ -41,14 +42,21 @@ class ExactCounts:
     They are big-endian, so keys can be searched as plain bytes at any address, without a copy.
     """
 
-    key_type = np.uint64
+    key_type = code_type = np.uint64
 
     def pack(self, keys: np.ndarray, counts: np.ndarray) -> bytes:
         return np.column_stack([keys, counts.astype(np.uint64)]).astype(">u8").tobytes()
 
     def read(self, packed: Packed, keys: np.ndarray) -> np.ndarray:
+        return self.decode(self.probe(packed, keys))
+
+    def probe(self, packed: Packed, keys: np.ndarray) -> np.ndarray:
         pairs = packed.data[packed.offsets[0] : packed.offsets[-1]].view("S8")
-        return look_up(pairs[0::2], pairs[1::2].view(">u8"), keys.astype(">u8").view("S8"))
+        counts = look_up(pairs[0::2], pairs[1::2].view(">u8"), keys.astype(">u8").view("S8"))
+        return counts.astype(self.code_type)
+
+    def decode(self, counts: np.ndarray) -> np.ndarray:
+        return counts.astype(float)
 
 
 @dataclass(frozen=True)
@@ -70,6 +78,10 @@ class LogFrequencyBloomFilter:
         if self.base <= 1 or self.hashes < 1:
             raise ValueError("the base must exceed 1, and there must be a hash function")
 
+    @property
+    def code_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self._least_counts()))
+
     def pack(self, keys: np.ndarray, counts: np.ndarray) -> bytes:
         levels = np.searchsorted(self._least_counts(), counts, side="right")
         n_bytes = max(8, math.ceil(levels.sum() * self.hashes / math.log(2) / 8))
@@ -81,11 +93,15 @@ class LogFrequencyBloomFilter:
         return np.packbits(bits, bitorder="little").tobytes()
 
     def read(self, packed: Packed, keys: np.ndarray) -> np.ndarray:
+        return self.decode(self.probe(packed, keys))
+
+    def probe(self, packed: Packed, keys: np.ndarray) -> np.ndarray:
+        """The number of levels that the filter has of each key."""
         shards = shard_of(keys, len(packed.offsets) - 1)
         starts = packed.offsets[shards]
         n_bits = (8 * (packed.offsets[shards + 1] - starts)).view(np.uint64)
         least = self._least_counts()
-        levels, live = np.zeros(len(keys), np.intp), np.flatnonzero(n_bits)
+        levels, live = np.zeros(len(keys), self.code_type), np.flatnonzero(n_bits)
         for level in range(len(least) - 1):
             if not len(live):
                 break
@@ -94,7 +110,11 @@ class LogFrequencyBloomFilter:
                 present &= packed.data[live_starts + (places >> 3)] >> (places.astype(np.uint8) & 7)
             live = live[present.view(bool)]
             levels[live] = level + 1
-        # A level stands for the geometric middle of its counts.
+        return levels
+
+    def decode(self, levels: np.ndarray) -> np.ndarray:
+        """A level stands for the geometric middle of its counts."""
+        least = self._least_counts()
         return np.append(0.0, np.sqrt(least[:-1] * (least[1:] - 1)))[levels]
 
     def _least_counts(self) -> np.ndarray:

@@ -20,14 +20,14 @@ _WHILE_STORING = {
 }
 
 
-def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def store(rows: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
     """Write rows to a new table in ``folder``, by default the shared one, and read them back.
 
     The copy has no lineage, outlives any executor, and has a size that joins can rely on.
     """
     spark = rows.sparkSession
     with temporary_settings(spark, _WHILE_STORING):
-        return save(rows, unique_path(folder or shared_folder(spark), "table"), mode="error")
+        return save(rows, unique_path(folder or shared_folder(spark), "table"), mode="error", **options)
 
 
 def text_of(column: str) -> Column:

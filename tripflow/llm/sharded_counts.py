@@ -9,13 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.llm.arrays import indexes
 from tripflow.llm.count_stores import CountStore, Packed, look_up, shard_of
-from tripflow.llm.frames import broadcast_if_small, store
+from tripflow.llm.frames import store
 from tripflow.llm.hashing import text_blocks
 from tripflow.storage import temporary_folder
 
@@ -27,13 +27,13 @@ _COUNTED_TOGETHER_BYTES = 8 << 20
 _KEYS_PER_BATCH = 1 << 18
 # Where counts are not broadcast, the keys of so much text travel to their shards together.
 ASKED_TOGETHER_BYTES = 4 << 20
-ASKED_TOGETHER_ROWS = 512
-_ROW_BYTES = 64
+# Parquet otherwise gathers a hundred rows before it looks at their size.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
 _MARK = b"sharded counts"
 
 _SHARD = "store bigint, shard bigint, payload binary, size bigint, distinct bigint, total bigint"
 _QUESTION = "store bigint, shard bigint, asked binary, block bigint"
-_ANSWER = "store bigint, shard bigint, block bigint, counts binary"
+_ANSWER = "store bigint, shard bigint, block bigint, codes binary"
 
 # From a block of texts to its keys, repeats included: one array for each store.
 KeysOf = Callable[[pa.Array], Sequence[np.ndarray]]
@@ -97,11 +97,35 @@ def _mapped(shared: Broadcast) -> np.ndarray:
     return data[data[:256].tobytes().index(_MARK) :]
 
 
-def _block_number() -> Column:
-    """Put neighbouring rows in blocks of bounded size: the longer the texts, the fewer together."""
-    room = F.floor(F.log2(ASKED_TOGETHER_BYTES / (F.octet_length("text") + 1)))
-    rows = F.least(F.ceil(F.pow(2, room)), F.lit(ASKED_TOGETHER_ROWS))
-    return F.xxhash64(rows, F.call_function("div", F.monotonically_increasing_id(), rows))
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each block of rows into one value, so that it stays together without a shuffle."""
+    compressed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for block in text_blocks(batches, ASKED_TOGETHER_BYTES):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, block.schema, options=compressed) as writer:
+            writer.write_batch(block)
+        yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
+
+
+def _unbundled(rows: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_py()).read_next_batch()
+
+
+def _distinct_keys(block: pa.RecordBatch, keys_of: KeysOf) -> Iterator[np.ndarray]:
+    """For each store, the sorted keys that a block of texts has."""
+    found = (keys_of(part["text"]) for part in text_blocks([block], _BLOCK_BYTES))
+    for parts in zip(*found):
+        yield np.unique(np.concatenate(parts), return_counts=True)[0]
+
+
+def _answers(kind: CountStore, payload: np.ndarray, questions: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace the ``asked`` keys of each question to one shard by their ``codes``."""
+    keys = _joined(questions["asked"], kind.key_type)
+    codes = kind.probe(Packed(np.array([0, len(payload)]), payload), keys.astype(np.uint64))
+    ends = np.cumsum(pc.binary_length(questions["asked"]).to_numpy()) // keys.itemsize
+    stretches = [stretch.tobytes() for stretch in np.split(codes, ends)[:-1]]
+    addresses = questions.select(["store", "shard", "block"])
+    return addresses.append_column("codes", pa.array(stretches, pa.binary()))
 
 
 @dataclass(frozen=True)
@@ -159,51 +183,59 @@ class ShardedCounts:
     ) -> DataFrame:
         stores, keys_of, n_shards = self.stores, self.keys_of, self.n_shards
 
-        def distinct_keys(block: pa.Table) -> Iterator[np.ndarray]:
-            for found in keys_of(block["text"].combine_chunks()):
-                yield np.unique(found, return_counts=True)[0]
-
-        def ask(block: pa.Table) -> pa.Table:
-            asked = pa.concat_tables(
-                pa.table(_by_shard(n, keys, n_shards, asked=keys.astype(stores[n].key_type)))
-                for n, keys in enumerate(distinct_keys(block))
-            )
-            return asked.append_column("block", pa.repeat(block["block"][0], len(asked)))
-
-        def answer(address: tuple, questions: pa.Table, shard: pa.Table) -> pa.Table:
-            kind, data = stores[address[0].as_py()], _joined(shard["payload"], np.uint8)
-            keys = _joined(questions["asked"], kind.key_type)
-            counts = kind.read(Packed(np.array([0, len(data)]), data), keys.astype(np.uint64))
-            ends = np.cumsum(pc.binary_length(questions["asked"]).to_numpy()) // keys.itemsize
-            stretches = [stretch.tobytes() for stretch in np.split(counts, ends)[:-1]]
-            addresses = questions.select(["store", "shard", "block"])
-            return addresses.append_column("counts", pa.array(stretches, pa.binary()))
-
-        def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-            readers = []
-            for number, keys in enumerate(distinct_keys(block)):
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows, block in zip(batch["rows"], batch["block"]):
+                    for number, keys in enumerate(_distinct_keys(_unbundled(rows), keys_of)):
+                        asked = keys.astype(stores[number].key_type)
+                        questions = pa.record_batch(_by_shard(number, keys, n_shards, asked=asked))
+                        yield questions.append_column("block", pa.repeat(block, len(questions)))
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = payload = None
+            for batch in batches:
+                addresses = batch["store"].to_numpy() * n_shards + batch["shard"].to_numpy()
+                runs = np.unique(addresses, return_index=True, return_counts=True)
+                for address, start, length in zip(*runs):
+                    rows = batch.slice(start, length)
+                    if address != held:
+                        held, payload = address, _joined(rows["payload"][:1].drop_null(), np.uint8)
+                    questions = rows.slice(rows["asked"].null_count)
+                    yield _answers(stores[address // n_shards], payload, questions)
+
+        def finish(bundles: pa.Table, answers: pa.Table) -> pa.Table:
+            block, readers = _unbundled(bundles["rows"][0]), []
+            for number, (kind, keys) in enumerate(zip(stores, _distinct_keys(block, keys_of))):
                 own = answers.filter(pc.equal(answers["store"], number)).sort_by("shard")
-                readers.append(partial(look_up, keys, _joined(own["counts"], float)))
-            parts = text_blocks(block.drop_columns("block").to_batches(), _BLOCK_BYTES)
+                counts = kind.decode(_joined(own["codes"], kind.code_type))
+                readers.append(partial(look_up, keys, counts))
+            parts = text_blocks([block], _BLOCK_BYTES)
             return pa.Table.from_batches([conclude(part, readers) for part in parts])
 
         with temporary_folder(texts.sparkSession, "counts") as work:
-            blocks = store(texts.withColumn("block", _block_number()), work).groupBy("block")
-            questions = store(blocks.applyInArrow(ask, _QUESTION), work)
-            answers = self._meet_shards(questions, work).applyInArrow(answer, _ANSWER)
-            return store(blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, schema))
-
-    def _meet_shards(self, questions: DataFrame, work: str) -> PandasCogroupedOps:
-        """Group questions with their shard, of which a much-asked one gets several copies."""
-        address = ["store", "shard"]
-        load = F.sum(F.octet_length("asked") + _ROW_BYTES) / ASKED_TOGETHER_BYTES
-        needed = questions.groupBy(address).agg(F.ceil(load).alias("lanes"))
-        lanes = broadcast_if_small(store(needed, work))
-        spread = questions.join(lanes, address).withColumn("lane", F.pmod("block", "lanes"))
-        every_lane = F.explode(indexes(F.col("lanes")))
-        copies = self.shards.join(lanes, address).withColumn("lane", every_lane)
-        asking, asked = (side.drop("lanes").groupBy(*address, "lane") for side in (spread, copies))
-        return asking.cogroup(asked)
+            bundles = texts.mapInArrow(_bundle, "rows binary")
+            numbered = bundles.withColumn("block", F.monotonically_increasing_id())
+            blocks = store(numbered, work, **_LARGE_ROWS)
+            queued = self._queue_at_shards(blocks.mapInArrow(ask, _QUESTION), blocks.count())
+            answers = store(queued.mapInArrow(answer, _ANSWER), work, **_LARGE_ROWS)
+            answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+            return store(answered.applyInArrow(finish, schema))
+
+    def _queue_at_shards(self, questions: DataFrame, n_blocks: int) -> DataFrame:
+        """Line up each shard's questions behind its ``payload``, to be answered as they stream by.
+
+        A block asks for a key once, however frequent it is. If there is much more text to score
+        than there was to count, the shards are copied to several lanes that share the blocks.
+        """
+        lanes = F.lit(max(1, n_blocks // (2 * self.n_shards)))
+        every_lane = F.explode(indexes(lanes)).alias("lane")
+        spread = questions.withColumn("lane", F.pmod(F.xxhash64("block"), lanes))
+        return (
+            self.shards.select("store", "shard", "payload", every_lane)
+            .unionByName(spread, allowMissingColumns=True)
+            .repartition("store", "shard", "lane")
+            .sortWithinPartitions("store", "shard", F.asc_nulls_first("block"))
+        )
 
 
 def count_keys(texts: DataFrame, keys_of: KeysOf, stores: Sequence[CountStore]) -> ShardedCounts:
@@ -239,4 +271,4 @@ def count_keys(texts: DataFrame, keys_of: KeysOf, stores: Sequence[CountStore])
         .groupBy("store", "shard")
         .applyInArrow(pack, _SHARD)
     )
-    return ShardedCounts(store(shards), stores, keys_of, n_shards, n_texts)
+    return ShardedCounts(store(shards, **_LARGE_ROWS), stores, keys_of, n_shards, n_texts)
