@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ _COUNTED_TOGETHER_BYTES = 8 << 20
 _KEYS_PER_BATCH = 1 << 18
 # Where counts are not broadcast, the keys of so much text travel to their shards together.
 ASKED_TOGETHER_BYTES = 4 << 20
+# Keys outweigh their texts, so the blocks ask in waves, each of which frees its shuffle files.
+_WAVES = 2
 # Parquet otherwise gathers a hundred rows before it looks at their size.
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
 _MARK = b"sharded counts"
@@ -212,12 +214,17 @@ class ShardedCounts:
             parts = text_blocks([block], _BLOCK_BYTES)
             return pa.Table.from_batches([conclude(part, readers) for part in parts])
 
+        def answers_to(wave: DataFrame, work: str) -> DataFrame:
+            queued = self._queue_at_shards(wave.mapInArrow(ask, _QUESTION), wave.count())
+            answers = queued.mapInArrow(answer, _ANSWER)
+            return store(answers, work, compression="zstd", **_LARGE_ROWS)
+
         with temporary_folder(texts.sparkSession, "counts") as work:
             bundles = texts.mapInArrow(_bundle, "rows binary")
             numbered = bundles.withColumn("block", F.monotonically_increasing_id())
             blocks = store(numbered, work, **_LARGE_ROWS)
-            queued = self._queue_at_shards(blocks.mapInArrow(ask, _QUESTION), blocks.count())
-            answers = store(queued.mapInArrow(answer, _ANSWER), work, **_LARGE_ROWS)
+            waves = (blocks.where(F.pmod(F.hash("block"), _WAVES) == n) for n in range(_WAVES))
+            answers = reduce(DataFrame.union, (answers_to(wave, work) for wave in waves))
             answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
             return store(answered.applyInArrow(finish, schema))
 
@@ -227,7 +234,7 @@ class ShardedCounts:
         A block asks for a key once, however frequent it is. If there is much more text to score
         than there was to count, the shards are copied to several lanes that share the blocks.
         """
-        lanes = F.lit(max(1, n_blocks // (2 * self.n_shards)))
+        lanes = F.lit(max(1, n_blocks // self.n_shards))
         every_lane = F.explode(indexes(lanes)).alias("lane")
         spread = questions.withColumn("lane", F.pmod(F.xxhash64("block"), lanes))
         return (
