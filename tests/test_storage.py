@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 
 from tripflow import storage
 from tripflow.session import temporary_settings
@@ -27,6 +28,31 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_saving_leaves_an_existing_path_alone(spark, tmp_path):
+    path = str(tmp_path / "run[1]")
+    saved = storage.save(spark.range(3), path)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        storage.save(spark.range(5), path)
+    assert saved.count() == 3
+
+
+def test_an_earlier_output_can_be_replaced(spark, tmp_path):
+    for count in (3, 5):
+        assert storage.replace_output(spark.range(count), str(tmp_path / "out")).count() == count
+
+
+@pytest.mark.parametrize(
+    ("held", "target"), [("notes.txt", ""), ("notes.txt", "notes.txt"), ("a/part-0.parquet", "")]
+)
+def test_a_path_that_holds_anything_else_is_not_replaced(spark, tmp_path, held, target):
+    file = tmp_path / held
+    file.parent.mkdir(exist_ok=True)
+    file.write_text("precious")
+    with pytest.raises(FileExistsError, match="no earlier output"):
+        storage.replace_output(spark.range(1), str(tmp_path / target))
+    assert file.read_text() == "precious"
+
+
 def test_only_a_single_machine_may_fall_back_to_a_local_folder():
     assert storage.shared_folder(session_on("local[2]", {})) == f"file:{storage.local_folder()}"
     configured = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///scratch"})

@@ -115,7 +115,7 @@ class LinearModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Export the weights, fill values and vocabularies, replacing an earlier export."""
         table = self._table(spark).coalesce(1)
-        table.write.mode("overwrite").parquet(f"{folder}/weights")
+        storage.replace_output(table, f"{folder}/weights")
         write_vocabulary(number_categories(table), f"{folder}/vocabulary")
         storage.write_note(spark, f"{folder}/features.json", json.dumps(asdict(self.features)))
 

@@ -40,7 +40,7 @@ def tip_category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values of each categorical feature, and write one vocabulary file for each."""
     folder = _model_folder(spark)
     numbered = features.vocabulary(tips.labelled_trips(_yellow(spark, data_dir)), TIP_FEATURES)
-    numbered = storage.save(numbered, f"{folder}/categories")
+    numbered = storage.save(numbered, f"{storage.scratch_folder(spark, 'tips')}/categories")
     features.write_vocabulary(numbered, f"{folder}/vocabulary")
     return numbered
 

@@ -11,6 +11,8 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# What Spark leaves in a Parquet output: parts, a marker, checksums, and staging if it was cut off.
+_OUTPUT_FILE = re.compile(r"part-.*\.parquet|_SUCCESS|\..*\.crc|_temporary")
 
 
 @dataclass(frozen=True)
@@ -158,7 +160,21 @@ def temporary_folder(spark: SparkSession, purpose: str, inside: str | None = Non
         file_system.delete(location, True)
 
 
-def save(rows: DataFrame, path: str, mode: str = "overwrite", **options: str) -> DataFrame:
-    """Write rows as Parquet and return the stored copy, which no longer depends on its inputs."""
+def save(rows: DataFrame, path: str, mode: str = "error", **options: str) -> DataFrame:
+    """Write rows as Parquet to a new path, and return that copy, which has no lineage."""
     rows.write.mode(mode).options(**options).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def replace_output(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`save`, for a job whose every run supersedes the last.
+
+    Spark's overwrite clears whatever is at the path. So a path is refused if it holds anything but
+    the files of a flat Parquet output, as a lake, a folder of downloads or a home folder does.
+    """
+    spark = rows.sparkSession
+    file_system, location = _locate(spark, path)
+    for entry in _entries(file_system.listStatus(location) if exists(spark, path) else None):
+        if not _OUTPUT_FILE.fullmatch(entry.name):
+            raise FileExistsError(f"{path} is no earlier output: it holds {entry.name}")
+    return save(rows, path, "overwrite")

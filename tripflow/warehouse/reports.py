@@ -36,7 +36,7 @@ def revenue_report(green: DataFrame, yellow: DataFrame) -> DataFrame:
 def _save_as_one_file(report: DataFrame, output: str) -> DataFrame:
     # The report has a row per zone, month and service, however many trips there are. Unlike
     # coalesce, repartition leaves the aggregation before it parallel.
-    return storage.save(report.repartition(1), output)
+    return storage.replace_output(report.repartition(1), output)
 
 
 def write_revenue_report(
@@ -73,9 +73,10 @@ def write_hourly_comparison(
 
     def write_service(service: str) -> DataFrame:
         revenue = hourly_revenue(with_plain_times(trips[service]), since)
-        return storage.save(revenue, f"{folder}/{service}")
+        return storage.replace_output(revenue, f"{folder}/{service}")
 
     hourly = dict(zip(trips, map_concurrently(zones.sparkSession, write_service, trips)))
     compared = side_by_side(hourly, ["pickup_hour", "locationid"])
-    compared = storage.save(compared, f"{folder}/side_by_side")
-    return storage.save(lookup_join(compared, zones, ["locationid"]), f"{folder}/with_zones")
+    compared = storage.replace_output(compared, f"{folder}/side_by_side")
+    named = lookup_join(compared, zones, ["locationid"])
+    return storage.replace_output(named, f"{folder}/with_zones")
