@@ -27,7 +27,7 @@ def store(rows: DataFrame, folder: str | None = None, **options: str) -> DataFra
     """
     spark = rows.sparkSession
     with temporary_settings(spark, _WHILE_STORING):
-        return save(rows, unique_path(folder or shared_folder(spark), "table"), mode="error", **options)
+        return save(rows, unique_path(folder or shared_folder(spark), "table"), **options)
 
 
 def text_of(column: str) -> Column:
