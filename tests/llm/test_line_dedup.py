@@ -1,25 +1,36 @@
 """Winnowing against a search through all runs of lines."""
 
 import random
+import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import TEXTS, assert_extras_untouched, with_clashing_columns, write_tables
+from tests.llm.corpus import (
+    TEXTS,
+    assert_extras_untouched,
+    text,
+    with_clashing_columns,
+    write_tables,
+)
 from tests.support import assert_rows, evaluate, run_sql, table
 from tripflow.llm import queries
 from tripflow.llm.line_dedup import Winnowing, remove_repeated_runs
 
 
-def plainly(docs, run):
+def plainly(docs, run, max_words=50):
     seen = set()
     for doc, content in sorted(docs):
         lines = content.split("\n")
         filled = [n for n, line in enumerate(lines) if line.strip(" \t\r\f\v")]
         removed = set()
-        for start in range(len(filled) - run + 1):
-            numbers = filled[start : start + run]
+        for start, length in product(range(len(filled)), range(1, run + 1)):
+            numbers = filled[start : start + length]
             key = tuple(lines[n].strip(" \t\r\f\v") for n in numbers)
+            n_words = len(re.findall(r"(?a)\S+", " ".join(key)))
+            if len(key) < length or (length < run and n_words <= max_words):
+                continue
             if key in seen:
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(key)
@@ -39,6 +50,36 @@ def test_every_later_run_is_deleted_and_nothing_else(spark, gram, window):
     assert_rows(result.drop("removed_lines"), plainly(docs, winnowing.run))
 
 
+@pytest.mark.parametrize(("gram", "window"), [(2, 2), (3, 3)])
+def test_shorter_runs_are_deleted_by_their_words(spark, gram, window):
+    draw = random.Random(gram)
+    lines = ["", *(text(n, 1 + n % 7) for n in range(14))]
+    docs = [(n, "\n".join(draw.choices(lines, k=draw.randrange(12)))) for n in range(150)]
+    winnowing = Winnowing(gram, window)
+    result = remove_repeated_runs(table(spark, TEXTS, docs), winnowing, max_words=6)
+    assert_rows(result.drop("removed_lines"), plainly(docs, winnowing.run, 6))
+
+
+def test_passages_of_over_fifty_words_go_on_one_or_two_lines(spark):
+    line, pair = text(1, 51), f"{text(2, 25)}\n{text(3, 26)}"
+    fifty, fifty_in_two = text(4, 50).replace(" ", " \t"), f"{text(5, 25)}\n{text(6, 25)}"
+    firsts = [f"title\n{line}", pair, fifty, fifty_in_two]
+    cases = [
+        *((first, first) for first in firsts),
+        (line, ""),
+        (f"own\n {line}\r\nend", "own\nend"),
+        (f"title\n{line}", ""),
+        (pair.replace("\n", "\n\n"), ""),
+        (text(3, 26), text(3, 26)),
+        (fifty, fifty),
+        (fifty_in_two, fifty_in_two),
+        (f"{text(7, 300)}\n{text(7, 300)}", text(7, 300)),
+    ]
+    docs = table(spark, TEXTS, [(n, content) for n, (content, _) in enumerate(cases)])
+    result = remove_repeated_runs(docs).select("doc_id", "text")
+    assert_rows(result, [(n, rest) for n, (_, rest) in enumerate(cases)])
+
+
 def test_few_grams_are_fingerprints_but_every_window_has_one(spark):
     (chosen,) = evaluate(spark, "array<bigint>", [list(range(3000))], Winnowing(2, 9).fingerprints)
     places = [entry["line"] for entry in chosen]

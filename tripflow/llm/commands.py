@@ -61,7 +61,7 @@ def redact_secrets(
 def dedup_lines(
     spark: SparkSession, docs: str, output: str, *, gram: int = 2, window: int = 2
 ) -> None:
-    """Delete every run of at least gram + window - 1 lines that occurred earlier."""
+    """Delete every run of gram + window - 1 lines, or of over 50 words, that occurred earlier."""
     winnowing = line_dedup.Winnowing(gram, window)
     line_dedup.remove_repeated_runs(spark.read.parquet(docs), winnowing).write.parquet(output)
 

@@ -6,8 +6,11 @@ consecutive ones is a fingerprint (Schleimer, Wilkerson and Aiken, 2003). Two co
 of a fingerprint is joined with its first position in the corpus, never with all others, and the
 match is extended both ways. Extending by ``window - 1`` lines is enough, since a longer run has
 further fingerprints whose matches overlap. A run that the first position does not continue may
-still repeat among later ones, so those are compared by content. Nothing is missed: a line goes
-exactly if it lies in such a run that also starts at an earlier place.
+still repeat among later ones, so those are compared by content.
+
+A line can be a whole paragraph, so a run of fewer lines counts too if it has over ``max_words``
+words, which are separated by white space. Every such passage is a fingerprint of its own. Nothing
+is missed: a line goes exactly if it lies in a run of either kind that also starts earlier.
 
 Earlier means a smaller id, with null ids last and equal ids ordered by a hash of the text, and then
 an earlier line. Rows with equal id and text are one document and get the same result. Lines end at
@@ -26,10 +29,12 @@ from tripflow.llm.arrays import SPANS, between_spans, bind, covered, indexes, me
 from tripflow.llm.frames import attach, store, text_of, with_group_totals
 from tripflow.storage import temporary_folder
 
+MAX_REPEATED_WORDS = 50
+
 
 @dataclass(frozen=True)
 class Winnowing:
-    """Repeats shorter than ``gram`` lines are never looked at; all of ``run`` lines are found."""
+    """A choice of fingerprints that finds every repeat of ``run`` lines."""
 
     gram: int = 2
     window: int = 2
@@ -96,7 +101,7 @@ def _trimmed_lines(text: Column) -> Column:
 
 
 def _later_runs(positions: DataFrame, winnowing: Winnowing, work: str) -> DataFrame:
-    """The ``place`` (document key and first line) of every run that also starts earlier."""
+    """The ``place`` (document key, first line) and ``length`` of runs that also start earlier."""
     first = F.min(F.struct("key", "line", "context"))
     repeated = with_group_totals(
         positions, "fingerprint", work, F.col("copies") > 1, copies=F.count("*"), first=first
@@ -124,28 +129,66 @@ def _later_runs(positions: DataFrame, winnowing: Winnowing, work: str) -> DataFr
         first=F.min("place"),
     )
     later = unmatched.where(F.col("place") != F.col("first"))
-    return runs.where("matched").select("place").union(later.select("place"))
+    places = runs.where("matched").select("place").union(later.select("place"))
+    return places.withColumn("length", F.lit(winnowing.run))
+
+
+def _passages(hashes: Column, words: Column, length: int, max_words: int) -> Column:
+    """Structs of ``content``, ``line`` and ``length`` for the runs of over ``max_words`` words."""
+
+    def is_long(start: Column) -> Column:
+        return sum(words[start + offset] for offset in range(length)) > max_words
+
+    def describe(start: Column) -> Column:
+        content = F.array(*(hashes[start + offset] for offset in range(length)))
+        return F.struct(
+            content.alias("content"), start.alias("line"), F.lit(length).alias("length")
+        )
+
+    return F.transform(F.filter(indexes(F.size(hashes) - length + 1), is_long), describe)
+
+
+def _later_passages(hashed: DataFrame, lengths: range, max_words: int, work: str) -> DataFrame:
+    """Like :func:`_later_runs`, for the runs of these lengths with over ``max_words`` words."""
+    found = (_passages(F.col("hashes"), F.col("words"), n, max_words) for n in lengths)
+    passages = hashed.select("key", F.inline(F.concat(*found)))
+    repeated = with_group_totals(
+        passages.select(F.struct("key", "line").alias("place"), "length", "content"),
+        "content",
+        work,
+        F.col("copies") > 1,
+        copies=F.count("*"),
+        first=F.min("place"),
+    )
+    return repeated.where(F.col("place") != F.col("first")).select("place", "length")
 
 
 def remove_repeated_runs(
-    docs: DataFrame, winnowing: Winnowing = Winnowing(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    winnowing: Winnowing = Winnowing(),
+    doc_id: str = "doc_id",
+    text: str = "text",
+    max_words: int = MAX_REPEATED_WORDS,
 ) -> DataFrame:
     """Rewrite ``text`` without its later repeated runs, keeping every row.
 
+    A repeated run goes if it has ``winnowing.run`` lines or over ``max_words`` words.
     Adds ``removed_lines``, the deleted spans of the original's lines, and ``n_removed_lines``.
     """
     lines = F.array_remove(_trimmed_lines(text_of(text)), "")
     hashes = F.transform(lines, lambda line: F.xxhash64(line))
+    # Only whether the limit is passed matters, so a line's count stops just beyond it.
+    words = F.transform(lines, lambda line: F.size(F.split(line, r"\s+", max_words + 1)))
     key, start = _document_key(doc_id, text), F.col("place.line")
-    # In one step with the fingerprints, the key would be computed again for each of them.
-    hashed = docs.select(key.alias("key"), hashes.alias("hashes"))
     fingerprints = F.inline(bind(F.col("hashes"), winnowing.fingerprints))
     with temporary_folder(docs.sparkSession, "line_dedup") as work:
-        positions = store(hashed.select("key", fingerprints), work)
+        hashed = store(docs.select(key, hashes, words).toDF("key", "hashes", "words"), work)
+        later = _later_runs(store(hashed.select("key", fingerprints), work), winnowing, work)
+        if shorter := range(1, winnowing.run):
+            later = later.union(_later_passages(hashed, shorter, max_words, work))
         deletions = store(
-            _later_runs(positions, winnowing, work)
-            .groupBy(F.col("place.key").alias("key"))
-            .agg(F.collect_set(span(start, start + winnowing.run)).alias("runs"))
+            later.groupBy(F.col("place.key").alias("key"))
+            .agg(F.collect_set(span(start, start + F.col("length"))).alias("runs"))
             .withColumn("runs", merge_spans(F.col("runs")))
         )
 

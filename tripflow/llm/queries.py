@@ -100,7 +100,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occurred earlier."""
+    """Every document without the runs of three lines or over 50 words that occurred earlier."""
     docs = Dataset(spark, data_dir).table("documents")
     return line_dedup.remove_repeated_runs(docs).select("doc_id", "text", "n_removed_lines")
 
