@@ -60,6 +60,28 @@ def test_random_tokens_are_found_even_inside_padding(spark, alphabet):
     assert kinds_found(spark, texts).count(["entropy"]) >= 196
 
 
+@pytest.mark.parametrize(
+    "alphabet",
+    [
+        string.ascii_lowercase + string.digits,
+        string.ascii_uppercase + string.digits,
+        string.ascii_uppercase + "234567",
+    ],
+    ids=["lower_case", "upper_case", "base32"],
+)
+def test_short_tokens_of_one_case_are_found(spark, alphabet):
+    draw, least = random.Random(5), {20: 970, 24: 985, 32: 995}
+    tokens = ["".join(draw.choices(alphabet, k=length)) for length in least for _ in range(1000)]
+    kinds = kinds_found(spark, [f"see {token} here" for token in tokens])
+    found = Counter(len(token) for token, its in zip(tokens, kinds) if "entropy" in its)
+    assert all(found[length] >= count for length, count in least.items()), found
+
+
+def test_long_words_of_one_case_are_no_secrets(spark):
+    words = ["uncharacteristically", "electroencephalography", "yellowtripdata202101"]
+    assert kinds_found(spark, [*words, *map(str.upper, words)]) == [[]] * 6
+
+
 def test_the_allow_list_suppresses_entropy_but_no_known_shape(spark):
     harmless = [
         "ThequickBrownFoxJumpsOverLazyDog",

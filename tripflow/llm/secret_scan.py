@@ -40,15 +40,20 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet in which ``window`` characters with ``min_bits`` of entropy look random."""
+    """An alphabet in which ``window`` characters with ``min_bits`` of entropy look random.
+
+    Where words reach that entropy too, ``marker`` is a pattern that a run must also contain.
+    """
 
     alphabet: str
     window: int
     min_bits: float
+    marker: str | None = None
 
     def has_random_run(self, text: Column) -> Column:
         def is_random(run: Column) -> Column:
-            return peak_entropy(run, self.alphabet, self.window, self.min_bits) >= self.min_bits
+            varied = peak_entropy(run, self.alphabet, self.window, self.min_bits) >= self.min_bits
+            return run.rlike(self.marker) & varied if self.marker else varied
 
         pattern = _runs_of(self.alphabet, self.window)
         return F.exists(F.regexp_extract_all(text, F.lit(pattern), 0), is_random)
@@ -69,6 +74,10 @@ SHAPES = (
 CHARACTER_CLASSES = (
     CharacterClass(string.hexdigits, window=24, min_bits=3.0),
     CharacterClass(string.ascii_letters + string.digits + "+/_-", window=20, min_bits=3.8),
+    # Letters of one case with digits, base32 included, average 3.8 bits and rarely fall below 3.3.
+    # Words reach that too, but have no digit before a letter, even with a number at their end.
+    CharacterClass(string.ascii_lowercase + string.digits, 20, min_bits=3.3, marker="[0-9][a-z]"),
+    CharacterClass(string.ascii_uppercase + string.digits, 20, min_bits=3.3, marker="[0-9][A-Z]"),
 )
 # Candidates in which one of these is found are harmless.
 ALLOW_LIST = (
