@@ -2,8 +2,8 @@
 
 import random
 import re
-from collections import Counter
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -46,19 +46,21 @@ def mined(spark):
 
 
 def full_search(examples):
-    """Every rule of up to three tokens with 10 examples and 90% confidence that none implies."""
-    holding, having = Counter(), Counter()
+    """Every rule of any length with 10 examples and 90% confidence that none implies."""
+    having = defaultdict(set)
     for url, unwanted in examples:
         host, *path = url.split("/")[2:]
         tokens = {f"host:{word}" for word in re.split("[-.]", host)} | {f"path:{p}" for p in path}
-        for subset in (s for size in (1, 2, 3) for s in combinations(sorted(tokens), size)):
-            having[subset] += 1
-            holding[subset, "block" if unwanted else "allow"] += 1
-    strong = [
-        (set(subset), verdict, count, count / having[subset])
-        for (subset, verdict), count in holding.items()
-        if count >= 10 and count / having[subset] >= 0.9
-    ]
+        for token in tokens:
+            having[token].add((url, "block" if unwanted else "allow"))
+    strong, waiting = [], [([token], urls) for token, urls in having.items()]
+    while waiting:
+        subset, urls = waiting.pop()
+        ((verdict, count),) = Counter(v for _, v in urls).most_common(1) or [(None, 0)]
+        if count >= 10:
+            waiting += [([*subset, t], urls & having[t]) for t in having if t > subset[-1]]
+            if count / len(urls) >= 0.9:
+                strong.append((set(subset), verdict, count, count / len(urls)))
     return [
         (sorted(tokens), verdict, count, confidence)
         for tokens, verdict, count, confidence in strong
@@ -86,6 +88,22 @@ def test_long_urls_lose_no_rule_whose_tokens_say_nothing_alone(spark, lengths):
     assert rules.where("NOT array_contains(tokens, anchor)").isEmpty()
 
 
+@pytest.mark.parametrize("padding", [0, 8], ids=["short", "long"])
+def test_a_rule_that_needs_five_tokens_is_found(spark, padding):
+    draw, examples = random.Random(6), []
+    for number, bits in enumerate([*product((0, 1), repeat=5)] * 10):
+        parts = [f"{name}{bit}" for name, bit in zip("abcde", bits)] + [f"twin{bits[-1]}"]
+        parts += [f"n{n}" for n in draw.sample(range(100), padding)]
+        examples.append((f"http://shop.test/{'/'.join(parts)}/x{number}", all(bits)))
+    pages = table(spark, LABELLED, examples)
+    rules = url_filter.mine_rules(pages, min_confidence=0.9)
+    expected = full_search(examples)
+    assert ([f"path:{name}1" for name in "abcde"], "block", 10, 1.0) in expected
+    assert_rows(rules.drop("anchor"), expected)
+    kept = url_filter.drop_blocked(pages, url_filter.listed_rules(spark, []), rules)
+    assert_rows(kept, [(url, unwanted) for url, unwanted in examples if not unwanted])
+
+
 def test_held_out_urls_are_judged_by_their_combination_of_tokens(spark, mined):
     pages = table(spark, LABELLED, shop_urls(2, 200))
     judged = url_filter.judge_urls(pages, url_filter.listed_rules(spark, []), mined)

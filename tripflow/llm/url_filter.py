@@ -36,6 +36,8 @@ MINED_RULES = (
 )
 # FP-growth lists every subset of a frequent basket: about a thousand at this length.
 SHORT_BASKET = 10
+# Longer baskets have their sets listed up to this size, and grown a token at a time from there.
+SEED_ITEMS = 3
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 
@@ -105,10 +107,11 @@ def _baskets(examples: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_sets(baskets: DataFrame, needed: int, max_items: int) -> DataFrame:
-    """All sets of up to ``max_items`` that ``needed`` baskets hold, and some that fewer do.
+def _frequent_sets(baskets: DataFrame, needed: int) -> tuple[DataFrame, bool]:
+    """The sets that ``needed`` baskets hold, with some that fewer do, and whether that is all.
 
-    FP-growth cannot stop at a length, so long baskets go to PrefixSpan, its sibling that can.
+    FP-growth cannot stop at a length, so long baskets go to PrefixSpan, its sibling that can. If
+    that is used, sets of over ``SEED_ITEMS`` remain for :func:`_with_longer_rules` to find.
     Nothing is lost by the split: at least half of a set's baskets are on one side of it.
     """
     short, half = F.size("items") <= SHORT_BASKET, math.ceil(needed / 2)
@@ -118,29 +121,92 @@ def _frequent_sets(baskets: DataFrame, needed: int, max_items: int) -> DataFrame
         growth = FPGrowth(minSupport=(half - 0.5) / n_short)
         found = found.union(growth.fit(baskets.where(short)).freqItemsets.select("items"))
     if n_long >= half:
-        bounded = PrefixSpan(minSupport=(half - 0.5) / n_long, maxPatternLength=max_items)
+        bounded = PrefixSpan(minSupport=(half - 0.5) / n_long, maxPatternLength=SEED_ITEMS)
         sequences = baskets.where(~short).select(F.array("items").alias("sequence"))
         patterns = bounded.findFrequentSequentialPatterns(sequences)
         found = found.union(patterns.select(F.flatten("sequence")))
-    return found.where(F.size("items") <= max_items)
+    return found, n_long < half
 
 
-def _proposed_rules(sets: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Read sets of items as distinct rules, each with its rarest token as ``anchor``."""
+def _proposed_rules(sets: DataFrame) -> DataFrame:
+    """Read sets of items as rules from sorted ``tokens`` to a ``verdict``."""
     spelled = F.transform("items", lambda item: F.substring_index(item, " ", -1))
     verdict = F.substring_index(F.col("items")[0], " ", 1)
+    return sets.select(F.sort_array(spelled).alias("tokens"), verdict.alias("verdict"))
+
+
+def _anchored(rules: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The distinct rules, each with its rarest token as ``anchor``."""
     return (
-        sets.select(F.sort_array(spelled).alias("tokens"), verdict.alias("verdict"))
-        .withColumn("token", F.explode("tokens"))
+        rules.withColumn("token", F.explode("tokens"))
         .join(broadcast_if_small(tokens), "token")
         .groupBy("tokens", "verdict")
         .agg(F.min(F.struct("urls", "token"))["token"].alias("anchor"))
     )
 
 
-def _without_redundant(rules: DataFrame, max_rule_tokens: int) -> DataFrame:
+def _supported(rules: DataFrame, examples: DataFrame, needed: int) -> DataFrame:
+    """The rules with enough ``support``, their ``confidence``, and the examples ``against``."""
+    support, fired = F.count_if(F.col("verdict") == F.col("rule.verdict")), F.count("*")
+    return (
+        _fired(examples, rules)
+        .groupBy("rule")
+        .agg(
+            support.alias("support"),
+            (support / fired).alias("confidence"),
+            (fired - support).alias("against"),
+        )
+        .where(F.col("support") >= needed)
+        .select("rule.*", "support", "confidence", "against")
+    )
+
+
+def _with_part_in(rules: DataFrame, shorter: DataFrame, *equal: str) -> DataFrame:
+    """A rule once for each token without which it is a ``shorter`` rule with ``equal`` columns."""
+    parts = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    known = shorter.select(F.col("tokens").alias("part"), *equal)
+    return rules.withColumn("part", F.explode(parts)).join(known, ["part", *equal], "semi")
+
+
+def _improvable(rules: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The rules that have examples against them, and in which every token excludes some more.
+
+    Whatever is added to any other rule, a shorter one is at least as confident.
+    """
+    idle = _with_part_in(rules, shorter, "verdict", "against")
+    return rules.where(F.col("against") > 0).subtract(idle.select(*rules.columns))
+
+
+def _extensions(rules: DataFrame, size: int) -> DataFrame:
+    """The rules of ``size`` + 1 tokens whose parts of ``size`` tokens are all among the given."""
+    ends = rules.select("verdict", F.slice("tokens", 1, size - 1), F.col("tokens")[size - 1])
+    longer = (
+        ends.toDF("verdict", "stem", "one")
+        .join(ends.toDF("verdict", "stem", "other"), ["verdict", "stem"])
+        .where(F.col("one") < F.col("other"))
+        .select(F.concat("stem", F.array("one", "other")).alias("tokens"), "verdict")
+    )
+    parts = _with_part_in(longer, rules, "verdict").groupBy("tokens", "verdict").count()
+    return parts.where(F.col("count") == size + 1).drop("count")
+
+
+def _with_longer_rules(
+    rules: DataFrame, examples: DataFrame, tokens: DataFrame, needed: int, work: str
+) -> DataFrame:
+    """Grow the rules of ``SEED_ITEMS`` tokens, level by level, until none can be improved."""
+    size = SEED_ITEMS
+    shorter, level = (rules.where(F.size("tokens") == n) for n in (size - 1, size))
+    while not level.isEmpty():
+        improvable = store(_improvable(level, shorter), work)
+        proposed = store(_anchored(_extensions(improvable, size), tokens), work)
+        shorter, level = level, store(_supported(proposed, examples, needed), work)
+        rules, size = rules.union(level), size + 1
+    return rules.distinct()
+
+
+def _without_redundant(rules: DataFrame, longest: int) -> DataFrame:
     """Drop the rules that are no more confident than a shorter one that they contain."""
-    redundant = _fired(rules, rules.where(F.size("tokens") < max_rule_tokens)).where(
+    redundant = _fired(rules, rules.where(F.size("tokens") < longest)).where(
         (F.size("rule.tokens") < F.size("tokens"))
         & (F.col("rule.verdict") == F.col("verdict"))
         & (F.col("rule.confidence") >= F.col("confidence"))
@@ -148,13 +214,13 @@ def _without_redundant(rules: DataFrame, max_rule_tokens: int) -> DataFrame:
     return rules.subtract(redundant.drop("rule"))
 
 
-def _with_twins(rules: DataFrame, tokens: DataFrame, max_rule_tokens: int) -> DataFrame:
+def _with_twins(rules: DataFrame, tokens: DataFrame, longest: int) -> DataFrame:
     """Spell out each rule for the twins of its tokens, which new URLs may have on their own."""
 
     def swapped(token: Column) -> Column:
         return F.when(token == F.col("token"), F.coalesce("twin", token)).otherwise(token)
 
-    for place in range(max_rule_tokens):
+    for place in range(longest):
         rules = (
             rules.withColumn("token", F.get("tokens", place))
             .join(broadcast_if_small(tokens), "token", "left")
@@ -173,13 +239,13 @@ def mine_rules(
     min_support: float = 0.002,
     min_count: int = 10,
     min_confidence: float = 0.8,
-    max_rule_tokens: int = 3,
 ) -> DataFrame:
     """Mine rules from URL tokens to a verdict with FP-growth; ``unwanted`` is the boolean label.
 
     A rule must hold for ``min_support`` of all examples, for ``min_count`` at least, and for
     ``min_confidence`` of those that have its tokens. Every such rule is found, from all tokens of
-    all examples, and is returned unless a shorter one within it is as confident.
+    all examples, and is returned unless a shorter one within it is as confident. Rules may have
+    any length, so the work grows with the number of frequent sets, at worst exponentially.
     """
     spark = labelled.sparkSession
     with temporary_folder(spark, "url_rules") as work:
@@ -200,18 +266,14 @@ def mine_rules(
             return empty_table(spark, MINED_RULES)
 
         tokens = store(_frequent_tokens(examples, needed), work)
-        sets = _frequent_sets(store(_baskets(examples, tokens), work), needed, max_rule_tokens)
-        support = F.count_if(F.col("verdict") == F.col("rule.verdict"))
-        confirmed = store(
-            _fired(examples, store(_proposed_rules(sets, tokens), work))
-            .groupBy("rule")
-            .agg(support.alias("support"), (support / F.count("*")).alias("confidence"))
-            .where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
-            .select("rule.*", "support", "confidence"),
-            work,
-        )
-        rules = _without_redundant(confirmed, max_rule_tokens)
-        return store(_with_twins(rules, tokens, max_rule_tokens))
+        sets, complete = _frequent_sets(store(_baskets(examples, tokens), work), needed)
+        proposed = store(_anchored(_proposed_rules(sets), tokens), work)
+        rules = _supported(proposed, examples, needed)
+        if not complete:
+            rules = _with_longer_rules(store(rules, work), examples, tokens, needed, work)
+        confirmed = store(rules.where(F.col("confidence") >= min_confidence).drop("against"), work)
+        longest = confirmed.agg(F.max(F.size("tokens"))).first()[0] or 0
+        return store(_with_twins(_without_redundant(confirmed, longest), tokens, longest))
 
 
 def _listed_matches(urls: DataFrame, listed: DataFrame, work: str) -> DataFrame:
