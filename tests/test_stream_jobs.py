@@ -459,3 +459,32 @@ def test_the_latest_hashtags_and_dropped_words_can_be_queried(spark, tmp_path):
     latest = feed.job.sql("SELECT window_start, tag, occurrences FROM latest_hashtags")
     assert_rows(latest, [(after(30), "#new", 2)])
     assert_rows(feed.job.sql("SELECT * FROM dropped_words"), [(3,)])
+
+
+def test_the_relay_streams_stored_messages_without_any_broker(spark, awkward_dir, monkeypatch):
+    monkeypatch.delattr(ride_streams, "FolderBroker")
+    relayed = ride_streams.broker_topic_relay(spark, awkward_dir)
+    assert_matches_sql(relayed, awkward_dir, ride_streams_sql.BROKER_TOPIC_RELAY)
+
+
+@pytest.mark.parametrize(("start", "keys"), [("earliest", [b"1", b"2"]), ("latest", [b"2"])])
+def test_the_relay_resumes_on_the_broker_of_the_session(spark, tmp_path, monkeypatch, start, keys):
+    stand_in = FolderBroker(spark, str(tmp_path / "topics"))
+    brokers = {"broker.example:9092": stand_in}
+    monkeypatch.setattr(ride_streams, "KafkaBroker", lambda _, servers: brokers[servers])
+    settings = {
+        ride_streams.RELAY_SERVERS_SETTING: "broker.example:9092",
+        ride_streams.RELAY_START_SETTING: start,
+        ride_streams.RELAY_FOLDER_SETTING: str(tmp_path / "job"),
+    }
+    with temporary_settings(spark, settings):
+        for body in (b'{"vendorId": 1}', b'{"vendorId": 2}'):
+            stand_in.publish(table(spark, MESSAGES, [("rides_brief", START, None, body)]))
+            relayed = ride_streams.broker_topic_relay(spark, str(tmp_path / "no_tables"))
+    assert_rows(relayed.select("msg_key"), [(key,) for key in keys])
+
+
+def test_a_relay_on_kafka_needs_a_folder_to_resume_from(spark, tmp_path):
+    settings = {ride_streams.RELAY_SERVERS_SETTING: "broker.example:9092"}
+    with temporary_settings(spark, settings), pytest.raises(RuntimeError, match="relay.folder"):
+        ride_streams.broker_topic_relay(spark, str(tmp_path))

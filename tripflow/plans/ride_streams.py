@@ -10,13 +10,16 @@ from tripflow import storage
 from tripflow.ml.tips import train_tip_model
 from tripflow.sources.catalog import scratch_namespace
 from tripflow.sources.dataset import Dataset
-from tripflow.streaming.brokers import Broker, FolderBroker
+from tripflow.streaming.brokers import Broker, FolderBroker, KafkaBroker
 from tripflow.streaming.job import Result, StreamJob
 from tripflow.streaming.jobs import ingestion, rides, trips
 from tripflow.streaming.replay import drain, in_parts, in_time_spans, replay, scratch_job
 from tripflow.streaming.sources import stream_table
 
 MESSAGES = "ride_messages"
+RELAY_SERVERS_SETTING = "spark.tripflow.relay.servers"
+RELAY_START_SETTING = "spark.tripflow.relay.start"
+RELAY_FOLDER_SETTING = "spark.tripflow.relay.folder"
 # The span of message time that a replay delivers as one batch. Shorten it for a busy topic.
 BATCH_SECONDS = 365 * 86_400
 DISTINCT_VENDORS_QUERY = """
@@ -64,11 +67,19 @@ def decode_avro_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broker_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribe to a topic from its start and relay it to another one, keyed by vendor."""
-    with StreamJob(spark, storage.scratch_folder(spark, "relay")) as job:
-        broker = _broker(job)
-        broker.publish(_on(Dataset(spark, data_dir).table(MESSAGES), "rides_brief"))
-        relayed = rides.rekey_by_vendor(job, broker.subscribe(job, "rides_brief"), broker)
+    """Relay the topic of brief rides to another one, keyed by vendor.
+
+    If ``spark.tripflow.relay.servers`` names Kafka brokers, both topics are theirs. The first run
+    begins at ``spark.tripflow.relay.start``, ``earliest`` by default or ``latest``, and later ones
+    resume from ``spark.tripflow.relay.folder``. Otherwise the stored messages stream to a folder.
+    """
+    if not (servers := spark.conf.get(RELAY_SERVERS_SETTING, None)):
+        return _consume(spark, data_dir, "rides_brief", rides.collect_by_vendor)
+    if not (folder := spark.conf.get(RELAY_FOLDER_SETTING, None)):
+        raise RuntimeError(f"set {RELAY_FOLDER_SETTING}, or every run would relay the topic anew")
+    broker, start = KafkaBroker(spark, servers), spark.conf.get(RELAY_START_SETTING, "earliest")
+    with StreamJob(spark, folder) as job:
+        relayed = rides.rekey_by_vendor(job, broker.subscribe(job, "rides_brief", start), broker)
         job.wait()
     return relayed()
 

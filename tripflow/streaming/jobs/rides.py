@@ -15,13 +15,14 @@ from tripflow.operators.aggregates import count_by
 from tripflow.operators.ride_messages import POSITION, to_messages, with_json_body
 from tripflow.operators.unions import union_all
 from tripflow.services import TIME, YELLOW, Columns
-from tripflow.streaming.brokers import Broker
+from tripflow.streaming.brokers import ENVELOPE, Broker
 from tripflow.streaming.job import Result, StreamJob
 from tripflow.streaming.joins import IntervalJoin, WindowJoin
 from tripflow.streaming.sinks import append_rows, keep_current, show_batches
 from tripflow.streaming.windows import BOUNDS, Windows, with_lateness
 
 HIGH_AMOUNT, LOW_AMOUNT, INVALID = "high_amount", "low_amount", "invalid_rides"
+BY_VENDOR = "rides_by_vendor"
 
 PICKUP_WINDOWS = Windows(YELLOW.pickup, seconds=600, every=300)
 # A handover is a pickup less than 11 minutes from a dropoff in the same zone.
@@ -159,13 +160,21 @@ def _naming_a_vendor(received: DataFrame) -> DataFrame:
     return _with_vendor(received).where(F.col("vendor_id").isNotNull())
 
 
+def _keyed_by_vendor(received: DataFrame, topic: str) -> DataFrame:
+    changed = {"topic": F.lit(topic), "msg_key": F.col("vendor_id").cast("binary")}
+    return _with_vendor(received).withColumns(changed).drop("vendor_id")
+
+
+def collect_by_vendor(job: StreamJob, received: DataFrame, topic: str = BY_VENDOR) -> Result:
+    """Append the messages that :func:`rekey_by_vendor` would publish to a folder of the job."""
+    return append_rows(job, "relay", _keyed_by_vendor(received, topic).select("topic", *ENVELOPE))
+
+
 def rekey_by_vendor(
-    job: StreamJob, received: DataFrame, broker: Broker, topic: str = "rides_by_vendor"
+    job: StreamJob, received: DataFrame, broker: Broker, topic: str = BY_VENDOR
 ) -> Result:
     """Relay JSON rides to another topic, keyed by the ``vendorId`` in their body if any."""
-    key = F.col("vendor_id").cast("binary")
-    rekeyed = _with_vendor(received).withColumns({"topic": F.lit(topic), "msg_key": key})
-    broker.publish_stream(job, "relay", rekeyed.drop("vendor_id"))
+    broker.publish_stream(job, "relay", _keyed_by_vendor(received, topic))
     return lambda: broker.read(topic)
 
 
