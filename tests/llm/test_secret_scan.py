@@ -27,7 +27,7 @@ RANDOM_TOKEN = "qZ7xK2mVw9RbT4nLs8YdP3hG"
 
 def plain_findings(content):
     found = sorted(
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, least) in enumerate(KINDS)
         for match in re.finditer(pattern, content or "")
         if len(match[group]) >= least
@@ -104,6 +104,22 @@ def test_redaction_masks_overlapping_findings_once(spark):
     assert_extras_untouched(SecretScanner().scan(docs), "secrets")
 
 
+def test_an_assignment_is_reported_with_its_name_but_judged_by_its_value(spark, tmp_path):
+    cases = [
+        (f"🚕 Password\" : '{'x' * 12}'", 1, 0, 0, "assign:2:27"),
+        (f"password = {'x' * 11}", 0, 0, 0, ""),
+        (f"token={'0' * 16} apikey:AKIA{'Z' * 13}", 2, 0, 1, "assign:0:22,hex:6:22,assign:23:47"),
+        (f"token=x secret=AKIA{'Z' * 14}", 1, 1, 0, "assign:8:33,access:15:33"),
+    ]
+    rows = [(doc, content) for doc, (content, *_) in enumerate(cases)]
+    found = queries.secret_findings(spark, write_tables(spark, tmp_path, documents=rows))
+    expected = [
+        (doc, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc, (_, *counts, spans) in enumerate(cases)
+    ]
+    assert_rows(found, expected)
+
+
 def test_odd_texts(spark, tmp_path):
     texts = [
         None,
@@ -117,7 +133,7 @@ def test_odd_texts(spark, tmp_path):
     rows = [*enumerate(texts), (2, texts[2]), (None, f"token:{RANDOM_TOKEN}")]
     found = queries.secret_findings(spark, write_tables(spark, tmp_path, documents=rows))
     assert_rows(found.drop("spans"), [(doc, *plain_findings(content)) for doc, content in rows])
-    assert_rows(found.where("doc_id IS NULL").select("spans"), [("assign:6:30,entropy:6:30",)])
+    assert_rows(found.where("doc_id IS NULL").select("spans"), [("assign:0:30,entropy:6:30",)])
 
 
 def test_no_documents(spark, tmp_path):

@@ -93,13 +93,17 @@ def between_spans(items: Column, merged: Column) -> Column:
     return bind(F.struct(items.alias("items"), merged.alias("spans")), stretches)
 
 
-def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
+def match_spans(text: Column, pattern: str, group: int = 0, whole: bool = False) -> Column:
     """The leftmost non-overlapping matches as structs of ``start``, ``end`` and ``value``.
 
     Positions are code points. The pattern must not match the empty text, and ``group``, the part
-    that is reported, must end where the match ends.
+    that is reported, must end where the match ends. With ``whole``, the value is still that part,
+    but the span covers the whole match.
     """
 
+    def widen(found: Column, match: Column) -> Column:
+        return found.withField("start", found["end"] - F.length(match))
+
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
@@ -111,6 +115,8 @@ def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
                 (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
             ),
         )
+        if whole and group:
+            located = F.zip_with(located, matches, widen)
         return F.when(F.size(matches) > 0, located).otherwise(F.array())
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
